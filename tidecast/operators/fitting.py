@@ -66,7 +66,7 @@ def fit_candidates(
                 columns = [*batch.select(passed.names).take(owners).columns, *chosen.flatten()]
                 if can_fit:
                     found = _run(kernel, batch["history"], owners, chosen)
-                    columns += [_to_arrow(found[field.name]) for field in fitted_fields]
+                    columns += [to_arrow(found[field.name]) for field in fitted_fields]
                 else:
                     columns += [pa.nulls(len(owners), field.type) for field in fitted_fields]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
@@ -101,7 +101,7 @@ def _run(
         return kernel(padded.T.take(lanes, axis=1), lengths[lanes], settings)
 
 
-def _to_arrow(values: np.ndarray) -> pa.Array:
+def to_arrow(values: np.ndarray) -> pa.Array:
     """One value, or one list of values, per lane."""
     flat = values.T.ravel()
     array = pa.array(flat, mask=~np.isfinite(flat))

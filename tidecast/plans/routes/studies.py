@@ -60,13 +60,13 @@ def classical_model_comparison(
     """Rank five tuned families per route by holdout error and forecast six months with the best.
 
     Each forecast row names the winning ``model`` and its ``holdout_mae``, and lists all families
-    from best to worst in ``ranking``; ties go to the simpler one. The table ``ranking`` holds each
-    family's place, error and tuned weights or orders.
+    from best to worst in ``ranking``; ties go to the simpler one. Writes this ``forecast`` and the
+    table ``ranking`` of each family's place, error and tuned weights or orders.
     """
+    outputs = Outputs(spark, output_dir, "model-comparison")
     packed = pack(monthly_series(spark, data_dir), ROUTES)
     whole = materialize(packed.filter(has_history(TRAINING_MONTHS + 1)), "routes")
-    ranking = _rank_families(hold_out(whole, TRAINING_MONTHS))
-    ranking = Outputs(spark, output_dir, "model-comparison").table("ranking", ranking)
+    ranking = outputs.table("ranking", _rank_families(hold_out(whole, TRAINING_MONTHS)))
 
     forecasts = {}
     for name, (smoother, _) in SMOOTHERS.items():
@@ -77,7 +77,7 @@ def classical_model_comparison(
         forecasts[name] = family.forecast(final, ROUTES, FINAL_HORIZON, keep=["holdout_mae"])
     best_first = F.sort_array(F.collect_list(F.struct("place", "model")))["model"]
     rankings = ranking.groupBy("route_id").agg(best_first.alias("ranking"))
-    return stack(forecasts, "model").drop("actual").join(rankings, "route_id")
+    return outputs.table("forecast", stack(forecasts, "model").drop("actual").join(rankings, "route_id"))
 
 
 def _rank_families(series: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# On one machine, a throughput collector with a small, reused young generation runs batches fastest.
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+}
 
 
 def build_session(
@@ -25,7 +30,6 @@ def build_session(
     """Start a session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores."""
     builder = SparkSession.builder.appName("tidecast").config(map=_SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-        builder = builder.config("spark.driver.memory", "6g")
     return builder.config(map=dict(settings or {})).getOrCreate()
