@@ -48,7 +48,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def hot_groups(spark: SparkSession) -> Iterator[None]:
-    """Treat any group of more than 50 rows as too large for one task."""
-    spark.conf.set(GROUP_LIMIT_SETTING, "50")
+    """Treat any group of more than 50 rows as too large for one task, and keep small tasks apart."""
+    settings = {GROUP_LIMIT_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(GROUP_LIMIT_SETTING)
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """The smallest given tables, and then the made-up odd ones."""
+    return request.getfixturevalue(request.param)

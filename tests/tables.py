@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +64,12 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
             np.testing.assert_allclose(found[name], wanted[name], rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert found[name].equals(wanted[name]), name
+
+
+def by_series(df: DataFrame, key: str, *order: str) -> dict[object, pd.DataFrame]:
+    """The rows of each key, in ``order``."""
+    return dict(list(df.toPandas().sort_values([key, *order]).groupby(key)))
+
+
+def written(spark: SparkSession, folder: Path, name: str) -> pd.DataFrame:
+    return spark.read.parquet(str(folder / name)).toPandas()

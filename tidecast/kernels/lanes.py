@@ -24,7 +24,7 @@ def rows_from(rows: np.ndarray, first: np.ndarray, count: int, step: int = 1) ->
 
 def multiply(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The product of two polynomials; equally, ``left`` applied as a filter to a series."""
-    product = np.zeros((len(left) + len(right) - 1, right.shape[1]))
+    product = np.zeros((len(left) + len(right) - 1, right.shape[1]), left.dtype)
     for lag in np.flatnonzero(left.any(axis=1)):
         product[lag : lag + len(right)] += left[lag] * right
     return product

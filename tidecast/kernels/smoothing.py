@@ -83,20 +83,22 @@ def _improve(
 ) -> np.ndarray:
     """The initial state of least squared error. Factors move by ratios, so they stay positive."""
     is_factor = np.array([True, form.trend_multiplies] + [form.season_multiplies] * form.period)
-    # The level can stand in for one seasonal term, so the last is held where it is.
-    free = np.array([True, form.has_trend] + [True] * (form.period - 1) + [False])
+    # The level can stand in for the last seasonal term, unless it grows and that term does not.
+    last_is_free = form.trend_multiplies and not form.season_multiplies and form.period > 1
+    free = np.array([True, form.has_trend] + [True] * (form.period - 1) + [last_is_free])
 
     def moved(moves: np.ndarray, lanes: np.ndarray) -> np.ndarray:
         origin = guess[:, lanes]
         return np.where(is_factor[:, None], origin * np.exp(moves), origin + origin[0] * moves)
 
-    def log_sse(moves: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    def relative_sse(moves: np.ndarray, lanes: np.ndarray) -> np.ndarray:
         _, sse = _smooth(moved(moves, lanes), y, lanes, lengths[lanes], weights.take(lanes, 1), form)
-        return np.log(sse)
+        return sse / guessed_sse[lanes]
 
-    start = np.zeros(guess.shape[::-1])
-    moves, _ = minimise(log_sse, start, np.broadcast_to(free, start.shape), _SSE_TOLERANCE)
-    return moved(moves.T, np.arange(len(lengths)))
+    every_lane, start = np.arange(len(lengths)), np.zeros(guess.shape[::-1])
+    _, guessed_sse = _smooth(guess, y, every_lane, lengths, weights, form)
+    moves, _ = minimise(relative_sse, start, np.broadcast_to(free, start.shape), _SSE_TOLERANCE)
+    return moved(moves.T, every_lane)
 
 
 def _solve_additive(

@@ -39,7 +39,8 @@ def read_csv(
             text, named by the header.
         multiline: allow line breaks inside quoted text. Each file is then read by one task.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
+    # An empty field is null whatever the marker. With the default one, quoted empty text would be too.
+    reader = spark.read.options(**_DIALECT, nullValue="\0", multiLine=multiline, mode="FAILFAST")
     return reader.csv(path, schema=schema)
 
 
