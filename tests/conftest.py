@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables, write_tables
-from tidecast.operators.ordering import GROUP_LIMIT_SETTING
+from tidecast.operators.skew import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from tidecast.session import build_session
 
 
@@ -48,8 +48,13 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def hot_groups(spark: SparkSession) -> Iterator[None]:
-    """Treat any group of more than 50 rows as too large for one task, and keep small tasks apart."""
-    settings = {GROUP_LIMIT_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Plan as for huge tables: 50 rows fill a task, no lookup is small, and tasks stay apart."""
+    settings = {
+        GROUP_LIMIT_SETTING: "50",
+        BROADCAST_LIMIT_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -21,6 +21,7 @@ from tidecast.plans.load import boosting as load
 from tidecast.plans.load.features import build_features, load_feature_table
 from tidecast.plans.load.panel import readings
 from tidecast.plans.merchants import boosting as merchants
+from tidecast.plans.merchants.features import merchant_feature_table
 
 SETTINGS = BoostingSettings(rate=0.1, max_leaves=10, rounds_per_search=3, bins=32)
 # The jobs are tested with few trees, which go through the same steps as many.
@@ -138,6 +139,16 @@ def test_merchant_job_and_curve_describe_the_same_model(spark, odd_dir, tmp_path
     assert len(written(spark, tmp_path, "rejected_rows")) == 11
 
 
+def test_the_training_matrix_names_its_positions_and_marks_missing_values(spark, odd_dir, tmp_path):
+    matrix = merchants.merchant_training_matrix(spark, odd_dir, str(tmp_path)).toPandas().set_index("row_id")
+    names = pd.concat(map(pd.read_csv, (tmp_path / "feature_names").glob("*.csv"))).sort_values("position")
+    found = pd.DataFrame(np.stack(matrix["features"]), matrix.index, names["feature"]).sort_index()
+    table = merchant_feature_table(spark, odd_dir).filter("total_transaction >= 0").toPandas()
+    table, exact = table.set_index("row_id").sort_index(), ["day_of_year", "sales_ewm_alpha_05_lag_360"]
+    assert_allclose(found[exact], table[exact].fillna(boosting.MISSING))
+    assert list(found["merchant_id_10"]) == list(table["merchant_id"] == 10)
+
+
 def test_pruning_keeps_the_features_that_had_gain(spark, odd_dir, tmp_path):
     rows = merchants.merchant_pruned_forecast(spark, odd_dir, str(tmp_path), SHORT_MERCHANT).toPandas()
     kept, dropped = (spark.read.csv(str(tmp_path / f"{n}_features"), header=True) for n in ("kept", "zero_gain"))

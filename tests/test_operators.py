@@ -19,6 +19,7 @@ from tidecast.operators.quantiles import exact_quantiles
 from tidecast.operators.resample import backfill
 from tidecast.operators.scaling import Standardizer
 from tidecast.operators.selection import decimal_range, mark_best, parameter_grid
+from tidecast.operators.skew import join_lookup
 
 
 def test_a_spec_needs_keys_and_packing_needs_one_row_per_period(spark):
@@ -62,6 +63,14 @@ def test_a_flood_of_equal_rows_is_sorted_by_many_tasks(spark, hot_groups):
     assert sizes.agg(F.max("count")).first()[0] <= 5000
 
 
+def test_a_hot_key_is_joined_by_many_tasks(spark, hot_groups):
+    rows = spark.range(0, 16_000, 1, 16).select((F.col("id") * 0).alias("key"))
+    lookup = spark.range(5).select(F.col("id").alias("key"), (F.col("id") + 7).alias("found"))
+    joined = join_lookup(rows, lookup, ["key"]).filter("found = 7")
+    sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 16_000 and max(sizes) <= 8000
+
+
 @pytest.mark.parametrize("size", [40, 5000])
 def test_exact_quantiles_of_small_and_of_hot_groups(spark, hot_groups, size):
     draw, fractions = np.random.default_rng(4), [0, 0.05, 0.5, 0.99, 1]
@@ -100,8 +109,8 @@ def test_scaling_centres_a_constant_and_needs_training_rows(spark):
 def test_correlation_uses_the_rows_that_each_pair_shares(spark):
     rows = [(1, 2, 7, 3), (2, None, 7, 9), (4, 1, 7, 3), (None, 8, 7, 3), (9, 5, 7, None)]
     table = spark.createDataFrame(rows, "a int, b int, c int, d int")
-    matrix = correlation_matrix(table, [], table.columns).toPandas().set_index("row_name").sort_index()
-    assert_allclose(matrix, pd.DataFrame(rows, dtype=float).corr())
+    matrix = correlation_matrix(table.withColumn("key", F.lit(0)), ["key"], table.columns).toPandas()
+    assert_allclose(matrix.sort_values("row_name")[table.columns], pd.DataFrame(rows, dtype=float).corr())
 
 
 def test_a_grid_numbers_candidates_with_the_last_parameter_fastest(spark):

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidecast.operators.ordering import group_limit, number_rows
+from tidecast.operators.ordering import number_rows
+from tidecast.operators.skew import group_limit
 from tidecast.series import SeriesSpec
 
 IS_OWN = "_is_own"

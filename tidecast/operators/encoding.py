@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.operators.ordering import number_rows
+from tidecast.operators.skew import join_lookup
 
 MAX_INDICATOR_COLUMNS = 5000
 
@@ -80,21 +81,23 @@ class OneHotEncoding:
     def sparse(self, df: DataFrame) -> DataFrame:
         """Add the ``hot_names`` and ``hot_positions`` of the indicators that are 1, and their total.
 
-        A null or unseen value sets none. Spark broadcasts the stored categories while they are
-        small; beyond that it shuffles, and splits the partitions of a hot value.
+        A null or unseen value sets none.
         """
         encoded = df
         for column in self.columns:
-            entry = F.struct("name", F.col("position").cast("int").alias("position"))
-            lookup = self.indicators.select(column, entry.alias(f"_hot_{column}"))
-            encoded = encoded.join(lookup, column, "left")
-        hot = F.array_compact(F.array(*[f"_hot_{column}" for column in self.columns]))
-        return encoded.withColumn("_hot", hot).select(
-            *df.columns,
-            F.col("_hot.name").alias("hot_names"),
-            F.col("_hot.position").alias("hot_positions"),
-            F.lit(self.size).alias("indicator_count"),
-        )
+            lookup = self.indicators.filter(F.col(column).isNotNull()).select(
+                column,
+                F.col("name").alias(f"_name_{column}"),
+                F.col("position").cast("int").alias(f"_position_{column}"),
+            )
+            encoded = join_lookup(encoded, lookup, [column], "left", self.size)
+
+        def listed(field: str) -> Column:
+            entries = [F.col(f"_{field}_{column}") for column in self.columns]
+            return F.concat(*[F.when(e.isNotNull(), F.array(e)).otherwise(F.array()) for e in entries])
+
+        hot = {"hot_names": listed("name"), "hot_positions": listed("position")}
+        return encoded.withColumns(hot).select(*df.columns, *hot, F.lit(self.size).alias("indicator_count"))
 
     def dense(self, df: DataFrame) -> DataFrame:
         """Replace the columns by one 0/1 column per indicator, if there are few enough."""

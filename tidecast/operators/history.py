@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.noise import gaussian_noise
 from tidecast.operators import blocks
-from tidecast.operators.ordering import has_hot_group
+from tidecast.operators.skew import has_hot_group
 from tidecast.series import SeriesSpec
 
 Layer = Callable[[WindowSpec], dict[str, Column]]
@@ -95,16 +95,28 @@ def rolling_means(value: str, lengths: Mapping[str, int], shift: int = 0) -> His
 
     The rows end ``shift`` rows back. At 0 the mean contains the row's own value, which a model
     that predicts this value must not see.
+
+    Spark adds up a sliding frame anew for every row. Adding short runs, and then those sums, takes
+    about twice the root of its length in steps instead. Any null makes a sum null.
     """
+    number, run_sum = F.col(value).cast("double"), f"_{next(iter(lengths))}_run"
+    run = math.isqrt(max(lengths.values()))
+
+    def earlier(column: Column | str, offsets: range, window: WindowSpec) -> list[Column]:
+        return [F.lag(column, rows).over(window) for rows in offsets]
+
+    def runs(window: WindowSpec) -> dict[str, Column]:
+        return {run_sum: reduce(operator.add, earlier(number, range(1, run), window), number)}
 
     def means(window: WindowSpec) -> dict[str, Column]:
-        frames = {name: window.rowsBetween(1 - n - shift, -shift) for name, n in lengths.items()}
-        return {
-            name: F.when(F.count(value).over(frame) == lengths[name], F.avg(value).over(frame))
-            for name, frame in frames.items()
-        }
+        columns = {}
+        for name, length in lengths.items():
+            rest = range(shift + length - length % run, shift + length)
+            terms = earlier(run_sum, range(shift, rest.start, run), window) + earlier(number, rest, window)
+            columns[name] = reduce(operator.add, terms) / length
+        return columns
 
-    return HistoryFeatures(list(lengths), [means], max(lengths.values()) + shift - 1)
+    return HistoryFeatures(list(lengths), [runs, means], max(lengths.values()) + shift - 1)
 
 
 def triangular_means(

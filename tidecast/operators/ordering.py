@@ -9,27 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions import ColumnOrName
-from tidecast.operators.columns import join_on_keys
+from tidecast.operators.skew import has_hot_group, join_lookup
 from tidecast.series import SeriesSpec
 from tidecast.workspace import materialize
 
-GROUP_LIMIT_SETTING = "spark.tidecast.maxGroupRows"
-_DEFAULT_GROUP_LIMIT = 250_000
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
 _ROW_BITS = 33
 
 
-def group_limit(df: DataFrame) -> int:
-    """The most rows of one group that an operator gives to one task."""
-    return int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
-
-
-def has_hot_group(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group exceeds :func:`group_limit`. This costs one scan of the key columns."""
-    largest = df.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0]
-    return (largest or 0) > group_limit(df)
-
-
 def _ascending(order: Sequence[ColumnOrName]) -> list[Column]:
     return [F.asc_nulls_last(column) if isinstance(column, str) else column for column in order]
 
@@ -63,7 +50,7 @@ def number_panel(df: DataFrame, spec: SeriesSpec, overall: str, within: str) ->
     """Number rows from 0 in panel order, both over the whole table and within each series."""
     numbered = number_rows(df, spec.row_key, overall)
     firsts = numbered.groupBy(*spec.keys).agg(F.min(overall).alias(within))
-    joined = join_on_keys(numbered, firsts, spec.keys)
+    joined = join_lookup(numbered, firsts, spec.keys)
     return joined.withColumn(within, F.col(overall) - F.col(within))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.operators.columns import join_on_keys
-from tidecast.operators.ordering import has_hot_group
+from tidecast.operators.skew import has_hot_group, join_lookup
 from tidecast.workspace import materialize
 
 
@@ -60,11 +60,11 @@ def ranked_quantiles(
     def holds(rank: Column) -> Column:
         return (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_n"))
 
-    neighbours = F.array(*[side(position) for position in positions for side in (F.floor, F.ceil)])
-    wanted = sizes.filter(F.exists(neighbours, holds)).drop("_n")
+    is_wanted = F.greatest(*[holds(side(at)) for at in positions for side in (F.floor, F.ceil)])
+    wanted = sizes.filter(is_wanted).drop("_n")
     earlier = F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy(value)) - F.col("_n")
-    ranked = join_on_keys(ranges, wanted, [*keys, "_range"])
-    ranked = ranked.withColumn("_start", F.col("_start") + earlier)
+    ranked = join_lookup(ranges, wanted, [*keys, "_range"])
+    ranked = ranked.withColumn("_start", F.col("_start") + earlier).filter(is_wanted)
 
     def interpolate(position: Column) -> Column:
         low, high = (

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.operators.columns import stack
 from tidecast.series import SeriesSpec
 
 FAULTS = ("bad_times", "null_values", "repeated_periods", "missing_periods")
@@ -54,20 +55,19 @@ def gap_report(df: DataFrame, spec: SeriesSpec, step: timedelta) -> DataFrame:
 
     A ``repeat`` is a time that ``fault_size`` rows share. A ``gap`` is a time whose successor,
     ``next_<time>``, is more than ``step`` later, so that ``fault_size`` readings are missing.
+
+    No gap fits inside one step, so gaps are sought between each step's last and a later one's first
+    time. That bounds the window by the calendar, however densely a series is read.
     """
-    following = f"next_{spec.time}"
-    times = df.groupBy(*spec.keys, spec.time).agg(F.count("*").alias("rows"))
-    in_order = spec.whole_series().orderBy(spec.time)
-    times = times.withColumn(following, F.lead(spec.time).over(in_order))
-    seconds = (F.col(following) - F.col(spec.time)).cast("interval second").cast("bigint")
-    missing = F.ceil(seconds / step.total_seconds()) - 1
-    kinds = F.array(F.when(F.col("rows") > 1, "repeat"), F.when(missing > 0, "gap"))
-    faults = times.withColumn("fault", F.explode(kinds)).filter(F.col("fault").isNotNull())
-    is_gap = F.col("fault") == "gap"
-    return faults.select(
-        *spec.keys,
-        spec.time,
-        "fault",
-        F.when(is_gap, F.col(following)).alias(following),
-        F.when(is_gap, missing).otherwise(F.col("rows")).alias("fault_size"),
-    )
+    time, following, size = F.col(spec.time), f"next_{spec.time}", F.col("fault_size")
+    times = df.groupBy(*spec.keys, time).agg(F.count("*").alias("fault_size"))
+
+    def steps_between(first: Column, last: Column) -> Column:
+        return (last - first).cast("interval second").cast("bigint") / step.total_seconds()
+
+    slot = F.floor(steps_between(F.lit("1970-01-01").cast(df.schema[spec.time].dataType), time))
+    slots = df.groupBy(*spec.keys, slot).agg(F.min(time).alias("_first"), F.max(time).alias(spec.time))
+    gaps = slots.withColumn(following, F.lead("_first").over(spec.whole_series().orderBy("_first")))
+    gaps = gaps.withColumn("fault_size", F.ceil(steps_between(time, F.col(following))) - 1)
+    faults = stack({"gap": gaps.filter(size > 0), "repeat": times.filter(size > 1)}, "fault")
+    return faults.select(*spec.keys, time, "fault", following, size)

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import time_before
-from tidecast.operators.columns import join_on_keys
 from tidecast.operators.ordering import number_within_series
+from tidecast.operators.skew import join_lookup
 from tidecast.series import SeriesSpec
 
 SPLIT = "split_name"
@@ -70,10 +70,8 @@ def trailing_split(df: DataFrame, spec: SeriesSpec, years: int = 1, lead_hours:
     lies ``lead_hours`` before the series' first test row.
     """
     time = F.col(spec.time)
-    times = df.select(*spec.keys, spec.time).distinct()
-    latest = F.max(time).over(spec.whole_series())
-    tested = times.withColumn("cutoff", time_before(latest, years=years)).filter(time >= F.col("cutoff"))
-    bounds = tested.groupBy(*spec.keys, "cutoff").agg(
-        time_before(F.min(time), hours=lead_hours).alias("shift_boundary")
-    )
-    return cutoff_split(join_on_keys(df, bounds, spec.keys), spec.time, F.col("cutoff"), later="test")
+    cutoffs = df.groupBy(*spec.keys).agg(time_before(F.max(time), years=years).alias("cutoff"))
+    split = cutoff_split(join_lookup(df, cutoffs, spec.keys), spec.time, F.col("cutoff"), later="test")
+    first_tested = F.min(F.when(F.col(SPLIT) == "test", time))
+    boundary = time_before(first_tested, hours=lead_hours).alias("shift_boundary")
+    return join_lookup(split, split.groupBy(*spec.keys).agg(boundary), spec.keys)

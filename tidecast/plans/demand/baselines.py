@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions import metrics
+from tidecast.operators.columns import append, require_values
 from tidecast.operators.ordering import top_k
+from tidecast.operators.skew import join_lookup
 from tidecast.plans.demand import panel
 from tidecast.plans.demand.panel import DAY_KEY, DEMAND, VALIDATION_END, VALIDATION_START
 from tidecast.sources.outputs import Outputs
@@ -39,12 +41,15 @@ def demand_baseline_export(spark: SparkSession, data_dir: str, output_dir: str |
 
     Where last year's day has no units, the series' mean stands in.
     """
-    sales = panel.daily_sales(spark, data_dir)
-    year_on = sales.withColumn("sale_date", F.date_add("sale_date", YEAR_OF_WEEKS.days))
-    means = sales.groupBy(*DEMAND.keys).agg(F.avg("units").alias("mean_units"))
     requests = DEMAND_FUTURE.read(spark, data_dir)
-    matched = requests.join(year_on, DAY_KEY, "left").join(means, list(DEMAND.keys), "left")
-    forecast = matched.select("id", F.coalesce("units", "mean_units").alias("sales"))
+    history = panel.keyed(DEMAND_HISTORY.read(spark, data_dir))
+    # Moved a year on, the history meets the requested days in the aggregation that settles repeats.
+    moved = history.withColumn("sale_date", F.date_add("sale_date", YEAR_OF_WEEKS.days))
+    days = append(moved, require_values(requests, DEMAND.keys)).groupBy(*DAY_KEY)
+    days = days.agg(F.max("units").alias("units"), F.count("id").alias("requests"))
+    sales = days.withColumn("sales", F.coalesce("units", F.avg("units").over(DEMAND.whole_series())))
+    wanted = sales.filter(F.col("requests") > 0).select(*DAY_KEY, "sales")
+    forecast = join_lookup(requests, wanted, DAY_KEY, "left").select("id", "sales")
     return Outputs(spark, output_dir, "demand-baseline").csv("baseline_forecast", forecast)
 
 

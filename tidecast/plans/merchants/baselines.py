@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions import metrics
 from tidecast.functions.numeric import to_log_scale
+from tidecast.operators.skew import join_lookup
 from tidecast.plans.merchants.panel import VALIDATION_START, merchant_days
 
 
@@ -20,7 +21,7 @@ def merchant_log_smape(spark: SparkSession, data_dir: str) -> DataFrame:
     days = days.withColumns({"weekday": F.weekday(day), "label": to_log_scale(count)})
     group = ["merchant_id", "weekday"]
     baseline = days.filter(day < VALIDATION_START).groupBy(*group).agg(F.avg("label").alias("predicted"))
-    pairs = days.filter(day >= VALIDATION_START).join(baseline, group)
+    pairs = join_lookup(days.filter(day >= VALIDATION_START), baseline, group)
     return pairs.groupBy("merchant_id").agg(
         F.count("*").alias("pair_count"),
         metrics.mae("label", "predicted").alias("log_mae"),

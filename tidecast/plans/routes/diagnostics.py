@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidecast.operators.decomposition import decompose
 from tidecast.operators.regularity import frequency_report, regular_series
-from tidecast.plans.routes.panel import ROUTES, YEAR, dated, monthly_series
+from tidecast.operators.skew import join_lookup
+from tidecast.operators.splits import positional_split
+from tidecast.plans.routes.panel import ROUTES, TRAINING_MONTHS, YEAR, dated, monthly_series
 from tidecast.sources.outputs import Outputs
 from tidecast.sources.tables import ROUTE_MONTHS
 
@@ -24,7 +26,8 @@ def check_routes(raw: DataFrame, outputs: Outputs) -> tuple[DataFrame, DataFrame
     """Write ``frequency_report``, ``monthly_routes`` and ``quarantine``; return the first two."""
     report = frequency_report(dated(raw.distinct()), ROUTES).withColumnsRenamed(_IN_MONTHS)
     report = outputs.table("frequency_report", report)
-    outputs.table("quarantine", raw.join(report.filter(~F.col("is_regular")), "route_id", "left_semi"))
+    faulty = report.filter(~F.col("is_regular")).select("route_id")
+    outputs.table("quarantine", join_lookup(raw, faulty, ROUTES.keys, size=faulty.count()))
     return report, outputs.table("monthly_routes", regular_series(dated(raw), ROUTES))
 
 
@@ -37,6 +40,11 @@ def route_frequency_check(spark: SparkSession, data_dir: str, output_dir: str |
     return report
 
 
+def route_positional_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regular routes as the models see them: 'train' for 120 months, and 'test' from then on."""
+    return positional_split(monthly_series(spark, data_dir), ROUTES, TRAINING_MONTHS)
+
+
 def decompose_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each positive route's months split into trend, seasonal factor and residual factor."""
     return decompose(monthly_series(spark, data_dir), ROUTES, YEAR, multiplicative=True)

@@ -24,6 +24,13 @@ report AS (
 
 ROUTE_FREQUENCY_CHECK = f"WITH {_REPORT} SELECT * FROM report"
 
+ROUTE_POSITIONAL_SPLIT = f"""
+WITH {_REPORT}
+SELECT route_id, month_start, total_passengers,
+       if(month_start < first_month + INTERVAL 10 YEAR, 'train', 'test') AS split_name
+FROM dated JOIN report USING (route_id) WHERE is_regular
+"""
+
 DECOMPOSE_MULTIPLICATIVE = f"""
 WITH {_REPORT},
 series AS (

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidecast.operators.columns import stack
 from tidecast.operators.decomposition import decompose, summarise_components
 from tidecast.operators.packing import has_history
 from tidecast.operators.resample import regularise
+from tidecast.operators.splits import SPLIT, time_slice
 from tidecast.operators.stationarity import dickey_fuller
 from tidecast.plans.stations import panel
 from tidecast.plans.stations.panel import FEWEST_MONTHS, STATIONS, YEAR
@@ -17,6 +19,13 @@ def station_monthly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     return regularise(panel.samples(spark, data_dir), STATIONS, "sample_count", "co2_mean", "co2_filled")
 
 
+def station_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly series as the models see it: 'train' through 1997, and 'test' for four years on."""
+    monthly = panel.monthly_series(spark, data_dir)
+    train = time_slice(monthly, STATIONS.time, last="1997")
+    return stack({"train": train, "test": time_slice(monthly, STATIONS.time, "1998", "2001")}, SPLIT)
+
+
 def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The augmented Dickey-Fuller test of every station with two years of data."""
     series = panel.packed_series(spark, data_dir).filter(has_history(FEWEST_MONTHS))

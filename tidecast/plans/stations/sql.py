@@ -54,6 +54,13 @@ series AS (
 
 STATION_MONTHLY_RESAMPLE = f"WITH {_monthly('true')} SELECT * FROM monthly"
 
+STATION_HOLDOUT_SPLIT = f"""
+WITH {_monthly("isfinite(co2)")}
+SELECT station_id, month_start, co2_filled AS co2, co2_mean IS NULL AS is_added,
+       if(year(month_start) < 1998, 'train', 'test') AS split_name
+FROM monthly WHERE year(month_start) <= 2001
+"""
+
 DECOMPOSE_ADDITIVE = f"WITH {_COMPONENTS} SELECT * FROM components"
 
 DECOMPOSITION_SUMMARY = f"""

@@ -17,10 +17,15 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-# On one machine, a throughput collector with a small, reused young generation runs batches fastest.
+# On one machine inputs are small. These settings still spread them over all cores, and keep the
+# memory in use compact.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

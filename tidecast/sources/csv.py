@@ -19,7 +19,7 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
-# Sampling-free type inference: the narrowest of these types that holds every value wins.
+# A column takes the first of these types that holds all its values.
 _NUMBER_TYPES = ("bigint", "double")
 
 
@@ -71,11 +71,9 @@ def read_series_csv(
 
     A key that the file lacks becomes a constant, so a file of one series is a panel too.
     """
-    text = read_csv(spark, path)
-    keys = [key if key in text.columns else F.lit(spec.value).alias(key) for key in spec.keys]
-    series = text.select(
-        *keys, parse_time(spec.time).alias(spec.time), F.col(spec.value).cast("double")
-    )
+    rows = infer_numbers(read_csv(spark, path), keep_text=(spec.time,))
+    keys = [key if key in rows.columns else F.lit(spec.value).alias(key) for key in spec.keys]
+    series = rows.select(*keys, parse_time(spec.time).alias(spec.time), spec.value)
     fault = frequency_report(series, spec).filter(~F.col("is_regular")).first()
     if fault is not None:
         raise ValueError(f"{path} does not hold one value per {spec.calendar.name}: {fault}")
