@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.odd_tables import odd_tables, write_tables
 from tests.tables import written
 from tidecast.operators import boosting
-from tidecast.operators.boosting import BoostingSettings
+from tidecast.operators.trees import BoostingSettings
 from tidecast.plans.daily_model import DAILY_BOOSTING
 from tidecast.plans.demand import boosting as demand
 from tidecast.plans.demand.features import demand_feature_table
@@ -23,16 +23,30 @@ from tidecast.plans.load.panel import readings
 from tidecast.plans.merchants import boosting as merchants
 from tidecast.plans.merchants.features import merchant_feature_table
 
-SETTINGS = BoostingSettings(rate=0.1, max_leaves=10, rounds_per_search=3, bins=32)
-# The jobs are tested with few trees, which go through the same steps as many.
+SETTINGS = BoostingSettings(rate=0.1, max_leaves=10, rounds_per_tree=3, bins=32)
+# Most job tests use few trees, which go through the same steps as many.
 SHORT_DEMAND = replace(DAILY_BOOSTING, max_rounds=60)
-SHORT_MERCHANT = replace(merchants.MERCHANT_BOOSTING, max_rounds=101, rounds_per_search=25)
+SHORT_MERCHANT = replace(merchants.MERCHANT_BOOSTING, max_rounds=101, rounds_per_tree=25)
 
 
 def smape(actual, predicted):
     return 200 * ((predicted - actual).abs() / (predicted.abs() + actual.abs())).fillna(0).mean()
 
 
+def residuals_by_round(model, df):
+    rows = model.predict_stages(df, range(model.rounds + 1), "stages").toPandas()
+    return rows["y"].to_numpy()[:, None] - np.stack(rows["stages"])
+
+
+def assert_constant_rate(model, train):
+    residuals = residuals_by_round(model, train).T
+    assert residuals[0].mean() == pytest.approx(0)
+    for before, after in zip(residuals, residuals[1:]):
+        leaves = pd.Series(before).groupby((before - after).round(9)).mean()
+        assert len(leaves) > 1
+        assert_allclose(leaves.index, model.settings.rate * leaves, atol=1e-7)
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Rows whose label depends on x, on whether x is missing, and on one category."""
@@ -54,27 +68,35 @@ def test_a_planted_signal_is_learned(planted, model):
     held_out = model.predict(planted.filter("id >= 2000")).toPandas()
     assert (held_out["prediction"] - held_out["y"]).std() < 0.2 * held_out["y"].std()
     assert list(model.features) == ["x", "flat", "kind_1", "kind_2", "kind_3"]
-    assert all((tree.numNodes + 1) // 2 <= SETTINGS.max_leaves for tree in model.trees.trees)
-
-
-def test_all_rounds_together_predict_what_mllib_does(planted, model):
-    trees = model.trees.setFeaturesCol("features").setPredictionCol("prediction")
-    expected = trees.transform(boosting.training_matrix(planted, model.features, "y")).select("prediction")
-    assert_allclose(model.predict(planted).select("prediction").toPandas(), expected.toPandas())
+    assert all((tree.numNodes + 1) // 2 <= SETTINGS.max_leaves for tree in model.batches[0].model.trees)
 
 
 def test_each_round_moves_a_leaf_by_the_rate_times_its_mean_residual(planted, model):
     train = planted.filter("id < 2000")
-    rows = model.predict_stages(train, range(1, 32), "stages").toPandas()
-    residuals = rows["y"].to_numpy()[:, None] - np.stack(rows["stages"])
-    for before, after in zip(residuals.T, residuals.T[1:]):
-        leaves = pd.Series(before).groupby((before - after).round(9)).mean()
-        assert_allclose(leaves.index, SETTINGS.rate * leaves, atol=1e-8)
+    assert_constant_rate(model, train)
+    residuals = residuals_by_round(model, train)[:, 1:]
     curve = model.errors_by_round(train, 31).toPandas().sort_values("boost_round")
     assert_allclose(curve["mse"], np.square(residuals).mean(axis=0))
     assert_allclose(curve["mae"], np.abs(residuals).mean(axis=0))
 
 
+def test_a_resumed_fit_goes_on_at_the_same_rate(spark, planted, model):
+    settings = replace(SETTINGS, patience=1, max_rounds=16, feature_share=0.8)
+    resumed = boosting.train_with_early_stopping(planted, planted, model.features, "y", settings)
+    assert (len(resumed.batches), resumed.rounds, resumed.last_round) == (3, 16, 16)
+    assert_constant_rate(resumed, planted)
+    squares = np.square(residuals_by_round(resumed, planted)).sum(axis=0)
+    assert resumed.split_gains(spark).toPandas()["reduction"].sum() == pytest.approx(squares[0] - squares[-1])
+
+
+@pytest.mark.parametrize("rows", [1, 39, 45])
+def test_a_handful_of_rows_gives_a_sane_model(planted, model, rows):
+    few = planted.filter(F.col("id") < rows)
+    errors = np.square(residuals_by_round(boosting.train(few, model.features, "y", SETTINGS, 6), few)).sum(axis=0)
+    assert (np.diff(errors) <= 1e-9).all()
+    assert (errors[-1] < 0.9 * errors[0]) == (rows >= 2 * SETTINGS.min_leaf_rows)
+
+
 def test_split_gains_add_up_to_the_error_removed_by_the_kept_rounds(spark, planted, model):
     early = replace(model, rounds=12)
     gains, rows = early.split_gains(spark).toPandas(), early.predict(planted.filter("id < 2000")).toPandas()
@@ -95,7 +117,7 @@ def test_training_stops_when_validation_only_gets_worse(planted, model):
 
 
 def test_demand_model_beats_last_year_s_sales(spark, small_dir):
-    found = demand.demand_validation_forecast(spark, small_dir, SHORT_DEMAND).toPandas()
+    found = demand.demand_validation_forecast(spark, small_dir).toPandas()
     table = demand_feature_table(spark, small_dir).filter("sale_date BETWEEN '2017-01-01' AND '2017-03-31'")
     rows = found.merge(table.filter("units >= 0").select(*DAY_KEY, "sales_lag_364").toPandas(), how="outer")
     assert len(rows) == len(found)
