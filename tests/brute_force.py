@@ -21,7 +21,7 @@ def station_series(data_dir: str) -> dict[int, pd.Series]:
 def split_stations(data_dir: str) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Training and holdout values of the stations with 24 training months."""
     parts = {key: (y[:"1997"], y["1998":"2001"]) for key, y in station_series(data_dir).items()}
-    return {key: (train.to_numpy(), test.to_numpy()) for key, (train, test) in parts.items() if len(train) >= 24}
+    return {key: (train.values, test.values) for key, (train, test) in parts.items() if len(train) >= 24}
 
 
 def route_series(data_dir: str) -> dict[int, np.ndarray]:

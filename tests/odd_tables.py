@@ -117,7 +117,7 @@ def _station_readings(draw: random.Random) -> pa.Table:
     rows = [row for row in samples(1, 1984, 19) if not date(1997, 11, 1) <= row[1] < date(1998, 2, 1)]
     rows += samples(2, 1991, 8.5) + samples(3, 1990, 5) + samples(4, 1999, 3) + samples(5, 1997, 1.5)
     rows += [(6, day, 350.1) for _, day, _ in samples(6, 1991, 8)]
-    rows += [(7, day, 0.0 if 60 < step < 70 else co2) for step, (_, day, co2) in enumerate(samples(7, 1993, 6))]
+    rows += [(7, day, 0.0 if 60 < n < 70 else co2) for n, (_, day, co2) in enumerate(samples(7, 1993, 6))]
     rows += [(station, date(1983, 5, 5), co2) for station in (2, 8) for co2 in NOT_FINITE]
     return _shuffled(draw, rows + rows[:30], station_id=LONG, sampled_on=DATE, co2=DOUBLE)
 
@@ -125,10 +125,8 @@ def _station_readings(draw: random.Random) -> pa.Table:
 def _route_months(draw: random.Random) -> pa.Table:
     def months(route: int, count: int) -> list[tuple]:
         sizes = [(500 + 4 * step) * (1 + 0.2 * math.sin(step * math.tau / 12)) for step in range(count)]
-        return [
-            (route, f"{2008 + (step + route) // 12}-{(step + route) % 12 + 1:02}", round(draw.gauss(size, 15)))
-            for step, size in enumerate(sizes)
-        ]
+        labels = [f"{2008 + month // 12}-{month % 12 + 1:02}" for month in range(route, route + count)]
+        return [(route, label, round(draw.gauss(size, 15))) for label, size in zip(labels, sizes)]
 
     rows = months(1, 144) * 2 + months(2, 150) + months(3, 120) + months(4, 30) + months(5, 1)
     rows += [(6, month, 70) for _, month, _ in months(6, 130)]

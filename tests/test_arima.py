@@ -45,10 +45,12 @@ def test_models_without_coefficients_repeat_differences_even_of_a_constant(spark
 
 def test_a_bad_series_gets_a_status_and_spoils_no_other(spark):
     good = [1, 3, 2, 5, 4, 8, 5, 9]
-    series = {"good": good, "hole": [*good, None], "huge": np.multiply(good, 1e200), "line": range(8), "one": [1]}
+    huge = np.multiply(good, 1e200)
+    series = {"good": good, "hole": [*good, None], "huge": huge, "line": range(8), "one": [1]}
     fitted = ARIMA.fit(packed_panel(spark, series), SPEC, 1, p=1, d=1)
     assert column(fitted, "status", ["key"]) == ["ok", "incomplete", "diverged", "constant", "too_short"]
-    assert [value is None for value in column(ARIMA.forecast(fitted, SPEC, 1), "yhat")] == [False] + [True] * 4
+    forecasts = column(ARIMA.forecast(fitted, SPEC, 1), "yhat")
+    assert [value is None for value in forecasts] == [False] + [True] * 4
 
 
 @pytest.mark.parametrize(("query", "d"), [(stations.arima_forecast, 1), (stations.sarima_forecast, 0)])
@@ -105,7 +107,9 @@ def test_order_search_reports_exact_local_peaks(spark, odd_dir):
             assert_local_peak(train, row.loglik, fixed, factors)
 
 
-@pytest.mark.parametrize(("query", "score"), [(routes.sarima_search_aic, "aic"), (routes.sarima_search_mae, "mae")])
+@pytest.mark.parametrize(
+    ("query", "score"), [(routes.sarima_search_aic, "aic"), (routes.sarima_search_mae, "mae")]
+)
 def test_seasonal_order_searches(spark, odd_dir, query, score):
     found = by_series(query(spark, odd_dir), "route_id", *ORDERS)
     assert set(found) == {1, 2, 6, 7} | ({3} if score == "aic" else set())
@@ -130,7 +134,8 @@ def test_station_study_refits_the_holdout_winner(spark, odd_dir, tmp_path):
     skipped = dict(written(spark, tmp_path, "skipped_stations").to_numpy())
     assert skipped == {3: "no_holdout", 4: "too_short", 5: "too_short", 6: "constant", 8: "no_values"}
     assert (set(found), len(scores), len(written(spark, tmp_path, "failed_fits"))) == ({1, 2, 7}, 3 * 128, 0)
-    assert sorted(report["model"]) == sorted(["arima_111", "sarima_101", "arima_aic", "sarima_aic", "sarima_mae"] * 3)
+    reported = ["arima_111", "sarima_101", "arima_aic", "sarima_aic", "sarima_mae"]
+    assert sorted(report["model"]) == sorted(reported * 3)
     for key, rows in found.items():
         y = brute_force.station_series(odd_dir)[key]
         best = scores.query(f"station_id == {key} and family == 'sarima'").sort_values("mae").iloc[0]
@@ -161,4 +166,5 @@ def test_comparison_forecasts_with_the_family_of_least_error(spark, odd_dir, tmp
         assert set(found[key]["model"]) == {ranking["model"].iloc[0]}
     assert set(found[6]["model"]) == {"ses"}
     steps = np.arange(144, 150)
-    assert_allclose(found[1]["yhat"], (500 + 4 * steps) * (1 + 0.2 * np.sin(steps * math.tau / 12)), rtol=0.05)
+    pattern = (500 + 4 * steps) * (1 + 0.2 * np.sin(steps * math.tau / 12))
+    assert_allclose(found[1]["yhat"], pattern, rtol=0.05)

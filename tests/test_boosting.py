@@ -92,7 +92,8 @@ def test_a_resumed_fit_goes_on_at_the_same_rate(spark, planted, model):
 @pytest.mark.parametrize("rows", [1, 39, 45])
 def test_a_handful_of_rows_gives_a_sane_model(planted, model, rows):
     few = planted.filter(F.col("id") < rows)
-    errors = np.square(residuals_by_round(boosting.train(few, model.features, "y", SETTINGS, 6), few)).sum(axis=0)
+    fitted = boosting.train(few, model.features, "y", SETTINGS, 6)
+    errors = np.square(residuals_by_round(fitted, few)).sum(axis=0)
     assert (np.diff(errors) <= 1e-9).all()
     assert (errors[-1] < 0.9 * errors[0]) == (rows >= 2 * SETTINGS.min_leaf_rows)
 
@@ -112,7 +113,8 @@ def test_patience_counts_rounds_without_a_new_least_error(patience, best):
 
 def test_training_stops_when_validation_only_gets_worse(planted, model):
     contrary = planted.withColumn("y", -F.col("y"))
-    stopped = boosting.train_with_early_stopping(planted, contrary, model.features, "y", replace(SETTINGS, patience=1))
+    impatient = replace(SETTINGS, patience=1)
+    stopped = boosting.train_with_early_stopping(planted, contrary, model.features, "y", impatient)
     assert (stopped.rounds, stopped.last_round) == (1, 2)
 
 
@@ -128,7 +130,8 @@ def test_demand_model_beats_last_year_s_sales(spark, small_dir):
 
 
 def test_demand_job_answers_every_request(spark, odd_dir, tmp_path):
-    forecast = demand.demand_forecast_job(spark, odd_dir, str(tmp_path), SHORT_DEMAND).toPandas().sort_values("id")
+    forecast = demand.demand_forecast_job(spark, odd_dir, str(tmp_path), SHORT_DEMAND).toPandas()
+    forecast = forecast.sort_values("id")
     assert list(forecast["id"]) == list(range(53))
     assert list(np.isfinite(forecast["sales"])) == list(forecast[DAY_KEY].notna().all(axis=1))
     assert forecast.groupby(DAY_KEY)["sales"].nunique().max() == 1
@@ -153,11 +156,13 @@ def test_merchant_job_and_curve_describe_the_same_model(spark, odd_dir, tmp_path
     best = curve["valid_mae"].idxmin()
     assert list(curve.index) == list(range(1, 102)) and curve["train_mse"].is_monotonic_decreasing
     assert list(curve.index[curve["is_best"]]) == list(forecast["best_round"].unique()) == [best]
-    assert set(curve.dropna().index) == set(written(spark, tmp_path, "training_report")["boost_round"]) == {100, best}
+    report = written(spark, tmp_path, "training_report")
+    assert set(curve.dropna().index) == set(report["boost_round"]) == {100, best}
     assert_allclose(forecast["smape"], smape(forecast["actual"], forecast["predicted"]))
     assert_allclose(forecast["smape"], curve["valid_smape"][best])
     features = written(spark, tmp_path, "feature_importance")["feature"]
-    assert features.str.fullmatch("[A-Za-z0-9_]+").all() and not {"row_id", "total_paid", "year"} & set(features)
+    assert features.str.fullmatch("[A-Za-z0-9_]+").all()
+    assert not {"row_id", "total_paid", "year"} & set(features)
     assert len(written(spark, tmp_path, "rejected_rows")) == 11
 
 
@@ -173,7 +178,8 @@ def test_the_training_matrix_names_its_positions_and_marks_missing_values(spark,
 
 def test_pruning_keeps_the_features_that_had_gain(spark, odd_dir, tmp_path):
     rows = merchants.merchant_pruned_forecast(spark, odd_dir, str(tmp_path), SHORT_MERCHANT).toPandas()
-    kept, dropped = (spark.read.csv(str(tmp_path / f"{n}_features"), header=True) for n in ("kept", "zero_gain"))
+    kept = spark.read.csv(str(tmp_path / "kept_features"), header=True)
+    dropped = spark.read.csv(str(tmp_path / "zero_gain_features"), header=True)
     assert set(rows["feature_count"]) == {181 + 5 + 7 + 12} == {kept.count() + dropped.count()}
     assert set(rows["kept_count"]) == {kept.count()}
     logs = np.log1p(rows[["actual", "full_predicted", "pruned_predicted"]])
@@ -190,7 +196,8 @@ def test_load_models_beat_yesterday_s_load(spark, medium_dir, query):
     table = load_feature_table(spark, medium_dir).toPandas()
     trained = table["zone_id"].isin(table["zone_id"][table["ts"] < forecast["ts"].min()])
     rows = forecast.merge(table[trained])
-    assert (rows["predicted"] - rows["load_mw"]).abs().mean() < (rows["load_lag1"] - rows["load_mw"]).abs().mean()
+    pooled = rows[["predicted", "load_lag1"]].sub(rows["load_mw"], axis=0).abs().mean()
+    assert pooled["predicted"] < pooled["load_lag1"]
 
 
 def test_honest_load_features_ignore_the_hour_s_own_and_later_load(spark, odd_dir):

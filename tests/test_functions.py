@@ -50,7 +50,8 @@ def test_numbers_outside_a_function_s_range_become_null(spark):
 )
 def test_periods_run_through_the_epoch(spark, frequency, start, following):
     time = strict_timestamp(F.lit("1969-12-31 23:59:59"))
-    assert spark.range(1).select(frequency.floor(time), frequency.advance(time, 1)).first() == (start, following)
+    found = spark.range(1).select(frequency.floor(time), frequency.advance(time, 1)).first()
+    assert found == (start, following)
 
 
 def test_new_year_2021_is_a_weekend_friday_in_week_53(spark):

@@ -105,7 +105,8 @@ def test_noise_depends_on_the_seed_and_not_on_the_layout(spark):
 def test_noisy_lags_are_true_lags_plus_independent_normal_draws(spark, small_dir):
     noisy = demand_noisy_lags(spark, small_dir).toPandas().set_index(DAY_KEY).sort_index()
     units = daily_sales(spark, small_dir).toPandas().set_index(DAY_KEY).sort_index()["units"]
-    exact = pd.DataFrame({c: units.groupby(level=[0, 1]).shift(n) for c, n in DEMAND_FEATURES.lag_columns.items()})
+    series = units.groupby(level=[0, 1])
+    exact = pd.DataFrame({name: series.shift(rows) for name, rows in DEMAND_FEATURES.lag_columns.items()})
     assert noisy.isna().equals(exact.isna())
     draws = noisy - exact
     margin = 4 / math.sqrt(draws.count().min())

@@ -54,7 +54,8 @@ def test_a_time_slice_includes_both_labelled_ends(spark, first, last, days):
 def test_a_positional_split_counts_within_each_series(spark, hot_groups):
     rows = daily_panel(spark, {"a": range(130), None: range(5)})
     for spec in (SPEC, replace(SPEC, frequency=None)):
-        assert column(splits.positional_split(rows, spec, 120), "split_name") == ["train"] * 125 + ["test"] * 10
+        split = splits.positional_split(rows, spec, 120)
+        assert column(split, "split_name") == ["train"] * 125 + ["test"] * 10
 
 
 def test_a_flood_of_equal_rows_is_sorted_by_many_tasks(spark, hot_groups):
@@ -94,7 +95,8 @@ def test_dense_indicators_sort_as_numbers_and_ignore_unseen_values(spark):
 def test_many_categories_are_encoded_sparsely_only(spark):
     rows = spark.range(20_000)
     encoding = OneHotEncoding.fit(rows, ["id"])
-    assert encoding.sparse(rows).filter("hot_positions[0] = id AND hot_names[0] = 'id_' || id").count() == 20_000
+    right = encoding.sparse(rows).filter("hot_positions[0] = id AND hot_names[0] = 'id_' || id")
+    assert right.count() == 20_000
     with pytest.raises(ValueError, match="sparse"):
         encoding.dense(rows)
 

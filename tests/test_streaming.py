@@ -25,7 +25,8 @@ STREAMS = [*UPSERTING, (merchants.stream_merchant_ingest, "merchant_days", sql.S
 
 
 def each_of(streams):
-    return pytest.mark.parametrize(("job", "table", "statement"), streams, ids=[s[0].__name__ for s in streams])
+    names = [job.__name__ for job, _, _ in streams]
+    return pytest.mark.parametrize(("job", "table", "statement"), streams, ids=names)
 
 
 def deliver(folder: Path, table: str, part: int) -> None:
@@ -49,7 +50,7 @@ def test_no_rows(spark, empty_dir, job, table, statement):
 
 
 @each_of(UPSERTING)
-def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path, monkeypatch, job, table, statement):
+def test_a_stored_but_uncommitted_batch_counts_once(spark, tmp_path, monkeypatch, job, table, statement):
     inbox, store = tmp_path / "inbox", KeyedTable.upsert
 
     def store_and_stop(*arguments):

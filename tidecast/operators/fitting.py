@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 import tidecast
 from tidecast.functions import ColumnOrName
-from tidecast.workspace import runs_locally
+from tidecast.operators.skew import task_count
 
 Kernel = Callable[[np.ndarray, np.ndarray, dict[str, np.ndarray]], Mapping[str, np.ndarray]]
 
@@ -27,15 +27,15 @@ cloudpickle.register_pickle_by_value(tidecast)
 
 def spread(df: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Hash rows over all cores. Left alone, Spark would size tasks by bytes, not by costly fits."""
-    spark = df.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not runs_locally(spark):
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *columns)
+    return df.repartition(task_count(df), *columns)
 
 
 def fit_candidates(
-    packed: DataFrame, candidates: Column, status: Column, kernel: Kernel, results: str,
+    packed: DataFrame,
+    candidates: Column,
+    status: Column,
+    kernel: Kernel,
+    results: str,
     span: Column | None = None,
 ) -> DataFrame:
     """One row per series and candidate, with ``n_obs``, ``status`` and the kernel's results.

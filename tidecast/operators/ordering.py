@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions import ColumnOrName
-from tidecast.operators.skew import has_hot_group, join_lookup
+from tidecast.operators.skew import has_hot_group, join_lookup, task_count
 from tidecast.series import SeriesSpec
 from tidecast.workspace import materialize
 
@@ -27,7 +27,7 @@ def sort_in_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     Equal rows are ordered by the partition they came from, so a flood of copies is split too.
     """
     tagged = df.withColumn("_origin", F.spark_partition_id())
-    ranges = tagged.repartitionByRange(*_ascending(order), "_origin").drop("_origin")
+    ranges = tagged.repartitionByRange(task_count(df), *_ascending(order), "_origin").drop("_origin")
     return ranges.sortWithinPartitions(*_ascending(order))
 
 

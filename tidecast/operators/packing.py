@@ -95,7 +95,9 @@ def forecast_rows(
     )
 
 
-def overlay_rows(models: DataFrame, spec: SeriesSpec, forecast: Column, keep: Sequence[str] = ()) -> DataFrame:
+def overlay_rows(
+    models: DataFrame, spec: SeriesSpec, forecast: Column, keep: Sequence[str] = ()
+) -> DataFrame:
     """Unpack history, holdout and forecast into one table for charts, told apart by ``role``."""
     length = F.array_size("history")
     parts = {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.operators.columns import join_on_keys
-from tidecast.workspace import materialize
+from tidecast.workspace import materialize, runs_locally
 
 GROUP_LIMIT_SETTING = "spark.tidecast.maxGroupRows"
 BROADCAST_LIMIT_SETTING = "spark.tidecast.maxBroadcastRows"
@@ -26,6 +26,13 @@ def group_limit(df: DataFrame) -> int:
     return _limit(df, GROUP_LIMIT_SETTING)
 
 
+def task_count(df: DataFrame) -> int:
+    """How many tasks to ask for where Spark, going by compressed bytes, would make too few."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_locally(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > group_limit(df))
 

@@ -125,7 +125,8 @@ class Smoother:
         if "mul" in (self.trend, self.season):
             status = status.when(F.array_min("history") <= 0, "not_positive")
         kernel = partial(fit_smoothing, form=form, estimate=self.initial_state == "estimated")
-        models = fit_candidates(spread(packed, *spec.keys), candidates, status.otherwise("ok"), kernel, _STATE)
+        series = spread(packed, *spec.keys)
+        models = fit_candidates(series, candidates, status.otherwise("ok"), kernel, _STATE)
 
         absent = [part for part in ("trend", "season") if getattr(self, part) is None]
         unused = [f"{moment}_{part}" for moment in ("initial", "final") for part in absent]

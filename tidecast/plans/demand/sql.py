@@ -55,7 +55,8 @@ _RAW_ORDER = "ORDER BY store, item, sale_date, units, id"
 _UNIT_STATISTICS = sql_parts.statistics("units", "units", "BIGINT")
 _LAGS = ", ".join(f"lag(units, {n}) OVER days AS {name}" for name, n in DEMAND_FEATURES.lag_columns.items())
 _SHORT_MEANS = ", ".join(
-    f"({' + '.join(f'lag(units, {shift + back}) OVER days' for back in range(rows))}) / {rows} AS {name}{rows}"
+    f"({' + '.join(f'lag(units, {shift + back}) OVER days' for back in range(rows))})"
+    f" / {rows} AS {name}{rows}"
     for shift, name in enumerate(["roll", "shifted_roll"])
     for rows in (2, 3, 5)
 )
@@ -205,7 +206,8 @@ origins AS (
     FROM quarters JOIN known USING (store, item) WHERE sale_date < origin GROUP BY ALL
 ),
 trials AS (
-    SELECT *, (1 + 10 * grid_id) / 100 AS alpha FROM (SELECT *, unnest(range(10))::INT AS grid_id FROM origins)
+    SELECT *, (1 + 10 * grid_id) / 100 AS alpha
+    FROM (SELECT *, unnest(range(10))::INT AS grid_id FROM origins)
 ),
 levels AS (SELECT *, list_reduce(seen, lambda l, y: alpha * y + (1 - alpha) * l) AS level FROM trials),
 scores AS (
