@@ -46,13 +46,20 @@ def test_models_without_coefficients_repeat_differences_even_of_a_constant(spark
 def test_a_bad_series_gets_a_status_and_spoils_no_other(spark):
     good = [1, 3, 2, 5, 4, 8, 5, 9]
     huge = np.multiply(good, 1e200)
-    series = {"good": good, "hole": [*good, None], "huge": huge, "line": range(8), "one": [1]}
+    series = {"good": good, "hole": [*good, None], "huge": huge, "level": [2] * 8, "one": [1]}
     fitted = ARIMA.fit(packed_panel(spark, series), SPEC, 1, p=1, d=1)
     assert column(fitted, "status", ["key"]) == ["ok", "incomplete", "diverged", "constant", "too_short"]
     forecasts = column(ARIMA.forecast(fitted, SPEC, 1), "yhat")
     assert [value is None for value in forecasts] == [False] + [True] * 4
 
 
+def test_a_steady_drift_is_continued_by_a_lone_fit_but_never_wins_a_search(spark):
+    line = packed_panel(spark, {"a": 0.1 * np.arange(30)})
+    fitted = ARIMA.fit(line, SPEC, 2, p=1, d=1, q=1)
+    assert column(ARIMA.forecast(fitted, SPEC, 2), "yhat") == pytest.approx([3.0, 3.1])
+    assert column(ARIMA.search(line, SPEC, {"p": [1], "d": [0, 1]}), "status", ["d"]) == ["ok", "constant"]
+
+
 @pytest.mark.parametrize(("query", "d"), [(stations.arima_forecast, 1), (stations.sarima_forecast, 0)])
 def test_station_forecasts_come_from_the_highest_peak(spark, data_dir, query, d):
     found = by_series(query(spark, data_dir), "station_id", "step")

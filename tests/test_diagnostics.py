@@ -18,7 +18,9 @@ def test_decomposition_of_a_line_with_an_alternating_season(spark):
     assert column(parts, "residual") == [None, 0, 0, 0, 0, None]
 
 
-@pytest.mark.parametrize(("statistic", "level"), [(-19, 0), (-3.43, 0.01), (-2.86, 0.05), (-2.57, 0.1), (3, 1)])
+@pytest.mark.parametrize(
+    ("statistic", "level"), [(-19, 0), (-3.43, 0.01), (-2.86, 0.05), (-2.57, 0.1), (3, 1)]
+)
 def test_p_values_agree_with_the_tabled_critical_values(statistic, level):
     assert p_value(statistic) == pytest.approx(level, rel=0.02)
 
