@@ -16,6 +16,7 @@ from tidecast.session import build_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.maxMetadataStringLength": "2000",
         # A zone with clock changes, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
     }

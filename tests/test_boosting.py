@@ -60,14 +60,23 @@ def planted(spark):
 @pytest.fixture(scope="module")
 def model(planted):
     train = planted.filter("id < 2000")
-    features = boosting.model_features(train, ["x", "flat"], ["kind"], SETTINGS)
+    features = boosting.Features.fit(train, ["x", "flat"], ["kind"], SETTINGS)
     return boosting.train(train, features, "y", SETTINGS, rounds=31)
 
 
+def test_feature_arrays_mark_missing_numbers_and_ignore_unlisted_categories(spark):
+    values = [(1.5, "a"), (None, "c"), (np.nan, "z"), (0.0, None)]
+    rows = spark.createDataFrame(values, "x double, kind string")
+    features, missing = boosting.Features(["x"], {"kind": ["a", "b", "c"]}), boosting.MISSING
+    found = rows.select(features.array(), features.only({"kind_c"}).array()).collect()
+    assert [row[0] for row in found] == [[1.5, 1, 0, 0], [missing, 0, 0, 1], [missing, 0, 0, 0], [0] * 4]
+    assert [row[1] for row in found] == [[0], [1], [0], [0]]
+
+
 def test_a_planted_signal_is_learned(planted, model):
     held_out = model.predict(planted.filter("id >= 2000")).toPandas()
     assert (held_out["prediction"] - held_out["y"]).std() < 0.2 * held_out["y"].std()
-    assert list(model.features) == ["x", "flat", "kind_1", "kind_2", "kind_3"]
+    assert model.features.names == ["x", "flat", "kind_1", "kind_2", "kind_3"]
     assert all((tree.numNodes + 1) // 2 <= SETTINGS.max_leaves for tree in model.batches[0].model.trees)
 
 

@@ -41,7 +41,6 @@ def test_all_history_features_share_one_sort(spark, small_dir):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     errors, counts = demand_baseline_errors(spark, small_dir), store_item_counts(spark, small_dir)
     assert "GreaterThanOrEqual(sale_date,2016-01-03)" in physical_plan(errors)
     assert "ReadSchema: struct<store:bigint,item:bigint>" in physical_plan(counts)

@@ -14,17 +14,28 @@ from tidecast.operators.skew import join_lookup
 MAX_INDICATOR_COLUMNS = 5000
 
 
+def indicator_name(column: str, value: object) -> str:
+    """The name of a value's indicator, such as ``store_7``. Truth values are spelled as in SQL."""
+    return f"{column}_{str(value).lower() if isinstance(value, bool) else value}"
+
+
 def indicator_columns(categories: Mapping[str, Sequence[object]]) -> dict[str, Column]:
-    """A 0/1 column named ``<column>_<value>`` for each listed value. A null sets none."""
+    """A 0/1 column for each listed value of each column. A null sets none."""
     return {
-        f"{column}_{value}": _indicator(column, value)
+        indicator_name(column, value): F.col(column).eqNullSafe(F.lit(value)).cast("int")
         for column, values in categories.items()
         for value in values
     }
 
 
-def _indicator(column: str, value: object) -> Column:
-    return F.col(column).eqNullSafe(F.lit(value)).cast("int")
+def indicator_array(column: str, values: Sequence[object]) -> Column:
+    """The indicators of ``values`` as an array of doubles, in one expression however many they are.
+
+    The array is cut from a constant with a single 1, at an offset that puts the 1 in its place.
+    """
+    zeros = F.array_repeat(F.lit(0.0), len(values))
+    place = F.coalesce(F.array_position(F.lit(list(values)), F.col(column)), F.lit(0))
+    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), len(values) + 2 - place, len(values))
 
 
 def count_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,17 +51,17 @@ def count_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return named.filter(F.col("slot").isNotNull())
 
 
-def frequent_indicators(df: DataFrame, columns: Sequence[str], share: float) -> dict[str, Column]:
-    """The indicators of values that hold ``share`` of the rows: at most 1 / share per column."""
+def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> dict[str, list[object]]:
+    """Each column's values that hold ``share`` of the rows, ascending: at most 1 / share of them."""
     if share <= 0:
-        raise ValueError("share must be positive to bound the number of indicators")
+        raise ValueError("share must be positive to bound the number of values")
     frequent = count_categories(df, columns).filter(F.col("rows") >= share * df.count())
-    return _as_columns(frequent, columns)
+    return _listed(frequent, columns)
 
 
-def _as_columns(categories: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    rows = [(row["slot"], row[columns[row["slot"]]], row["name"]) for row in categories.collect()]
-    return {name: _indicator(columns[slot], value) for slot, value, name in sorted(rows)}
+def _listed(categories: DataFrame, columns: Sequence[str]) -> dict[str, list[object]]:
+    rows = categories.select(*columns).collect()
+    return {name: sorted(row[name] for row in rows if row[name] is not None) for name in columns}
 
 
 @dataclass(frozen=True)
@@ -103,4 +114,4 @@ class OneHotEncoding:
         """Replace the columns by one 0/1 column per indicator, if there are few enough."""
         if self.size > MAX_INDICATOR_COLUMNS:
             raise ValueError(f"{self.size} indicators are too many for columns; use sparse()")
-        return df.withColumns(_as_columns(self.indicators, self.columns)).drop(*self.columns)
+        return df.withColumns(indicator_columns(_listed(self.indicators, self.columns))).drop(*self.columns)

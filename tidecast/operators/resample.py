@@ -6,6 +6,8 @@ the calendar bounds a series, so the other operators here can give each series t
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def backfill(df: DataFrame, spec: SeriesSpec, into: str | None = None) -> DataFr
 def regularise(df: DataFrame, spec: SeriesSpec, count: str, mean: str, filled: str) -> DataFrame:
     """Every period of each series, with its number of values, their mean, and that back-filled."""
     means = resample(df, spec, **{count: F.count(spec.value), spec.value: F.avg(spec.value)})
-    periods = SeriesSpec(spec.keys, spec.time, spec.value, spec.frequency)
+    periods = replace(spec, tie_break=())
     grid = backfill(complete_calendar(means, periods), periods, into=filled)
     counted = F.coalesce(count, F.lit(0)).alias(count)
     return grid.select(*spec.keys, spec.time, counted, F.col(spec.value).alias(mean), filled)
