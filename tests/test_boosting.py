@@ -107,6 +107,11 @@ def test_a_handful_of_rows_gives_a_sane_model(planted, model, rows):
     assert (errors[-1] < 0.9 * errors[0]) == (rows >= 2 * SETTINGS.min_leaf_rows)
 
 
+def test_copies_of_a_few_rows_are_boosted_at_the_same_rate(spark):
+    copies = spark.range(900).selectExpr("id % 3 AS x", "double(id % 3) AS y")
+    assert_constant_rate(boosting.train(copies, boosting.Features(["x"]), "y", SETTINGS, 6), copies)
+
+
 def test_split_gains_add_up_to_the_error_removed_by_the_kept_rounds(spark, planted, model):
     early = replace(model, rounds=12)
     gains, rows = early.split_gains(spark).toPandas(), early.predict(planted.filter("id < 2000")).toPandas()

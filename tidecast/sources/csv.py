@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.operators.columns import cast_columns
 from tidecast.operators.regularity import frequency_report
 from tidecast.series import SeriesSpec
 
@@ -57,11 +58,11 @@ def infer_numbers(df: DataFrame, *, keep_text: tuple[str, ...] = ()) -> DataFram
     holds_all = df.agg(
         *[F.count(df[name].try_cast(kind)) == F.count(df[name]) for name, kind in trials]
     ).first()
-    casts: dict[str, Column] = {}
+    types: dict[str, str] = {}
     for (name, kind), fits in zip(trials, holds_all):
         if fits:
-            casts.setdefault(name, df[name].cast(kind))
-    return df.withColumns(casts)
+            types.setdefault(name, kind)
+    return cast_columns(df, types)
 
 
 def read_series_csv(
