@@ -1,5 +1,12 @@
-"""Time-series profiling, feature engineering and forecasting for large panels on Spark."""
+"""Profiling, feature engineering and forecasting for large panels on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
 
 from tidecast.series import DAILY, HOURLY, MONTHLY, WEEKLY, Frequency, SeriesSpec
 
 __all__ = ["DAILY", "HOURLY", "MONTHLY", "WEEKLY", "Frequency", "SeriesSpec"]
+
+# Tasks carry the little code they need, so executors do not have to install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,13 +6,11 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tidecast
 from tidecast.functions import ColumnOrName
 from tidecast.operators.skew import task_count
 
@@ -21,9 +19,6 @@ Kernel = Callable[[np.ndarray, np.ndarray, dict[str, np.ndarray]], Mapping[str,
 # Values per kernel call: enough to hide NumPy's cost per operation, in 16 MB per array.
 _VALUES_PER_CALL = 2_000_000
 
-# Tasks carry the little code they need, so executors do not have to install the package.
-cloudpickle.register_pickle_by_value(tidecast)
-
 
 def spread(df: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Hash rows over all cores. Left alone, Spark would size tasks by bytes, not by costly fits."""

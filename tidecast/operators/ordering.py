@@ -46,12 +46,22 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
     return stored.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
+def _restart_in_groups(numbered: DataFrame, keys: Sequence[str], overall: str, within: str) -> DataFrame:
+    firsts = numbered.groupBy(*keys).agg(F.min(overall).alias(within))
+    return join_lookup(numbered, firsts, keys).withColumn(within, F.col(overall) - F.col(within))
+
+
+def number_within_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Add a column that counts each group's rows from 0 in ``order``. A group may span many tasks."""
+    numbered = number_rows(df, [*keys, *order], "_overall")
+    return _restart_in_groups(numbered, keys, "_overall", name).drop("_overall")
+
+
 def number_panel(df: DataFrame, spec: SeriesSpec, overall: str, within: str) -> DataFrame:
     """Number rows from 0 in panel order, both over the whole table and within each series."""
-    numbered = number_rows(df, spec.row_key, overall)
-    firsts = numbered.groupBy(*spec.keys).agg(F.min(overall).alias(within))
-    joined = join_lookup(numbered, firsts, spec.keys)
-    return joined.withColumn(within, F.col(overall) - F.col(within))
+    return _restart_in_groups(number_rows(df, spec.row_key, overall), spec.keys, overall, within)
 
 
 def number_within_series(df: DataFrame, spec: SeriesSpec, name: str) -> DataFrame:

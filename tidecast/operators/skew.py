@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tidecast.operators.columns import join_on_keys
 from tidecast.workspace import materialize, runs_locally
@@ -15,6 +16,7 @@ BROADCAST_LIMIT_SETTING = "spark.tidecast.maxBroadcastRows"
 _DEFAULT_LIMITS = {GROUP_LIMIT_SETTING: 250_000, BROADCAST_LIMIT_SETTING: 1_000_000}
 # Any key outside this many largest holds under a ten-thousandth of the rows.
 _MOST_SALTED_KEYS = 10_000
+_NARROW_ROW_BYTES = 64
 
 
 def _limit(df: DataFrame, setting: str) -> int:
@@ -42,18 +44,37 @@ def has_hot_group(df: DataFrame, keys: Sequence[str]) -> bool:
     return _hot_groups(df, keys).count() > 0
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    word = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, word, lambda total, x: total + _bytes(x, kind.elementType)), word)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(word + F.octet_length(value), word)
+    return word
+
+
+def lookup_size(lookup: DataFrame) -> int:
+    """A table's size in rows of at most 64 bytes, so that wide rows count as several."""
+    width = sum(_bytes(lookup[place], field.dataType) for place, field in enumerate(lookup.schema))
+    rows, total = lookup.agg(F.count("*"), F.sum(width)).first()
+    return max(rows, (total or 0) // _NARROW_ROW_BYTES)
+
+
 def join_lookup(
     df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
 ) -> DataFrame:
     """Join rows to a table with one row per key, however unevenly the rows spread over the keys.
 
-    The lookup is stored and counted, unless the caller has done so and passes its ``size``. A small
-    one is broadcast, and ``df`` is not shuffled at all. Otherwise each hot key is salted into as
-    many parts as its rows need, and only those keys' lookup rows are copied.
+    The lookup is stored and measured, unless the caller has stored it and passes its
+    :func:`lookup_size`. A small one is broadcast, and ``df`` is not shuffled at all. Otherwise each
+    hot key is salted into as many parts as its rows need, and only those keys' lookup rows are copied.
     """
     if size is None:
         lookup = materialize(lookup, "lookup")
-        size = lookup.count()
+        size = lookup_size(lookup)
     if size <= _limit(df, BROADCAST_LIMIT_SETTING):
         return join_on_keys(df, F.broadcast(lookup), keys, how)
 

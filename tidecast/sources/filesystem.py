@@ -17,10 +17,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create ``folder``, which must not exist yet, and have it removed when the application ends."""
-    system, path = _resolve(spark, folder)
-    if system.exists(path):
-        raise FileExistsError(folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
+class TemporaryFolder:
+    """A folder that did not exist before, and is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._system, self._hadoop_path = _resolve(spark, path)
+        if self._system.exists(self._hadoop_path):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._hadoop_path)
+        self._system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._hadoop_path, True)
+        self._system.cancelDeleteOnExit(self._hadoop_path)

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecast.sources import filesystem
+from tidecast.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_locally(spark: SparkSession) -> bool:
-    """Whether the whole application lives on this machine."""
-    return spark.conf.get("spark.master", "").startswith("local")
+    """Whether the whole application lives in one process on this machine."""
+    return spark.conf.get("spark.master", "").partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,17 +50,65 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared folder that lasts until the application ends."""
-    folder = new_folder(spark, f"scratch-{label}")
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, new_folder(spark, f"scratch-{label}")).path
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet table, free the shuffle files behind it, and read it back."""
+    with setting(df.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into a scratch table and read it back.
+    """Compute ``df`` once into a scratch table that lasts until the application ends.
 
     Unlike a cache, the table survives the loss of executors, and its readers get column pruning,
     filter pushdown and a true size for choosing joins.
     """
-    path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_table(df, f"{scratch_folder(df.sparkSession, label)}/rows")
+
+
+class Scratch:
+    """Tables that are needed only inside a ``with`` block, such as the states of an iteration.
+
+    Whatever leaves the block must not read them: pass it through :func:`materialize` first.
+    """
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop(*self._folders)
+
+    def store(self, df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``df`` into a table, and then drop the stored table that it is ``replacing``."""
+        folder = TemporaryFolder(df.sparkSession, new_folder(df.sparkSession, f"scratch-{self._label}"))
+        stored = write_table(df, f"{folder.path}/rows")
+        self._folders[stored] = folder
+        if replacing is not None:
+            self.drop(replacing)
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned."""
+        for table in tables:
+            self._folders.pop(table).remove()
