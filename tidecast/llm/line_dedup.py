@@ -143,14 +143,14 @@ class _Block:
                     break
 
 
-def _cleaned(docs: DataFrame, max_edits: int, min_chars: int, *columns: Column) -> DataFrame:
+def _cleaned(docs: DataFrame, repeats: DataFrame, *columns: Column) -> DataFrame:
     removal = F.struct(
         "place.line_no",
         F.col("source.doc_id").alias("source_doc_id"),
         F.col("source.line_no").alias("source_line_no"),
         "edits",
     )
-    by_document = repeated_lines(docs, max_edits, min_chars).groupBy("place.doc_id", "place.version")
+    by_document = repeats.groupBy("place.doc_id", "place.version")
     removals = by_document.agg(F.sort_array(F.collect_list(removal)).alias("removed"))
     rows = join_lookup(_documents(docs, "text", *columns), removals, _DOCUMENT, "left")
     is_changed, lines = F.col("removed").isNotNull(), F.col("lines")
@@ -160,18 +160,20 @@ def _cleaned(docs: DataFrame, max_edits: int, min_chars: int, *columns: Column)
     return rows.withColumns({"text": text, "removed": F.coalesce("removed", F.array())})
 
 
-def line_report(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def line_report(
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without repeated lines, and the list of lines ``removed``.
 
     A removal has its ``line_no`` from 0, the ``source_doc_id`` and ``source_line_no`` that it repeats,
     and the ``edits`` between them. Null and empty texts come back unchanged, lines of any length are
     compared whole, repeated rows all get the same result, and an empty table gives no rows.
     """
-    return _cleaned(docs, max_edits, min_chars).select("doc_id", "text", "removed")
+    return _cleaned(docs, repeated_lines(docs, max_edits, min_chars, block_rows)).select("doc_id", "text", "removed")
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs``, with all its columns, after :func:`line_report`. Rows that lose all their words go."""
-    rows = _cleaned(docs, max_edits, min_chars, F.struct("*").withField("text", F.lit("")).alias("row"))
+    rows = _cleaned(docs, repeated_lines(docs, max_edits, min_chars), F.struct("*").withField("text", F.lit("")).alias("row"))
     is_left = (F.array_size("removed") == 0) | (F.btrim("text", F.lit(_WHITE_SPACE + "\n")) != "")
     return rows.filter(is_left).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

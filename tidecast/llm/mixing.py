@@ -17,19 +17,22 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.text import word_count
+from tidecast.operators.columns import join_on_keys
 from tidecast.operators.ordering import number_rows, number_within_groups
 from tidecast.operators.skew import join_lookup, lookup_size
-from tidecast.workspace import Scratch, materialize
+from tidecast.workspace import materialize
 
 # Adds a ``weight`` to a table of sources.
 Weighting = Callable[[DataFrame], DataFrame]
 
 _TOLERANCE = 1e-9
 _MOST_NEWTON_STEPS = 200
+# Steps in one job share a single shuffle of the cells.
+_STEPS_PER_JOB = 6
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -76,45 +79,44 @@ def balance_rates(cells: DataFrame, targets: DataFrame, max_copies: int) -> Data
     Args:
         targets: each ``source`` with its ``source_size``, ``target`` and ``smallest`` size above 0.
     """
-    size, tilt, target = F.col("size"), F.col("tilt"), F.col("target")
-    ratio = F.try_divide(target, F.col("source_size"))
-    # No tilt beyond this one is needed: at it, even the shortest document has the source's mean rate.
-    utmost = F.log(ratio) / F.col("smallest")
-    is_inside = (ratio > 0) & (ratio < max_copies)
+    ratio = F.try_divide("target", "source_size")
+    # The root lies well inside: at half this tilt, even the shortest document has the source's mean rate.
+    utmost = 2 * F.log(ratio) / F.col("smallest")
     start = {
-        "tilt": F.when(is_inside, 0.0).when(ratio > 0, math.inf).otherwise(-math.inf),
+        "tilt": F.when(ratio >= max_copies, math.inf).when(ratio > 0, 0.0).otherwise(-math.inf),
         "low": F.least(utmost, F.lit(0.0)),
         "high": F.greatest(utmost, F.lit(0.0)),
-        "solved": ~F.coalesce(is_inside, F.lit(False)),
     }
-    rate = F.when(size > 0, F.least(F.exp(tilt * size), F.lit(float(max_copies)))).otherwise(0.0)
-    with Scratch("tilts") as scratch:
-        state = scratch.store(targets.withColumns(start).select("source", "source_size", "target", *start))
-        sources = lookup_size(state)
-        for _ in range(_MOST_NEWTON_STEPS):
-            rated = join_lookup(cells, state, ["source"], size=sources).withColumn("rate", rate)
-            if not state.filter("NOT solved").count():
-                return materialize(rated.select(*cells.columns, "source_size", "target", "rate"), "rates")
-            state = scratch.store(_newton_step(rated, state.columns, max_copies), state)
+    size = F.col("size")
+    rate = F.when(size > 0, F.least(F.exp(F.col("tilt") * size), F.lit(float(max_copies)))).otherwise(0.0)
+    state = join_on_keys(cells, targets, ["source"]).withColumns(start).select(*cells.columns, "source_size", "target", *start)
+    for _ in range(0, _MOST_NEWTON_STEPS, _STEPS_PER_JOB):
+        for _ in range(_STEPS_PER_JOB):
+            state = _newton_step(state, rate, max_copies)
+        state = materialize(state, "tilts")
+        if state.filter("NOT solved").isEmpty():
+            return state.select(*cells.columns, "source_size", "target", rate.alias("rate"))
     raise RuntimeError(f"entropy balancing did not converge in {_MOST_NEWTON_STEPS} steps")
 
 
-def _newton_step(rated: DataFrame, state: Sequence[str], max_copies: int) -> DataFrame:
+def _newton_step(cells: DataFrame, rate: Column, max_copies: int) -> DataFrame:
     """Sum the dual's gradient and curvature over each source's cells, and move its tilt.
 
     The limit on rates puts kinks in the gradient, at which plain Newton steps can cycle. So the root
     is kept between ``low`` and ``high``, and a step that would leave them halves the gap instead.
     """
-    words = F.col("rate") * F.col("docs") * F.col("size")
-    curvature = F.when(F.col("rate") < max_copies, words * F.col("size"))
-    sums = rated.groupBy(*state).agg(F.sum(words).alias("words"), F.sum(curvature).alias("curvature"))
-    tilt, gradient = F.col("tilt"), F.col("words") - F.col("target")
+    source, words = Window.partitionBy("source"), rate * F.col("docs") * F.col("size")
+    sums = {
+        "gradient": F.sum(words).over(source) - F.col("target"),
+        "curvature": F.sum(F.when(rate < max_copies, words * F.col("size"))).over(source),
+    }
+    tilt, gradient = F.col("tilt"), F.col("gradient")
     low = F.when(gradient < 0, tilt).otherwise(F.col("low"))
     high = F.when(gradient > 0, tilt).otherwise(F.col("high"))
     newton = tilt - F.try_divide(gradient, F.col("curvature"))
     solved = F.abs(gradient) <= _TOLERANCE * F.col("target")
     moved = F.when(solved, tilt).when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
-    return sums.withColumns({"tilt": moved, "low": low, "high": high, "solved": solved}).select(*state)
+    return cells.withColumns(sums).withColumns({"tilt": moved, "low": low, "high": high, "solved": solved}).drop(*sums)
 
 
 def _round_source(cells: pa.Table) -> pa.Table:

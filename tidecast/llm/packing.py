@@ -12,7 +12,7 @@ slot with no more than ``max_gap`` tokens to spare.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,16 +122,27 @@ class HarmonicPacker:
             )
             numbered = number_rows(classed, ["class", F.xxhash64(*_IDENTITY, "copy"), *_IDENTITY], "number")
 
-        sizes = np.zeros(self.classes + 1, np.int64)
-        for its_class, size in numbered.groupBy("class").count().collect():
-            sizes[its_class] = size
-        sequences = -(-sizes // np.maximum(np.arange(len(sizes)), 1))
-        first_piece, first_sequence = (F.lit(offsets_of(counts))[F.col("class")] for counts in (sizes, sequences))
-        sequence_id = first_sequence + F.floor((F.col("number") - first_piece) / F.col("class"))
+        sequence_id = self._sequence_id(dict(numbered.groupBy("class").count().collect()))
         filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("number"))
         placed = numbered.withColumn("sequence_id", sequence_id).withColumn("offset", filled - F.col("length"))
         return placed.select("doc_id", "version", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
+    def _sequence_id(self, class_sizes: Mapping[int, int]) -> Column:
+        """A piece's sequence, from its ``number`` in class order. The classes' unfilled last bins share sequences."""
+        sizes = np.array([class_sizes.get(its_class, 0) for its_class in range(1, self.classes + 1)])
+        slots = np.arange(1, self.classes + 1)
+        full, leftover = sizes // slots, sizes % slots * (self.capacity // slots)
+        room, shared = np.full(self.classes, self.capacity), np.zeros(self.classes, np.int64)
+        for last_bin in np.argsort(-leftover, kind="stable"):
+            shared[last_bin] = np.argmax(room >= leftover[last_bin])
+            room[shared[last_bin]] -= leftover[last_bin]
+
+        def of_class(values: np.ndarray) -> Column:
+            return F.element_at(F.lit(values), F.col("class"))
+
+        own_bin = F.floor((F.col("number") - of_class(offsets_of(sizes))) / F.col("class"))
+        return F.when(own_bin < of_class(full), of_class(offsets_of(full)) + own_bin).otherwise(of_class(full.sum() + shared))
+
 
 def _number_copies(pieces: DataFrame) -> DataFrame:
     """Tell the pieces of repeated rows apart, so that shuffling does not leave them side by side."""
