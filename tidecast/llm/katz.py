@@ -18,6 +18,8 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +42,12 @@ BLOCK_BYTES = 8 << 20
 # No word holds a space, so these two differ from all words.
 _START, _END = (xxhash.xxh3_64_intdigest(mark) for mark in (b" start", b" end"))
 _MULTIPLIER = 0x9E3779B97F4A7C15
-# An n-gram less its last word, less its first word, and less both.
-_PARTS = ("context", "suffix", "middle")
+# While it is counted, an n-gram has the keys of itself less its last word, and less its first and last.
+_GRAM_COLUMNS = ("key", "context", "middle", "count")
 _COUNT_COLUMNS = ("key", "count")
 _CONTEXT_COLUMNS = ("key", "total", "backoff")
 _SUMMARY = "order int, shards bigint, types bigint, tokens bigint, discounts array<double>"
-_BLOCK = "doc_id array<bigint>, lengths binary, vocabulary binary, words binary"
+_BLOCK = "doc_id array<bigint>, lengths binary, vocabulary binary, places binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -131,8 +133,8 @@ class KatzModel:
         encoded = texts.mapInArrow(partial(_encode_blocks, block_bytes), _BLOCK)
         lookups = []
         for level in self.levels:
-            lookups.append((self._counts(level), partial(_block_keys, level.order, "key")))
-            lookups.append((self._contexts(level), partial(_block_keys, level.order, "context")))
+            lookups.append((self._counts(level), partial(_block_keys, level.order, 0)))
+            lookups.append((self._contexts(level), partial(_block_keys, level.order - 1, 1)))
         with Scratch("scoring") as scratch:
             blocks = scratch.store(encoded.withColumn("origin", F.monotonically_increasing_id()))
             scores = parcels.look_up(scratch, blocks, lookups, partial(_score_block, self.levels), _SCORES)
@@ -155,12 +157,12 @@ class KatzModel:
         """Each context's ``total`` and ``backoff``, from its n-grams and the finished level below."""
         lower = self.levels[level.order - 2] if level.order > 1 else None
         lookups = [
-            (self._counts(lower), lambda block: unpack(block["suffix"])),
+            (self._counts(lower), _suffixes),
             (self._contexts(lower), lambda block: unpack(block["middle"])),
         ] if lower else []
         sums = parcels.look_up(
             scratch,
-            grams.select("origin", "count", *_PARTS),
+            grams.select("origin", *_GRAM_COLUMNS),
             lookups,
             partial(_context_sums, level, lower),
             parcels.schema("key", "count", "freed", "covered"),
@@ -168,32 +170,52 @@ class KatzModel:
         return sums.groupBy("shard").applyInArrow(_normalise, parcels.schema(*_CONTEXT_COLUMNS))
 
 
-def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's number of words, the hashes of the distinct words, and each word's place among them."""
-    words, lengths = split_words(pc.ascii_lower(texts))
-    coded = words.cast(pa.binary()).dictionary_encode()
-    spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
-    return lengths, vocabulary, coded.indices.to_numpy().astype(np.int64)
+class _Tokens(NamedTuple):
+    """A block of texts: each text's number of tokens, the distinct tokens' hashes, and each token's place there."""
 
+    lengths: np.ndarray
+    vocabulary: np.ndarray
+    places: np.ndarray
 
-def _gram_keys(words: np.ndarray, lengths: np.ndarray, order: int) -> Entries:
-    """For each token, the ``key`` of the n-gram that ends in it, and the keys of that n-gram's parts."""
-    firsts = offsets_of(lengths + order)[:-1] + order - 1
-    stream = np.full(len(words) + order * len(lengths), _START, np.uint64)
-    stream[ranges(firsts, lengths)] = words
-    stream[firsts + lengths] = _END
-    key, suffix = stream, stream
-    context = middle = np.zeros_like(stream)
-    for _ in range(order - 1):
-        middle, context, suffix = context, np.roll(key, 1), key
-        key = _joined(context, suffix)
-    is_token = stream != _START
-    return {name: keys[is_token] for name, keys in zip(("key", *_PARTS), (key, context, suffix, middle))}
-
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Tokens:
+        words, counts = split_words(pc.ascii_lower(texts))
+        coded = words.cast(pa.binary()).dictionary_encode()
+        hashes = chain([_START, _END], map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)))
+        places = np.insert(coded.indices.to_numpy() + np.int64(2), offsets_of(counts)[1:], 1)
+        return cls(counts + 1, np.fromiter(hashes, np.uint64), places)
 
-def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    return context * _MULTIPLIER + suffix
+    @classmethod
+    def stored(cls, block: Row) -> _Tokens:
+        return cls(*[unpack(block[name]) for name in cls._fields])
+
+    def grams(self, length: int, back: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Keys, and for each token the place among them of the n-gram that ends ``back`` tokens before it."""
+        if length == 0:
+            return np.zeros(1, np.uint64), np.zeros(len(self.places), np.intp)
+        if length == 1:
+            places = np.roll(self.places, back)
+            places[ranges(offsets_of(self.lengths)[:-1], np.minimum(self.lengths, back))] = 0
+            return self.vocabulary, places
+        keys = self.keys(length - 1, back + 1) * _MULTIPLIER + self.keys(length - 1, back)
+        return keys, np.arange(len(keys))
+
+    def keys(self, length: int, back: int = 0) -> np.ndarray:
+        return np.take(*self.grams(length, back))
+
+    def counted(self, order: int) -> Entries:
+        """The distinct n-grams with their ``count``."""
+        if order == 1:
+            counts = np.bincount(self.places)[1:]
+            nothing = dict.fromkeys(("context", "middle"), np.zeros(len(counts), np.uint64))
+            return parcels.sum_by_key(self.vocabulary[1:], {"count": counts}, nothing)
+        parts = {"context": self.keys(order - 1, 1), "middle": self.keys(order - 2, 1)}
+        return parcels.sum_by_key(self.keys(order), {"count": np.ones(len(self.places), np.int64)}, parts)
+
+
+def _suffixes(grams: Row) -> np.ndarray:
+    """The keys of some n-grams less their first words."""
+    return unpack(grams["key"]) - unpack(grams["context"]) * _MULTIPLIER
 
 
 def _count(texts: DataFrame, shards: dict[int, int], block_bytes: int) -> DataFrame:
@@ -202,18 +224,14 @@ def _count(texts: DataFrame, shards: dict[int, int], block_bytes: int) -> DataFr
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], block_bytes):
-                lengths, vocabulary, words = _hash_words(batch["text"][rows])
+                tokens = _Tokens.of(batch["text"][rows])
                 for order, shard_count in shards.items():
-                    parts = _gram_keys(vocabulary[words], lengths, order)
-                    keys = parts.pop("key")
-                    counted = parcels.sum_by_key(keys, {"count": np.ones(len(keys), np.int64)}, parts)
-                    dealt = parcels.deal(counted.pop("key"), counted, shard_count)
+                    dealt = parcels.deal(tokens.counted(order), shard_count)
                     yield from dealt.append_column("order", [np.full(len(dealt), order)]).to_batches()
 
     def count_shard(dealt: pa.Table) -> pa.Table:
-        parts = parcels.opened(dealt, *_PARTS)
-        keys = _joined(parts["context"], parts["suffix"])
-        counted = parcels.sum_by_key(keys, parcels.opened(dealt, "count"), parts)
+        parts = parcels.opened(dealt, *_GRAM_COLUMNS)
+        counted = parcels.sum_by_key(parts.pop("key"), {"count": parts.pop("count")}, parts)
         shelved = parcels.shelve(dealt["shard"][0].as_py(), counted)
         tallies = [unpack(cell) for cell in shelved["count"].to_pylist()]
         top = LARGEST_DISCOUNTED + 2
@@ -222,8 +240,8 @@ def _count(texts: DataFrame, shards: dict[int, int], block_bytes: int) -> DataFr
         shelved = shelved.append_column("tokens", pa.array([counts.sum() for counts in tallies]))
         return shelved.append_column("spectrum", pa.array(spectra))
 
-    dealt = texts.mapInArrow(count_blocks, f"{parcels.schema(*_PARTS, 'count')}, order bigint")
-    shelved = f"{parcels.schema('key', *_PARTS, 'count')}, order bigint, tokens bigint, spectrum array<bigint>"
+    dealt = texts.mapInArrow(count_blocks, f"{parcels.schema(*_GRAM_COLUMNS)}, order bigint")
+    shelved = f"{parcels.schema(*_GRAM_COLUMNS)}, order bigint, tokens bigint, spectrum array<bigint>"
     return dealt.groupBy("order", "shard").applyInArrow(count_shard, shelved)
 
 
@@ -243,7 +261,7 @@ def _context_sums(level: Level, lower: Level | None, grams: Row, found: list[Ent
     covered = lower.discounted(found[0]["count"]) / found[1]["total"] if lower else np.zeros(len(counts))
     terms = {"count": counts, "freed": counts - level.discounted(counts), "covered": covered}
     sums = parcels.sum_by_key(unpack(grams["context"]), terms)
-    return parcels.deal(sums["key"], sums, level.shards, grams["origin"])
+    return parcels.deal(sums, level.shards, grams["origin"])
 
 
 def _normalise(dealt: pa.Table) -> pa.Table:
@@ -260,31 +278,34 @@ def _encode_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         for rows in slices(batch["text"], block_bytes):
             ids = batch["doc_id"][rows]
-            cells = [pa.array([pack(values)]) for values in _hash_words(batch["text"][rows])]
+            cells = [pa.array([pack(values)]) for values in _Tokens.of(batch["text"][rows])]
             columns = [pa.ListArray.from_arrays([0, len(ids)], ids), *cells]
-            yield pa.record_batch(columns, ["doc_id", "lengths", "vocabulary", "words"])
+            yield pa.record_batch(columns, ["doc_id", *_Tokens._fields])
 
 
-def _block_keys(order: int, part: str, block: Row) -> np.ndarray:
-    return _gram_keys(unpack(block["vocabulary"])[unpack(block["words"])], unpack(block["lengths"]), order)[part]
+def _block_keys(length: int, back: int, block: Row) -> np.ndarray:
+    return _Tokens.stored(block).grams(length, back)[0]
 
 
-def _probabilities(levels: Sequence[Level], found: list[Entries]) -> np.ndarray | float:
-    """Each token's probability under the highest of ``levels``. Below the unigrams is the unknown word."""
+def _probabilities(levels: Sequence[Level], found: list[Entries], tokens: _Tokens, asked: np.ndarray) -> np.ndarray:
+    """Some tokens' probabilities under the highest of ``levels``. Below the unigrams is the unknown word."""
     if not levels:
-        return 1.0
+        return np.ones(len(asked))
     *lower, grams, contexts = found
-    seen = levels[-1].discounted(grams["count"]) / np.maximum(contexts["total"], 1)
-    backoff = np.where(contexts["total"] > 0, contexts["backoff"], 1.0)
-    return np.where(grams["count"] > 0, seen, backoff * _probabilities(levels[:-1], lower))
+    level = levels[-1]
+    counts, context = grams["count"][tokens.grams(level.order)[1][asked]], tokens.grams(level.order - 1, 1)[1][asked]
+    chances, unseen = level.discounted(counts) / np.maximum(contexts["total"], 1)[context], counts == 0
+    backoff = np.where(contexts["total"] > 0, contexts["backoff"], 1.0)[context[unseen]]
+    chances[unseen] = backoff * _probabilities(levels[:-1], lower, tokens, asked[unseen])
+    return chances
 
 
 def _score_block(levels: Sequence[Level], block: Row, found: list[Entries]) -> pa.Table:
-    tokens, counts = unpack(block["lengths"]) + 1, found[0]["count"]
+    tokens, counts = _Tokens.stored(block), found[0]["count"]
     by_token = {
-        "n_known": (counts > 0).astype(np.int64),
-        "base_score": np.log10((counts + 1) / (levels[0].tokens + levels[0].types + 1)),
-        "score": np.log10(_probabilities(levels, found)),
+        "n_known": np.minimum(counts, 1)[tokens.places],
+        "base_score": np.log10((counts + 1) / (levels[0].tokens + levels[0].types + 1))[tokens.places],
+        "score": np.log10(_probabilities(levels, found, tokens, np.arange(len(tokens.places)))),
     }
-    sums = {name: np.add.reduceat(values, offsets_of(tokens)[:-1]) for name, values in by_token.items()}
-    return pa.table({"doc_id": pa.array(block["doc_id"], pa.int64()), "n_tokens": tokens, **sums})
+    sums = {name: np.add.reduceat(values, offsets_of(tokens.lengths)[:-1]) for name, values in by_token.items()}
+    return pa.table({"doc_id": pa.array(block["doc_id"], pa.int64()), "n_tokens": tokens.lengths, **sums})

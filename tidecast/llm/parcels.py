@@ -73,9 +73,9 @@ def _parcels(shards: Sequence[int], origins: Sequence[int], entries: Entries, st
     return pa.table({"shard": pa.array(shards, pa.int64()), "origin": pa.array(origins, pa.int64()), **cells})
 
 
-def deal(keys: np.ndarray, entries: Entries, shards: int, origin: int = 0) -> pa.Table:
-    """Cut entries with ascending ``keys`` into one parcel for each shard that gets any."""
-    homes = ((keys >> 32) * shards >> 32).astype(np.int64)
+def deal(entries: Entries, shards: int, origin: int = 0) -> pa.Table:
+    """Cut entries with an ascending ``key`` into one parcel for each shard that gets any."""
+    homes = ((entries["key"] >> 32) * shards >> 32).astype(np.int64)
     starts = run_starts(homes)
     return _parcels(homes[starts], [origin] * len(starts), entries, starts)
 
@@ -109,8 +109,7 @@ class ShardedTable:
         shards, values = self.shards, self.values
 
         def ask(block: Row) -> pa.Table:
-            keys = distinct(keys_of(block))
-            return deal(keys, {"key": keys}, shards, block["origin"])
+            return deal({"key": distinct(keys_of(block))}, shards, block["origin"])
 
         def reply(requests: pa.Table, shelved: pa.Table) -> pa.Table:
             nothing = dict.fromkeys(["key", *values], np.zeros(0, np.int64))
