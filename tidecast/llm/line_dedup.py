@@ -14,15 +14,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.buckets import BLOCK_ROWS, compare_in_tiles, shared_entries
+from tidecast.llm import parcels
+from tidecast.llm.arrays import as_lists, offsets_of, owners_of
+from tidecast.llm.buckets import BLOCK_ROWS, compare_in_tiles
 from tidecast.llm.edit_distance import bounded_distance
-from tidecast.llm.text import digest, whole_text
+from tidecast.llm.text import slices, whole_text
 from tidecast.operators.skew import join_lookup, lookup_size
 from tidecast.workspace import Scratch, materialize
 
@@ -34,34 +39,77 @@ _WHITE_SPACE = " \t\r\x0b\x0c"
 _DOCUMENT = ("doc_id", "version")
 _PLACE = "struct<doc_id: bigint, version: bigint, line_no: int>"
 _HISTOGRAM_BINS = 64
+_BATCHES_PER_BLOCK = 10
+_LINES_PER_SHARD = 50_000
 
 
 def _documents(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), *columns)
 
 
-def _lines(documents: DataFrame, *columns: str) -> DataFrame:
-    numbered = documents.select("*", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
-    line = F.btrim("line", F.lit(_WHITE_SPACE)).alias("line")
-    return numbered.select(F.struct(*_DOCUMENT, "line_no").alias("place"), line, *columns)
-
-
-def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """The keys of a line's own ``max_edits + 1`` segments, followed by those that it probes.
+def segment_choices(max_edits: int) -> list[tuple[int, int, int]]:
+    """A line's own segments and then its probes, each as: indexed line shorter by, segment, shift.
 
     Some whole segment has no more edits before it than segments, and no more after it than segments.
-    That bounds how far it can have moved, and leaves 12 keys for two edits.
+    That bounds how far it can have moved, and leaves 12 choices for two edits.
     """
-    own, probes = [], []
-    for shorter_by in range(max_edits + 1):
-        indexed_length = length - shorter_by
-        cuts = [(indexed_length * (part / (max_edits + 1))).cast("int") for part in range(max_edits + 2)]
-        for before in range(max_edits + 1):
-            after = max_edits - before
-            for shift in range(max(-before, shorter_by - after), min(before, shorter_by + after) + 1):
-                segment = F.substring(line, cuts[before] + (shift + 1), cuts[before + 1] - cuts[before])
-                (probes if shorter_by or shift else own).append(F.xxhash64(indexed_length, F.lit(before), segment))
-    return F.array_distinct(F.array(*own, *probes))
+    choices = [
+        (shorter_by, segment, shift)
+        for shorter_by, segment in product(range(max_edits + 1), repeat=2)
+        for shift in range(-segment, segment + 1)
+        if abs(shift - shorter_by) <= max_edits - segment
+    ]
+    return sorted(choices, key=lambda choice: bool(choice[0] or choice[2]))
+
+
+def _segment_keys(lines: pa.Array, max_edits: int) -> np.ndarray:
+    """For each line and each of its choices, a hash of the substring, the indexed length and the segment."""
+    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    data, hash_of = "".join(lines.to_numpy(zero_copy_only=False)).encode("utf-32-le"), xxhash.xxh3_64_intdigest
+    shorter_by, segment, shift = np.array(segment_choices(max_edits)).T
+    indexed_length, origin = lengths[:, None] - shorter_by, offsets_of(lengths)[:-1, None] + shift
+    starts, ends = (4 * (origin + indexed_length * part // (max_edits + 1)) for part in (segment, segment + 1))
+    spans = zip(*[column.ravel().tolist() for column in (starts, ends, indexed_length * (max_edits + 1) + segment)])
+    return np.array([hash_of(data[start:end], seed) for start, end, seed in spans], np.uint64).reshape(starts.shape)
+
+
+def _describe_lines(max_edits: int, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``place``, the 128-bit digest and the segment ``keys`` of each line that is not blank."""
+    for batch in batches:
+        for rows in slices(batch["text"]):
+            split = pc.split_pattern(batch["text"][rows], "\n")
+            lines, counts = pc.ascii_trim(split.flatten(), _WHITE_SPACE), split.value_lengths().to_numpy()
+            kept = np.flatnonzero(pc.binary_length(lines).to_numpy())
+            lines, owners = lines.take(kept), owners_of(counts)[kept]
+            numbers = pa.array(kept - offsets_of(counts)[owners], pa.int32())
+            place = batch[rows].select(_DOCUMENT).take(owners).append_column("line_no", numbers).to_struct_array()
+            digests = b"".join(map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False)))
+            is_long = pc.utf8_length(lines).to_numpy() >= min_chars
+            keys = _segment_keys(lines.filter(is_long), max_edits).view(np.int64)
+            columns = [place, *np.frombuffer(digests, np.int64).reshape(-1, 2).T, as_lists(keys.ravel(), is_long * keys.shape[1])]
+            yield pa.record_batch(columns, ["place", "high", "low", "keys"])
+
+
+def _shared_entries(lines: DataFrame, max_edits: int, shards: int) -> DataFrame:
+    """The keys that one line indexes and another has too. Few are, so all are first counted as parcels."""
+
+    def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in batched(batches, _BATCHES_PER_BLOCK):
+            keys = pa.concat_batches(group)["keys"].flatten().to_numpy().view(np.uint64)
+            is_own = np.arange(len(keys)) % len(segment_choices(max_edits)) <= max_edits
+            counts = parcels.sum_by_key(keys, {"size": np.ones(len(keys), np.int64), "own": is_own.astype(np.int64)})
+            yield from parcels.deal(counts, shards).to_batches()
+
+    def keep_shared(dealt: pa.Table) -> pa.Table:
+        terms = parcels.opened(dealt, "key", "size", "own")
+        sums = parcels.sum_by_key(terms.pop("key"), terms)
+        is_shared = (sums["size"] > 1) & (sums["own"] > 0)
+        return pa.table({"bucket": sums["key"][is_shared].view(np.int64), "bucket_size": sums["size"][is_shared]})
+
+    dealt = lines.select("keys").mapInArrow(count_keys, parcels.schema("key", "size", "own"))
+    sizes = dealt.groupBy("shard").applyInArrow(keep_shared, "bucket bigint, bucket_size bigint")
+    entries = lines.select("place", F.posexplode("keys").alias("number", "bucket"))
+    return join_lookup(entries.select("place", "bucket", (F.col("number") <= max_edits).alias("indexed")), sizes, ["bucket"])
 
 
 def repeated_lines(
@@ -75,12 +123,11 @@ def repeated_lines(
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be 0 or more, and less than min_chars")
     documents = _documents(docs, "text")
-    line, length = F.col("line"), F.col("length")
-    keys = F.when(length >= min_chars, segment_keys(line, length, max_edits))
-    measured = _lines(documents).filter(line != "").withColumn("length", F.length(line))
+    describe = partial(_describe_lines, max_edits, min_chars)
     with Scratch("lines") as scratch:
-        lines = scratch.store(measured.select("place", digest(line).alias("digest"), keys.alias("keys")))
-        lines = lines.select("place", "digest.*", "keys")
+        texts = documents.withColumn("text", whole_text())
+        lines = scratch.store(texts.mapInArrow(describe, f"place {_PLACE}, high bigint, low bigint, keys array<bigint>"))
+        shards = 1 + lines.count() // _LINES_PER_SHARD
         firsts = lines.groupBy("high", "low").agg(F.min("place").alias("source"), F.count("*").alias("copies"))
         firsts = scratch.store(firsts.filter("copies > 1").drop("copies"))
         lines = join_lookup(lines, firsts, ["high", "low"], "left", lookup_size(firsts))
@@ -90,9 +137,7 @@ def repeated_lines(
         # A repeated row has a line's first occurrence several times, so repeated lines are made distinct.
         repeated = lines.filter(F.col("source") == F.col("place")).distinct()
         keyed = lines.filter(F.col("source").isNull()).union(repeated)
-        entries = keyed.select("place", F.posexplode("keys").alias("number", "bucket"))
-        entries = entries.select("place", "bucket", (F.col("number") <= max_edits).alias("indexed"))
-        candidates = _with_lines(scratch.store(shared_entries(entries)), documents)
+        candidates = _with_lines(scratch.store(_shared_entries(keyed, max_edits, shards)), documents)
         verify, matches = partial(_earliest_matches, max_edits), f"place {_PLACE}, source {_PLACE}, edits int"
         near = compare_in_tiles(candidates, "place", verify, matches, block_rows)
         earliest = exact.union(near).groupBy("place").agg(F.min(F.struct("source", "edits")).alias("match"))
