@@ -18,7 +18,7 @@ def ingest_merchants(spark: SparkSession, export_csv: str, output_dir: str | Non
     with its ``status``.
     """
     outputs = Outputs(spark, output_dir, "merchant-ingest")
-    raw = read_csv(spark, export_csv, MERCHANT_DAYS.schema, multiline=True)
+    raw = read_csv(spark, export_csv, MERCHANT_DAYS.schema, index="row_id", multiline=True)
     usable = outputs.table("merchant_days", panel.accepted(raw))
     quarantined = outputs.table("quarantine", panel.rejected(raw))
     return panel.typed(quarantined).unionByName(usable.withColumn("status", F.lit("ok")))

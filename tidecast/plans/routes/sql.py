@@ -2,12 +2,11 @@
 
 from tidecast.plans import sql_parts
 
-_REPORT = """dated AS (
-    SELECT DISTINCT *,
-           CASE WHEN regexp_full_match(travel_month, '[0-9]{4}-(0[1-9]|1[0-2])') AND travel_month > '0001'
-                THEN (travel_month || '-01')::DATE END AS month_start
-    FROM route_months
-),
+MONTH_START = """
+CASE WHEN regexp_full_match(travel_month, '[0-9]{4}-(0[1-9]|1[0-2])') AND travel_month > '0001'
+     THEN (travel_month || '-01')::DATE END"""
+
+_REPORT = f"""dated AS (SELECT DISTINCT *, {MONTH_START} AS month_start FROM route_months),
 counted AS (SELECT *, count(*) OVER (PARTITION BY route_id, month_start) AS copies FROM dated),
 faults AS (
     SELECT route_id, count(*) AS row_count, count(*) - count(month_start) AS bad_months,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tidecast.operators.columns import cast_columns
 from tidecast.operators.regularity import frequency_report
@@ -20,6 +21,8 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+# An empty field is null whatever the marker. With the default one, quoted empty text would be too.
+_NULL_MARKER = "\0"
 # A column takes the first of these types that holds all its values.
 _NUMBER_TYPES = ("bigint", "double")
 
@@ -30,19 +33,33 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, *, multiline: bool = False
+    spark: SparkSession, path: str, schema: str | None = None, *, index: str | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Read a headed CSV file or folder.
+    """Read a headed CSV file or folder. A file whose header differs from the first one's fails the read.
 
     Args:
-        schema: names and types by position, so it also names a column whose header is empty.
-            A value that does not fit its type fails the read. Without a schema every column is
-            text, named by the header.
+        schema: the columns wanted and their types. They are found by name, in whatever order the
+            header has them; one that is absent, or a value that does not fit, fails the read.
+            Without a schema every column is text.
+        index: the name for a column whose header is empty.
         multiline: allow line breaks inside quoted text. Each file is then read by one task.
     """
-    # An empty field is null whatever the marker. With the default one, quoted empty text would be too.
-    reader = spark.read.options(**_DIALECT, nullValue="\0", multiLine=multiline, mode="FAILFAST")
-    return reader.csv(path, schema=schema)
+
+    def reader() -> DataFrameReader:
+        return spark.read.options(**_DIALECT, nullValue=_NULL_MARKER, multiLine=multiline)
+
+    header = reader().option("header", "false").csv(path).first()
+    if header is None:
+        return reader().csv(path, schema=schema)
+    names = [name or index or "_c0" for name in header]
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
+    if missing := [name for name in types if name not in names]:
+        raise ValueError(f"{path} lacks the columns {missing}; its header has {names}")
+    as_written = StructType()
+    for written, name in zip(header, names):
+        as_written.add(_NULL_MARKER if written is None else written, types.get(name, StringType()))
+    rows = reader().options(mode="FAILFAST", enforceSchema="false").csv(path, schema=as_written).toDF(*names)
+    return rows.select(*types) if schema else rows
 
 
 def infer_numbers(df: DataFrame, *, keep_text: tuple[str, ...] = ()) -> DataFrame:
