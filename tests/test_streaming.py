@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -79,3 +81,18 @@ def test_ingest_appends_each_row_once_and_quarantines_the_rest(spark, tmp_path):
     assert_same_rows(stored, run_sql(sql.STREAM_MERCHANT_INGEST, str(inbox)))
     reasons = spark.read.parquet(str(out / "quarantine")).groupBy("status").count()
     assert dict(reasons.collect()) == {"bad_date": 10, "no_merchant": 1}
+
+
+def test_a_small_batch_reads_and_writes_only_its_own_month(spark, tmp_path, monkeypatch):
+    inbox, out, read, load_pieces = tmp_path / "inbox", tmp_path / "out", [], KeyedTable._load
+    deliver(inbox, "demand_revisions", 0)
+    demand.stream_revision_upsert(spark, str(inbox), str(out))
+    one_day = odd_tables()["demand_revisions"].filter(pc.field("sale_date") == date(2016, 1, 5))
+    pq.write_table(one_day, inbox / "demand_revisions.parquet" / "small.parquet")
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_load", lambda table, pieces: read.append(pieces) or load_pieces(table, pieces))
+        latest = demand.stream_revision_upsert(spark, str(inbox), str(out))
+    *by_the_batch, _, _ = read
+    assert {piece.part for pieces in by_the_batch for piece in pieces} == {201601}
+    assert {path.name for path in out.glob("*/version=1/*/part=*")} == {"part=201601"}
+    assert_same_rows(latest, run_sql(sql.STREAM_REVISION_UPSERT, str(inbox)))

@@ -17,6 +17,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def touch(spark: SparkSession, file: str) -> None:
+    """Create an empty file."""
+    system, path = _resolve(spark, file)
+    system.create(path).close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has written."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
+
+
 class TemporaryFolder:
     """A folder that did not exist before, and is removed when the application ends at the latest."""
 

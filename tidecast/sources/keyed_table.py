@@ -1,59 +1,81 @@
-"""Upserts into plain Parquet, safe to stop at any point and to repeat."""
+"""Upserts into partitioned Parquet, safe to stop at any point and to repeat."""
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidecast.sources import filesystem
 
-_FINISHED_WRITE = re.compile(r"/(snapshots|changes)/version=(\d+)/_SUCCESS$")
+_FINISHED_WRITE = re.compile(r"/version=(\d+)/_SUCCESS$")
+_PIECE = re.compile(r"/version=(\d+)/whole=(true|false)/part=(-?\d+)$")
+_LAYOUT = ("version", "whole", "part")
 
 
-@dataclass(frozen=True)
+class _Piece(NamedTuple):
+    """What one write stored of one partition: all its rows if ``whole``, and else those that changed."""
+
+    version: int
+    whole: bool
+    part: int
+    path: str
+
+
+def by_month(time: str) -> Column:
+    """Partitions a table by the calendar month of one of its keys."""
+    return F.year(time) * 100 + F.month(time)
+
+
+def by_bucket(*keys: str, buckets: int = 16) -> Column:
+    """Partitions a table by a hash of some of its keys."""
+    return F.pmod(F.xxhash64(*keys), buckets).cast("int")
+
+
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table with one row per non-null key, stored as a snapshot and later change sets.
+    """A table with one row per non-null key, each partition stored as a snapshot and later change sets.
 
     An upsert writes only the rows that it changes, into a numbered folder of its own, and counts
-    once Spark has marked that folder finished. Earlier versions are never touched, so a write that
-    stops midway leaves the table as it was. After ``max_change_sets`` upserts the next one writes
-    a new snapshot, which keeps reads short. A table has one writer at a time.
+    once Spark has marked that folder finished. So a write that stops midway leaves the table as it
+    was. A partition that has ``max_change_sets`` is rewritten whole by its next upsert, which keeps
+    reads short. What that supersedes is then removed if this object wrote it; files of earlier runs
+    are never removed. A table has one writer at a time.
+
+    Attributes:
+        partition: an integer that follows from a row's keys.
+        parts: the partitions that reads and writes are confined to; see :meth:`around`.
     """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...]
     schema: StructType | str
+    partition: Column
     max_change_sets: int = 16
+    parts: tuple[int, ...] | None = None
+    _own_versions: set[int] = field(default_factory=set)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._next_version() > 0
+        return bool(self._finished_versions())
+
+    def around(self, rows: DataFrame) -> KeyedTable:
+        """The table confined to the partitions that ``rows`` fall in. No other is listed, read or written."""
+        return replace(self, parts=tuple(part for (part,) in rows.select(self.partition).distinct().collect()))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the version ``before``."""
-        snapshot, changes = self._live_versions(before)
-        rows = self._load("snapshots", snapshot)
-        if not changes:
-            return rows.drop("version")
-        changed = self._load("changes", changes)
-        columns = changed.drop("version").columns
-        if len(changes) > 1:
-            newest = F.max_by(F.struct(*columns), "version").alias("row")
-            changed = changed.groupBy(*self.keys).agg(newest).select("row.*")
-        changed = changed.select(*columns)
-        if not snapshot:
-            return changed
-        untouched = rows.join(changed, list(self.keys), "left_anti")
-        return changed.unionByName(untouched.select(*columns))
+        return self._merged(_live(self._pieces(before)))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write("snapshots", self._next_version(), rows)
+        """Make ``rows`` the whole content of the table, in place of all versions."""
+        self._write(0, rows.withColumns({"whole": F.lit(True), "version": F.lit(0)}), self.path, _LAYOUT)
+        filesystem.touch(self.spark, f"{self.path}/version=0/_SUCCESS")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which hold each key once, in place of stored rows with the same keys.
@@ -61,34 +83,58 @@ class KeyedTable:
         A stream passes its batch id as ``version``, so that a replayed batch replaces its own
         earlier attempt instead of being applied twice.
         """
-        version = self._next_version() if version is None else version
-        _, changes = self._live_versions(version)
-        if len(changes) < self.max_change_sets:
-            self._write("changes", version, rows)
-        else:
-            untouched = self.read(version).join(rows, list(self.keys), "left_anti")
-            self._write("snapshots", version, rows.unionByName(untouched))
-
-    def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest finished snapshot, if there is one, and the change sets that follow it."""
-        finished: dict[str, list[int]] = {"snapshots": [], "changes": []}
-        for marker in filesystem.glob(self.spark, f"{self.path}/*/version=*/_SUCCESS"):
-            kind, version = _FINISHED_WRITE.search(marker).groups()
-            if before is None or int(version) < before:
-                finished[kind].append(int(version))
-        snapshot = sorted(finished["snapshots"])[-1:]
-        return snapshot, [v for v in finished["changes"] if v > max(snapshot, default=-1)]
-
-    def _next_version(self) -> int:
-        snapshot, changes = self._live_versions(None)
-        return max(snapshot + changes, default=-1) + 1
-
-    def _load(self, kind: str, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if versions:
-            reader = reader.option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[f"{self.path}/{kind}/version={v}" for v in versions])
+        version = max(self._finished_versions(), default=-1) + 1 if version is None else version
+        earlier = self._pieces(version)
+        live = _live(earlier)
+        changed = [piece.part for piece in live if not piece.whole]
+        due = sorted(part for part in set(changed) if changed.count(part) >= self.max_change_sets)
+        if due:
+            stored = self._merged([piece for piece in live if piece.part in due])
+            rows = rows.unionByName(stored.join(rows, list(self.keys), "left_anti"))
+        self._write(version, rows.withColumn("whole", self.partition.isin(due)), f"{self.path}/version={version}", _LAYOUT[1:])
+        # A replay of this write still needs all that was live before it.
+        for piece in set(earlier) - set(live):
+            if piece.version in self._own_versions:
+                filesystem.remove(self.spark, piece.path)
+
+    def _finished_versions(self) -> set[int]:
+        markers = filesystem.glob(self.spark, f"{self.path}/version=*/_SUCCESS")
+        return {int(_FINISHED_WRITE.search(marker)[1]) for marker in markers}
+
+    def _pieces(self, before: int | None) -> list[_Piece]:
+        versions = {version for version in self._finished_versions() if before is None or version < before}
+        parts = "*" if self.parts is None else f"{{{','.join(map(str, self.parts))}}}"
+        found = [_PIECE.search(path) for path in filesystem.glob(self.spark, f"{self.path}/version=*/whole=*/part={parts}")]
+        pieces = [_Piece(int(at[1]), at[2] == "true", int(at[3]), at.string) for at in found]
+        return [piece for piece in pieces if piece.version in versions]
+
+    def _merged(self, pieces: list[_Piece]) -> DataFrame:
+        snapshots, changes = ([piece for piece in pieces if piece.whole == whole] for whole in (True, False))
+        rows = self._load(snapshots).drop(*_LAYOUT)
+        if not changes:
+            return rows
+        changed = self._load(changes)
+        if len({piece.version for piece in changes}) > 1:
+            newest = F.max_by(F.struct(*rows.columns), "version").alias("row")
+            changed = changed.groupBy(*self.keys).agg(newest).select("row.*")
+        changed = changed.select(*rows.columns)
+        return changed.unionByName(rows.join(changed, list(self.keys), "left_anti")) if snapshots else changed
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{kind}/version={version}")
+    def _load(self, pieces: list[_Piece]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if pieces:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*[piece.path for piece in pieces])
+
+    def _write(self, version: int, rows: DataFrame, path: str, folders: tuple[str, ...]) -> None:
+        # Rebalancing gives a small partition one file, and splits a large one among tasks.
+        writer = rows.withColumn("part", self.partition).hint("rebalance", "part").write.partitionBy(*folders)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        self._own_versions.add(version)
+
+
+def _live(pieces: list[_Piece]) -> list[_Piece]:
+    """Each partition's newest snapshot, if it has one, and the change sets that follow it."""
+    since = {piece.part: piece.version for piece in sorted(pieces) if piece.whole}
+    return [piece for piece in pieces if piece.version >= since.get(piece.part, 0)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidecast import workspace
@@ -20,7 +20,7 @@ class Outputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self.folder = folder or workspace.new_folder(spark, job)
         self.checkpoint = self.path(f"checkpoints/{job}")
 
@@ -30,7 +30,7 @@ class Outputs:
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Read a Parquet table, even an empty one, with its columns in the order of ``schema``."""
-        return self._spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table."""
@@ -41,8 +41,8 @@ class Outputs:
     def csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write a folder of headed CSV files."""
         write_csv(df, self.path(name))
-        return read_csv(self._spark, self.path(name), df.schema.toNullable().toDDL())
+        return read_csv(self.spark, self.path(name), df.schema.toNullable().toDDL())
 
-    def keyed_table(self, name: str, keys: Sequence[str], schema: StructType | str) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], schema: StructType | str, partition: Column) -> KeyedTable:
         """Open a table that takes upserts, with whatever earlier runs have stored in it."""
-        return KeyedTable(self._spark, self.path(name), tuple(keys), schema)
+        return KeyedTable(self.spark, self.path(name), tuple(keys), schema, partition)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tidecast.functions.metrics import absolute_error, symmetric_percentage_error
 from tidecast.operators.columns import require_values
 from tidecast.plans.demand.panel import DAY_KEY, DEMAND, VALIDATION_START, keyed
+from tidecast.sources.keyed_table import by_bucket, by_month
 from tidecast.sources.outputs import Outputs
 from tidecast.sources.tables import DEMAND_HISTORY, DEMAND_REVISIONS
-from tidecast.streaming.sinks import for_each_batch, merge_batches
+from tidecast.streaming.sinks import add_totals, for_each_batch
 
 _LATEST_SCHEMA = (
     "store bigint, item bigint, sale_date date, revision_id bigint, received_at timestamp_ntz,"
@@ -18,7 +19,7 @@ _LATEST_SCHEMA = (
 )
 _FORECAST_SCHEMA = "store bigint, item bigint, predicted double"
 _MONTH_KEY = ["store", "month_start"]
-_TOTALS = ("pair_count", "absolute_errors", "percentage_errors")
+_SEEN_KEY = ["sale_date", "revision_id"]
 _TOTALS_SCHEMA = (
     "store bigint, month_start date, pair_count bigint, absolute_errors double, percentage_errors double"
 )
@@ -27,16 +28,18 @@ _TOTALS_SCHEMA = (
 def stream_revision_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``latest_revisions`` current: each day's newest correction and their number.
 
-    The ids in ``seen_revisions`` make a redelivered revision count once, however late it comes.
+    The ids in ``seen_revisions`` make a redelivered revision count once, however late it comes. Both
+    tables are partitioned by the month corrected, and a batch touches only its own months.
     """
-    outputs = Outputs(spark, output_dir, "revision-stream")
-    seen = outputs.keyed_table("seen_revisions", ["revision_id"], "revision_id bigint")
-    latest = outputs.keyed_table("latest_revisions", DAY_KEY, _LATEST_SCHEMA)
+    outputs, month = Outputs(spark, output_dir, "revision-stream"), by_month("sale_date")
+    seen = outputs.keyed_table("seen_revisions", _SEEN_KEY, "sale_date date, revision_id bigint", month)
+    latest = outputs.keyed_table("latest_revisions", DAY_KEY, _LATEST_SCHEMA, month)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct().join(seen.read(before=batch_id), "revision_id", "left_anti")
-        latest.upsert(_revised_days(fresh, latest.read(before=batch_id)), batch_id)
-        seen.upsert(fresh.select("revision_id"), batch_id)
+        ids, days = seen.around(batch), latest.around(batch)
+        fresh = batch.distinct().join(ids.read(before=batch_id), _SEEN_KEY, "left_anti")
+        days.upsert(_revised_days(fresh, days.read(before=batch_id)), batch_id)
+        ids.upsert(fresh.select(*_SEEN_KEY), batch_id)
 
     for_each_batch(keyed(DEMAND_REVISIONS.stream(spark, data_dir)), outputs, apply)
     return latest.read()
@@ -52,20 +55,14 @@ def stream_demand_error_monitor(
     """
     outputs = Outputs(spark, output_dir, "error-monitor")
     complete, is_past = [*DAY_KEY, "units"], F.col("sale_date") < VALIDATION_START
-    standing = outputs.keyed_table("standing_forecast", DEMAND.keys, _FORECAST_SCHEMA)
+    standing = outputs.keyed_table("standing_forecast", DEMAND.keys, _FORECAST_SCHEMA, by_bucket(*DEMAND.keys))
     if not standing.exists():
         past = require_values(DEMAND_HISTORY.read(spark, data_dir), complete).filter(is_past)
         standing.replace(past.groupBy(*DEMAND.keys).agg(F.avg("units").alias("predicted")))
 
-    def add_errors(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        added = _error_totals(batch, standing.read())
-        earlier = stored.withColumnsRenamed({name: f"earlier_{name}" for name in _TOTALS})
-        sums = [(F.col(name) + F.coalesce(f"earlier_{name}", F.lit(0))).alias(name) for name in _TOTALS]
-        return added.join(earlier, _MONTH_KEY, "left").select(*_MONTH_KEY, *sums)
-
     actuals = require_values(DEMAND_HISTORY.stream(spark, data_dir), complete).filter(~is_past)
-    totals = outputs.keyed_table("error_totals", _MONTH_KEY, _TOTALS_SCHEMA)
-    return merge_batches(actuals, outputs, totals, add_errors).select(
+    totals = outputs.keyed_table("error_totals", _MONTH_KEY, _TOTALS_SCHEMA, by_month("month_start"))
+    return add_totals(actuals, outputs, totals, lambda batch: _error_totals(batch, standing.read())).select(
         *_MONTH_KEY,
         "pair_count",
         (F.col("absolute_errors") / F.col("pair_count")).alias("mae"),

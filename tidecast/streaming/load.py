@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tidecast.operators.columns import require_values
 from tidecast.plans.load.features import DAY_LAGS, WEEK_MEAN, WEEK_ROWS
 from tidecast.plans.load.panel import LOAD, accepted
+from tidecast.sources.keyed_table import by_bucket, by_month
 from tidecast.sources.outputs import Outputs
 from tidecast.sources.tables import LOAD_READINGS
 from tidecast.streaming.recent import update_recent
-from tidecast.streaming.sinks import merge_batches, upsert_updates
+from tidecast.streaming.sinks import add_totals, merge_batches
 
+_MEANS_SCHEMA = "zone_id bigint, window_start timestamp_ntz, reading_count bigint, load_sum double, load_mean double"
 _LATEST_SCHEMA = (
     "zone_id bigint, reading_id bigint, ts timestamp_ntz, load_mw double, load_lag1 double,"
     " load_lag2 double, load_lag3 double, load_rolling_mean_7d double,"
@@ -23,14 +25,10 @@ _LATEST_SCHEMA = (
 def stream_load_sliding_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``sliding_means`` current: each zone's mean over 7 days from every midnight."""
     loads = require_values(accepted(LOAD_READINGS.stream(spark, data_dir)), ["load_mw"])
-    windows = loads.groupBy("zone_id", F.window("ts", "7 days", "1 day")).agg(
-        F.count("*").alias("reading_count"), F.avg("load_mw").alias("load_mean")
-    )
-    start = F.col("window.start").alias("window_start")
-    means = windows.select("zone_id", start, "reading_count", "load_mean")
     outputs = Outputs(spark, output_dir, "load-means")
-    table = outputs.keyed_table("sliding_means", ["zone_id", "window_start"], means.schema)
-    return upsert_updates(means, outputs, table)
+    table = outputs.keyed_table("sliding_means", ["zone_id", "window_start"], _MEANS_SCHEMA, by_month("window_start"))
+    mean = F.col("load_sum") / F.col("reading_count")
+    return add_totals(loads, outputs, table, _week_totals, load_mean=mean).drop("load_sum")
 
 
 def stream_load_latest_features(
@@ -38,11 +36,19 @@ def stream_load_latest_features(
 ) -> DataFrame:
     """Keep the table ``latest_features`` current: each zone's newest reading, lags and weekly mean."""
     outputs = Outputs(spark, output_dir, "load-latest")
-    table = outputs.keyed_table("latest_features", LOAD.keys, _LATEST_SCHEMA)
+    table = outputs.keyed_table("latest_features", LOAD.keys, _LATEST_SCHEMA, by_bucket("zone_id"))
     readings = accepted(LOAD_READINGS.stream(spark, data_dir))
     return merge_batches(readings, outputs, table, _latest_features).drop("recent")
 
 
+def _week_totals(loads: DataFrame) -> DataFrame:
+    """Sum by day first, so that days and not readings are copied to their seven windows."""
+    days = loads.groupBy("zone_id", F.to_date("ts").alias("day")).agg(F.count("*").alias("n"), F.sum("load_mw").alias("sum"))
+    start = F.date_sub("day", "back").cast("timestamp_ntz").alias("window_start")
+    windows = days.withColumn("back", F.explode(F.lit(list(range(7))))).groupBy("zone_id", start)
+    return windows.agg(F.sum("n").alias("reading_count"), F.sum("sum").alias("load_sum"))
+
+
 def _latest_features(batch: DataFrame, stored: DataFrame) -> DataFrame:
     loads, newest = F.col("recent.load_mw"), F.element_at("recent", -1)
     # A null load makes the sum null, as the mean of an incomplete week must be.

@@ -10,6 +10,7 @@ from tidecast.operators.backtest import smoothed_level
 from tidecast.operators.columns import require_values
 from tidecast.operators.history import exponential_memory
 from tidecast.plans.merchants.panel import MERCHANTS, accepted, rejected
+from tidecast.sources.keyed_table import by_bucket
 from tidecast.sources.outputs import Outputs
 from tidecast.sources.tables import MERCHANT_DAYS
 from tidecast.streaming.recent import update_recent
@@ -40,7 +41,7 @@ def stream_merchant_ses_level(spark: SparkSession, data_dir: str, output_dir: st
     Values are smoothed in date order, not in the order in which they arrive.
     """
     outputs = Outputs(spark, output_dir, "merchant-levels")
-    table = outputs.keyed_table("levels", MERCHANTS.keys, _LEVEL_SCHEMA)
+    table = outputs.keyed_table("levels", MERCHANTS.keys, _LEVEL_SCHEMA, by_bucket("merchant_id"))
     days = require_values(accepted(MERCHANT_DAYS.stream(spark, data_dir)), [MERCHANTS.value])
     return merge_batches(days.drop("total_paid"), outputs, table, _levels).drop("recent")
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidecast.sources.keyed_table import KeyedTable
 from tidecast.sources.outputs import Outputs
+from tidecast.workspace import Scratch
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -26,25 +28,43 @@ def for_each_batch(stream: DataFrame, outputs: Outputs, apply: Callable[[DataFra
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_cached)
-    _start(writer, outputs.checkpoint).awaitTermination()
+    _start(stream.writeStream.foreachBatch(apply_cached), outputs.checkpoint).awaitTermination()
 
 
-def upsert_updates(aggregate: DataFrame, outputs: Outputs, table: KeyedTable) -> DataFrame:
-    """Store the groups of a streaming aggregation as they change; return the table."""
-    for_each_batch(aggregate, outputs, table.upsert)
+def add_totals(
+    stream: DataFrame,
+    outputs: Outputs,
+    table: KeyedTable,
+    totals_of: Callable[[DataFrame], DataFrame],
+    **derived: Column,
+) -> DataFrame:
+    """Add each batch's sums and counts to the stored ones, recompute what is ``derived``; return the table.
+
+    Rows count however late they are, yet no state is held in memory between batches.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with Scratch("totals") as scratch:
+            added, keys = scratch.store(totals_of(batch)), list(table.keys)
+            touched, names = table.around(added), added.drop(*keys).columns
+            earlier = touched.read(before=batch_id).select(*keys, F.struct(*names).alias("earlier"))
+            sums = [(F.col(name) + F.zeroifnull(f"earlier.{name}")).alias(name) for name in names]
+            touched.upsert(added.join(earlier, keys, "left").select(*keys, *sums).withColumns(derived), batch_id)
+
+    _start(stream.writeStream.foreachBatch(apply), outputs.checkpoint).awaitTermination()
     return table.read()
 
 
 def merge_batches(stream: DataFrame, outputs: Outputs, table: KeyedTable, merge: Merge) -> DataFrame:
-    """Store ``merge(batch, stored rows)`` for each batch; return the table.
+    """Store ``merge(batch, stored rows of its partitions)`` for each batch; return the table.
 
     The table is the job's only state. Unlike a stateful operator, which ships every row of a key
     to one task, ``merge`` is a batch plan that can shrink a hot key before the shuffle.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(merge(batch, table.read(before=batch_id)), batch_id)
+        touched = table.around(batch)
+        touched.upsert(merge(batch, touched.read(before=batch_id)), batch_id)
 
     for_each_batch(stream, outputs, apply)
     return table.read()

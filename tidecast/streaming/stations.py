@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tidecast.functions.numeric import finite
 from tidecast.sources.outputs import Outputs
 from tidecast.sources.tables import STATION_READINGS
-from tidecast.streaming.sinks import upsert_updates
+from tidecast.streaming.sinks import add_totals
+
+_MEANS_SCHEMA = "station_id bigint, month_start date, sample_count bigint, co2_sum double, co2_mean double"
 
 
 def stream_station_monthly_means(
@@ -16,9 +18,12 @@ def stream_station_monthly_means(
 ) -> DataFrame:
     """Keep the table ``monthly_means`` of finite samples current, per station and month."""
     samples = STATION_READINGS.stream(spark, data_dir).filter(finite("co2").isNotNull())
-    means = samples.groupBy("station_id", F.trunc("sampled_on", "month").alias("month_start")).agg(
-        F.count("*").alias("sample_count"), F.avg("co2").alias("co2_mean")
-    )
     outputs = Outputs(spark, output_dir, "station-means")
-    table = outputs.keyed_table("monthly_means", ["station_id", "month_start"], means.schema)
-    return upsert_updates(means, outputs, table)
+    table = outputs.keyed_table("monthly_means", ["station_id", "month_start"], _MEANS_SCHEMA, F.year("month_start"))
+    mean = F.col("co2_sum") / F.col("sample_count")
+    return add_totals(samples, outputs, table, _month_totals, co2_mean=mean).drop("co2_sum")
+
+
+def _month_totals(samples: DataFrame) -> DataFrame:
+    months = samples.groupBy("station_id", F.trunc("sampled_on", "month").alias("month_start"))
+    return months.agg(F.count("*").alias("sample_count"), F.sum("co2").alias("co2_sum"))
