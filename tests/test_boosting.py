@@ -1,41 +1,55 @@
 from __future__ import annotations
 
+import re
 from dataclasses import replace
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables, write_tables
-from tests.tables import written
+from tests.tables import assert_same_rows, written
 from tidecast.operators import boosting
-from tidecast.operators.trees import BoostingSettings
+from tidecast.operators.model_inputs import MISSING, Features
+from tidecast.operators.trees import BoostingSettings, TreeGrower
 from tidecast.plans.daily_model import DAILY_BOOSTING
 from tidecast.plans.demand import boosting as demand
 from tidecast.plans.demand.features import demand_feature_table
 from tidecast.plans.demand.panel import DAY_KEY
 from tidecast.plans.load import boosting as load
+from tidecast.plans.load import day_ahead
 from tidecast.plans.load.features import build_features, load_feature_table
 from tidecast.plans.load.panel import readings
 from tidecast.plans.merchants import boosting as merchants
 from tidecast.plans.merchants.features import merchant_feature_table
+from tidecast.sources.outputs import Outputs
 
-SETTINGS = BoostingSettings(rate=0.1, max_leaves=10, rounds_per_tree=3, bins=32)
+SETTINGS = BoostingSettings(rate=0.1, max_leaves=10, bins=32)
 # Most job tests use few trees, which go through the same steps as many.
-SHORT_DEMAND = replace(DAILY_BOOSTING, max_rounds=60)
-SHORT_MERCHANT = replace(merchants.MERCHANT_BOOSTING, max_rounds=101, rounds_per_tree=25)
+SHORT_DEMAND = replace(DAILY_BOOSTING, max_rounds=6)
+SHORT_MERCHANT = replace(merchants.MERCHANT_BOOSTING, max_rounds=6)
 
 
 def smape(actual, predicted):
     return 200 * ((predicted - actual).abs() / (predicted.abs() + actual.abs())).fillna(0).mean()
 
 
+def assert_beats_last_year(rows):
+    logs = np.log1p(rows.query("sales_lag_364 >= 0")[["actual", "predicted", "sales_lag_364"]])
+    errors = logs.sub(logs["actual"], axis=0).abs().mean()
+    assert errors["predicted"] < errors["sales_lag_364"]
+
+
 def residuals_by_round(model, df):
-    rows = model.predict_stages(df, range(model.rounds + 1), "stages").toPandas()
-    return rows["y"].to_numpy()[:, None] - np.stack(rows["stages"])
+    rows = model.features.add_to(df, "inputs").toArrow()
+    moves = np.insert(model.trees.moves(rows["inputs"].combine_chunks()), 0, model.baseline, axis=1)
+    return rows["y"].to_numpy()[:, None] - moves.cumsum(axis=1)
 
 
 def assert_constant_rate(model, train):
@@ -44,7 +58,15 @@ def assert_constant_rate(model, train):
     for before, after in zip(residuals, residuals[1:]):
         leaves = pd.Series(before).groupby((before - after).round(9)).mean()
         assert len(leaves) > 1
-        assert_allclose(leaves.index, model.settings.rate * leaves, atol=1e-7)
+        assert_allclose(leaves.index, model.rate * leaves, atol=1e-7)
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """The models that MLlib returns during a test."""
+    models, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *arguments: models.append(fit(*arguments)) or models[-1])
+    return models
 
 
 @pytest.fixture(scope="module")
@@ -54,48 +76,74 @@ def planted(spark):
     x, kind = draw.uniform(-2, 2, 3000), draw.choice([1, 2, 3], 3000)
     x[::10], kind[0] = np.nan, 99
     y = np.where(np.isnan(x), -3, x**2) + 2 * (kind == 2) + draw.normal(0, 0.2, 3000)
-    return spark.createDataFrame(pd.DataFrame({"id": range(3000), "x": x, "flat": 1.0, "kind": kind, "y": y}))
+    return spark.createDataFrame(pa.table({"id": range(3000), "x": x, "flat": [1.0] * 3000, "kind": kind, "y": y}))
 
 
 @pytest.fixture(scope="module")
 def model(planted):
     train = planted.filter("id < 2000")
-    features = boosting.Features.fit(train, ["x", "flat"], ["kind"], SETTINGS)
-    return boosting.train(train, features, "y", SETTINGS, rounds=31)
+    return boosting.train(train, Features.fit(train, ["x", "flat"], ["kind"]), "y", SETTINGS, rounds=31)
 
 
-def test_feature_arrays_mark_missing_numbers_and_ignore_unlisted_categories(spark):
-    values = [(1.5, "a"), (None, "c"), (np.nan, "z"), (0.0, None)]
-    rows = spark.createDataFrame(values, "x double, kind string")
-    features, missing = boosting.Features(["x"], {"kind": ["a", "b", "c"]}), boosting.MISSING
-    found = rows.select(features.array(), features.only({"kind_c"}).array()).collect()
-    assert [row[0] for row in found] == [[1.5, 1, 0, 0], [missing, 0, 0, 1], [missing, 0, 0, 0], [0] * 4]
-    assert [row[1] for row in found] == [[0], [1], [0], [0]]
+def test_inputs_mark_missing_numbers_and_ignore_unseen_categories(spark):
+    rows = spark.createDataFrame([(0, 1.5, "a"), (1, None, "c"), (2, np.nan, "z"), (3, 0.0, None)], "id int, x double, kind string")
+    features = Features.fit(rows.filter("id < 2"), ["x"], ["kind"])
+    found = features.only({"kind_c"}).add_to(features.add_to(rows, "all"), "kept").orderBy("id").collect()
+    assert [row.all for row in found] == [([1.5], [1]), ([MISSING], [2]), ([MISSING], []), ([0], [])]
+    assert [row.kept for row in found] == [([], []), ([], [0]), ([], []), ([], [])]
 
 
-def test_a_planted_signal_is_learned(planted, model):
+def test_a_planted_signal_is_learned_and_survives_saving(spark, planted, model, tmp_path):
     held_out = model.predict(planted.filter("id >= 2000")).toPandas()
     assert (held_out["prediction"] - held_out["y"]).std() < 0.2 * held_out["y"].std()
-    assert model.features.names == ["x", "flat", "kind_1", "kind_2", "kind_3"]
-    assert all((tree.numNodes + 1) // 2 <= SETTINGS.max_leaves for tree in model.batches[0].model.trees)
+    assert sorted(model.features.names(spark).collect()) == [*enumerate(["x", "flat", "kind_1", "kind_2", "kind_3", "kind_99"])]
+    model.save(Outputs(spark, str(tmp_path), "test"), "model")
+    loaded = boosting.BoostedModel.load(spark, str(tmp_path / "model"))
+    assert_same_rows(loaded.predict(planted).drop("x"), model.predict(planted).drop("x"))
 
 
 def test_each_round_moves_a_leaf_by_the_rate_times_its_mean_residual(planted, model):
     train = planted.filter("id < 2000")
     assert_constant_rate(model, train)
     residuals = residuals_by_round(model, train)[:, 1:]
-    curve = model.errors_by_round(train, 31).toPandas().sort_values("boost_round")
+    curve = model.errors_by_round(train).toPandas().sort_values("boost_round")
     assert_allclose(curve["mse"], np.square(residuals).mean(axis=0))
     assert_allclose(curve["mae"], np.abs(residuals).mean(axis=0))
 
 
-def test_a_resumed_fit_goes_on_at_the_same_rate(spark, planted, model):
-    settings = replace(SETTINGS, patience=1, max_rounds=16, feature_share=0.8)
+def test_a_resumed_fit_goes_on_at_the_same_rate_with_a_tree_per_round(planted, model, fits):
+    settings = replace(SETTINGS, patience=5, max_rounds=16, feature_share=0.8)
     resumed = boosting.train_with_early_stopping(planted, planted, model.features, "y", settings)
-    assert (len(resumed.batches), resumed.rounds, resumed.last_round) == (3, 16, 16)
+    # Positions 0 to 5 are the model's features. Any others mark decoys, and split no real rows.
+    inner_nodes = [len(re.findall(r"If \(feature [0-5] ", tree.toDebugString)) for fit in fits for tree in fit.trees[1:]]
+    assert (len(fits), resumed.rounds, len(inner_nodes)) == (3, 16, 16) and max(inner_nodes) < SETTINGS.max_leaves
     assert_constant_rate(resumed, planted)
-    squares = np.square(residuals_by_round(resumed, planted)).sum(axis=0)
-    assert resumed.split_gains(spark).toPandas()["reduction"].sum() == pytest.approx(squares[0] - squares[-1])
+    squares, gains = np.square(residuals_by_round(resumed, planted)).sum(axis=0), resumed.split_gains(planted).toPandas()
+    assert gains["reduction"].sum() == pytest.approx(squares[0] - squares[-1])
+    assert gains["split_count"].sum() == sum(inner_nodes)
+
+
+def test_a_first_tree_that_splits_real_rows_fails_no_fit(planted, model, monkeypatch):
+    with_decoys = TreeGrower._with_decoys
+    monkeypatch.setattr(TreeGrower, "_with_decoys", lambda grower, rows, _: with_decoys(grower, rows, 0))
+    fitted = boosting.train(planted, model.features, "y", SETTINGS, 2)
+    assert fitted.rounds == 2
+    assert_constant_rate(fitted, planted)
+
+
+def test_the_partitioning_of_the_input_changes_no_prediction(spark):
+    def predictions(partitions):
+        rows = spark.range(0, 30_000, 1, partitions).selectExpr("id", "sin(id) AS x", "sin(id) * sin(id) + cos(7 * id) AS y")
+        return boosting.train(rows, Features(["x"]), "y", SETTINGS, 4).predict(rows)
+
+    assert_same_rows(predictions(2), predictions(8))
+
+
+def test_one_of_many_rare_categories_earns_gain(spark):
+    rows = spark.range(33_000).selectExpr("id % 1500 AS shop", "sin(id) + if(id % 1500 = 777, 9, 0) AS y")
+    fitted = boosting.train(rows, Features.fit(rows, [], ["shop"]), "y", SETTINGS, 2)
+    gains = fitted.split_gains(rows).join(fitted.features.names(spark), "position")
+    assert gains.orderBy(F.desc("reduction")).first().feature == "shop_777"
 
 
 @pytest.mark.parametrize("rows", [1, 39, 45])
@@ -109,38 +157,46 @@ def test_a_handful_of_rows_gives_a_sane_model(planted, model, rows):
 
 def test_copies_of_a_few_rows_are_boosted_at_the_same_rate(spark):
     copies = spark.range(900).selectExpr("id % 3 AS x", "double(id % 3) AS y")
-    assert_constant_rate(boosting.train(copies, boosting.Features(["x"]), "y", SETTINGS, 6), copies)
+    assert_constant_rate(boosting.train(copies, Features(["x"]), "y", SETTINGS, 6), copies)
 
 
-def test_split_gains_add_up_to_the_error_removed_by_the_kept_rounds(spark, planted, model):
-    early = replace(model, rounds=12)
-    gains, rows = early.split_gains(spark).toPandas(), early.predict(planted.filter("id < 2000")).toPandas()
+def test_split_gains_add_up_to_the_error_removed_by_the_kept_rounds(planted, model):
+    early, train = replace(model, rounds=12), planted.filter("id < 2000")
+    gains, rows = early.split_gains(train).toPandas(), early.predict(train).toPandas()
     removed = np.square(rows["y"] - rows["y"].mean()).sum() - np.square(rows["y"] - rows["prediction"]).sum()
     assert gains["reduction"].sum() == pytest.approx(removed)
-    assert "flat" not in set(gains["feature"])
+    assert model.features.numeric.index("flat") not in set(gains["position"])
 
 
-@pytest.mark.parametrize(("patience", "best"), [(1, 2), (2, 2), (3, 5)])
-def test_patience_counts_rounds_without_a_new_least_error(patience, best):
-    assert boosting.best_round([5, 3, 3, 4, 2, 2], patience) == best
+@pytest.mark.parametrize("label", ["-y", "y"], ids=["worsening", "level"])
+def test_no_tree_is_grown_once_patience_has_run_out(planted, model, fits, label):
+    features = model.features if label == "-y" else Features(["flat"])
+    validation, impatient = planted.withColumn("y", F.expr(label)), replace(SETTINGS, patience=3)
+    stopped = boosting.train_with_early_stopping(planted, validation, features, "y", impatient)
+    assert (stopped.rounds, len(stopped.grown), [len(fit.trees[1:]) for fit in fits]) == (1, 4, [4])
 
 
-def test_training_stops_when_validation_only_gets_worse(planted, model):
-    contrary = planted.withColumn("y", -F.col("y"))
-    impatient = replace(SETTINGS, patience=1)
-    stopped = boosting.train_with_early_stopping(planted, contrary, model.features, "y", impatient)
-    assert (stopped.rounds, stopped.last_round) == (1, 2)
+def test_demand_job_with_its_own_settings_is_accurate(spark, small_dir, tmp_path):
+    forecast = demand.demand_forecast_job(spark, small_dir, str(tmp_path)).toPandas()
+    table = demand_feature_table(spark, small_dir).filter("sale_date BETWEEN '2017-01-01' AND '2017-03-31'")
+    quarter = table.filter("units >= 0").select(*DAY_KEY, "log_units", "sales_lag_364").toPandas()
+    validated = written(spark, tmp_path, "validation_forecast")
+    assert len(validated.merge(quarter, how="outer")) == len(validated)
+    assert_beats_last_year(validated.merge(quarter))
+    levels = forecast.assign(sales=np.log1p(forecast["sales"])).groupby(["store", "item"])["sales"].mean()
+    assert (levels - quarter.groupby(["store", "item"])["log_units"].mean()).abs().mean() < 0.3
+    assert written(spark, tmp_path, "feature_importance").query("feature.str.startswith('sales_')")["gain"].sum() > 50
 
 
-def test_demand_model_beats_last_year_s_sales(spark, small_dir):
-    found = demand.demand_validation_forecast(spark, small_dir).toPandas()
-    table = demand_feature_table(spark, small_dir).filter("sale_date BETWEEN '2017-01-01' AND '2017-03-31'")
-    rows = found.merge(table.filter("units >= 0").select(*DAY_KEY, "sales_lag_364").toPandas(), how="outer")
-    assert len(rows) == len(found)
+def test_merchant_job_with_its_own_settings_beats_last_year_s_sales(spark, small_dir):
+    forecast = merchants.merchant_forecast_job(spark, small_dir)
+    lags = merchant_feature_table(spark, small_dir).select("row_id", "sales_lag_364")
+    assert_beats_last_year(forecast.join(lags, "row_id").toPandas())
+
+
+def test_the_validation_forecast_carries_its_own_score(spark, odd_dir):
+    rows = demand.demand_validation_forecast(spark, odd_dir, SHORT_DEMAND).toPandas()
     assert_allclose(rows["smape"], smape(rows["actual"], rows["predicted"]))
-    logs = np.log1p(rows.query("sales_lag_364 >= 0")[["actual", "predicted", "sales_lag_364"]])
-    errors = logs.sub(logs["actual"], axis=0).abs().mean()
-    assert errors["predicted"] < errors["sales_lag_364"]
 
 
 def test_demand_job_answers_every_request(spark, odd_dir, tmp_path):
@@ -151,7 +207,7 @@ def test_demand_job_answers_every_request(spark, odd_dir, tmp_path):
     assert forecast.groupby(DAY_KEY)["sales"].nunique().max() == 1
     export = pd.concat(map(pd.read_csv, (tmp_path / "forecast_export").glob("*.csv"))).sort_values("id")
     assert_allclose(export, forecast[["id", "sales"]])
-    assert 1 <= written(spark, tmp_path, "validation_report")["best_round"].item() <= 60
+    assert 1 <= written(spark, tmp_path, "validation_report")["best_round"].item() <= 6
 
 
 def test_importances_list_every_feature_in_order_of_gain(spark, odd_dir):
@@ -163,15 +219,16 @@ def test_importances_list_every_feature_in_order_of_gain(spark, odd_dir):
     assert not ranking["is_kept"][["store_7", "sales_lag_728"]].any()
 
 
-def test_merchant_job_and_curve_describe_the_same_model(spark, odd_dir, tmp_path):
+def test_merchant_job_and_curve_describe_the_same_model(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidecast.plans.daily_model.REPORT_EVERY", 4)
     forecast = merchants.merchant_forecast_job(spark, odd_dir, str(tmp_path), SHORT_MERCHANT).toPandas()
     curve = merchants.merchant_learning_curve(spark, odd_dir, SHORT_MERCHANT).toPandas()
     curve = curve.set_index("boost_round").sort_index()
     best = curve["valid_mae"].idxmin()
-    assert list(curve.index) == list(range(1, 102)) and curve["train_mse"].is_monotonic_decreasing
+    assert list(curve.index) == list(range(1, 7)) and curve["train_mse"].is_monotonic_decreasing
     assert list(curve.index[curve["is_best"]]) == list(forecast["best_round"].unique()) == [best]
     report = written(spark, tmp_path, "training_report")
-    assert set(curve.dropna().index) == set(report["boost_round"]) == {100, best}
+    assert set(curve.dropna().index) == set(report["boost_round"]) == {4, best}
     assert_allclose(forecast["smape"], smape(forecast["actual"], forecast["predicted"]))
     assert_allclose(forecast["smape"], curve["valid_smape"][best])
     features = written(spark, tmp_path, "feature_importance")["feature"]
@@ -183,11 +240,34 @@ def test_merchant_job_and_curve_describe_the_same_model(spark, odd_dir, tmp_path
 def test_the_training_matrix_names_its_positions_and_marks_missing_values(spark, odd_dir, tmp_path):
     matrix = merchants.merchant_training_matrix(spark, odd_dir, str(tmp_path)).toPandas().set_index("row_id")
     names = pd.concat(map(pd.read_csv, (tmp_path / "feature_names").glob("*.csv"))).sort_values("position")
-    found = pd.DataFrame(np.stack(matrix["features"]), matrix.index, names["feature"]).sort_index()
+    found = pd.DataFrame(np.stack(matrix["numbers"]), matrix.index, names["feature"][:181]).sort_index()
     table = merchant_feature_table(spark, odd_dir).filter("total_transaction >= 0").toPandas()
     table, exact = table.set_index("row_id").sort_index(), ["day_of_year", "sales_ewm_alpha_05_lag_360"]
-    assert_allclose(found[exact], table[exact].fillna(boosting.MISSING))
-    assert list(found["merchant_id_10"]) == list(table["merchant_id"] == 10)
+    assert_allclose(found[exact], table[exact].fillna(MISSING))
+    hot = names["feature"].to_numpy()[np.stack(matrix.sort_index()["hot"])]
+    assert list(hot[:, 0]) == [f"merchant_id_{merchant}" for merchant in table["merchant_id"]]
+
+
+def test_each_of_many_merchants_has_an_indicator(spark, tmp_path):
+    columns = [range(1500), ["2020-01-01"] * 1500, range(1500), [1] * 1500, [1.0] * 1500]
+    days = pa.table([*map(list, columns)], schema=odd_tables()["merchant_days"].schema)
+    matrix = merchants.merchant_training_matrix(spark, write_tables(tmp_path, {"merchant_days": days}))
+    assert {row.hot[0] for row in matrix.select("hot").collect()} == set(range(181, 181 + 1500))
+
+
+def test_a_caller_s_events_become_features_whose_effect_can_be_switched_off(spark, tmp_path):
+    dates = [date(2020, 1, 1) + timedelta(day) for day in range(366)]
+    sale = set(np.random.default_rng(0).choice(dates, 90))
+    columns = [range(366), map(str, dates), [1] * 366, [900 if day in sale else 9 for day in dates], [1.0] * 366]
+    days = pa.table([*map(list, columns)], schema=odd_tables()["merchant_days"].schema)
+    listed = [("big sale", day) for day in sale] * 2 + [("big-sale", dates[-1]), ("🎉", dates[0])]
+    events = spark.createDataFrame(listed, "event_name string, event_date date")
+    data_dir, out = write_tables(tmp_path, {"merchant_days": days}), tmp_path / "out"
+    rows = merchants.merchant_event_effect_job(spark, data_dir, str(out), SHORT_MERCHANT, events).toPandas()
+    assert len(rows) == 92 and set(rows["event_count"]) == {3}
+    assert list(rows["predicted"] > rows["predicted_without_events"]) == list(rows["transaction_date"].isin(sale))
+    ranking = written(spark, out, "feature_importance").dropna().sort_values("place")
+    assert list(ranking["event_name"]) == ["big sale", "big-sale", "🎉"] and ranking["place"].min() == 1
 
 
 def test_pruning_keeps_the_features_that_had_gain(spark, odd_dir, tmp_path):
@@ -214,6 +294,22 @@ def test_load_models_beat_yesterday_s_load(spark, medium_dir, query):
     assert pooled["predicted"] < pooled["load_lag1"]
 
 
+def test_day_ahead_features_go_by_the_clock_and_the_saved_model_forecasts_alone(spark, odd_dir, tmp_path):
+    short = replace(load.LOAD_BOOSTING, max_rounds=5)
+    rows = day_ahead.load_day_ahead_job(spark, odd_dir, str(tmp_path), short).toPandas()
+    for zone, own in readings(spark, odd_dir).toPandas().dropna().groupby("zone_id"):
+        hours = own.set_index("ts")["load_mw"].resample("h").mean()
+        hours = hours.reindex(pd.date_range(hours.index[0], periods=len(hours) + 24, freq="h"))
+        found = rows[rows["zone_id"] == zone].set_index("hour_start").sort_index()
+        assert list(found.index[found["role"] == "future"]) == list(hours.index[-24:])
+        assert_allclose(found["actual"], hours[found.index])
+        assert_allclose(found["load_lag2"], hours.shift(48)[found.index])
+        assert_allclose(found["week_mean"], hours.shift(24).rolling(168, min_periods=1).mean()[found.index])
+    alone = day_ahead.load_day_ahead_forecast(spark, odd_dir, str(tmp_path)).toPandas()
+    assert np.isfinite(rows["predicted"]).all() and set(rows["role"]) == {"test", "future"}
+    assert sorted(alone["predicted"]) == sorted(rows.query("role == 'future'")["predicted"])
+
+
 def test_honest_load_features_ignore_the_hour_s_own_and_later_load(spark, odd_dir):
     rows, hour = readings(spark, odd_dir), "TIMESTAMP_NTZ '2021-12-24 12:00:00'"
     altered = rows.withColumn("load_mw", F.expr(f"if(ts >= {hour}, 1, load_mw)"))
@@ -231,3 +327,5 @@ def test_without_training_rows_there_is_no_forecast_and_no_curve(spark, tmp_path
     data_dir = write_tables(tmp_path, tables)
     assert load.load_forecast_job(spark, data_dir).isEmpty()
     assert merchants.merchant_learning_curve(spark, data_dir).isEmpty()
+    assert day_ahead.load_day_ahead_job(spark, data_dir).isEmpty()
+    assert merchants.merchant_pruned_forecast(spark, data_dir).first().kept_count == 0

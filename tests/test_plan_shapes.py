@@ -27,7 +27,6 @@ from tidecast.plans.stations.smoothing import holt_search
         (demand_feature_table, 2),
         (demand_weekly_decomposition, 2),
         (demand_rolling_backtest, 2),
-        (load_hourly_backfill, 2),
     ],
 )
 def test_native_queries_shuffle_once_to_combine_rows_and_once_by_series(spark, small_dir, query, shuffles):
@@ -36,6 +35,12 @@ def test_native_queries_shuffle_once_to_combine_rows_and_once_by_series(spark, s
     assert not re.search("Python|Arrow|Join|SinglePartition", plan)
 
 
+def test_gaps_are_written_out_after_the_last_window_and_shuffle(spark, small_dir):
+    plan = physical_plan(load_hourly_backfill(spark, small_dir))
+    assert plan.index("Generate") < plan.index("Exchange ") < plan.index("Window")
+    assert plan.count("Exchange ") == 3 and not re.search("Python|Arrow|Join|SinglePartition", plan)
+
+
 def test_all_history_features_share_one_sort(spark, small_dir):
     assert physical_plan(demand_feature_table(spark, small_dir)).count("- Sort ") == 1
 

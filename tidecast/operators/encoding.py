@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,16 +28,6 @@ def indicator_columns(categories: Mapping[str, Sequence[object]]) -> dict[str, C
     }
 
 
-def indicator_array(column: str, values: Sequence[object]) -> Column:
-    """The indicators of ``values`` as an array of doubles, in one expression however many they are.
-
-    The array is cut from a constant with a single 1, at an offset that puts the 1 in its place.
-    """
-    zeros = F.array_repeat(F.lit(0.0), len(values))
-    place = F.coalesce(F.array_position(F.lit(list(values)), F.col(column)), F.lit(0))
-    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), len(values) + 2 - place, len(values))
-
-
 def count_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct non-null value of each column, from one pass over ``df``.
 
@@ -51,14 +41,6 @@ def count_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return named.filter(F.col("slot").isNotNull())
 
 
-def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> dict[str, list[object]]:
-    """Each column's values that hold ``share`` of the rows, ascending: at most 1 / share of them."""
-    if share <= 0:
-        raise ValueError("share must be positive to bound the number of values")
-    frequent = count_categories(df, columns).filter(F.col("rows") >= share * df.count())
-    return _listed(frequent, columns)
-
-
 def _listed(categories: DataFrame, columns: Sequence[str]) -> dict[str, list[object]]:
     rows = categories.select(*columns).collect()
     return {name: sorted(row[name] for row in rows if row[name] is not None) for name in columns}
@@ -89,6 +71,19 @@ class OneHotEncoding:
             indicators, size = kept.withColumn("position", position - dropped_before), size - len(slots)
         return cls(tuple(columns), indicators, size)
 
+    def only(self, names: Collection[str]) -> OneHotEncoding:
+        """The indicators that have one of ``names``, numbered anew."""
+        kept = self.indicators.filter(F.col("name").isin(list(names))).withColumnRenamed("position", "_before")
+        indicators = number_rows(kept, ["_before"], "position").drop("_before")
+        return OneHotEncoding(self.columns, indicators, indicators.count())
+
+    def categories(self) -> DataFrame:
+        """Each value that has an indicator, with its ``column``, its ``place`` there from 0, and its ``name``."""
+        firsts = dict(self.indicators.groupBy("slot").agg(F.min("position")).collect())
+        first = F.lit([firsts.get(slot, 0) for slot in range(len(self.columns))])[F.col("slot")]
+        column = F.lit(list(self.columns))[F.col("slot")].alias("column")
+        return self.indicators.select(column, *self.columns, (F.col("position") - first).cast("int").alias("place"), "name")
+
     def sparse(self, df: DataFrame) -> DataFrame:
         """Add the ``hot_names`` and ``hot_positions`` of the indicators that are 1, and their total.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidecast.functions.noise import gaussian_noise
 from tidecast.operators import blocks
 from tidecast.operators.skew import has_hot_group
+from tidecast.operators.splits import Extent
 from tidecast.series import SeriesSpec
 
 Layer = Callable[[WindowSpec], dict[str, Column]]
@@ -49,10 +50,10 @@ class HistoryFeatures:
     carried: str | None = None
 
 
-def add_history(df: DataFrame, spec: SeriesSpec, *features: HistoryFeatures) -> DataFrame:
-    """Add the columns of all ``features`` to ``df``."""
+def add_history(df: DataFrame, spec: SeriesSpec, *features: HistoryFeatures, extent: Extent | None = None) -> DataFrame:
+    """Add the columns of all ``features`` to ``df``. Passing its ``extent``, if known, saves a scan."""
     names = [name for feature in features for name in feature.names]
-    if spec.is_calendar_bounded or not has_hot_group(df, spec.keys):
+    if spec.is_calendar_bounded or not (extent.has_hot_series if extent else has_hot_group(df, spec.keys)):
         return _stack(df, spec.window(), features).select(*df.columns, *names)
     lookback = max(feature.lookback for feature in features)
     carried = sorted({feature.carried for feature in features if feature.carried})
@@ -129,10 +130,15 @@ def triangular_means(
     with them. The mean is null with fewer than ``min_values`` values.
 
     A triangle is a second difference of a twice-accumulated sum, so a row costs the same for any
-    length. Counts give exact sums; other values lose the digits of (series rows / length)^2.
+    length. The whole part of each value is accumulated exactly, so no spike below 2^63 leaves a trace
+    once it has left the window. Only fractions lose digits, those of (series rows / length)^2.
     """
-    prefix = f"_{next(iter(lengths))}"
-    parts = _value_and_weight(value)
+    prefix, whole = f"_{next(iter(lengths))}", F.zeroifnull(F.col(value).try_cast("bigint"))
+    parts = {
+        "whole": whole.cast("decimal(20, 0)"),
+        "rest": F.zeroifnull((F.col(value) - whole).cast("double")),
+        "weight": F.col(value).isNotNull().cast("double"),
+    }
 
     def once(window: WindowSpec) -> dict[str, Column]:
         return {f"{prefix}_{p}_once": F.sum(term).over(_so_far(window)) for p, term in parts.items()}
@@ -148,7 +154,7 @@ def triangular_means(
 
     def means(window: WindowSpec) -> dict[str, Column]:
         def back(column: str, rows: int) -> Column:
-            return F.lag(f"{prefix}_{column}", shift + rows, 0.0).over(window)
+            return F.lag(f"{prefix}_{column}", shift + rows, 0).over(window)
 
         def triangle(part: str, length: int) -> Column:
             column, half = f"{part}_{length % 2}", (length + 1) // 2
@@ -157,7 +163,7 @@ def triangular_means(
         return {
             name: F.when(
                 back("weight_once", 0) - back("weight_once", length) >= max(min_values, 1),
-                triangle("value", length) / triangle("weight", length),
+                (triangle("whole", length).cast("double") + triangle("rest", length)) / triangle("weight", length),
             )
             for name, length in lengths.items()
         }

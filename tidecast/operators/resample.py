@@ -11,8 +11,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecast.operators.skew import task_count
 from tidecast.series import SeriesSpec
 
+# The most missing periods that are made from one row at a time.
+GAP_BLOCK = 10_000
+
 
 def resample(df: DataFrame, spec: SeriesSpec, **aggregates: Column) -> DataFrame:
     """One row per series and period that has rows, with ``spec.time`` at the period's start."""
@@ -25,19 +29,25 @@ def complete_calendar(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Add a row for each period that is missing between a series' first and its last.
 
     ``is_added`` marks the new rows, whose other columns are null. Each row brings along the gap
-    that follows it, so no calendar table is built or joined.
+    before it, so no calendar table is built or joined.
     """
+    rows, values = _periods(_gap_blocks(df, spec), spec), df.drop(*spec.keys, spec.time).columns
+    blanked = [F.when(~F.col("is_added"), F.col(name)).alias(name) for name in values]
+    return rows.select(*spec.keys, spec.time, *blanked, "is_added")
+
+
+def _gap_blocks(df: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Each row once for every block of the periods from it back to, but without, the row before."""
     period = spec.calendar.index(F.col(spec.time))
-    gap = F.coalesce(F.lead(period).over(spec.window()) - period - 1, F.lit(0))
-    rows = df.withColumn("_gap", gap).withColumn("_step", F.explode(F.sequence(F.lit(0), "_gap")))
-    is_added = F.col("_step") > 0
-    values = [name for name in df.columns if name not in (*spec.keys, spec.time)]
-    return rows.select(
-        *spec.keys,
-        spec.calendar.start(period + F.col("_step")).alias(spec.time),
-        *[F.when(~is_added, F.col(name)).alias(name) for name in values],
-        is_added.alias("is_added"),
-    )
+    rows = df.withColumn("_gap", F.zeroifnull(period - F.lag(period).over(spec.window()) - 1))
+    return rows.withColumn("_block", F.explode(F.sequence(F.lit(0), "_gap", F.lit(GAP_BLOCK))))
+
+
+def _periods(blocks: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Each period of :func:`_gap_blocks`, with the values of the row that ends its gap."""
+    rows = blocks.withColumn("_back", F.explode(F.sequence("_block", F.least(F.col("_block") + GAP_BLOCK - 1, "_gap"))))
+    added = {spec.time: spec.calendar.advance(F.col(spec.time), -F.col("_back")), "is_added": F.col("_back") > 0}
+    return rows.withColumns(added)
 
 
 def backfill(df: DataFrame, spec: SeriesSpec, into: str | None = None) -> DataFrame:
@@ -49,9 +59,14 @@ def backfill(df: DataFrame, spec: SeriesSpec, into: str | None = None) -> DataFr
 
 
 def regularise(df: DataFrame, spec: SeriesSpec, count: str, mean: str, filled: str) -> DataFrame:
-    """Every period of each series, with its number of values, their mean, and that back-filled."""
+    """Every period of each series, with its number of values, their mean, and that back-filled.
+
+    Only periods that have rows pass through a window. The blocks of a gap are then spread over the
+    cluster, so a stray far-off time does not leave one task to write millions of periods.
+    """
     means = resample(df, spec, **{count: F.count(spec.value), spec.value: F.avg(spec.value)})
     periods = replace(spec, tie_break=())
-    grid = backfill(complete_calendar(means, periods), periods, into=filled)
-    counted = F.coalesce(count, F.lit(0)).alias(count)
-    return grid.select(*spec.keys, spec.time, counted, F.col(spec.value).alias(mean), filled)
+    blocks = _gap_blocks(backfill(means, periods, into=filled), periods)
+    grid, is_added = _periods(blocks.repartition(task_count(df), *periods.row_key, "_block"), periods), F.col("is_added")
+    counted = F.when(is_added, 0).otherwise(F.col(count)).alias(count)
+    return grid.select(*spec.keys, spec.time, counted, F.when(~is_added, F.col(spec.value)).alias(mean), filled)

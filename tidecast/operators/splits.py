@@ -5,6 +5,7 @@ Build history features before splitting, or the later sets lose the rows that th
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import time_before
 from tidecast.operators.ordering import number_within_series
-from tidecast.operators.skew import join_lookup
+from tidecast.operators.skew import group_limit, join_lookup
 from tidecast.series import SeriesSpec
 
 SPLIT = "split_name"
@@ -57,10 +58,23 @@ def labelled_split(df: DataFrame, value: str) -> DataFrame:
     return df.withColumn("final_role", F.when(F.col(value).isNull(), "score").otherwise("fit"))
 
 
-def trailing_cutoff(df: DataFrame, time: str, years: int = 1) -> Column:
-    """The table's latest time minus some calendar years, as a constant that scans can filter on."""
-    cutoff = df.agg(time_before(F.max(time), years=years).cast("string")).first()[0]
-    return F.lit(cutoff).cast(df.schema[time].dataType)
+@dataclass(frozen=True)
+class Extent:
+    """What one scan tells about a panel: its ``latest`` time, and whether a series is too long for a task."""
+
+    latest: Column
+    has_hot_series: bool
+
+    @classmethod
+    def of(cls, df: DataFrame, spec: SeriesSpec) -> Extent:
+        """Measure ``df``."""
+        series = df.groupBy(*spec.keys).agg(F.count("*").alias("_rows"), F.max(spec.time).alias("_latest"))
+        latest, most_rows = series.agg(F.max("_latest").cast("string"), F.max("_rows")).first()
+        return cls(F.lit(latest).cast(df.schema[spec.time].dataType), (most_rows or 0) > group_limit(df))
+
+    def trailing_cutoff(self, years: int = 1) -> Column:
+        """The latest time minus some calendar years, as a constant that scans can filter on."""
+        return time_before(self.latest, years=years)
 
 
 def trailing_split(df: DataFrame, spec: SeriesSpec, years: int = 1, lead_hours: int = 24) -> DataFrame:

@@ -219,3 +219,12 @@ tied AS (SELECT *, mae <= min(mae) OVER (PARTITION BY store, item) + 1e-6 AS is_
 SELECT * EXCLUDE (is_tied), grid_id = min(grid_id) FILTER (is_tied) OVER (PARTITION BY store, item) AS is_best
 FROM tied
 """
+
+DEMAND_INDICATOR_COLUMNS = f"""
+SELECT *,
+       if(store IS NOT NULL, dense_rank() OVER (ORDER BY store) - 1, NULL)::INT AS store_place,
+       if(item IS NOT NULL, dense_rank() OVER (ORDER BY item) - 1, NULL)::INT AS item_place,
+       {", ".join(f"if(isodow(sale_date) = {n + 1}, 1, 0) AS day_of_week_{n}" for n in range(7))},
+       {", ".join(f"if(month(sale_date) = {n}, 1, 0) AS month_{n}" for n in range(1, 13))}
+FROM (SELECT * FROM demand_history UNION ALL BY NAME SELECT * FROM demand_future)
+"""

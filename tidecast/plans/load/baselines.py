@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidecast.functions import metrics
 from tidecast.operators.columns import require_values
 from tidecast.operators.history import add_history, lags
-from tidecast.operators.splits import trailing_cutoff
+from tidecast.operators.splits import Extent
 from tidecast.plans.load.features import DAY_LAGS
 from tidecast.plans.load.panel import LOAD, readings
 
@@ -16,12 +16,13 @@ from tidecast.plans.load.panel import LOAD, readings
 def load_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and R2 per zone, over the last year, of repeating the load of one to three days before."""
     rows = readings(spark, data_dir)
-    lagged = add_history(rows, LOAD, lags("load_mw", DAY_LAGS))
+    extent = Extent.of(rows, LOAD)
+    lagged = add_history(rows, LOAD, lags("load_mw", DAY_LAGS), extent=extent)
     forecasts = [
         F.struct(F.lit(back).alias("lag_rows"), F.col(name).alias("predicted"))
         for name, back in DAY_LAGS.items()
     ]
-    tested = lagged.filter(F.col("ts") >= trailing_cutoff(rows, "ts"))
+    tested = lagged.filter(F.col("ts") >= extent.trailing_cutoff())
     pairs = require_values(tested.select("*", F.inline(F.array(*forecasts))), ["load_mw", "predicted"])
     return pairs.groupBy("zone_id", "lag_rows").agg(
         F.count("*").alias("pair_count"),
