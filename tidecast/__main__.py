@@ -10,10 +10,12 @@ from tidecast.plans.demand.baselines import demand_baseline_export
 from tidecast.plans.demand.boosting import demand_forecast_job
 from tidecast.plans.demand.revisions import demand_feature_refresh, demand_revision_upsert
 from tidecast.plans.load.boosting import load_forecast_job
-from tidecast.plans.merchants.boosting import merchant_forecast_job
+from tidecast.plans.load.day_ahead import load_day_ahead_forecast, load_day_ahead_job
+from tidecast.plans.merchants.boosting import merchant_event_effect_job, merchant_forecast_job
 from tidecast.plans.routes.studies import classical_model_comparison, passenger_forecast_job
 from tidecast.plans.stations.arima import arima_study_job
-from tidecast.plans.stations.smoothing import smoothing_study_job
+from tidecast.plans.stations.smoothing import single_series_study_job, smoothing_study_job
+from tidecast.plans.stations.updates import station_model_update_job
 from tidecast.session import build_session
 from tidecast.streaming.demand import stream_demand_error_monitor, stream_revision_upsert
 from tidecast.streaming.load import stream_load_latest_features, stream_load_sliding_means
@@ -23,8 +25,13 @@ from tidecast.streaming.stations import stream_station_monthly_means
 JOBS = (
     demand_forecast_job,
     merchant_forecast_job,
+    merchant_event_effect_job,
     load_forecast_job,
+    load_day_ahead_job,
+    load_day_ahead_forecast,
     smoothing_study_job,
+    single_series_study_job,
+    station_model_update_job,
     arima_study_job,
     passenger_forecast_job,
     classical_model_comparison,

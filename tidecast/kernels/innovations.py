@@ -7,6 +7,7 @@ so it is as accurate for a moving average that cannot be inverted as for one tha
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -30,9 +31,17 @@ class Innovations(NamedTuple):
 
 
 def innovations(
-    ar: np.ndarray, ma: np.ndarray, data: np.ndarray, columns: np.ndarray, lengths: np.ndarray
+    ar: np.ndarray,
+    ma: np.ndarray,
+    data: np.ndarray,
+    columns: np.ndarray,
+    lengths: np.ndarray,
+    observe: Callable[[int, np.ndarray, np.ndarray], None] | None = None,
 ) -> Innovations:
-    """Predict ``data[time, channel, columns[lane]]`` under ar(B) x = ma(B) e."""
+    """Predict ``data[time, channel, columns[lane]]`` under ar(B) x = ma(B) e.
+
+    ``observe`` is shown each time, its errors, and their covariances with ar(B) x from that time on.
+    """
     size = max(len(ar), len(ma), 2)
     ar, ma = pad(ar, size), pad(ma, size)
     half = _half_spectrum(ar, ma)
@@ -53,6 +62,8 @@ def innovations(
             running = live
         value = data[now].take(columns, axis=1)
         error = value - pending[0]
+        if observe:
+            observe(now, error, forward)
         variance = forward[0]
         weighted = error / variance
         products += weighted * error[:, None]

@@ -18,8 +18,8 @@ _POINTS_PER_CALL = 4096
 
 def minimise(
     objective: Objective, start: np.ndarray, free: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Walk each row of ``start`` downhill; return the points reached and their scores.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Walk each row of ``start`` downhill; return the points reached, their scores, and which were done.
 
     ``objective(points, problems)`` scores one point per column for the problem of that number,
     and sees problems in ascending order. Coordinates that ``free`` does not mark stay put. A
@@ -56,7 +56,9 @@ def minimise(
         best[active[better]] = scores.min(axis=1)[better]
         slow = gain <= tolerance
         active, stalled = active[~(slow & stalled)], slow[~(slow & stalled)]
-    return point, best
+    done = np.ones(len(point), bool)
+    done[active] = False
+    return point, best, done
 
 
 def _stencil(size: int) -> np.ndarray:

@@ -26,23 +26,62 @@ def fit_smoothing(
     y: np.ndarray, lengths: np.ndarray, settings: dict[str, np.ndarray], form: Form, estimate: bool
 ) -> dict[str, np.ndarray]:
     """Smooth each lane, from the state of least squared error or from its first two cycles."""
-    unused = np.zeros(len(lengths))
-    weights = np.stack([settings.get(name, unused) for name in ("alpha", "beta", "gamma")])
+    weights, converged = _rows(settings, "alpha", "beta", "gamma"), np.ones(len(lengths), bool)
     if estimate and not (form.trend_multiplies or form.season_multiplies):
         first, last, sse = _solve_additive(y, lengths, weights, form)
     else:
         first = _opening_state(y, form)
         if estimate:
-            first = _improve(first, y, lengths, weights, form)
+            first, converged = _improve(first, y, lengths, weights, form)
         last, sse = _smooth(first, y, np.arange(len(lengths)), lengths, weights, form)
-        last[2:] = rows_from(np.tile(last[2:], (2, 1)), lengths % form.period, form.period)
-    fitted = {"sse": sse}
+        last[2:] = _next_cycle(last, lengths)
+    fitted = {"sse": sse, "converged": converged}
     for moment, state in (("initial", first), ("final", last)):
         parts = {"level": state[0], "trend": state[1], "season": state[2:]}
         fitted |= {f"{moment}_{part}": values for part, values in parts.items()}
     return fitted
 
 
+def advance_smoothing(
+    y: np.ndarray, lengths: np.ndarray, settings: dict[str, np.ndarray], form: Form
+) -> dict[str, np.ndarray]:
+    """Carry each lane's state through more values. A NaN is taken to be just what was forecast."""
+    weights = _rows(settings, "alpha", "beta", "gamma")
+    state = _rows(settings, "level", "trend", *[f"season{phase}" for phase in range(form.period)])
+    forecasts, trends = np.full((2, *y.shape), np.nan)
+    for now, live in enumerate(live_lanes(lengths)):
+        forecasts[now, :live] = _step(state, now, y[now, :live], weights, form, has_gaps=True)
+        trends[now, :live] = state[1, :live]
+    final = {"final_level": state[0], "final_trend": state[1], "final_season": _next_cycle(state, lengths)}
+    return {"forecasts": forecasts, "trends": trends, **final}
+
+
+def _rows(settings: dict[str, np.ndarray], *names: str) -> np.ndarray:
+    return np.stack([settings.get(name, np.zeros(len(settings["alpha"]))) for name in names])
+
+
+def _next_cycle(state: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The seasonal terms from the phase that comes after so many values."""
+    period = len(state) - 2
+    return rows_from(np.tile(state[2:], (2, 1)), lengths % period, period)
+
+
+def _step(
+    state: np.ndarray, now: int, values: np.ndarray, weights: np.ndarray, form: Form, has_gaps: bool = False
+) -> np.ndarray:
+    """Correct the leading lanes' states by their errors on ``values``; return what they had forecast."""
+    live = len(values)
+    level, trend, term = state[0, :live], state[1, :live], state[2 + now % form.period, :live]
+    base = level * trend if form.trend_multiplies else level + trend
+    forecast = base * term if form.season_multiplies else base + term
+    error = np.where(np.isnan(values), 0, values - forecast) if has_gaps else values - forecast
+    correction = weights[0, :live] * (error / term if form.season_multiplies else error)
+    trend += weights[1, :live] * (correction / level if form.trend_multiplies else correction)
+    term += weights[2, :live] * (error / base if form.season_multiplies else error)
+    np.add(base, correction, out=level)
+    return forecast
+
+
 def _smooth(
     state: np.ndarray,
     y: np.ndarray,
@@ -54,15 +93,8 @@ def _smooth(
     """Run the error-correction recursion; return the last state and the squared errors' sum."""
     state, sse = state.copy(), np.zeros(len(columns))
     for now, live in enumerate(live_lanes(lengths)):
-        level, trend, term = state[0, :live], state[1, :live], state[2 + now % form.period, :live]
-        base = level * trend if form.trend_multiplies else level + trend
-        error = y[now].take(columns[:live])
-        error -= base * term if form.season_multiplies else base + term
-        correction = weights[0, :live] * (error / term if form.season_multiplies else error)
-        trend += weights[1, :live] * (correction / level if form.trend_multiplies else correction)
-        term += weights[2, :live] * (error / base if form.season_multiplies else error)
-        np.add(base, correction, out=level)
-        sse[:live] += error * error
+        values = y[now].take(columns[:live])
+        sse[:live] += np.square(values - _step(state, now, values, weights, form))
     return state, sse
 
 
@@ -80,8 +112,8 @@ def _opening_state(y: np.ndarray, form: Form) -> np.ndarray:
 
 def _improve(
     guess: np.ndarray, y: np.ndarray, lengths: np.ndarray, weights: np.ndarray, form: Form
-) -> np.ndarray:
-    """The initial state of least squared error. Factors move by ratios, so they stay positive."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The initial state of least squared error, and whether it was reached. Factors move by ratios."""
     is_factor = np.array([True, form.trend_multiplies] + [form.season_multiplies] * form.period)
     # The level can stand in for the last seasonal term, unless it grows and that term does not.
     last_is_free = form.trend_multiplies and not form.season_multiplies and form.period > 1
@@ -97,8 +129,8 @@ def _improve(
 
     every_lane, start = np.arange(len(lengths)), np.zeros(guess.shape[::-1])
     _, guessed_sse = _smooth(guess, y, every_lane, lengths, weights, form)
-    moves, _ = minimise(relative_sse, start, np.broadcast_to(free, start.shape), _SSE_TOLERANCE)
-    return moved(moves.T, every_lane)
+    moves, _, done = minimise(relative_sse, start, np.broadcast_to(free, start.shape), _SSE_TOLERANCE)
+    return moved(moves.T, every_lane), done
 
 
 def _solve_additive(

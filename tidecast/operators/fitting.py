@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tidecast.functions import ColumnOrName
 from tidecast.operators.skew import task_count
@@ -38,7 +38,7 @@ def fit_candidates(
     Args:
         packed: packed series. Every column but ``history`` is passed on.
         candidates: an array of structs, whose fields are the kernel's settings and are passed on.
-            It is expanded inside the task, so a series crosses to Python once for all of them.
+            It is expanded inside the task, so a series crosses to Python and back once for all.
         status: 'ok' for a series that can be fitted, else the reason why not. Such a series gets
             null results and never reaches the kernel.
         results: the schema of what the kernel returns. Values that are not finite become null.
@@ -52,21 +52,23 @@ def fit_candidates(
     rows = rows.withColumn("_span", span).drop(*settings.names)
     passed = rows.drop("history", "_candidates", "_span").schema
     fitted = StructType.fromDDL(results)
-    schema = StructType([*passed, *settings, *fitted]).toNullable()
+    schema = StructType([*passed, StructField("_fits", ArrayType(StructType([*settings, *fitted])))]).toNullable()
     arrow_schema, fitted_fields = to_arrow_schema(schema), list(to_arrow_schema(fitted))
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for owners, chosen, can_fit in _calls(batch):
-                columns = [*batch.select(passed.names).take(owners).columns, *chosen.flatten()]
                 if can_fit:
                     found = _run(kernel, batch["history"], owners, chosen)
-                    columns += [to_arrow(found[field.name]) for field in fitted_fields]
+                    columns = [to_arrow(found[field.name]).cast(field.type) for field in fitted_fields]
                 else:
-                    columns += [pa.nulls(len(owners), field.type) for field in fitted_fields]
-                yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+                    columns = [pa.nulls(len(owners), field.type) for field in fitted_fields]
+                fits = pa.StructArray.from_arrays([*chosen.flatten(), *columns], [*settings.names, *fitted.names])
+                bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1)).astype("int32")
+                series = batch.select(passed.names).take(owners[bounds[:-1]])
+                yield pa.record_batch([*series.columns, pa.ListArray.from_arrays(bounds, fits)], schema=arrow_schema)
 
-    return rows.mapInArrow(fit_batches, schema)
+    return rows.mapInArrow(fit_batches, schema).select(*passed.names, F.inline("_fits"))
 
 
 def _calls(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.StructArray, bool]]:

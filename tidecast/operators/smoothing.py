@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.numeric import finite
-from tidecast.kernels.smoothing import Form, fit_smoothing
+from tidecast.kernels.smoothing import Form, advance_smoothing, fit_smoothing
 from tidecast.operators.columns import join_on_keys
 from tidecast.operators.fitting import fit_candidates, spread
 from tidecast.operators.packing import forecast_rows, has_history
@@ -32,7 +32,11 @@ Grid = Mapping[str, Sequence[float]]
 
 _STATE = (
     "initial_level double, initial_trend double, initial_season array<double>,"
-    " final_level double, final_trend double, final_season array<double>, sse double"
+    " final_level double, final_trend double, final_season array<double>, sse double, converged boolean"
+)
+_ADVANCED = (
+    "forecasts array<double>, trends array<double>,"
+    " final_level double, final_trend double, final_season array<double>"
 )
 # Below this squared error a fit is perfect, and its information criteria mean nothing.
 _PERFECT_SSE = 1e-6
@@ -71,6 +75,7 @@ class Smoother:
 
         A model has the states before the first and after the last value, ``sse``, ``aic``, ``bic``
         and a ``status``: 'ok', or 'incomplete', 'too_short' or 'not_positive' with null results.
+        ``converged`` is false where the search for the first state ran out of steps.
         """
         self._check(weights)
         fields = [F.lit(weights[name]).cast("double").alias(name) for name in self.parameters]
@@ -91,6 +96,34 @@ class Smoother:
         weights = {name: F.col(name) for name in self.parameters}
         return self.fit(join_on_keys(packed, winners, spec.keys), spec, **weights)
 
+    def advance(self, models: DataFrame, values: DataFrame, spec: SeriesSpec) -> DataFrame:
+        """Carry models through the ``values`` that follow their last period, without refitting.
+
+        ``values`` has one row per series and period at most. A period without one leaves a model
+        as it had forecast. Returns the models that moved, with their new final states and ``n_obs``,
+        and the ``steps`` taken: each period's time, ``yhat``, ``actual``, and the ``trend`` after it.
+        """
+        index, first = spec.calendar.index, F.col("_first")
+        observed = F.map_from_entries(F.collect_list(F.struct(index(F.col(spec.time)), F.col(spec.value).cast("double"))))
+        rows = join_on_keys(models, values.groupBy(*spec.keys).agg(observed.alias("_values")), spec.keys)
+        last = F.array_max(F.map_keys("_values"))
+        rows = rows.withColumn("_first", index(F.col("start")) + F.col("n_obs")).filter(last >= first)
+        actuals = F.transform(F.sequence(first, last), lambda period: F.try_element_at("_values", period))
+        state = [F.col(f"final_{part}").alias(part) for part in ["level", *["trend"] * bool(self.trend)]]
+        state += [F.col("final_season")[n].alias(f"season{n}") for n in range(self.period * bool(self.season))]
+        rows = rows.select(*spec.keys, "start", first, *self.parameters, *state, actuals.alias("history"))
+        settings = F.array(F.struct(*rows.drop(*spec.keys, "start", "_first", "history").columns))
+        kernel = partial(advance_smoothing, form=self._form)
+        moved = fit_candidates(rows.withColumn("_actuals", F.col("history")), settings, F.lit("ok"), kernel, _ADVANCED)
+
+        def step(actual: Column, at: Column) -> Column:
+            fields = {"yhat": F.col("forecasts")[at], "actual": actual, "trend": F.col("trends")[at]}
+            return F.struct(spec.calendar.start(first + at).alias(spec.time), *[c.alias(n) for n, c in fields.items()])
+
+        count = (first - index(F.col("start")) + F.col("n_obs")).alias("n_obs")
+        finals = [name for name in ("final_level", "final_trend", "final_season") if name in models.columns]
+        return moved.select(*spec.keys, "start", count, *self.parameters, *finals, F.transform("_actuals", step).alias("steps"))
+
     def forecast(
         self, models: DataFrame, spec: SeriesSpec, steps: int, keep: Sequence[str] = ()
     ) -> DataFrame:
@@ -106,6 +139,10 @@ class Smoother:
         """A model's mean absolute error on its held-out values."""
         return holdout_mae(self._forecast_at)
 
+    @property
+    def _form(self) -> Form:
+        return Form(bool(self.trend), self.period, self.trend == "mul", self.season == "mul")
+
     def _forecast_at(self, step: Column) -> Column:
         value, trend = F.col("final_level"), F.col("final_trend")
         if self.trend:
@@ -120,11 +157,10 @@ class Smoother:
             raise ValueError(f"{self} takes {self.parameters}, not {list(given)}")
 
     def _fit(self, packed: DataFrame, spec: SeriesSpec, candidates: Column) -> DataFrame:
-        form = Form(bool(self.trend), self.period, self.trend == "mul", self.season == "mul")
         status = F.when(~has_history(self.period * (2 if self.trend or self.season else 1)), "too_short")
         if "mul" in (self.trend, self.season):
             status = status.when(F.array_min("history") <= 0, "not_positive")
-        kernel = partial(fit_smoothing, form=form, estimate=self.initial_state == "estimated")
+        kernel = partial(fit_smoothing, form=self._form, estimate=self.initial_state == "estimated")
         series = spread(packed, *spec.keys)
         models = fit_candidates(series, candidates, status.otherwise("ok"), kernel, _STATE)
 

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators.arima import ORDERS, fit_outcome, seasonal_arima
+from tidecast.operators.arima_inference import ArimaInference
 from tidecast.plans import grids
 from tidecast.plans.routes import panel
 from tidecast.plans.routes.panel import HORIZON, ROUTES, YEAR
+from tidecast.sources.outputs import Outputs
 
 SEASONAL_ARIMA = seasonal_arima(YEAR)
 
@@ -19,15 +21,32 @@ SEASONAL_ARIMA = seasonal_arima(YEAR)
 def route_seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 24-month forecast by the orders (0,1,1)(0,1,1), beside the actuals.
 
-    A route that both differencings reduce to zeros has no errors to model and is left out.
+    A route that both differencings reduce to zeros has no errors to model and is left out. One whose
+    fit diverges stays, with null forecasts.
     """
     series = panel.trainable(spark, data_dir)
     models = SEASONAL_ARIMA.fit(series, ROUTES, HORIZON, d=1, q=1, sd=1, sq=1)
     coefficients = {"theta": F.get("ma", 0), "seasonal_theta": F.get("sma", 0)}
-    models = models.filter(F.col("forecast").isNotNull()).withColumns(coefficients)
+    models = models.filter(F.col("status") != "constant").withColumns(coefficients)
     return SEASONAL_ARIMA.forecast(models, ROUTES, HORIZON, keep=list(coefficients))
 
 
+def route_forecast_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The forecast of :func:`route_seasonal_arima_forecast` with 95% intervals, and which actuals they cover.
+
+    Writes the returned ``intervals``, and the share of actuals covered at each step as ``coverage``.
+    """
+    outputs = Outputs(spark, output_dir, "route-intervals")
+    fits = ArimaInference.fit(SEASONAL_ARIMA, panel.trainable(spark, data_dir), ROUTES, HORIZON, d=1, q=1, sd=1, sq=1)
+    rows = fits.intervals(HORIZON, keep=["status", "ma1", "sma1", "sigma2"]).filter(F.col("status") != "constant")
+    bounds = ["yhat", "std_error", "yhat_low", "yhat_high", "is_covered"]
+    estimates = [F.col("ma1").alias("theta"), F.col("sma1").alias("seasonal_theta"), "sigma2"]
+    intervals = outputs.table("intervals", rows.select("route_id", "step", "month_start", "actual", *bounds, *estimates))
+    share = F.avg(F.col("is_covered").cast("int")).alias("covered_share")
+    outputs.table("coverage", intervals.groupBy("step").agg(F.count("is_covered").alias("actual_count"), share))
+    return intervals
+
+
 def sarima_search_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 64 seasonal orders of 0 or 1 per route, failed fits included, marking the least AIC."""
     return _search(panel.trainable(spark, data_dir), "aic", ["sigma2", "loglik", "aic"])

@@ -28,12 +28,17 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return STATION_READINGS.read(spark, data_dir).select("station_id", month, finite("co2").alias("co2"))
 
 
-def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def filled_months(rows: DataFrame) -> DataFrame:
     """Monthly means from each station's first value to its last; an empty month takes the next."""
-    means = resample(require_values(samples(spark, data_dir), ["co2"]), STATIONS, co2=F.avg("co2"))
+    means = resample(require_values(rows, ["co2"]), STATIONS, co2=F.avg("co2"))
     return backfill(complete_calendar(means, STATIONS), STATIONS)
 
 
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`filled_months` of all samples."""
+    return filled_months(samples(spark, data_dir))
+
+
 def packed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's whole monthly series, packed."""
     return pack(monthly_series(spark, data_dir), STATIONS)
