@@ -32,13 +32,13 @@ def exact_quantiles(
     if not has_hot_group(df, keys):
         return groups.agg(F.percentile(value, list(fractions)).alias("quantiles"), *extra)
     rest = groups.agg(*extra) if extra else df.select(*keys).distinct()
-    return join_on_keys(rest, ranked_quantiles(df, keys, value, fractions), keys, "left")
+    return join_on_keys(rest, ranked_quantiles(df, keys, value, fractions).drop("value_count"), keys, "left")
 
 
 def ranked_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float]
 ) -> DataFrame:
-    """Exact ``quantiles`` of each group that has a value, for groups of any size.
+    """Exact ``quantiles`` and the ``value_count`` of each group that has a value, from one scan.
 
     Distinct values are counted and cut into sorted ranges. The size of each range tells which few
     hold a wanted position, and only those are sorted.
@@ -73,7 +73,8 @@ def ranked_quantiles(
         )
         return low + (high - low) * F.max(position - F.floor(position))
 
-    return ranked.groupBy(*keys).agg(F.array(*map(interpolate, positions)).alias("quantiles"))
+    quantiles = F.array(*map(interpolate, positions)).alias("quantiles")
+    return ranked.groupBy(*keys).agg(quantiles, F.max("_total").alias("value_count"))
 
 
 def sketched_quantiles(value: str, fractions: Sequence[float], rank_error: float) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.numeric import finite
 from tidecast.operators.columns import append
-from tidecast.operators.quantiles import exact_quantiles, sketched_quantiles
+from tidecast.operators.quantiles import ranked_quantiles, sketched_quantiles
 from tidecast.sources.tables import DEMAND_HISTORY, LOAD_READINGS, MERCHANT_DAYS
 
 MEASURES = {
@@ -37,8 +37,9 @@ FROM measured GROUP BY measure
 
 def measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact, linearly interpolated quantiles of each measure's finite values."""
-    values, counted = _values(spark, data_dir), {"value_count": F.count("value")}
-    return _by_percent(exact_quantiles(values, ["measure"], "value", _FRACTIONS, counted))
+    found = ranked_quantiles(_values(spark, data_dir), ["measure"], "value", _FRACTIONS)
+    measures = _names(spark).join(found, "measure", "left")
+    return _by_percent(measures.withColumn("value_count", F.zeroifnull("value_count")))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,11 @@ def _values(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, table in MEASURES.items()
     ]
-    return append(*tables, spark.tvf.explode(F.lit(list(MEASURES))).toDF("measure"))
+    return append(*tables, _names(spark))
+
+
+def _names(spark: SparkSession) -> DataFrame:
+    return spark.tvf.explode(F.lit(list(MEASURES))).toDF("measure")
 
 
 def _by_percent(measures: DataFrame) -> DataFrame:
