@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, odd_documents, prose, words_of
 from tidecast.llm import parcels
+from tidecast.llm.arrays import ranks_of
 from tidecast.llm.katz import KatzModel, good_turing_discounts
+from tidecast.llm.text import hash_words
 
 START, END, UNKNOWN = " start", " end", " unknown"
 
@@ -62,7 +65,9 @@ def test_scores_match_the_definition(spark, tmp_path, order):
         score = sum(math.log10(distribution(g[:-1])[g[-1] if g[-1] in counts else UNKNOWN]) for g in grams)
         expected.append((id_, len(grams), sum(gram[-1] in counts for gram in grams), base, score))
     assert model.levels[0].tokens == sum(counts.values()) and model.levels[-1].shards > 1
-    for ours, theirs in zip(*[sorted(rows, key=lambda r: (str(r[0]), r[4])) for rows in (found, expected)], strict=True):
+    for ours, theirs in zip(
+        *[sorted(rows, key=lambda r: (str(r[0]), r[4])) for rows in (found, expected)], strict=True
+    ):
         assert ours[:3] == theirs[:3] and ours[3:] == pytest.approx(theirs[3:], rel=1e-9)
 
 
@@ -70,16 +75,33 @@ def test_discounts_free_the_mass_of_the_singletons():
     spectrum = [1000, 300, 140, 80, 52, 36]
     shares = good_turing_discounts(spectrum)
     assert len(shares) == 5 and shares[0] == pytest.approx((0.6 - 0.216) / (1 - 0.216))
-    assert sum(count * spectrum[count - 1] * (1 - share) for count, share in enumerate(shares, 1)) == pytest.approx(1000)
+    assert sum(
+        count * spectrum[count - 1] * (1 - share) for count, share in enumerate(shares, 1)
+    ) == pytest.approx(1000)
     assert len(good_turing_discounts([1000, 300, 140, 0, 0, 900])) == 2
     assert good_turing_discounts([0] * 6) == [0.5]
 
 
-@pytest.mark.parametrize("values", [[0, 0], [1, 300, 2**40], [-1, 5], [0.0, -1.5], np.array([3, 2**64 - 1], np.uint64), []])
+@pytest.mark.parametrize(
+    "values", [[0, 0], [1, 300, 2**40], [-1, 5], [0.0, -1.5], np.array([3, 2**64 - 1], np.uint64), []]
+)
 def test_parcel_cells_round_trip(values):
     np.testing.assert_array_equal(parcels.unpack(parcels.pack(np.asarray(values))), values, strict=True)
 
 
+def test_words_have_equal_hashes_just_when_they_are_equal():
+    draw = random.Random(3)
+    texts = [
+        "", *["".join(draw.choices("a\0é \x0b\x0e", [30, 2, 1, 2, 1, 1], k=draw.randrange(90))) for _ in range(3000)]
+    ]
+    hashes, counts = hash_words(pa.array(texts))
+    words = [word for text in texts for word in words_of(text)]
+    assert list(counts) == [len(words_of(text)) for text in texts]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
+    assert list(hash_words(pa.array(["", " "]))[1]) == [0, 0]
+    np.testing.assert_array_equal(ranks_of(hashes >> 48), np.unique(hashes >> 48, return_inverse=True)[1])
+
+
 def test_no_training_rows_and_no_rows_to_score(spark):
     model = KatzModel.fit(documents(spark, []), 2)
     assert model.score(documents(spark, [(1, "two words")])).collect() == [(1, 3, 0, 0.0, 0.0)]

@@ -37,6 +37,25 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def order_of(hashes: np.ndarray) -> np.ndarray:
+    """``np.argsort`` of unsigned 64-bit hashes, several times faster.
+
+    Plain sorting is vectorised, so positions ride in the lowest bits. That leaves a few ties to settle.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def ranks_of(hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place among the :func:`distinct` ones."""
+    order, ranks = order_of(hashes), np.empty(len(hashes), np.int64)
+    ranks[order] = owners_of(np.diff(run_starts(hashes[order]), append=len(hashes)))
+    return ranks
+
+
 def locate(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``wanted`` occur in an ascending array, and where those that do are."""
     places = np.searchsorted(ordered, wanted)

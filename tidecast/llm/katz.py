@@ -18,10 +18,10 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from tidecast.llm import parcels
 from tidecast.llm.arrays import offsets_of, ranges
-from tidecast.llm.parcels import Entries, Row, ShardedTable, pack, unpack
-from tidecast.llm.text import slices, split_words, whole_text
+from tidecast.llm.parcels import Entries, Lookup, Row, ShardedTable, pack, unpack
+from tidecast.llm.text import hash_words, slices, whole_text
 from tidecast.workspace import Scratch, materialize, scratch_folder, write_table
 
 # Counts above this are trusted as they are.
@@ -39,8 +39,8 @@ LARGEST_DISCOUNTED = 5
 # The text behind one block of work, and behind one shard of a table.
 BLOCK_BYTES = 8 << 20
 
-# No word holds a space, so these two differ from all words.
-_START, _END = (xxhash.xxh3_64_intdigest(mark) for mark in (b" start", b" end"))
+# Stand for the start and the end of a text, at places 0 and 1 of a block's vocabulary.
+_MARKS = np.array([xxhash.xxh3_64_intdigest(mark) for mark in (b"start", b"end")], np.uint64)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # While it is counted, an n-gram has the keys of itself less its last word, and less its first and last.
 _GRAM_COLUMNS = ("key", "context", "middle", "count")
@@ -133,8 +133,8 @@ class KatzModel:
         encoded = texts.mapInArrow(partial(_encode_blocks, block_bytes), _BLOCK)
         lookups = []
         for level in self.levels:
-            lookups.append((self._counts(level), partial(_block_keys, level.order, 0)))
-            lookups.append((self._contexts(level), partial(_block_keys, level.order - 1, 1)))
+            lookups.append(_gram_lookup(self._counts(level), level.order, back=0))
+            lookups.append(_gram_lookup(self._contexts(level), level.order - 1, back=1))
         with Scratch("scoring") as scratch:
             blocks = scratch.store(encoded.withColumn("origin", F.monotonically_increasing_id()))
             scores = parcels.look_up(scratch, blocks, lookups, partial(_score_block, self.levels), _SCORES)
@@ -156,10 +156,10 @@ class KatzModel:
     def _backoff_weights(self, scratch: Scratch, grams: DataFrame, level: Level) -> DataFrame:
         """Each context's ``total`` and ``backoff``, from its n-grams and the finished level below."""
         lower = self.levels[level.order - 2] if level.order > 1 else None
-        lookups = [
-            (self._counts(lower), _suffixes),
-            (self._contexts(lower), lambda block: unpack(block["middle"])),
-        ] if lower else []
+        lookups = []
+        if lower:
+            lookups.append(Lookup(self._counts(lower), ("key", "context"), _suffixes))
+            lookups.append(Lookup(self._contexts(lower), ("middle",), lambda middle: middle))
         sums = parcels.look_up(
             scratch,
             grams.select("origin", *_GRAM_COLUMNS),
@@ -179,11 +179,12 @@ class _Tokens(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Tokens:
-        words, counts = split_words(pc.ascii_lower(texts))
-        coded = words.cast(pa.binary()).dictionary_encode()
-        hashes = chain([_START, _END], map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)))
-        places = np.insert(coded.indices.to_numpy() + np.int64(2), offsets_of(counts)[1:], 1)
-        return cls(counts + 1, np.fromiter(hashes, np.uint64), places)
+        hashed = [hash_words(pc.ascii_lower(texts[rows])) for rows in slices(texts, 1 << 18)]
+        words, counts = map(np.concatenate, zip(*hashed))
+        places, vocabulary = pd.factorize(words, size_hint=len(words) // 8)
+        return cls(
+            counts + 1, np.append(_MARKS, vocabulary), np.insert(places + len(_MARKS), offsets_of(counts)[1:], 1)
+        )
 
     @classmethod
     def stored(cls, block: Row) -> _Tokens:
@@ -213,9 +214,9 @@ class _Tokens(NamedTuple):
         return parcels.sum_by_key(self.keys(order), {"count": np.ones(len(self.places), np.int64)}, parts)
 
 
-def _suffixes(grams: Row) -> np.ndarray:
+def _suffixes(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """The keys of some n-grams less their first words."""
-    return unpack(grams["key"]) - unpack(grams["context"]) * _MULTIPLIER
+    return keys - contexts * _MULTIPLIER
 
 
 def _count(texts: DataFrame, shards: dict[int, int], block_bytes: int) -> DataFrame:
@@ -283,8 +284,13 @@ def _encode_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Itera
             yield pa.record_batch(columns, ["doc_id", *_Tokens._fields])
 
 
-def _block_keys(length: int, back: int, block: Row) -> np.ndarray:
-    return _Tokens.stored(block).grams(length, back)[0]
+def _gram_lookup(table: ShardedTable, length: int, back: int) -> Lookup:
+    """Asks for the keys of :meth:`_Tokens.grams`, reading no more of a block than they depend on."""
+    if length == 0:
+        return Lookup(table, (), lambda: np.zeros(1, np.uint64))
+    if length == 1:
+        return Lookup(table, ("vocabulary",), lambda vocabulary: vocabulary)
+    return Lookup(table, _Tokens._fields, lambda *columns: _Tokens(*columns).grams(length, back)[0])
 
 
 def _probabilities(levels: Sequence[Level], found: list[Entries], tokens: _Tokens, asked: np.ndarray) -> np.ndarray:

@@ -14,13 +14,12 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.arrays import distinct, locate, run_starts
+from tidecast.llm.arrays import distinct, locate, order_of, ranks_of, run_starts
 from tidecast.operators.columns import append
 from tidecast.workspace import Scratch
 
@@ -58,7 +57,7 @@ def unpack(cell: bytes) -> np.ndarray:
 
 def sum_by_key(keys: np.ndarray, summed: Entries, constant: Entries | None = None) -> Entries:
     """One entry per ``key``, ascending, with sums of some columns and the value of ``constant`` ones."""
-    order = np.argsort(keys)
+    order = order_of(keys)
     starts = run_starts(keys[order])
     firsts = {name: values[order[starts]] for name, values in {"key": keys, **(constant or {})}.items()}
     return firsts | {name: np.add.reduceat(values[order], starts) for name, values in summed.items()}
@@ -104,9 +103,24 @@ class ShardedTable:
         """The columns that a lookup returns."""
         return [name for name in self.parcels.columns if name not in (*_ADDRESS, "key")]
 
-    def answer(self, blocks: DataFrame, keys_of: Callable[[Row], np.ndarray]) -> DataFrame:
+
+@dataclass(frozen=True)
+class Lookup:
+    """A ``table``, and a function that makes a block's ``keys`` for it, repeats allowed, from some ``columns``."""
+
+    table: ShardedTable
+    columns: Sequence[str]
+    keys: Callable[..., np.ndarray]
+
+    @property
+    def keys_of(self) -> Callable[[Row], np.ndarray]:
+        """``keys`` as a function of a stored block, which tasks can carry without the table."""
+        columns, keys = self.columns, self.keys
+        return lambda block: keys(*[unpack(block[name]) for name in columns])
+
+    def answers(self, blocks: DataFrame) -> DataFrame:
         """Send each block's distinct keys to their shards, and get values back in the same order."""
-        shards, values = self.shards, self.values
+        shards, values, keys_of = self.table.shards, self.table.values, self.keys_of
 
         def ask(block: Row) -> pa.Table:
             return deal({"key": distinct(keys_of(block))}, shards, block["origin"])
@@ -120,8 +134,12 @@ class ShardedTable:
                 replies.append([pack(_spread(known[name][places], found)) for name in values])
             return requests.select(_ADDRESS).append_column("cells", pa.array(replies, pa.list_(pa.binary())))
 
-        requests = blocks.mapInArrow(partial(_each_block, ask), schema("key")).groupBy("shard")
-        return requests.cogroup(self.parcels.groupBy("shard")).applyInArrow(reply, f"{schema()}, cells array<binary>")
+        requests = blocks.select("origin", *self.columns).mapInArrow(
+            partial(_each_block, ask), schema("key")
+        ).groupBy("shard")
+        return requests.cogroup(self.table.parcels.groupBy("shard")).applyInArrow(
+            reply, f"{schema()}, cells array<binary>"
+        )
 
 
 def _each_block(work: Callable[[Row], pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +157,7 @@ def _spread(values: np.ndarray, found: np.ndarray) -> np.ndarray:
 def look_up(
     scratch: Scratch,
     blocks: DataFrame,
-    lookups: Sequence[tuple[ShardedTable, Callable[[Row], np.ndarray]]],
+    lookups: Sequence[Lookup],
     finish: Callable[[Row, list[Entries]], pa.Table],
     results: str,
 ) -> DataFrame:
@@ -148,15 +166,14 @@ def look_up(
     Args:
         scratch: holds the answers, and so must last until the result has been computed.
         blocks: a stored table, each row of which has an ``origin`` of its own.
-        lookups: tables, each with a function that lists a block's keys for it, repeats allowed.
     """
-    readers = [(table.values, keys_of) for table, keys_of in lookups]
+    readers = [(lookup.table.values, lookup.keys_of) for lookup in lookups]
 
     def gather(block_rows: pa.Table, replies: pa.Table) -> pa.Table:
         (block,), replies = block_rows.to_pylist(), replies.sort_by("shard")
         found = []
         for number, (values, keys_of) in enumerate(readers):
-            places, _ = pd.factorize(keys_of(block), sort=True)
+            places = ranks_of(keys_of(block))
             by_column = zip(*replies["cells"].filter(replies["lookup"].to_numpy() == number).to_pylist())
             found.append({n: np.concatenate([*map(unpack, cells)])[places] for n, cells in zip(values, by_column)})
         return finish(block, found)
@@ -164,7 +181,7 @@ def look_up(
     if not lookups:
         return blocks.mapInArrow(partial(_each_block, lambda block: finish(block, [])), results)
     answers = [
-        scratch.store(table.answer(blocks, keys_of)).withColumn("lookup", F.lit(number))
-        for number, (table, keys_of) in enumerate(lookups)
+        scratch.store(lookup.answers(blocks)).withColumn("lookup", F.lit(number))
+        for number, lookup in enumerate(lookups)
     ]
     return blocks.groupBy("origin").cogroup(append(*answers).groupBy("origin")).applyInArrow(gather, results)

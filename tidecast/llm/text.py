@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidecast.functions import ColumnOrName
-from tidecast.llm.arrays import offsets_of, run_starts
+from tidecast.llm.arrays import offsets_of, ranges, run_starts
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,6 +54,24 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.values.filter(is_word), np.diff(offsets_of(is_word)[parts.offsets.to_numpy()])
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`split_words` with a 64-bit hash for each word, found eight bytes at a time without copying any."""
+    data, offsets = utf8_buffers(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    is_space = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+    parts = (ends - starts + 7) >> 3
+    done = 8 * ranges(0, parts)
+    left = np.repeat(ends - starts, parts) - done
+    windows = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    bits = windows[np.repeat(starts, parts) + done] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
+    # The SplitMix64 finaliser, on each part's bytes and its distance from the end of the word.
+    bits += left.view(np.uint64) * 0x9E3779B97F4A7C15
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        bits ^= bits >> shift
+        bits *= factor
+    return np.add.reduceat(bits, offsets_of(parts)[:-1]), np.diff(np.searchsorted(starts, offsets))
+
+
 def utf8_buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some strings, end to end, and the offsets that divide them."""
     strings = strings.cast(pa.large_binary())
