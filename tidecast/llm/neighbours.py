@@ -210,7 +210,8 @@ class NeighbourIndex:
             start = proposals(_random_groups(coded, points.count), coded.withColumn("floor", F.lit(-math.inf)))
             graph = scratch.store(_merged(start, degree))
             while _fresh_entries(graph) > settled * degree * points.count:
-                known = coded.join(graph.select(F.col("owner").alias("point"), "floor"), "point")
+                floors = graph.select(F.col("owner").alias("point"), "floor")
+                known = join_lookup(coded, floors, ["point"], size=points.count)
                 followed = graph.withColumn("fresh", F.array_repeat(F.lit(False), F.array_size("ids")))
                 found = proposals(_neighbourhoods(graph, degree), known)
                 graph = scratch.store(_merged(followed.union(found), degree), graph)
@@ -220,7 +221,9 @@ class NeighbourIndex:
             members = join_lookup(members.repartition(task_count(members), "group"), coded, ["point"], size=size)
             around = members.groupBy("group").agg(F.collect_list(F.struct("point", "code")).alias("members"))
             codes = F.aggregate("members.code", F.lit(b""), lambda so_far, code: F.concat(so_far, code))
-            table = around.select(F.col("group").alias("point"), F.col("members.point").alias("ids"), codes.alias("codes"))
+            table = around.select(
+                F.col("group").alias("point"), F.col("members.point").alias("ids"), codes.alias("codes")
+            )
             return cls(points, materialize(table, "neighbourhoods"))
 
     def search(self, queries: DataFrame, k: int, beam: int | None = None) -> DataFrame:
@@ -245,10 +248,11 @@ class NeighbourIndex:
                 F.col("vec_id").alias("owner"), with_dimension(F.col("vector"), dimension).alias("query")
             )
             askers = scratch.store(askers.select("*", _code("query", dimension)))
+            size = lookup_size(askers.drop("query"))
 
             def proposals(frontier: DataFrame) -> DataFrame:
-                visits = frontier.join(askers.drop("query"), "owner").join(self.neighbourhoods, "point")
-                return visits.mapInArrow(visit, _LISTS)
+                visits = join_lookup(frontier, askers.drop("query"), ["owner"], size=size)
+                return visits.join(self.neighbourhoods, "point").mapInArrow(visit, _LISTS)
 
             start = self._entrances(askers.select("owner")).withColumn("floor", F.lit(-math.inf))
             beams = scratch.store(_merged(proposals(start), beam))
