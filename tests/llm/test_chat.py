@@ -23,7 +23,11 @@ LAID_OUT = [
     ({"instruction": "q", "input": "i", "output": None}, "instruction_output", [("user", "q\n\ni"), ("assistant", "")]),
     ({"messages": [{"role": role, "content": text} for role, text in ASKED]}, "messages", ASKED),
     (
-        {"messages": [{"role": "user", "content": [{"text": "q"}, {"text": ""}]}, {"role": "assistant", "content": "a"}]},
+        {
+            "messages": [
+                {"role": "user", "content": [{"text": "q"}, {"text": ""}]}, {"role": "assistant", "content": "a"}
+            ],
+        },
         "messages_in_parts",
         ASKED,
     ),
@@ -52,18 +56,25 @@ def test_hostile_and_odd_turns_survive_the_round_trip_without_python(spark):
     parts = [*template.controls, "\\", "\\\\", "<", "/s>", "<\\/s>", "\n", "\0", '"', "$1", "é🎉", "assistant"]
     roles = ["user", "assistant", "assistant", None, "</s>tool"]
     rows = [
-        (draw.choice([None, *range(30)]), draw.choice([None, *range(9)]), draw.choice(roles), "".join(draw.choices(parts, k=5)))
+        (
+            draw.choice([None, *range(30)]),
+            draw.choice([None, *range(9)]),
+            draw.choice(roles),
+            "".join(draw.choices(parts, k=5)),
+        )
         for _ in range(300)
     ]
     rows += rows[:9] + [(1, 3, "assistant", None), (2, 0, "assistant", "long\\ " * 200_000)]
     rows += [(99, turn, "assistant", "é" * 50) for turn in range(3000)]
-    audit = audit_conversations(format_conversations(rows_as_records(table(spark, rows, TURNS), "turn", ["role", "text"])))
+    audit = audit_conversations(
+        format_conversations(rows_as_records(table(spark, rows, TURNS), "turn", ["role", "text"]))
+    )
     assert not re.search("Python|Arrow|Pandas", physical_plan(audit))
 
     found = audit.collect()
     assert len(found) == len({row[0] for row in rows})
     for conversation in found:
-        own = [(turn is None, turn, role or "", text or "") for id_, turn, role, text in rows if id_ == conversation.conv_id]
+        own = [(at is None, at, role or "", text or "") for id_, at, role, text in rows if id_ == conversation.conv_id]
         turns = [turn[2:] for turn in sorted(own)]
         loss = "".join(text for role, text in turns if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)

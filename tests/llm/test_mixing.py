@@ -38,12 +38,16 @@ def test_targets_are_shared_by_weight_up_to_their_limits(rows, plan):
         targets |= {source: min(weights.pop(source) * level, 2 * sizes[source]) for source in full or list(weights)}
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
     assert {row.source: row.source_size for row in plan} == dict(sizes)
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((id_, len(words_of(text))) for id_, text, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == Counter(
+        (id_, len(words_of(text))) for id_, text, _ in rows
+    )
 
 
 def test_rates_are_one_exponential_tilt_that_meets_the_target_and_copies_round_them(plan):
     for source in {row.source for row in plan}:
-        size, rate, copies, target = np.array([(r.size, r.rate, r.copies, r.target) for r in plan if r.source == source]).T
+        size, rate, copies, target = np.array(
+            [(r.size, r.rate, r.copies, r.target) for r in plan if r.source == source]
+        ).T
         free = (rate > 1e-300) & (rate < 2)
         tilts = np.log(rate[free]) / size[free]
         assert np.allclose(tilts, tilts[:1], rtol=1e-6, atol=0)
@@ -56,7 +60,9 @@ def test_the_mix_holds_the_planned_copies_however_it_is_partitioned(spark, rows,
     docs = documents(spark, rows[::-1]).repartition(3)
     mixed = mix(docs, WEIGHTS, 1.5, 2)
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter(
+        row.doc_id for row in plan for _ in range(row.copies)
+    )
 
 
 def test_a_source_without_weight_is_left_out(spark):

@@ -35,13 +35,16 @@ def rows():
 def expected_components(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
     roots = classes(set(prints))
-    ids = [[id_ for (id_, _), other in zip(rows, prints) if roots[other] == roots[own] and id_ is not None] for own in prints]
-    return [(id_, own, min(members, default=None)) for (id_, _), own, members in zip(rows, prints, ids)]
+    named = [(id_, roots[own]) for (id_, _), own in zip(rows, prints) if id_ is not None]
+    least = {root: id_ for id_, root in sorted(named, reverse=True)}
+    return [(id_, own, least.get(roots[own])) for (id_, _), own in zip(rows, prints)]
 
 
 def test_fingerprints_and_components_match_brute_force(spark, rows):
     found = simhash.near_duplicates(documents(spark, rows)).collect()
-    assert Counter((id_, bits % 2**64, component) for id_, bits, component in found) == Counter(expected_components(rows))
+    assert Counter(
+        (id_, bits % 2**64, component) for id_, bits, component in found
+    ) == Counter(expected_components(rows))
 
 
 def test_exactly_one_row_of_each_component_stays(spark, rows):

@@ -69,7 +69,9 @@ def _folded(strings: pa.Array) -> pa.Array:
     """Lower case, without accents, invisible characters, or the punctuation around a word."""
     is_foreign = pc.invert(pc.string_is_ascii(strings))
     plain = pc.replace_substring_regex(pc.utf8_normalize(strings.filter(is_foreign), "NFKD"), r"[\p{Mn}\p{Cf}]", "")
-    return pc.utf8_rtrim(pc.utf8_ltrim(pc.utf8_lower(pc.replace_with_mask(strings, is_foreign, plain)), _OPENING), _CLOSING)
+    return pc.utf8_rtrim(
+        pc.utf8_ltrim(pc.utf8_lower(pc.replace_with_mask(strings, is_foreign, plain)), _OPENING), _CLOSING
+    )
 
 
 def _words(texts: pa.Array) -> tuple[Spans, pa.Array]:
@@ -177,7 +179,9 @@ def readings(run: str) -> Choice:
             choice = [_reading(" ", LITERAL_COST), _reading("", SEPARATOR_COST)]
     shortening = DOUBLING_COST if length == 2 else STRETCHING_COST
     for letter in letters:
-        choice += [_reading(letter * n, disguise + shortening * (n < length)) for n in sorted({1, min(2, length), length})]
+        choice += [
+            _reading(letter * n, disguise + shortening * (n < length)) for n in sorted({1, min(2, length), length})
+        ]
     return choice
 
 

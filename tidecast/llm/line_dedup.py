@@ -86,7 +86,11 @@ def _describe_lines(max_edits: int, min_chars: int, batches: Iterator[pa.RecordB
             digests = b"".join(map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False)))
             is_long = pc.utf8_length(lines).to_numpy() >= min_chars
             keys = _segment_keys(lines.filter(is_long), max_edits).view(np.int64)
-            columns = [place, *np.frombuffer(digests, np.int64).reshape(-1, 2).T, as_lists(keys.ravel(), is_long * keys.shape[1])]
+            columns = [
+                place,
+                *np.frombuffer(digests, np.int64).reshape(-1, 2).T,
+                as_lists(keys.ravel(), is_long * keys.shape[1]),
+            ]
             yield pa.record_batch(columns, ["place", "high", "low", "keys"])
 
 
@@ -109,7 +113,9 @@ def _shared_entries(lines: DataFrame, max_edits: int, shards: int) -> DataFrame:
     dealt = lines.select("keys").mapInArrow(count_keys, parcels.schema("key", "size", "own"))
     sizes = dealt.groupBy("shard").applyInArrow(keep_shared, "bucket bigint, bucket_size bigint")
     entries = lines.select("place", F.posexplode("keys").alias("number", "bucket"))
-    return join_lookup(entries.select("place", "bucket", (F.col("number") <= max_edits).alias("indexed")), sizes, ["bucket"])
+    return join_lookup(
+        entries.select("place", "bucket", (F.col("number") <= max_edits).alias("indexed")), sizes, ["bucket"]
+    )
 
 
 def repeated_lines(
@@ -126,7 +132,9 @@ def repeated_lines(
     describe = partial(_describe_lines, max_edits, min_chars)
     with Scratch("lines") as scratch:
         texts = documents.withColumn("text", whole_text())
-        lines = scratch.store(texts.mapInArrow(describe, f"place {_PLACE}, high bigint, low bigint, keys array<bigint>"))
+        lines = scratch.store(
+            texts.mapInArrow(describe, f"place {_PLACE}, high bigint, low bigint, keys array<bigint>")
+        )
         shards = 1 + lines.count() // _LINES_PER_SHARD
         firsts = lines.groupBy("high", "low").agg(F.min("place").alias("source"), F.count("*").alias("copies"))
         firsts = scratch.store(firsts.filter("copies > 1").drop("copies"))
@@ -219,6 +227,8 @@ def line_report(
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs``, with all its columns, after :func:`line_report`. Rows that lose all their words go."""
-    rows = _cleaned(docs, repeated_lines(docs, max_edits, min_chars), F.struct("*").withField("text", F.lit("")).alias("row"))
+    rows = _cleaned(
+        docs, repeated_lines(docs, max_edits, min_chars), F.struct("*").withField("text", F.lit("")).alias("row")
+    )
     is_left = (F.array_size("removed") == 0) | (F.btrim("text", F.lit(_WHITE_SPACE + "\n")) != "")
     return rows.filter(is_left).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -89,7 +89,9 @@ def balance_rates(cells: DataFrame, targets: DataFrame, max_copies: int) -> Data
     }
     size = F.col("size")
     rate = F.when(size > 0, F.least(F.exp(F.col("tilt") * size), F.lit(float(max_copies)))).otherwise(0.0)
-    state = join_on_keys(cells, targets, ["source"]).withColumns(start).select(*cells.columns, "source_size", "target", *start)
+    state = join_on_keys(cells, targets, ["source"]).withColumns(start).select(
+        *cells.columns, "source_size", "target", *start
+    )
     for _ in range(0, _MOST_NEWTON_STEPS, _STEPS_PER_JOB):
         for _ in range(_STEPS_PER_JOB):
             state = _newton_step(state, rate, max_copies)
