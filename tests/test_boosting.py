@@ -86,7 +86,9 @@ def model(planted):
 
 
 def test_inputs_mark_missing_numbers_and_ignore_unseen_categories(spark):
-    rows = spark.createDataFrame([(0, 1.5, "a"), (1, None, "c"), (2, np.nan, "z"), (3, 0.0, None)], "id int, x double, kind string")
+    rows = spark.createDataFrame(
+        [(0, 1.5, "a"), (1, None, "c"), (2, np.nan, "z"), (3, 0.0, None)], "id int, x double, kind string"
+    )
     features = Features.fit(rows.filter("id < 2"), ["x"], ["kind"])
     found = features.only({"kind_c"}).add_to(features.add_to(rows, "all"), "kept").orderBy("id").collect()
     assert [row.all for row in found] == [([1.5], [1]), ([MISSING], [2]), ([MISSING], []), ([0], [])]
@@ -96,7 +98,9 @@ def test_inputs_mark_missing_numbers_and_ignore_unseen_categories(spark):
 def test_a_planted_signal_is_learned_and_survives_saving(spark, planted, model, tmp_path):
     held_out = model.predict(planted.filter("id >= 2000")).toPandas()
     assert (held_out["prediction"] - held_out["y"]).std() < 0.2 * held_out["y"].std()
-    assert sorted(model.features.names(spark).collect()) == [*enumerate(["x", "flat", "kind_1", "kind_2", "kind_3", "kind_99"])]
+    assert sorted(model.features.names(spark).collect()) == [
+        *enumerate(["x", "flat", "kind_1", "kind_2", "kind_3", "kind_99"])
+    ]
     model.save(Outputs(spark, str(tmp_path), "test"), "model")
     loaded = boosting.BoostedModel.load(spark, str(tmp_path / "model"))
     assert_same_rows(loaded.predict(planted).drop("x"), model.predict(planted).drop("x"))
@@ -115,10 +119,14 @@ def test_a_resumed_fit_goes_on_at_the_same_rate_with_a_tree_per_round(planted, m
     settings = replace(SETTINGS, patience=5, max_rounds=16, feature_share=0.8)
     resumed = boosting.train_with_early_stopping(planted, planted, model.features, "y", settings)
     # Positions 0 to 5 are the model's features. Any others mark decoys, and split no real rows.
-    inner_nodes = [len(re.findall(r"If \(feature [0-5] ", tree.toDebugString)) for fit in fits for tree in fit.trees[1:]]
+    inner_nodes = [
+        len(re.findall(r"If \(feature [0-5] ", tree.toDebugString)) for fit in fits for tree in fit.trees[1:]
+    ]
     assert (len(fits), resumed.rounds, len(inner_nodes)) == (3, 16, 16) and max(inner_nodes) < SETTINGS.max_leaves
     assert_constant_rate(resumed, planted)
-    squares, gains = np.square(residuals_by_round(resumed, planted)).sum(axis=0), resumed.split_gains(planted).toPandas()
+    squares, gains = np.square(
+        residuals_by_round(resumed, planted)
+    ).sum(axis=0), resumed.split_gains(planted).toPandas()
     assert gains["reduction"].sum() == pytest.approx(squares[0] - squares[-1])
     assert gains["split_count"].sum() == sum(inner_nodes)
 
@@ -133,7 +141,9 @@ def test_a_first_tree_that_splits_real_rows_fails_no_fit(planted, model, monkeyp
 
 def test_the_partitioning_of_the_input_changes_no_prediction(spark):
     def predictions(partitions):
-        rows = spark.range(0, 30_000, 1, partitions).selectExpr("id", "sin(id) AS x", "sin(id) * sin(id) + cos(7 * id) AS y")
+        rows = spark.range(0, 30_000, 1, partitions).selectExpr(
+            "id", "sin(id) AS x", "sin(id) * sin(id) + cos(7 * id) AS y"
+        )
         return boosting.train(rows, Features(["x"]), "y", SETTINGS, 4).predict(rows)
 
     assert_same_rows(predictions(2), predictions(8))
@@ -176,9 +186,16 @@ def test_no_tree_is_grown_once_patience_has_run_out(planted, model, fits, label)
     assert (stopped.rounds, len(stopped.grown), [len(fit.trees[1:]) for fit in fits]) == (1, 4, [4])
 
 
-def test_demand_job_with_its_own_settings_is_accurate(spark, small_dir, tmp_path):
-    forecast = demand.demand_forecast_job(spark, small_dir, str(tmp_path)).toPandas()
-    table = demand_feature_table(spark, small_dir).filter("sale_date BETWEEN '2017-01-01' AND '2017-03-31'")
+def quick_and_in_full(settings):
+    """Run a test with few large steps, and under ``-m slow`` with a job's own settings."""
+    quick = pytest.param(replace(settings, rate=0.2, max_rounds=40), id="quick")
+    return pytest.mark.parametrize("settings", [quick, pytest.param(settings, id="own", marks=pytest.mark.slow)])
+
+
+@quick_and_in_full(DAILY_BOOSTING)
+def test_demand_job_is_accurate(spark, medium_dir, tmp_path, settings):
+    forecast = demand.demand_forecast_job(spark, medium_dir, str(tmp_path), settings).toPandas()
+    table = demand_feature_table(spark, medium_dir).filter("sale_date BETWEEN '2017-01-01' AND '2017-03-31'")
     quarter = table.filter("units >= 0").select(*DAY_KEY, "log_units", "sales_lag_364").toPandas()
     validated = written(spark, tmp_path, "validation_forecast")
     assert len(validated.merge(quarter, how="outer")) == len(validated)
@@ -188,9 +205,10 @@ def test_demand_job_with_its_own_settings_is_accurate(spark, small_dir, tmp_path
     assert written(spark, tmp_path, "feature_importance").query("feature.str.startswith('sales_')")["gain"].sum() > 50
 
 
-def test_merchant_job_with_its_own_settings_beats_last_year_s_sales(spark, small_dir):
-    forecast = merchants.merchant_forecast_job(spark, small_dir)
-    lags = merchant_feature_table(spark, small_dir).select("row_id", "sales_lag_364")
+@quick_and_in_full(merchants.MERCHANT_BOOSTING)
+def test_merchant_job_beats_last_year_s_sales(spark, medium_dir, settings):
+    forecast = merchants.merchant_forecast_job(spark, medium_dir, settings=settings)
+    lags = merchant_feature_table(spark, medium_dir).select("row_id", "sales_lag_364")
     assert_beats_last_year(forecast.join(lags, "row_id").toPandas())
 
 

@@ -20,7 +20,9 @@ from tidecast.sources.outputs import Outputs
 
 def test_all_samples_are_studied_as_one_series_and_no_output_has_a_key(spark, odd_dir, tmp_path):
     samples = odd_tables()["station_readings"]
-    pooled = write_tables(tmp_path, {"station_readings": samples.set_column(0, "station_id", pa.repeat(0, len(samples)))})
+    pooled = write_tables(
+        tmp_path, {"station_readings": samples.set_column(0, "station_id", pa.repeat(0, len(samples)))}
+    )
     train, test = split_stations(pooled)[0]
     found = by_series(single_series_study_job(spark, odd_dir, str(tmp_path / "out")), "model", "step")
     assert {model: len(rows) for model, rows in found.items()} == dict.fromkeys(["ses", "holt", "holt_winters"], 48)

@@ -18,7 +18,14 @@ from tidecast.series import SeriesSpec
 # A normal variable lies within this many standard deviations of its mean 95% of the time.
 INTERVAL_WIDTH = 1.959964
 RESIDUAL_TESTS = (
-    "skew", "kurtosis", "jarque_bera", "jarque_bera_p", "ljung_box", "ljung_box_p", "variance_ratio", "variance_ratio_p",
+    "skew",
+    "kurtosis",
+    "jarque_bera",
+    "jarque_bera_p",
+    "ljung_box",
+    "ljung_box_p",
+    "variance_ratio",
+    "variance_ratio_p",
 )
 
 
@@ -88,7 +95,9 @@ class ArimaInference:
 
     def _run(self, kernel: Kernel, results: str) -> DataFrame:
         coefficients = [
-            F.get(name, lag).alias(f"{name}{lag + 1}") for name, order in FACTORS.items() for lag in range(self.orders[order])
+            F.get(name, lag).alias(f"{name}{lag + 1}")
+            for name, order in FACTORS.items()
+            for lag in range(self.orders[order])
         ]
         estimates = F.array(F.struct(*coefficients, "sigma2", "mu"))
         bound = partial(kernel, orders=self.orders, period=self.family.period)

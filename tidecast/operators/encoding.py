@@ -82,7 +82,9 @@ class OneHotEncoding:
         firsts = dict(self.indicators.groupBy("slot").agg(F.min("position")).collect())
         first = F.lit([firsts.get(slot, 0) for slot in range(len(self.columns))])[F.col("slot")]
         column = F.lit(list(self.columns))[F.col("slot")].alias("column")
-        return self.indicators.select(column, *self.columns, (F.col("position") - first).cast("int").alias("place"), "name")
+        return self.indicators.select(
+            column, *self.columns, (F.col("position") - first).cast("int").alias("place"), "name"
+        )
 
     def sparse(self, df: DataFrame) -> DataFrame:
         """Add the ``hot_names`` and ``hot_positions`` of the indicators that are 1, and their total.

@@ -67,6 +67,8 @@ def regularise(df: DataFrame, spec: SeriesSpec, count: str, mean: str, filled: s
     means = resample(df, spec, **{count: F.count(spec.value), spec.value: F.avg(spec.value)})
     periods = replace(spec, tie_break=())
     blocks = _gap_blocks(backfill(means, periods, into=filled), periods)
-    grid, is_added = _periods(blocks.repartition(task_count(df), *periods.row_key, "_block"), periods), F.col("is_added")
+    grid, is_added = _periods(
+        blocks.repartition(task_count(df), *periods.row_key, "_block"), periods
+    ), F.col("is_added")
     counted = F.when(is_added, 0).otherwise(F.col(count)).alias(count)
     return grid.select(*spec.keys, spec.time, counted, F.when(~is_added, F.col(spec.value)).alias(mean), filled)

@@ -104,7 +104,9 @@ class Smoother:
         and the ``steps`` taken: each period's time, ``yhat``, ``actual``, and the ``trend`` after it.
         """
         index, first = spec.calendar.index, F.col("_first")
-        observed = F.map_from_entries(F.collect_list(F.struct(index(F.col(spec.time)), F.col(spec.value).cast("double"))))
+        observed = F.map_from_entries(
+            F.collect_list(F.struct(index(F.col(spec.time)), F.col(spec.value).cast("double")))
+        )
         rows = join_on_keys(models, values.groupBy(*spec.keys).agg(observed.alias("_values")), spec.keys)
         last = F.array_max(F.map_keys("_values"))
         rows = rows.withColumn("_first", index(F.col("start")) + F.col("n_obs")).filter(last >= first)
@@ -122,7 +124,9 @@ class Smoother:
 
         count = (first - index(F.col("start")) + F.col("n_obs")).alias("n_obs")
         finals = [name for name in ("final_level", "final_trend", "final_season") if name in models.columns]
-        return moved.select(*spec.keys, "start", count, *self.parameters, *finals, F.transform("_actuals", step).alias("steps"))
+        return moved.select(
+            *spec.keys, "start", count, *self.parameters, *finals, F.transform("_actuals", step).alias("steps")
+        )
 
     def forecast(
         self, models: DataFrame, spec: SeriesSpec, steps: int, keep: Sequence[str] = ()

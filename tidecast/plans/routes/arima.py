@@ -41,7 +41,9 @@ def route_forecast_intervals(spark: SparkSession, data_dir: str, output_dir: str
     rows = fits.intervals(HORIZON, keep=["status", "ma1", "sma1", "sigma2"]).filter(F.col("status") != "constant")
     bounds = ["yhat", "std_error", "yhat_low", "yhat_high", "is_covered"]
     estimates = [F.col("ma1").alias("theta"), F.col("sma1").alias("seasonal_theta"), "sigma2"]
-    intervals = outputs.table("intervals", rows.select("route_id", "step", "month_start", "actual", *bounds, *estimates))
+    intervals = outputs.table(
+        "intervals", rows.select("route_id", "step", "month_start", "actual", *bounds, *estimates)
+    )
     share = F.avg(F.col("is_covered").cast("int")).alias("covered_share")
     outputs.table("coverage", intervals.groupBy("step").agg(F.count("is_covered").alias("actual_count"), share))
     return intervals

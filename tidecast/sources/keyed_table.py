@@ -91,7 +91,9 @@ class KeyedTable:
         if due:
             stored = self._merged([piece for piece in live if piece.part in due])
             rows = rows.unionByName(stored.join(rows, list(self.keys), "left_anti"))
-        self._write(version, rows.withColumn("whole", self.partition.isin(due)), f"{self.path}/version={version}", _LAYOUT[1:])
+        self._write(
+            version, rows.withColumn("whole", self.partition.isin(due)), f"{self.path}/version={version}", _LAYOUT[1:]
+        )
         # A replay of this write still needs all that was live before it.
         for piece in set(earlier) - set(live):
             if piece.version in self._own_versions:
@@ -104,7 +106,9 @@ class KeyedTable:
     def _pieces(self, before: int | None) -> list[_Piece]:
         versions = {version for version in self._finished_versions() if before is None or version < before}
         parts = "*" if self.parts is None else f"{{{','.join(map(str, self.parts))}}}"
-        found = [_PIECE.search(path) for path in filesystem.glob(self.spark, f"{self.path}/version=*/whole=*/part={parts}")]
+        found = [
+            _PIECE.search(path) for path in filesystem.glob(self.spark, f"{self.path}/version=*/whole=*/part={parts}")
+        ]
         pieces = [_Piece(int(at[1]), at[2] == "true", int(at[3]), at.string) for at in found]
         return [piece for piece in pieces if piece.version in versions]
 

@@ -43,7 +43,9 @@ def stream_load_latest_features(
 
 def _week_totals(loads: DataFrame) -> DataFrame:
     """Sum by day first, so that days and not readings are copied to their seven windows."""
-    days = loads.groupBy("zone_id", F.to_date("ts").alias("day")).agg(F.count("*").alias("n"), F.sum("load_mw").alias("sum"))
+    days = loads.groupBy("zone_id", F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("n"), F.sum("load_mw").alias("sum")
+    )
     start = F.date_sub("day", "back").cast("timestamp_ntz").alias("window_start")
     windows = days.withColumn("back", F.explode(F.lit(list(range(7))))).groupBy("zone_id", start)
     return windows.agg(F.sum("n").alias("reading_count"), F.sum("sum").alias("load_sum"))
