@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.arrays import as_lists, offsets_of
@@ -86,15 +86,20 @@ class HarmonicPacker:
         )
 
     def _pieces(self, docs: DataFrame, with_ids: bool) -> DataFrame:
+        # A Python worker keeps a broadcast value from task to task, and so the words that it has encoded.
+        per_worker = docs.sparkSession.sparkContext.broadcast({})
+
         def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = None
             for batch in batches:
-                encoder = encoder or Encoder(self.tokenizer)
+                if not per_worker.value:
+                    per_worker.value["encoder"] = Encoder(self.tokenizer)
                 for rows in slices(batch["text"]):
-                    pieces = self._cut_batch(encoder, batch[rows])
+                    pieces = self._cut_batch(per_worker.value["encoder"], batch[rows])
                     yield pieces if with_ids else pieces.drop_columns("ids")
 
-        texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), whole_text().alias("text"))
+        texts = docs.select(
+            F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), whole_text().alias("text")
+        )
         return texts.mapInArrow(cut_batches, f"{_PIECE}, ids array<int>" if with_ids else _PIECE)
 
     def _cut_batch(self, encoder: Encoder, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -141,7 +146,9 @@ class HarmonicPacker:
             return F.element_at(F.lit(values), F.col("class"))
 
         own_bin = F.floor((F.col("number") - of_class(offsets_of(sizes))) / F.col("class"))
-        return F.when(own_bin < of_class(full), of_class(offsets_of(full)) + own_bin).otherwise(of_class(full.sum() + shared))
+        return F.when(
+            own_bin < of_class(full), of_class(offsets_of(full)) + own_bin
+        ).otherwise(of_class(full.sum() + shared))
 
 
 def _number_copies(pieces: DataFrame) -> DataFrame:

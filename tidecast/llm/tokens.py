@@ -1,4 +1,4 @@
-"""Token ids by the ``tokenizers`` library, spending its time once on each distinct word of a task.
+"""Token ids by the ``tokenizers`` library, spending its time once on each distinct word.
 
 A byte-level tokenizer splits text at fixed kinds of places before it merges anything. Cutting texts
 at such places changes no id, and the pieces repeat so often that most need only be looked up. Any
@@ -7,8 +7,9 @@ other kind of tokenizer is given whole texts.
 
 from __future__ import annotations
 
+import codecs
 import os
-from itertools import chain
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 from string import ascii_letters
 
@@ -34,12 +35,14 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
     table = bytes(chr(byte) in characters for byte in range(256))
-    return np.frombuffer(data.tobytes().translate(table), bool)
+    return np.frombuffer(bytearray(data).translate(table), bool)
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8 text, whether the byte-level pre-tokenizer is sure to split before it."""
     is_letter = _is_one_of(data, ascii_letters)
+    # The letters from À to ÿ are the characters that begin with this byte, but for × and ÷.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
     is_visible = (data > 0x20) & (data < 0x7F)
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cuts = np.zeros(len(data), bool)
@@ -69,8 +72,9 @@ class Encoder:
             )
         )
         # The byte-level alphabet: printable bytes stand for themselves, the others follow from U+0100.
-        symbols = sorted(ByteLevel.alphabet())
-        self._symbols = dict(zip((b for b in range(256) if chr(b) not in symbols), (s for s in symbols if s > "ÿ")))
+        alphabet = sorted(ByteLevel.alphabet())
+        spare = (symbol for symbol in alphabet if ord(symbol) > 0xFF)
+        self._symbols = "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,16 +102,23 @@ class Encoder:
         is_word = pc.match_substring_regex(pieces.take(new), _ONE_WORD).to_numpy(zero_copy_only=False) & self._may_cut
         for chosen, encode in ((new[is_word], self._encode_words), (new[~is_word], self._encode_others)):
             places[chosen] = len(self._known) + np.arange(len(chosen))
-            lists = encode(pieces.take(chosen).to_numpy(zero_copy_only=False)) if len(chosen) else []
-            ids = as_lists(np.fromiter(chain.from_iterable(lists), np.uint32), [*map(len, lists)])
+            ids = _id_lists(encode(pieces.take(chosen).to_numpy(zero_copy_only=False)) if len(chosen) else [])
             self._known = pa.concat_arrays([self._known, pieces.take(chosen)])
             self._known_ids = pa.concat_arrays([self._known_ids, ids])
         return self._known_ids.take(places)
 
-    def _encode_words(self, words: np.ndarray) -> list[list[int]]:
-        spelled = "\n".join(words).encode().decode("latin-1").translate(self._symbols)
+    def _encode_words(self, words: np.ndarray) -> Iterator[list[int]]:
+        spelled, _ = codecs.charmap_decode("\n".join(words).encode(), "strict", self._symbols)
         merge = self._tokenizer.model.tokenize
-        return [[token.id for token in merge(word)] for word in spelled.split(self._symbols[ord("\n")])]
+        return ([token.id for token in merge(word)] for word in spelled.split(self._symbols[ord("\n")]))
 
-    def _encode_others(self, pieces: np.ndarray) -> list[list[int]]:
-        return [self._tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
+    def _encode_others(self, pieces: np.ndarray) -> Iterator[list[int]]:
+        return (self._tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, lengths = [], []
+    for its_ids in lists:
+        ids += its_ids
+        lengths.append(len(its_ids))
+    return as_lists(pa.array(ids, pa.uint32()), lengths)
