@@ -6,13 +6,14 @@ choice in a lattice, with a cost for the disguise. Viterbi's algorithm finds the
 likeliest under those costs and a character language model of the corpus.
 
 The unit of work is a *span*: a word, or a run of three or more single characters between spaces. A
-batch decodes each of its distinct spans once. Restored text is lower case and without accents or
+batch decodes each of its distinct spans once. Restored text is lower case and without
 punctuation, with single spaces between words.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -66,12 +67,12 @@ class Spans(NamedTuple):
 
 
 def _folded(strings: pa.Array) -> pa.Array:
-    """Lower case, without accents, invisible characters, or the punctuation around a word."""
-    is_foreign = pc.invert(pc.string_is_ascii(strings))
-    plain = pc.replace_substring_regex(pc.utf8_normalize(strings.filter(is_foreign), "NFKD"), r"[\p{Mn}\p{Cf}]", "")
-    return pc.utf8_rtrim(
-        pc.utf8_ltrim(pc.utf8_lower(pc.replace_with_mask(strings, is_foreign, plain)), _OPENING), _CLOSING
-    )
+    """Lower case, without styled letters, invisible characters, or the punctuation around a word."""
+    is_unusual = pc.match_substring_regex(strings, r"[^\x00-\x{17F}]")
+    visible = pc.replace_substring_regex(strings.filter(is_unusual), r"\p{Cf}", "").to_pylist()
+    plain = pa.array([unicodedata.normalize("NFKC", string) for string in visible], strings.type)
+    lowered = pc.utf8_lower(pc.replace_with_mask(strings, is_unusual, plain))
+    return pc.utf8_rtrim(pc.utf8_ltrim(lowered, _OPENING), _CLOSING)
 
 
 def _words(texts: pa.Array) -> tuple[Spans, pa.Array]:

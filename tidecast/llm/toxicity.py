@@ -1,8 +1,8 @@
 """Scoring documents for toxicity, after undoing the disguises that would hide it.
 
 Texts are restored by :mod:`tidecast.llm.deobfuscation`, and then scored by a noisy OR of *cues*. A cue
-is five consecutive bytes of a restored word, counting the spaces around it, so it also catches the
-word's relatives. Each cue that a text holds makes it toxic with a chance of its own, learned from
+is the first 4 to 16 bytes of a restored word and the space after it, so it stands for a whole word or
+for a stem. Each distinct word that holds a cue makes its text toxic with that cue's chance, learned from
 labels. One slur thus weighs the same in a long text as in a short one, and no word list is needed.
 """
 
@@ -28,9 +28,10 @@ MAX_EXAMPLES = 30_000
 MAX_CUES = 5_000
 THRESHOLD = 0.5
 
-_CUE_BYTES = 5
+_CUE_BYTES = range(4, 17)
+_HASH_FACTOR = 0x5851F42D4C957F2D
 # Each cue is taken to have been seen in so many more harmless texts, which silences chance findings.
-_IMAGINED_HARMLESS = 1.0
+_IMAGINED_HARMLESS = 2.0
 _EM_STEPS = 300
 _NEGLIGIBLE_CHANCE = 1e-4
 
@@ -40,7 +41,7 @@ class ToxicityModel:
     """A fitted scorer.
 
     Attributes:
-        cues: ascending, each packed into an integer.
+        cues: their hashes, ascending.
         chances: for each cue, the chance that it alone makes a text toxic.
         base_rate: the score of a text without cues.
     """
@@ -69,10 +70,9 @@ class ToxicityModel:
             total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
             cues, occurrences = _telling_cues(examples, total, toxic, max_cues)
             numbered = examples.filter("toxic").withColumn("example", F.xxhash64("text"))
-            held = numbered.mapInArrow(partial(_list_cues, cues), "example bigint, cue bigint").toArrow()
-        held = held.sort_by([("example", "ascending"), ("cue", "ascending")])
-        rows = np.unique(held["example"].to_numpy(), return_inverse=True)[1]
-        chances, base_rate = _fit_noisy_or(rows, held["cue"].to_numpy(), occurrences, toxic, total)
+            listed = numbered.mapInArrow(partial(_list_cues, cues), "example bigint, cue bigint, times bigint")
+            held = listed.toArrow().sort_by([("example", "ascending"), ("cue", "ascending")])
+        chances, base_rate = _fit_noisy_or(held, occurrences, toxic, total)
         return cls(characters, cues[chances > 0], chances[chances > 0], base_rate)
 
     def score(self, text: Column) -> Column:
@@ -95,8 +95,8 @@ class ToxicityModel:
         return docs.filter(self.score(F.col("text")) < threshold)
 
     def _score(self, spans: Spans) -> np.ndarray:
-        rows, cues = _held(spans, self.cues)
-        harmless = np.exp(np.bincount(rows, np.log1p(-self.chances[cues]), len(spans.counts)))
+        rows, cues, times = _held(spans, self.cues)
+        harmless = np.exp(np.bincount(rows, times * np.log1p(-self.chances[cues]), len(spans.counts)))
         return 1 - (1 - self.base_rate) * harmless
 
 
@@ -110,27 +110,34 @@ def _examples(docs: DataFrame, labels: DataFrame, characters: CharacterModel, mo
     return restored.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _cues_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All cues of some words, and for each the number of its word."""
-    data, offsets = utf8_buffers(pc.binary_join_element_wise("", words.cast(pa.string()), "", " "))
-    counts = np.maximum(np.diff(offsets) - _CUE_BYTES + 1, 0)
-    starts = ranges(offsets[:-1], counts)
-    return sum(data[starts + place].astype(np.int64) << 8 * place for place in range(_CUE_BYTES)), owners_of(counts)
+def _cues_of(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all cues of some restored spans, and for each the number of its span."""
+    data, offsets = utf8_buffers(pc.binary_join_element_wise(spans.cast(pa.string()), "", " "))
+    at = np.flatnonzero(np.roll(data, 1) == ord(" "))
+    hashes, owners, found = np.zeros(len(at), np.int64), np.searchsorted(offsets, at, "right") - 1, []
+    for length in range(1, _CUE_BYTES.stop):
+        hashes = (hashes + data[at]) * _HASH_FACTOR
+        if length in _CUE_BYTES:
+            found.append((hashes, owners))
+        goes_on = data[at] != ord(" ")
+        at, hashes, owners = at[goes_on] + 1, hashes[goes_on], owners[goes_on]
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _held(spans: Spans, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of one of ``cues`` that it holds."""
+def _held(spans: Spans, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's number, the number of one of ``cues``, and how many of its distinct words hold that cue."""
     candidates, words = _cues_of(spans.distinct)
     found, numbers = locate(cues, candidates)
+    numbers = numbers[np.argsort(words[found], kind="stable")]
     counts = np.bincount(words[found], minlength=len(spans.distinct))
     has_cues = (counts > 0)[spans.places]
-    rows, places = _distinct_pairs(owners_of(spans.counts)[has_cues], spans.places[has_cues])
-    return _distinct_pairs(np.repeat(rows, counts[places]), numbers[ranges(offsets_of(counts)[places], counts[places])])
+    rows, places, _ = _count_pairs(owners_of(spans.counts)[has_cues], spans.places[has_cues])
+    return _count_pairs(np.repeat(rows, counts[places]), numbers[ranges(offsets_of(counts)[places], counts[places])])
 
 
-def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = distinct(firsts << 32 | seconds)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _count_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pairs, times = np.unique(firsts << 32 | seconds, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, times
 
 
 def _restored_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Spans]]:
@@ -143,44 +150,43 @@ def _restored_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Re
 
 def _list_cues(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, spans in _restored_batches(batches):
-        rows, numbers = _held(spans, cues)
-        yield pa.record_batch({"example": batch["example"].take(rows), "cue": numbers})
+        rows, numbers, times = _held(spans, cues)
+        yield pa.record_batch({"example": batch["example"].take(rows), "cue": numbers, "times": times})
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, spans in _restored_batches(batches):
         cues = distinct(_cues_of(spans.distinct)[0])
-        rows, numbers = _held(spans, cues)
+        rows, numbers, times = _held(spans, cues)
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-        counts = [np.bincount(chosen, minlength=len(cues)) for chosen in (numbers, numbers[is_toxic])]
-        yield pa.record_batch([cues, *counts], ["cue", "texts", "toxic"])
+        counts = [np.bincount(numbers, weights, len(cues)).astype(np.int64) for weights in (times, times * is_toxic)]
+        yield pa.record_batch([cues, *counts], ["cue", "words", "toxic"])
 
 
 def _telling_cues(examples: DataFrame, total: int, toxic: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cues whose texts are toxic most surely more often than others, and in how many texts each is."""
+    """The cues that go with the toxic label most surely, and how often each occurs in all examples."""
     spread = examples.repartition(task_count(examples), F.xxhash64("text"))
-    counts = spread.mapInArrow(_count_cues, "cue bigint, texts bigint, toxic bigint").groupBy("cue")
-    counts = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    surprise = (F.col("toxic") - F.col("texts") * (toxic / (total + 1))) / F.sqrt("texts")
+    counts = spread.mapInArrow(_count_cues, "cue bigint, words bigint, toxic bigint").groupBy("cue")
+    counts = counts.agg(F.sum("words").alias("words"), F.sum("toxic").alias("toxic"))
+    surprise = (F.col("toxic") - F.col("words") * (toxic / (total + 1))) / F.sqrt("words")
     chosen = counts.filter((surprise > 0) & (F.col("toxic") > 1)).orderBy(surprise.desc(), "cue").limit(most)
     table = chosen.toArrow().sort_by("cue")
-    return table["cue"].to_numpy(), table["texts"].to_numpy()
+    return table["cue"].to_numpy(), table["words"].to_numpy()
 
 
-def _fit_noisy_or(
-    rows: np.ndarray, cues: np.ndarray, occurrences: np.ndarray, toxic: int, total: int
-) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(held: pa.Table, occurrences: np.ndarray, toxic: int, total: int) -> tuple[np.ndarray, float]:
     """The cues' chances and the base rate by expectation maximisation.
 
     A step shares the blame for each toxic example among its cues. A harmless example blames none, so
     it is enough to know how often each cue occurs and which ones the toxic examples hold.
     """
-    chances = 0.1 * np.square(np.bincount(cues, minlength=len(occurrences)) / (occurrences + _IMAGINED_HARMLESS))
-    base_rate = 0.01
+    examples, cues, times = (column.to_numpy() for column in held.columns)
+    rows, trials = np.unique(examples, return_inverse=True)[1], occurrences + _IMAGINED_HARMLESS
+    chances, base_rate = 0.1 * np.square(np.bincount(cues, times, len(trials)) / trials), 0.01
     for _ in range(_EM_STEPS):
-        explained = 1 - (1 - base_rate) * np.exp(np.bincount(rows, np.log1p(-chances)[cues], toxic))
-        chances *= np.bincount(cues, 1 / explained[rows], len(chances)) / (occurrences + _IMAGINED_HARMLESS)
-        base_rate *= np.sum(1 / explained) / (total + 2 * _IMAGINED_HARMLESS)
+        explained = 1 - (1 - base_rate) * np.exp(np.bincount(rows, times * np.log1p(-chances)[cues], toxic))
+        chances *= np.bincount(cues, times / explained[rows], len(trials)) / trials
+        base_rate *= np.sum(1 / explained) / (total + _IMAGINED_HARMLESS)
         chances[chances < _NEGLIGIBLE_CHANCE] = 0
-        rows, cues = rows[chances[cues] > 0], cues[chances[cues] > 0]
+        rows, cues, times = [column[chances[cues] > 0] for column in (rows, cues, times)]
     return chances, float(base_rate)
