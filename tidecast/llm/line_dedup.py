@@ -38,6 +38,7 @@ MIN_CHARS = 20
 _WHITE_SPACE = " \t\r\x0b\x0c"
 _DOCUMENT = ("doc_id", "version")
 _PLACE = "struct<doc_id: bigint, version: bigint, line_no: int>"
+_BASE = 0x9E3779B97F4A7C15
 _HISTOGRAM_BINS = 64
 _BATCHES_PER_BLOCK = 10
 _LINES_PER_SHARD = 50_000
@@ -63,20 +64,30 @@ def segment_choices(max_edits: int) -> list[tuple[int, int, int]]:
 
 
 def _segment_keys(lines: pa.Array, max_edits: int) -> np.ndarray:
-    """For each line and each of its choices, a hash of the substring, the indexed length and the segment."""
+    """For each line and each of its choices, a hash of the substring, the indexed length and the segment.
+
+    The hash is a polynomial modulo 2^64, read off prefix sums. A collision only adds a candidate.
+    """
     lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-    data, hash_of = "".join(lines.to_numpy(zero_copy_only=False)).encode("utf-32-le"), xxhash.xxh3_64_intdigest
+    letters = np.frombuffer("".join([" ", *lines.to_numpy(zero_copy_only=False)]).encode("utf-32-le"), np.uint32)
+    sums = np.cumsum(_powers(_BASE, len(letters)) * letters)
     shorter_by, segment, shift = np.array(segment_choices(max_edits)).T
     indexed_length, origin = lengths[:, None] - shorter_by, offsets_of(lengths)[:-1, None] + shift
-    starts, ends = (4 * (origin + indexed_length * part // (max_edits + 1)) for part in (segment, segment + 1))
-    spans = zip(*[column.ravel().tolist() for column in (starts, ends, indexed_length * (max_edits + 1) + segment)])
-    return np.array([hash_of(data[start:end], seed) for start, end, seed in spans], np.uint64).reshape(starts.shape)
+    starts, ends = (origin + indexed_length * part // (max_edits + 1) for part in (segment, segment + 1))
+    substrings = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 2**64), len(letters))[starts]
+    return substrings + (indexed_length * (max_edits + 1) + segment).view(np.uint64)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of ``base`` modulo 2^64, as the products of two short tables."""
+    coarse, fine = (np.uint64(base) ** np.arange(*span, dtype=np.uint64) for span in ((0, count, 512), (512,)))
+    return np.outer(coarse, fine).ravel()[:count]
 
 
 def _describe_lines(max_edits: int, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``place``, the 128-bit digest and the segment ``keys`` of each line that is not blank."""
     for batch in batches:
-        for rows in slices(batch["text"]):
+        for rows in slices(batch["text"], 1 << 19):
             split = pc.split_pattern(batch["text"][rows], "\n")
             lines, counts = pc.ascii_trim(split.flatten(), _WHITE_SPACE), split.value_lengths().to_numpy()
             kept = np.flatnonzero(pc.binary_length(lines).to_numpy())
@@ -142,14 +153,15 @@ def repeated_lines(
         is_first = F.col("source").isNull() | (F.col("source") == F.col("place"))
         exact = lines.filter(~is_first).select("place", "source", F.lit(0).alias("edits"))
 
-        # A repeated row has a line's first occurrence several times, so repeated lines are made distinct.
-        repeated = lines.filter(F.col("source") == F.col("place")).distinct()
-        keyed = lines.filter(F.col("source").isNull()).union(repeated)
+        keyed = lines.filter(is_first)
+        if not docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+            # A repeated row has a line's first occurrence several times.
+            keyed = keyed.filter("source IS NULL").union(keyed.filter("source IS NOT NULL").distinct())
         candidates = _with_lines(scratch.store(_shared_entries(keyed, max_edits, shards)), documents)
         verify, matches = partial(_earliest_matches, max_edits), f"place {_PLACE}, source {_PLACE}, edits int"
         near = compare_in_tiles(candidates, "place", verify, matches, block_rows)
-        earliest = exact.union(near).groupBy("place").agg(F.min(F.struct("source", "edits")).alias("match"))
-        return materialize(earliest.select("place", "match.*"), "repeated-lines")
+        earliest = near.groupBy("place").agg(F.min(F.struct("source", "edits")).alias("match"))
+        return materialize(exact.union(earliest.select("place", "match.*")), "repeated-lines")
 
 
 def _with_lines(entries: DataFrame, documents: DataFrame) -> DataFrame:
