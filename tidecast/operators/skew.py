@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tidecast.operators.columns import join_on_keys
-from tidecast.workspace import materialize, runs_locally
+from tidecast.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.tidecast.maxGroupRows"
 BROADCAST_LIMIT_SETTING = "spark.tidecast.maxBroadcastRows"
@@ -32,7 +32,8 @@ def task_count(df: DataFrame) -> int:
     """How many tasks to ask for where Spark, going by compressed bytes, would make too few."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return cores if runs_locally(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    is_one_process = spark.conf.get("spark.master", "").partition("[")[0] == "local"
+    return cores if is_one_process else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tidecast.sources import filesystem
 
-_FINISHED_WRITE = re.compile(r"/version=(\d+)/_SUCCESS$")
+_FINISHED_WRITE = re.compile(r"/version=(\d+)/_(SUCCESS|REPLACED)$")
 _PIECE = re.compile(r"/version=(\d+)/whole=(true|false)/part=(-?\d+)$")
 _LAYOUT = ("version", "whole", "part")
 
@@ -73,9 +73,10 @@ class KeyedTable:
         return self._merged(_live(self._pieces(before)))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table, in place of all versions."""
-        self._write(0, rows.withColumns({"whole": F.lit(True), "version": F.lit(0)}), self.path, _LAYOUT)
-        filesystem.touch(self.spark, f"{self.path}/version=0/_SUCCESS")
+        """Make ``rows`` the whole content of the table. A marker of its own hides all earlier versions."""
+        version = self._next_version()
+        self._write(version, rows.withColumn("whole", F.lit(True)), marked=False)
+        filesystem.touch(self.spark, f"{self.path}/version={version}/_REPLACED")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which hold each key once, in place of stored rows with the same keys.
@@ -83,7 +84,7 @@ class KeyedTable:
         A stream passes its batch id as ``version``, so that a replayed batch replaces its own
         earlier attempt instead of being applied twice.
         """
-        version = max(self._finished_versions(), default=-1) + 1 if version is None else version
+        version = self._next_version() if version is None else version
         earlier = self._pieces(version)
         live = _live(earlier)
         changed = [piece.part for piece in live if not piece.whole]
@@ -91,17 +92,21 @@ class KeyedTable:
         if due:
             stored = self._merged([piece for piece in live if piece.part in due])
             rows = rows.unionByName(stored.join(rows, list(self.keys), "left_anti"))
-        self._write(
-            version, rows.withColumn("whole", self.partition.isin(due)), f"{self.path}/version={version}", _LAYOUT[1:]
-        )
+        self._write(version, rows.withColumn("whole", self.partition.isin(due)), marked=True)
         # A replay of this write still needs all that was live before it.
         for piece in set(earlier) - set(live):
             if piece.version in self._own_versions:
                 filesystem.remove(self.spark, piece.path)
 
     def _finished_versions(self) -> set[int]:
-        markers = filesystem.glob(self.spark, f"{self.path}/version=*/_SUCCESS")
-        return {int(_FINISHED_WRITE.search(marker)[1]) for marker in markers}
+        """The versions whose writes have finished, from the last replacement on."""
+        paths = filesystem.glob(self.spark, f"{self.path}/version=*/_{{SUCCESS,REPLACED}}")
+        markers = {int(found[1]): found[2] for found in map(_FINISHED_WRITE.search, paths)}
+        since = max((version for version, kind in markers.items() if kind == "REPLACED"), default=0)
+        return {version for version in markers if version >= since}
+
+    def _next_version(self) -> int:
+        return max(self._finished_versions(), default=-1) + 1
 
     def _pieces(self, before: int | None) -> list[_Piece]:
         versions = {version for version in self._finished_versions() if before is None or version < before}
@@ -130,11 +135,11 @@ class KeyedTable:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*[piece.path for piece in pieces])
 
-    def _write(self, version: int, rows: DataFrame, path: str, folders: tuple[str, ...]) -> None:
+    def _write(self, version: int, rows: DataFrame, marked: bool) -> None:
         # Rebalancing gives a small partition one file, and splits a large one among tasks.
-        writer = rows.withColumn("part", self.partition).hint("rebalance", "part").write.partitionBy(*folders)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        writer = rows.withColumn("part", self.partition).hint("rebalance", "part").write.partitionBy("whole", "part")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/version={version}")
         self._own_versions.add(version)
 
 
