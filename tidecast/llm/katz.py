@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidecast.llm import parcels
 from tidecast.llm.arrays import offsets_of, ranges
 from tidecast.llm.parcels import Entries, Lookup, Row, ShardedTable, pack, unpack
-from tidecast.llm.text import hash_words, slices, whole_text
+from tidecast.llm.text import batches_of, hash_words, slices, whole_text
 from tidecast.workspace import Scratch, materialize, scratch_folder, write_table
 
 # Counts above this are trusted as they are.
@@ -105,7 +105,7 @@ class KatzModel:
         spark = docs.sparkSession
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         shards = {n: math.ceil(size / block_bytes / (4 if n == 1 else 1)) for n in range(1, order + 1)}
-        with Scratch("n-grams") as scratch:
+        with Scratch("n-grams") as scratch, batches_of(spark, block_bytes):
             grams = scratch.store(_count(docs.select(whole_text().alias("text")), shards, block_bytes))
             model = cls(spark, folder or f"{scratch_folder(spark, 'katz')}/model", _summarise(grams, shards))
             for level in model.levels:
@@ -135,7 +135,7 @@ class KatzModel:
         for level in self.levels:
             lookups.append(_gram_lookup(self._counts(level), level.order, back=0))
             lookups.append(_gram_lookup(self._contexts(level), level.order - 1, back=1))
-        with Scratch("scoring") as scratch:
+        with Scratch("scoring") as scratch, batches_of(self.spark, block_bytes):
             blocks = scratch.store(encoded.withColumn("origin", F.monotonically_increasing_id()))
             scores = parcels.look_up(scratch, blocks, lookups, partial(_score_block, self.levels), _SCORES)
             return materialize(scores, "scores")

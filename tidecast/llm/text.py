@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions import ColumnOrName
 from tidecast.llm.arrays import offsets_of, ranges, run_starts
+from tidecast.workspace import setting
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,6 +42,14 @@ def fold_of(folds: int, column: str = "doc_id") -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
+def batches_of(spark: SparkSession, most_bytes: int) -> AbstractContextManager[None]:
+    """Have the jobs of a ``with`` block send Python about ``most_bytes`` at a time.
+
+    An executor holds several copies of each batch outside its heap, where Spark does not count them.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(most_bytes))
+
+
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into ranges of whole texts of about ``most_bytes`` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
