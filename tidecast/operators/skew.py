@@ -28,6 +28,11 @@ def group_limit(df: DataFrame) -> int:
     return _limit(df, GROUP_LIMIT_SETTING)
 
 
+def fits_broadcast(df: DataFrame, size: int) -> bool:
+    """Whether a table of that :func:`lookup_size` may be broadcast in the session of ``df``."""
+    return size <= _limit(df, BROADCAST_LIMIT_SETTING)
+
+
 def task_count(df: DataFrame) -> int:
     """How many tasks to ask for where Spark, going by compressed bytes, would make too few."""
     spark = df.sparkSession
@@ -76,7 +81,7 @@ def join_lookup(
     if size is None:
         lookup = materialize(lookup, "lookup")
         size = lookup_size(lookup)
-    if size <= _limit(df, BROADCAST_LIMIT_SETTING):
+    if fits_broadcast(df, size):
         return join_on_keys(df, F.broadcast(lookup), keys, how)
 
     hottest = _hot_groups(df, keys).orderBy(F.desc("_rows")).limit(_MOST_SALTED_KEYS)
