@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.arrays import as_lists, offsets_of, ranges, run_starts
-from tidecast.llm.text import utf8_buffers
+from tidecast.llm.text import SLICE_BYTES, batches_of, utf8_buffers
 from tidecast.llm.vectors import Points, norms, scaled_matrix, usable_vectors, with_dimension
-from tidecast.operators.skew import join_lookup, lookup_size, task_count
+from tidecast.operators.skew import fits_broadcast, join_lookup, lookup_size, task_count
 from tidecast.workspace import Scratch, materialize
 
 DEGREE = 32
@@ -198,7 +198,7 @@ class NeighbourIndex:
         def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _proposed(_introduce(dimension, degree, batches), degree)
 
-        with Scratch("nn-descent") as scratch:
+        with Scratch("nn-descent") as scratch, batches_of(vectors.sparkSession, SLICE_BYTES):
             coded = scratch.store(points.table.select("point", _code("vector", dimension)))
             size = lookup_size(coded)
 
@@ -243,26 +243,32 @@ class NeighbourIndex:
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _proposed(_visit(dimension, batches), beam)
 
-        with Scratch("graph-search") as scratch:
+        with Scratch("graph-search") as scratch, batches_of(queries.sparkSession, SLICE_BYTES):
             askers = usable_vectors(queries).select(
                 F.col("vec_id").alias("owner"), with_dimension(F.col("vector"), dimension).alias("query")
             )
             askers = scratch.store(askers.select("*", _code("query", dimension)))
             size = lookup_size(askers.drop("query"))
 
-            def proposals(frontier: DataFrame) -> DataFrame:
+            def proposals(frontier: DataFrame, most_rows: int) -> DataFrame:
                 visits = join_lookup(frontier, askers.drop("query"), ["owner"], size=size)
-                return visits.join(self.neighbourhoods, "point").mapInArrow(visit, _LISTS)
+                return visits.join(self._around(frontier, most_rows), "point").mapInArrow(visit, _LISTS)
 
             start = self._entrances(askers.select("owner")).withColumn("floor", F.lit(-math.inf))
-            beams = scratch.store(_merged(proposals(start), beam))
-            while _fresh_entries(beams):
+            beams = scratch.store(_merged(proposals(start, 2 * size), beam))
+            while fresh := _fresh_entries(beams):
                 entries = beams.select("owner", "floor", F.inline(F.arrays_zip("ids", "fresh")))
                 frontier = entries.filter("fresh").select("owner", F.col("ids").alias("point"), "floor")
                 followed = beams.withColumn("fresh", F.array_repeat(F.lit(False), F.array_size("ids")))
-                beams = scratch.store(_merged(followed.union(proposals(frontier)), beam), beams)
+                beams = scratch.store(_merged(followed.union(proposals(frontier, fresh)), beam), beams)
             return materialize(self._ranked(beams.join(askers, "owner"), k), "nearest")
 
+    def _around(self, frontier: DataFrame, most_rows: int) -> DataFrame:
+        """The neighbourhoods to join with a frontier. For a small one, those it does not visit stay unshuffled."""
+        if not fits_broadcast(frontier, min(most_rows, self.points.count)):
+            return self.neighbourhoods
+        return self.neighbourhoods.join(F.broadcast(frontier.select("point").distinct()), "point", "semi")
+
     def _entrances(self, owners: DataFrame) -> DataFrame:
         """Where each query starts: at a random point, and at the indexed row with its id if there is one."""
         doors = max(1, self.points.count // _POINTS_PER_ENTRANCE)
