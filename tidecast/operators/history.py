@@ -221,16 +221,22 @@ def exponential_means(value: str, settings: Mapping[str, tuple[float, int]]) ->
 
 
 def masked_shifts(
-    df: DataFrame, spec: SeriesSpec, columns: Sequence[str], boundary: Column, long_shift: int = 24
+    df: DataFrame,
+    spec: SeriesSpec,
+    columns: Sequence[str],
+    boundary: Column,
+    long_shift: int = 24,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Add each column shifted by one row and by ``long_shift`` rows, as ``<column>_rol<rows>``.
 
-    The long shift is blanked on rows whose time is at or after ``boundary``.
+    The long shift is blanked on rows whose time is at or after ``boundary``. ``extent`` is as for
+    :func:`add_history`.
     """
     shifts = [lags(c, {f"{c}_rol{rows}": rows for rows in (1, long_shift)}) for c in columns]
     masked = [f"{column}_rol{long_shift}" for column in columns]
     visible = {name: F.when(F.col(spec.time) < boundary, F.col(name)) for name in masked}
-    return add_history(df, spec, *shifts).withColumns(visible)
+    return add_history(df, spec, *shifts, extent=extent).withColumns(visible)
 
 
 def add_noise(

@@ -58,6 +58,11 @@ def labelled_split(df: DataFrame, value: str) -> DataFrame:
     return df.withColumn("final_role", F.when(F.col(value).isNull(), "score").otherwise("fit"))
 
 
+def series_extents(df: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The number of ``_rows`` and the ``_latest`` time of each series."""
+    return df.groupBy(*spec.keys).agg(F.count("*").alias("_rows"), F.max(spec.time).alias("_latest"))
+
+
 @dataclass(frozen=True)
 class Extent:
     """What one scan tells about a panel: its ``latest`` time, and whether a series is too long for a task."""
@@ -68,23 +73,31 @@ class Extent:
     @classmethod
     def of(cls, df: DataFrame, spec: SeriesSpec) -> Extent:
         """Measure ``df``."""
-        series = df.groupBy(*spec.keys).agg(F.count("*").alias("_rows"), F.max(spec.time).alias("_latest"))
-        latest, most_rows = series.agg(F.max("_latest").cast("string"), F.max("_rows")).first()
-        return cls(F.lit(latest).cast(df.schema[spec.time].dataType), (most_rows or 0) > group_limit(df))
+        return cls.over(series_extents(df, spec))
+
+    @classmethod
+    def over(cls, extents: DataFrame) -> Extent:
+        """Sum up the :func:`series_extents` of a panel."""
+        latest, most_rows = extents.agg(F.max("_latest").cast("string"), F.max("_rows")).first()
+        return cls(F.lit(latest).cast(extents.schema["_latest"].dataType), (most_rows or 0) > group_limit(extents))
 
     def trailing_cutoff(self, years: int = 1) -> Column:
         """The latest time minus some calendar years, as a constant that scans can filter on."""
         return time_before(self.latest, years=years)
 
 
-def trailing_split(df: DataFrame, spec: SeriesSpec, years: int = 1, lead_hours: int = 24) -> DataFrame:
+def trailing_split(
+    df: DataFrame, spec: SeriesSpec, years: int = 1, lead_hours: int = 24, extents: DataFrame | None = None
+) -> DataFrame:
     """Hold out each series' own last calendar years.
 
     Adds ``cutoff``, ``split_name`` ('train' before it, else 'test') and ``shift_boundary``, which
-    lies ``lead_hours`` before the series' first test row.
+    lies ``lead_hours`` before the series' first test row. Passing the stored :func:`series_extents`
+    of ``df`` saves a scan.
     """
     time = F.col(spec.time)
-    cutoffs = df.groupBy(*spec.keys).agg(time_before(F.max(time), years=years).alias("cutoff"))
+    extents = series_extents(df, spec) if extents is None else extents
+    cutoffs = extents.select(*spec.keys, time_before(F.col("_latest"), years=years).alias("cutoff"))
     split = cutoff_split(join_lookup(df, cutoffs, spec.keys), spec.time, F.col("cutoff"), later="test")
     first_tested = F.min(F.when(F.col(SPLIT) == "test", time))
     boundary = time_before(first_tested, hours=lead_hours).alias("shift_boundary")
