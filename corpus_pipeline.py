@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one up to two edits, and bring ``n_chars`` up to date.
+    """Remove the lines that repeat an earlier one up to two edits or 5%, and bring ``n_chars`` up to date.
 
     Documents that lose all their words go. Null and empty texts stay as they are, and so do repeated rows.
     """

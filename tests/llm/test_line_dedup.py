@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from tests.llm.corpora import documents, levenshtein, odd_documents
+from tests.llm.corpora import documents, levenshtein, odd_documents, prose
 from tidecast.llm.edit_distance import bounded_distance
 from tidecast.llm.line_dedup import drop_repeated_lines, line_report
 
@@ -45,6 +45,28 @@ def test_removals_match_brute_force_even_in_crowded_buckets(spark, hot_groups):
     assert sorted(line_report(docs, block_rows=8).collect()) == expected
 
 
+def test_a_long_line_with_one_word_replaced_goes(spark):
+    words = prose(random.Random(2), 100).split()
+    one, other = (" ".join([*words[:40], word, *words[40:]]) for word in ("bbbbbbbb", "xxxxxx"))
+    report = line_report(documents(spark, [(1, one), (2, f"{other}\nits own line")]))
+    assert sorted(report.collect()) == [(1, one, []), (2, "its own line", [(0, 1, 0, 8)])]
+
+
+def test_the_allowance_grows_with_the_shorter_line_wherever_the_edits_fall(spark, monkeypatch):
+    monkeypatch.setattr("tidecast.llm.line_dedup._LEAST_LETTERS_PER_PASS", 150_000)
+    draw, rows, expected = random.Random(3), [], {}
+    for id_, length in enumerate([*range(22, 700), 2000, 2001, 2002, 2003, 2004, 7000, 7001, 7002]):
+        line, edits = "".join(draw.choices("cdefghij", k=length)), max(2, length // 20) + (id_ % 7 == 0)
+        step = draw.randint(length // (edits + 1) * 5 // 6, length // (edits + 1))
+        spread = "".join("x" * (at % step == 1 and at < edits * step) + letter for at, letter in enumerate(line))
+        shifted = line[edits // 2 :] + "x" * (edits - edits // 2)
+        other = [spread, shifted, "x" * edits + line, line + "x" * edits, edited(draw, line, edits)][id_ % 5]
+        rows.append((id_, "\n".join(draw.sample([line, other], 2))))
+        distance = bounded_distance(line, other, edits)
+        expected[id_] = [(1, id_, 0, distance)] * (distance <= max(2, min(length, len(other)) // 20))
+    assert dict(line_report(documents(spark, rows)).drop("text").collect()) == expected
+
+
 def test_odd_rows_keep_their_columns_and_only_emptied_ones_go(spark):
     odd = odd_documents(random.Random(1))
     long_line = dict(odd)[-7]

@@ -25,6 +25,9 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
     texts |= {1: f"{texts[1]}\n{footer}", 2: f"{footer.replace('.', '!')}\n{texts[2]}", 202: texts[3]}
     texts[4] = prose(draw, 5000, 5000)
     texts[203] = f"{texts[4]} appended"
+    # Broken into other lines, a near copy is left for SimHash to find.
+    middle = texts[203].index(" ", len(texts[203]) // 2)
+    texts[204] = f"{texts[203][:middle]}\n{texts[203][middle + 1 :]}"
     rows = [(id_, text, "abbc"[id_ % 4]) for id_, text in texts.items()] + odd_documents(draw)
     docs, pieces = run(spark, tmp_path, rows, [(id_, int(texts[id_].endswith("idiot"))) for id_ in range(200)])
 
@@ -32,10 +35,10 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
     assert all(list(stage[0]) == docs.columns for stage in stages)
     civil, lined, unique, mixed = (Counter(row["doc_id"] for row in stage) for stage in stages)
     assert set(Counter(row[0] for row in rows) - civil) == {*range(10, 200, 10), 201}
-    assert set(civil - lined) == {202, 2**62}
+    assert set(civil - lined) == {202, 203, 2**62}
     assert [row["doc_id"] for row in stages[1] if "All rights" in (row["text"] or "")] == [1]
     assert all(row["n_chars"] == len(row["text"]) for row in stages[1] if row["text"])
-    assert lined - unique == Counter([203, -6, -1, -2])
+    assert lined - unique == Counter([204, -6, -1, -2])
     assert set(mixed) <= set(unique) and set(mixed.values()) == {1, 2}
     assert Counter(row.doc_id for row in pieces.filter("start = 0").collect()) == mixed
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from os.path import commonprefix
 
+_NARROW_BAND = 256
+
 
 def bounded_distance(one: str, other: str, bound: int) -> int:
     """The Levenshtein distance of two strings, in code points, or ``bound + 1`` if it is greater."""
@@ -12,6 +14,12 @@ def bounded_distance(one: str, other: str, bound: int) -> int:
     for _ in ("start", "end"):
         shared = len(commonprefix([one, other]))
         one, other = one[shared:][::-1], other[shared:][::-1]
+    # A column costs in proportion to the band, so narrow bands go first.
+    trial = max(_NARROW_BAND, abs(len(one) - len(other)))
+    while trial < bound:
+        if (distance := _banded(one, other, trial)) <= trial:
+            return distance
+        trial *= 4
     return _banded(one, other, bound)
 
 

@@ -98,6 +98,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one up to two edits, and what was removed."""
+    """Each document without the lines that repeat an earlier one up to two edits or 5%, and what was removed."""
     report = line_dedup.line_report(read_table(spark, data_dir, "documents"))
     return report.select("doc_id", F.array_size("removed").cast("bigint").alias("n_removed"), "text", "removed")
