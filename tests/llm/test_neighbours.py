@@ -26,6 +26,17 @@ def test_search_finds_nine_tenths_of_the_true_neighbours_with_exact_scores(spark
     assert found.equals(found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]))
 
 
+@pytest.mark.parametrize(("kind", "jitter"), [("float", 1e-3), ("double", 1e-6)])
+def test_thousands_of_near_copies_are_told_apart(spark, kind, jitter):
+    draw = np.random.default_rng(5)
+    matrix = draw.normal(size=64) / 8 + jitter * draw.normal(size=(3000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = embeddings(spark, list(enumerate(matrix.tolist())))
+    vectors = vectors.withColumn("embedding", vectors["embedding"].cast(f"array<{kind}>"))
+    queries = vectors.filter("vec_id % 60 = 0")
+    assert recall(NeighbourIndex.build(vectors).search(queries, 20), vectors, queries, 20) >= 0.9
+
+
 def test_few_candidates_are_all_returned_and_unusable_vectors_take_no_part(spark, hot_groups):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0]), (3, [-2.0, 5.0]), (4, [1.0, 7.0]), (None, [9.0, 9.0])]
     vectors = embeddings(spark, rows + list(enumerate(UNUSABLE_VECTORS, 10)))

@@ -7,8 +7,8 @@ joins it with their neighbourhoods until none has anything better to offer.
 
 Graph and beams are both tables of *lists*: an ``owner``, the ``ids`` and ``scores`` of its best points,
 whether each is ``fresh`` (not yet followed up), and the ``floor`` that a newcomer has to beat. Each
-round is stored, and no task holds more than a batch of lists or neighbourhoods. Scores on the way use
-half-precision directions; the results are scored again, exactly, on the original vectors.
+round is stored, and no task holds more than a batch of lists or neighbourhoods. All scores are worked
+out in double precision, from the vectors as they were given.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tidecast.llm.arrays import as_lists, offsets_of, ranges, run_starts
 from tidecast.llm.text import SLICE_BYTES, batches_of, utf8_buffers
-from tidecast.llm.vectors import Points, norms, scaled_matrix, usable_vectors, with_dimension
+from tidecast.llm.vectors import Points, usable_vectors, with_dimension
 from tidecast.operators.skew import fits_broadcast, join_lookup, lookup_size, task_count
 from tidecast.workspace import Scratch, materialize
 
@@ -98,46 +99,46 @@ def _proposed(proposals: Iterator[_Scored], length: int) -> Iterator[pa.RecordBa
         yield _Scored.joined(waiting).best(length)
 
 
-def _code(vector: str, dimension: int) -> Column:
-    """A vector as bytes: its length as a double, then its direction in half precision."""
+def _code(vector: str, layout: np.dtype) -> Column:
+    """A vector as the bytes of its components."""
 
     @F.arrow_udf("binary")
     def encode(vectors: pa.Array) -> pa.Array:
-        matrix, exponents = scaled_matrix(vectors, dimension)
-        codes = np.empty(len(matrix), _layout(dimension))
-        codes["length"], codes["direction"] = np.ldexp(norms(matrix), exponents), matrix / norms(matrix)[:, None]
+        codes = vectors.flatten().to_numpy().astype(layout["vector"].base).view(layout)
         return pa.array([code.tobytes() for code in codes], pa.binary())
 
     return encode(vector).alias("code")
 
 
-def _layout(dimension: int) -> np.dtype:
-    return np.dtype([("length", "<f8"), ("direction", "<f2", (dimension,))])
+def _layout(table: DataFrame, vector: str, dimension: int) -> np.dtype:
+    """The form of a code that loses nothing of a column's vectors. Rounding would mix up near copies."""
+    is_single = table.schema[vector].dataType.elementType == FloatType()
+    return np.dtype([("vector", "<f4" if is_single else "<f8", (dimension,))])
 
 
-def _codes(column: pa.Array, dimension: int) -> np.ndarray:
-    return utf8_buffers(column)[0].view(_layout(dimension))
+def _codes(column: pa.Array, layout: np.dtype) -> np.ndarray:
+    return utf8_buffers(column)[0].view(layout)
 
 
 def _decoded(codes: np.ndarray) -> np.ndarray:
-    return codes["direction"] * codes["length"][:, None]
+    return codes["vector"].astype(np.float64)
 
 
-def _groups(members: pa.ListArray, dimension: int) -> Iterator[dict[str, np.ndarray]]:
+def _groups(members: pa.ListArray, layout: np.dtype) -> Iterator[dict[str, np.ndarray]]:
     """The fields of each list of ``members``."""
     flat = members.flatten()
     fields = {field.name: flat.field(field.name) for field in flat.type}
-    arrays = {"code": _codes(fields.pop("code"), dimension)}
+    arrays = {"code": _codes(fields.pop("code"), layout)}
     arrays |= {name: column.to_numpy(zero_copy_only=False) for name, column in fields.items()}
     offsets = offsets_of(members.value_lengths().to_numpy()).tolist()
     for start, end in zip(offsets, offsets[1:]):
         yield {name: values[start:end] for name, values in arrays.items()}
 
 
-def _introduce(dimension: int, degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Scored]:
+def _introduce(layout: np.dtype, degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Scored]:
     """Score the members of each group against one another, unless both have met there before."""
     for batch in batches:
-        for group in _groups(batch["members"], dimension):
+        for group in _groups(batch["members"], layout):
             vectors, fresh, points = _decoded(group["code"]), group["fresh"], group["point"]
             scores = vectors @ vectors.T
             np.fill_diagonal(scores, -np.inf)
@@ -148,13 +149,13 @@ def _introduce(dimension: int, degree: int, batches: Iterator[pa.RecordBatch]) -
             yield _Scored(points[rows], points[columns], scores[rows, columns], np.ones(len(rows), bool))
 
 
-def _visit(dimension: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Scored]:
+def _visit(query_layout: np.dtype, layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[_Scored]:
     """Score each query against the neighbourhood that it visits."""
     for batch in batches:
         for visits in pa.table(batch).to_batches(512):
             sizes = visits["ids"].value_lengths().to_numpy()
-            queries = np.repeat(_decoded(_codes(visits["code"], dimension)), sizes, axis=0)
-            scores = np.einsum("ij,ij->i", queries, _decoded(_codes(visits["codes"], dimension)))
+            queries = np.repeat(_decoded(_codes(visits["code"], query_layout)), sizes, axis=0)
+            scores = np.einsum("ij,ij->i", queries, _decoded(_codes(visits["codes"], layout)))
             owners, floors = (np.repeat(visits[name].to_numpy(), sizes) for name in ("owner", "floor"))
             met = _Scored(owners, visits["ids"].flatten().to_numpy(), scores, np.ones(len(scores), bool))
             yield met.take(scores > floors)
@@ -193,13 +194,13 @@ class NeighbourIndex:
         does a null id. Rows that repeat an id are one vector, and exact copies are one point.
         """
         points = Points.of(vectors)
-        dimension = points.dimension
+        layout = _layout(points.table, "vector", points.dimension)
 
         def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _proposed(_introduce(dimension, degree, batches), degree)
+            return _proposed(_introduce(layout, degree, batches), degree)
 
         with Scratch("nn-descent") as scratch, batches_of(vectors.sparkSession, SLICE_BYTES):
-            coded = scratch.store(points.table.select("point", _code("vector", dimension)))
+            coded = scratch.store(points.table.select("point", _code("vector", layout)))
             size = lookup_size(coded)
 
             def proposals(memberships: DataFrame, known: DataFrame) -> DataFrame:
@@ -238,16 +239,17 @@ class NeighbourIndex:
                 grows with the index, enough for data without any structure; see :func:`recall`.
         """
         dimension = self.points.dimension
+        query_layout, layout = _layout(queries, "embedding", dimension), _layout(self.points.table, "vector", dimension)
         beam = max(k + 1, beam or max(4 * k, round(0.9 * math.sqrt(self.points.count))))
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _proposed(_visit(dimension, batches), beam)
+            return _proposed(_visit(query_layout, layout, batches), beam)
 
         with Scratch("graph-search") as scratch, batches_of(queries.sparkSession, SLICE_BYTES):
             askers = usable_vectors(queries).select(
                 F.col("vec_id").alias("owner"), with_dimension(F.col("vector"), dimension).alias("query")
             )
-            askers = scratch.store(askers.select("*", _code("query", dimension)))
+            askers = scratch.store(askers.select("*", _code("query", query_layout)))
             size = lookup_size(askers.drop("query"))
 
             def proposals(frontier: DataFrame, most_rows: int) -> DataFrame:
@@ -278,7 +280,7 @@ class NeighbourIndex:
         return random.union(owners.join(self.points.members.withColumnRenamed("vec_id", "owner"), "owner"))
 
     def _ranked(self, beams: DataFrame, k: int) -> DataFrame:
-        finalists = beams.select("owner", "query", F.explode(F.slice("ids", 1, 3 * k + 1)).alias("point"))
+        finalists = beams.select("owner", "query", F.explode("ids").alias("point"))
         scored = finalists.join(self.points.table, "point").select("owner", "point", _inner_product())
         first_ids = _first(self.points.members, Window.partitionBy("point").orderBy("vec_id"), k + 1)
         return _nearest(scored.join(first_ids.drop("rank"), "point"), k)
