@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import table
 from tests.tables import physical_plan
@@ -82,6 +83,20 @@ def test_hostile_and_odd_turns_survive_the_round_trip_without_python(spark):
         assert [conversation.formatted.count(control) for control in template.controls] == [len(turns)] * 3 + [0] * 5
 
 
+@pytest.mark.parametrize("fields", [["role", "content"], ["messages"]])
+def test_a_turn_too_long_for_the_json_parser_stays_whole(spark, fields):
+    content = F.repeat(F.lit("x"), (F.col("id") + 20_100_000).cast("int")).alias("content")
+    rows = spark.range(0, 1, 1, 1).select("id", F.lit(1).alias("conv_id"), F.lit("assistant").alias("role"), content)
+    rows = rows.withColumn("messages", F.array(F.struct("role", "content")))
+    audit = audit_conversations(format_conversations(rows_as_records(rows, "id", fields)))
+    assert audit.select("n_turns", "loss_chars", "loss_sha256").collect() == [(1, 20_100_000, sha256("x" * 20_100_000))]
+
+
+def test_the_audit_shows_unread_records(spark):
+    audit = audit_conversations(format_conversations(table(spark, [(1, 0, "{broken")], RECORDS)))
+    assert audit.select("n_turns", "unread_records").collect() == [(0, 1)]
+
+
 def test_a_template_that_could_not_be_read_back_is_refused():
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(closing="##")

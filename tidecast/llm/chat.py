@@ -11,10 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from tidecast.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 
 _ESCAPE = "\\"
+# Every text as long as a digest is replaced by its own, so none that stays can be taken for one.
+_DIGEST_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -90,9 +93,10 @@ def format_conversations(
     ``length`` of one text of the trained role, in bytes of UTF-8.
 
     Records go by ``position``, null last, and tied ones by their turns. Repeated rows are repeated
-    turns. Null roles and texts are empty, texts of any length stay whole, and null is an id like any
-    other. A record of no known layout adds no turn and is counted. An empty table gives no rows. A
-    conversation becomes one string, which is the only thing here that has to fit in one task.
+    turns. Null roles and texts are empty, and null is an id like any other. Texts from
+    :func:`rows_as_records` stay whole at any length. A record that cannot be parsed, or is of no known
+    layout, adds no turn and is counted. An empty table gives no rows. A conversation becomes one
+    string, which is the only thing here that has to fit in one task.
     """
     read = canonical_turns(records, layouts)
     turns = read.select(
@@ -122,6 +126,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns``.
     ``loss_chars`` and ``loss_sha256`` cover the text under the mask, and ``formatted_chars`` all of it.
+    ``unread_records`` counts the records that are missing from all of these.
     """
     text = F.col("formatted")
     read = formatted.withColumns({"turns": template.parse(text), "loss": template.loss_text(text, F.col("loss_spans"))})
@@ -135,10 +140,49 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
         F.length(text).cast("bigint").alias("formatted_chars"),
         text,
         "loss_spans",
+        "unread_records",
     )
 
 
+def _shortened(value: Column, kind: DataType) -> Column:
+    """A value with a digest in place of each long string."""
+    if isinstance(kind, StringType):
+        return F.when(F.octet_length(value) >= _DIGEST_BYTES, F.sha2(value, 256)).otherwise(value)
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _shortened(item, kind.elementType))
+    if isinstance(kind, MapType):
+        return F.transform_values(value, lambda _, item: _shortened(item, kind.valueType))
+    if isinstance(kind, StructType):
+        fields = [_shortened(value[field.name], field.dataType).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def _long_strings(value: Column, kind: DataType) -> Column:
+    """The strings that :func:`_shortened` replaces, as an array that is never null."""
+    none = F.array().cast("array<string>")
+    if isinstance(kind, StringType):
+        return F.when(F.octet_length(value) >= _DIGEST_BYTES, F.array(value)).otherwise(none)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.flatten(F.transform(value, lambda item: _long_strings(item, kind.elementType))), none)
+    if isinstance(kind, MapType):
+        return _long_strings(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, StructType):
+        return F.concat(none, *[_long_strings(value[field.name], field.dataType) for field in kind])
+    return none
+
+
+def set_long_texts_aside(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Move the long strings of some columns into ``long_texts``, so that no JSON parser limits their length."""
+    kinds = rows.select(*fields).schema
+    texts = F.array_distinct(_long_strings(F.struct(*fields), kinds))
+    entries = F.transform(texts, lambda text: F.struct(F.sha2(text, 256), F.make_valid_utf8(text)))
+    shortened = {kind.name: _shortened(F.col(field), kind.dataType) for field, kind in zip(fields, kinds)}
+    return rows.withColumns({"long_texts": F.map_from_entries(entries), **shortened})
+
+
 def rows_as_records(rows: DataFrame, position: str, fields: Sequence[str]) -> DataFrame:
     """Present some columns of a typed table, nested ones too, as the JSON records that are formatted."""
-    record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return rows.select("conv_id", F.col(position).alias("position"), record.alias("record"))
+    typed = rows.select("conv_id", F.col(position).alias("position"), F.struct(*fields).alias("record"))
+    record = F.to_json("record", {"ignoreNullFields": "false"})
+    return set_long_texts_aside(typed, ["record"]).withColumn("record", record)

@@ -21,7 +21,8 @@ _TURNS = "array<struct<role: string, text: string>>"
 
 
 def _field(value: Column, path: str, kind: str = "string") -> Column:
-    return F.try_variant_get(value, f"$.{path}", kind)
+    found = F.try_variant_get(value, f"$.{path}", kind)
+    return F.coalesce(F.try_element_at("long_texts", found), found) if kind == "string" else found
 
 
 def _text(value: Column, path: str) -> Column:
@@ -151,12 +152,17 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     columns are dropped. A turn is a ``role`` and a ``text``, and either is empty where it was null. A
     record that is null, is not JSON, or has no known layout keeps its row with null ``layout`` and
     ``turns``, so that it can be counted and looked at.
+
+    So does a record that Spark's JSON parser refuses, as it does a string of over 20 million characters.
+    Texts can bypass the parser in a further column, ``long_texts``: a map from the stand-ins in the record.
     """
     names = {fingerprint: layout.name for layout in layouts for fingerprint in layout.fingerprints}
     if len(names) < sum(len(layout.fingerprints) for layout in layouts):
         raise ValueError("two layouts accept the same fields")
     record, paths = F.col("record"), F.col("paths")
-    parsed = records.select("conv_id", "position", F.try_parse_json("record").alias("record"))
+    if "long_texts" not in records.columns:
+        records = records.withColumn("long_texts", F.lit(None).cast("map<string, string>"))
+    parsed = records.select("conv_id", "position", "long_texts", F.try_parse_json("record").alias("record"))
     parsed = parsed.withColumn("paths", field_paths(record, set().union(*[layout.paths for layout in layouts])))
     parsed = parsed.withColumn("fingerprint", F.md5(F.array_join(paths, "\n")))
     by_fingerprint = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
