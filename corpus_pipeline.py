@@ -55,8 +55,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row's tokens out in sequences of 1,024. A null text is its end token alone."""
-    return queries.sequence_packer().layout(docs)
+    """Pack every row's tokens into sequences of 1,024. A null text is its end token alone.
+
+    A row is one piece: its token ``ids``, its ``sequence_id`` and its ``offset`` there. Padding is not stored.
+    """
+    return queries.sequence_packer().filled_layout(docs)
 
 
 STAGES = [

@@ -5,9 +5,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_documents, prose, table
+from tidecast.llm.queries import sequence_packer
 
 
 def run(spark, folder, rows, labels):
@@ -42,6 +44,11 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
     assert set(mixed) <= set(unique) and set(mixed.values()) == {1, 2}
     assert Counter(row.doc_id for row in pieces.filter("start = 0").collect()) == mixed
 
+    tokenizer, written = Tokenizer.from_str(sequence_packer().tokenizer), pieces.collect()
+    ids = {row["doc_id"]: [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 0] for row in stages[3]}
+    assert all(piece.ids == ids[piece.doc_id][piece.start : piece.start + piece.length] for piece in written)
+    assert sum(len(piece.ids) for piece in written) == sum(len(ids[id_]) for id_ in mixed.elements())
+
 
 def test_no_documents(spark, tmp_path):
     assert run(spark, tmp_path, [], [])[1].isEmpty()

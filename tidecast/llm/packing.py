@@ -74,11 +74,15 @@ class HarmonicPacker:
         """
         return self._layout(docs).drop("version")
 
+    def filled_layout(self, docs: DataFrame) -> DataFrame:
+        """The pieces of :meth:`layout`, each with its token ``ids``. This tokenises again and shuffles all ids."""
+        places = self._layout(docs).withColumn("piece", F.struct(*_IDENTITY))
+        contents = self._pieces(docs, with_ids=True).select(F.struct(*_IDENTITY).alias("piece"), "ids")
+        return places.join(contents.dropDuplicates(["piece"]), "piece").drop("piece", "version")
+
     def sequences(self, docs: DataFrame, pad_id: int = 0) -> DataFrame:
         """Each ``sequence_id`` of :meth:`layout`, its ``input_ids`` padded to capacity, and its pieces' ``lengths``."""
-        places = self._layout(docs).select(F.struct(*_IDENTITY).alias("piece"), "sequence_id", "offset", "length")
-        contents = self._pieces(docs, with_ids=True).select(F.struct(*_IDENTITY).alias("piece"), "ids")
-        filled = places.join(contents.dropDuplicates(["piece"]), "piece").groupBy("sequence_id")
+        filled = self.filled_layout(docs).groupBy("sequence_id")
         ordered = filled.agg(F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces"))
         padded = F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), self.capacity))
         return ordered.select(
