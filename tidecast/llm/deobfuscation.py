@@ -1,6 +1,6 @@
 """Restoring disguised words with a noisy-channel model.
 
-A writer is taken to have meant plain words, and then to have swapped letters for look-alikes ("w0rd"),
+A writer is taken to have meant plain words, and then to have swapped letters for look-alikes ("w0rd", "wörd"),
 put separators between them ("w.o.r.d", "w o r d") or repeated them ("wooord"). Each such spot becomes a
 choice in a lattice, with a cost for the disguise. Viterbi's algorithm finds the reading that is
 likeliest under those costs and a character language model of the corpus.
@@ -51,8 +51,14 @@ _CONTEXT_MASK = (1 << _SYMBOL_BITS * (_ORDER - 1)) - 1
 
 _OPENING, _CLOSING = "\"'[{“‘«¿¡", ".,;:!?\"')]}”’»"
 _SHORTEST_SPACED_RUN = 3
-_DOUBTFUL = "|".join([r"[^\p{L}]", *[letter * 2 for letter in ascii_lowercase]])
-_CHOICE = re.compile(r"([a-z])\1+|([\W\d_])\2*")
+_UNACCENTED = {
+    letter: base
+    for letter in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+    if (base := unicodedata.normalize("NFD", letter)[0]) in ascii_lowercase
+}
+_ACCENTED = "".join(_UNACCENTED)
+_DOUBTFUL = "|".join([r"[^\p{L}]", f"[{_ACCENTED}]", *[letter * 2 for letter in ascii_lowercase]])
+_CHOICE = re.compile(rf"([a-z])\1+|([\W\d_{_ACCENTED}])\2*")
 _REMEMBERED_SPANS = 100_000
 
 Choice = list[tuple[str, tuple[int, ...], float]]
@@ -170,7 +176,9 @@ def _reading(text: str, cost: float) -> tuple[str, tuple[int, ...], float]:
 def readings(run: str) -> Choice:
     """What a run of one character may have been, each reading with its symbols and its cost."""
     character, length = run[0], len(run)
-    if character.isalpha():
+    if character in _UNACCENTED:
+        letters, disguise, choice = _UNACCENTED[character], LOOK_ALIKE_COST, [_reading(run, 0.0)]
+    elif character.isalpha():
         letters, disguise, choice = character, 0.0, []
     else:
         letters, disguise = LOOK_ALIKES.get(character, ""), LOOK_ALIKE_COST

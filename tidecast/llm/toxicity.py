@@ -2,8 +2,10 @@
 
 Texts are restored by :mod:`tidecast.llm.deobfuscation`, and then scored by a noisy OR of *cues*. A cue
 is the first 4 to 16 bytes of a restored word and the space after it, so it stands for a whole word or
-for a stem. Each distinct word that holds a cue makes its text toxic with that cue's chance, learned from
-labels. One slur thus weighs the same in a long text as in a short one, and no word list is needed.
+for a stem. Each has a *loose* twin, which matches anywhere in a word and is weighed on its own, so a stem
+that also lies inside harmless words still counts at the start of one. Each distinct word that holds a cue
+makes its text toxic with that cue's chance, learned from labels. One slur thus weighs the same in a long
+text as in a short one, and no word list is needed.
 """
 
 from __future__ import annotations
@@ -25,13 +27,14 @@ from tidecast.operators.skew import join_lookup, task_count
 from tidecast.workspace import Scratch
 
 MAX_EXAMPLES = 30_000
-MAX_CUES = 5_000
 THRESHOLD = 0.5
 
 _CUE_BYTES = range(4, 17)
 _HASH_FACTOR = 0x5851F42D4C957F2D
 # Each cue is taken to have been seen in so many more harmless texts, which silences chance findings.
 _IMAGINED_HARMLESS = 2.0
+# A one-sided test at the 5% level.
+_SIGNIFICANT_Z = 1.645
 _EM_STEPS = 300
 _NEGLIGIBLE_CHANCE = 1e-4
 
@@ -41,7 +44,7 @@ class ToxicityModel:
     """A fitted scorer.
 
     Attributes:
-        cues: their hashes, ascending.
+        cues: their hashes, ascending. The lowest bit marks a loose one.
         chances: for each cue, the chance that it alone makes a text toxic.
         base_rate: the score of a text without cues.
     """
@@ -52,9 +55,7 @@ class ToxicityModel:
     base_rate: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_cues: int = MAX_CUES
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
         """Learn spelling from all of ``docs``, and cues from those that ``labels`` marks ``toxic`` 0 or 1.
 
         Null labels and null ids are ignored. A repeated id is one example, and is toxic if any of its
@@ -62,13 +63,12 @@ class ToxicityModel:
 
         Args:
             max_examples: the most labelled documents to learn cues from, chosen by a hash of their id.
-            max_cues: the most cues to weigh, chosen by how surely they go with the toxic label.
         """
         characters = CharacterModel.fit(docs)
         with Scratch("examples") as scratch:
             examples = scratch.store(_examples(docs, labels, characters, max_examples))
             total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-            cues, occurrences = _telling_cues(examples, total, toxic, max_cues)
+            cues, occurrences = _telling_cues(examples, total, toxic)
             numbered = examples.filter("toxic").withColumn("example", F.xxhash64("text"))
             listed = numbered.mapInArrow(partial(_list_cues, cues), "example bigint, cue bigint, times bigint")
             held = listed.toArrow().sort_by([("example", "ascending"), ("cue", "ascending")])
@@ -110,26 +110,28 @@ def _examples(docs: DataFrame, labels: DataFrame, characters: CharacterModel, mo
     return restored.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _cues_of(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all cues of some restored spans, and for each the number of its span."""
+def _cues_of(spans: pa.Array, loose: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all cues of some restored spans, a length at a time, and for each the number of its span."""
     data, offsets = utf8_buffers(pc.binary_join_element_wise(spans.cast(pa.string()), "", " "))
-    at = np.flatnonzero(np.roll(data, 1) == ord(" "))
-    hashes, owners, found = np.zeros(len(at), np.int64), np.searchsorted(offsets, at, "right") - 1, []
+    at = np.flatnonzero(data != ord(" ") if loose else np.roll(data, 1) == ord(" "))
+    hashes, owners = np.zeros(len(at), np.int64), owners_of(np.diff(offsets))[at]
     for length in range(1, _CUE_BYTES.stop):
         hashes = (hashes + data[at]) * _HASH_FACTOR
         if length in _CUE_BYTES:
-            found.append((hashes, owners))
+            yield hashes & ~1 | loose, owners
         goes_on = data[at] != ord(" ")
         at, hashes, owners = at[goes_on] + 1, hashes[goes_on], owners[goes_on]
-    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _held(spans: Spans, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A text's number, the number of one of ``cues``, and how many of its distinct words hold that cue."""
-    candidates, words = _cues_of(spans.distinct)
-    found, numbers = locate(cues, candidates)
-    numbers = numbers[np.argsort(words[found], kind="stable")]
-    counts = np.bincount(words[found], minlength=len(spans.distinct))
+    matches = []
+    for loose in (False, True) if (cues & 1).any() else (False,):
+        for candidates, words in _cues_of(spans.distinct, loose):
+            found, numbers = locate(cues, candidates)
+            matches.append((words[found], numbers))
+    words, numbers, _ = _count_pairs(*map(np.concatenate, zip(*matches)))
+    counts = np.bincount(words, minlength=len(spans.distinct))
     has_cues = (counts > 0)[spans.places]
     rows, places, _ = _count_pairs(owners_of(spans.counts)[has_cues], spans.places[has_cues])
     return _count_pairs(np.repeat(rows, counts[places]), numbers[ranges(offsets_of(counts)[places], counts[places])])
@@ -154,23 +156,29 @@ def _list_cues(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"example": batch["example"].take(rows), "cue": numbers, "times": times})
 
 
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_cues(wanted: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, spans in _restored_batches(batches):
-        cues = distinct(_cues_of(spans.distinct)[0])
+        cues = wanted
+        if cues is None:
+            cues = distinct(np.concatenate([hashes for hashes, _ in _cues_of(spans.distinct, loose=False)]))
         rows, numbers, times = _held(spans, cues)
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
         counts = [np.bincount(numbers, weights, len(cues)).astype(np.int64) for weights in (times, times * is_toxic)]
         yield pa.record_batch([cues, *counts], ["cue", "words", "toxic"])
 
 
-def _telling_cues(examples: DataFrame, total: int, toxic: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cues that go with the toxic label most surely, and how often each occurs in all examples."""
-    spread = examples.repartition(task_count(examples), F.xxhash64("text"))
-    counts = spread.mapInArrow(_count_cues, "cue bigint, words bigint, toxic bigint").groupBy("cue")
-    counts = counts.agg(F.sum("words").alias("words"), F.sum("toxic").alias("toxic"))
-    surprise = (F.col("toxic") - F.col("words") * (toxic / (total + 1))) / F.sqrt("words")
-    chosen = counts.filter((surprise > 0) & (F.col("toxic") > 1)).orderBy(surprise.desc(), "cue").limit(most)
-    table = chosen.toArrow().sort_by("cue")
+def _telling_cues(examples: DataFrame, total: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """All cues that go significantly with the toxic label, and how often each occurs in all examples."""
+    spread, share = examples.repartition(task_count(examples), F.xxhash64("text")), toxic / (total + 1)
+    by_chance = F.col("words") * share + _SIGNIFICANT_Z * F.sqrt(F.col("words") * share * (1 - share))
+
+    def significant(wanted: np.ndarray | None) -> pa.Table:
+        counts = spread.mapInArrow(partial(_count_cues, wanted), "cue bigint, words bigint, toxic bigint")
+        counts = counts.groupBy("cue").agg(F.sum("words").alias("words"), F.sum("toxic").alias("toxic"))
+        return counts.filter((F.col("toxic") > by_chance) & (F.col("toxic") > 1)).toArrow()
+
+    stems = significant(None)
+    table = pa.concat_tables([stems, significant(np.sort(stems["cue"].to_numpy() | 1))]).sort_by("cue")
     return table["cue"].to_numpy(), table["words"].to_numpy()
 
 
