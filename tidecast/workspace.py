@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,10 @@ from tidecast.sources.filesystem import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session and overridden setting: its own value, and then those of the blocks still open.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application lives on this machine."""
@@ -55,16 +60,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a ``with`` block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Give a session setting another value for the length of a ``with`` block.
+
+    Blocks of several threads may end in any order. The latest one still open decides, and the last to
+    end puts back the session's own value.
+    """
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, name), [spark.conf.get(name, None)])
+        values.append(value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _overrides_lock:
+            del values[-1 - values[::-1].index(value)]
+            if len(values) == 1:
+                del _overrides[spark, name]
+            if values[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[-1])
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
