@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables, write_tables
@@ -67,3 +68,16 @@ def hot_groups(spark: SparkSession) -> Iterator[None]:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The smallest given tables, and then the made-up odd ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def fits(monkeypatch: pytest.MonkeyPatch) -> list[GBTRegressionModel]:
+    """The models that MLlib returns during a test."""
+    models, fit = [], GBTRegressor.fit
+
+    def fit_and_keep(*arguments: object) -> GBTRegressionModel:
+        models.append(model := fit(*arguments))
+        return model
+
+    monkeypatch.setattr(GBTRegressor, "fit", fit_and_keep)
+    return models

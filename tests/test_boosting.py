@@ -1,55 +1,56 @@
+"""The boosted-tree operators, held against a plain walk of MLlib's own listing of its trees."""
+
 from __future__ import annotations
 
 import re
+import threading
 from dataclasses import replace
-from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.odd_tables import odd_tables, write_tables
-from tests.tables import assert_same_rows, written
+from tests.tables import assert_same_rows, physical_plan
 from tidecast.operators import boosting
-from tidecast.operators.model_inputs import MISSING, Features
-from tidecast.operators.trees import BoostingSettings, TreeGrower
-from tidecast.plans.daily_model import DAILY_BOOSTING
-from tidecast.plans.demand import boosting as demand
-from tidecast.plans.demand.features import demand_feature_table
-from tidecast.plans.demand.panel import DAY_KEY
-from tidecast.plans.load import boosting as load
-from tidecast.plans.load import day_ahead
-from tidecast.plans.load.features import build_features, load_feature_table
-from tidecast.plans.load.panel import readings
-from tidecast.plans.merchants import boosting as merchants
-from tidecast.plans.merchants.features import merchant_feature_table
+from tidecast.operators.binning import Levels
+from tidecast.operators.boosted_model import BoostedModel
+from tidecast.operators.boosting import Booster
+from tidecast.operators.model_inputs import MISSING, VECTOR, Features
+from tidecast.operators.training_set import BoostingSettings, TrainingSet, training_tasks
 from tidecast.sources.outputs import Outputs
+from tidecast.workspace import setting
 
 SETTINGS = BoostingSettings(rate=0.1, max_leaves=10, bins=32)
-# Most job tests use few trees, which go through the same steps as many.
-SHORT_DEMAND = replace(DAILY_BOOSTING, max_rounds=6)
-SHORT_MERCHANT = replace(merchants.MERCHANT_BOOSTING, max_rounds=6)
-
+# With the short_blocks fixture, these take three fits.
+IN_BLOCKS = replace(SETTINGS, patience=5, max_rounds=16, feature_share=0.8)
 
-def smape(actual, predicted):
-    return 200 * ((predicted - actual).abs() / (predicted.abs() + actual.abs())).fillna(0).mean()
 
-
-def assert_beats_last_year(rows):
-    logs = np.log1p(rows.query("sales_lag_364 >= 0")[["actual", "predicted", "sales_lag_364"]])
-    errors = logs.sub(logs["actual"], axis=0).abs().mean()
-    assert errors["predicted"] < errors["sales_lag_364"]
+def walk(lines, vectors):
+    """What the next subtree of a listing predicts for each vector."""
+    line = next(lines)
+    if line.startswith("Predict: "):
+        return np.full(len(vectors), float(line.removeprefix("Predict: ")))
+    feature, threshold, members = re.fullmatch(r"If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)", line).groups()
+    values = vectors[:, int(feature)]
+    goes_left = values <= float(threshold) if threshold else np.isin(values, [*map(float, members.split(","))])
+    return np.where(goes_left, walk(lines, vectors), walk(lines, vectors))
 
 
 def residuals_by_round(model, df):
-    rows = model.features.add_to(df, "inputs").toArrow()
-    moves = np.insert(model.trees.moves(rows["inputs"].combine_chunks()), 0, model.baseline, axis=1)
-    return rows["y"].to_numpy()[:, None] - moves.cumsum(axis=1)
+    rows = model.features.add_to(df, "inputs").collect()
+    vectors = np.zeros((len(rows), model.blocks[0].model.numFeatures))
+    for vector, row in zip(vectors, rows):
+        vector[: len(row.inputs.numbers)], vector[row.inputs.hot] = row.inputs.numbers, 1
+    moves = [np.full(len(rows), model.baseline)]
+    for block in model.blocks:
+        lines = iter(re.findall("(?:If|Predict:) .*", block.model.toDebugString))
+        first, *later = (weight * walk(lines, vectors) for weight in block.model.treeWeights)
+        moves += later or [SETTINGS.rate * first]
+    return np.array([[row.y] for row in rows]) - np.cumsum(moves[: 1 + model.rounds], axis=0).T
 
 
 def assert_constant_rate(model, train):
@@ -58,15 +59,12 @@ def assert_constant_rate(model, train):
     for before, after in zip(residuals, residuals[1:]):
         leaves = pd.Series(before).groupby((before - after).round(9)).mean()
         assert len(leaves) > 1
-        assert_allclose(leaves.index, model.rate * leaves, atol=1e-7)
+        assert_allclose(leaves.index, SETTINGS.rate * leaves, atol=1e-7)
 
 
 @pytest.fixture
-def fits(monkeypatch):
-    """The models that MLlib returns during a test."""
-    models, fit = [], GBTRegressor.fit
-    monkeypatch.setattr(GBTRegressor, "fit", lambda *arguments: models.append(fit(*arguments)) or models[-1])
-    return models
+def short_blocks(monkeypatch):
+    monkeypatch.setattr(boosting, "_LEAST_BLOCK", 1)
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +93,31 @@ def test_inputs_mark_missing_numbers_and_ignore_unseen_categories(spark):
     assert [row.kept for row in found] == [([], []), ([], [0]), ([], []), ([], [])]
 
 
+def test_vectors_are_built_in_the_jvm_and_stay_sparse_among_many_categories(spark):
+    rows = spark.range(1502).selectExpr("id", "id + 0.5D AS x", "nullif(id, 1501) AS shop", "id % 2 AS side")
+    features = Features.fit(rows.filter("id < 1500"), ["x"], ["shop", "side"])
+    vectors = features.assemble(features.add_to(rows, "inputs"), "inputs", features.width + 1, F.lit(7))
+    assert not re.search("Python|Arrow|Pandas", physical_plan(vectors))
+    found = {row.id: dict(zip(row[VECTOR].indices, row[VECTOR].values)) for row in vectors.collect()}
+    assert found[1499] == {0: 1499.5, 1500: 1, 1502: 1, 1503: 7}
+    assert (found[1500], found[1501]) == ({0: 1500.5, 1501: 1, 1503: 7}, {0: 1501.5, 1502: 1, 1503: 7})
+
+
+def test_numbers_move_to_the_nearest_of_their_levels(spark):
+    rows = spark.range(700).selectExpr("array(double(id + 1), double(id % 3 - 5), if(id = 9, 1D, 0D)) AS numbers")
+    levels = Levels.fit(rows, "numbers", bins=8)
+    assert levels.values == [[0, 51, 151, 251, 351, 451, 551, 651], [-5, -4, -3, 0], [0, 1]]
+    for numbers, moved in rows.withColumn("moved", levels.nearest(F.col("numbers"))).collect():
+        assert moved == [values[np.argmin(np.abs(np.subtract(values, x)))] for x, values in zip(numbers, levels.values)]
+
+
+@pytest.mark.parametrize("cores", [4, 6, 4000])
+def test_training_tasks_fill_whole_waves_of_cores(cores):
+    for rows in (0, 500, 114_087, 10**7, 10**11):
+        tasks = training_tasks(rows, 148, cores)
+        assert (1 <= tasks < cores or tasks % cores == 0) and rows * 148 <= 60_000_000 * tasks
+
+
 def test_a_planted_signal_is_learned_and_survives_saving(spark, planted, model, tmp_path):
     held_out = model.predict(planted.filter("id >= 2000")).toPandas()
     assert (held_out["prediction"] - held_out["y"]).std() < 0.2 * held_out["y"].std()
@@ -102,8 +125,17 @@ def test_a_planted_signal_is_learned_and_survives_saving(spark, planted, model,
         *enumerate(["x", "flat", "kind_1", "kind_2", "kind_3", "kind_99"])
     ]
     model.save(Outputs(spark, str(tmp_path), "test"), "model")
-    loaded = boosting.BoostedModel.load(spark, str(tmp_path / "model"))
+    loaded = BoostedModel.load(spark, str(tmp_path / "model"))
     assert_same_rows(loaded.predict(planted).drop("x"), model.predict(planted).drop("x"))
+    assert_same_rows(loaded.importances(spark), model.importances(spark))
+
+
+@pytest.mark.parametrize("rounds", [0, 12, 31])
+def test_scoring_stays_in_the_jvm_and_applies_the_kept_rounds(planted, model, rounds):
+    kept = replace(model, rounds=rounds)
+    scored = kept.predict(planted)
+    assert not re.search("Python|Arrow|Pandas", physical_plan(scored))
+    assert_allclose(scored.toPandas().eval("y - prediction"), residuals_by_round(kept, planted)[:, -1], atol=1e-12)
 
 
 def test_each_round_moves_a_leaf_by_the_rate_times_its_mean_residual(planted, model):
@@ -115,32 +147,89 @@ def test_each_round_moves_a_leaf_by_the_rate_times_its_mean_residual(planted, mo
     assert_allclose(curve["mae"], np.abs(residuals).mean(axis=0))
 
 
-def test_a_resumed_fit_goes_on_at_the_same_rate_with_a_tree_per_round(planted, model, fits):
-    settings = replace(SETTINGS, patience=5, max_rounds=16, feature_share=0.8)
-    resumed = boosting.train_with_early_stopping(planted, planted, model.features, "y", settings)
+def test_later_blocks_go_on_at_the_same_rate_with_a_tree_per_round(spark, planted, model, fits, short_blocks):
+    resumed = boosting.train_with_early_stopping(planted, planted, model.features, "y", IN_BLOCKS)
     # Positions 0 to 5 are the model's features. Any others mark decoys, and split no real rows.
     inner_nodes = [
         len(re.findall(r"If \(feature [0-5] ", tree.toDebugString)) for fit in fits for tree in fit.trees[1:]
     ]
     assert (len(fits), resumed.rounds, len(inner_nodes)) == (3, 16, 16) and max(inner_nodes) < SETTINGS.max_leaves
     assert_constant_rate(resumed, planted)
-    squares, gains = np.square(
-        residuals_by_round(resumed, planted)
-    ).sum(axis=0), resumed.split_gains(planted).toPandas()
+    squares, gains = np.square(residuals_by_round(resumed, planted)).sum(axis=0), resumed.split_gains(spark).toPandas()
     assert gains["reduction"].sum() == pytest.approx(squares[0] - squares[-1])
     assert gains["split_count"].sum() == sum(inner_nodes)
 
 
-def test_a_first_tree_that_splits_real_rows_fails_no_fit(planted, model, monkeypatch):
-    with_decoys = TreeGrower._with_decoys
-    monkeypatch.setattr(TreeGrower, "_with_decoys", lambda grower, rows, _: with_decoys(grower, rows, 0))
-    fitted = boosting.train(planted, model.features, "y", SETTINGS, 2)
+def test_a_stopped_fit_resumes_to_the_same_model(spark, planted, model, tmp_path, fits, short_blocks, monkeypatch):
+    def tune(rows=planted, folder=str(tmp_path)):
+        return boosting.train_with_early_stopping(rows, planted, model.features, "y", IN_BLOCKS, folder)
+
+    def stop_in_the_second_block(session, file, touch=boosting.filesystem.touch):
+        if len(fits) == 2:
+            raise InterruptedError
+        touch(session, file)
+
+    monkeypatch.setattr(boosting.filesystem, "touch", stop_in_the_second_block)
+    with pytest.raises(InterruptedError):
+        tune()
+    resumed = tune()
+    assert len(fits) == 4
+    assert_same_rows(resumed.predict(planted).drop("x"), tune(folder=None).predict(planted).drop("x"))
+    tune(planted.filter("id > 0"))
+    assert len(fits) == 4 + 3 + 3
+
+
+def test_the_refit_runs_beside_the_tuning_and_gives_the_same_forecast(planted, model, short_blocks, monkeypatch):
+    sets = [TrainingSet.of(rows, model.features, "y", IN_BLOCKS) for rows in (planted.filter("id < 2000"), planted)]
+    fit, refit_has_begun, grown_beside = GBTRegressor.fit, threading.Event(), []
+
+    def final_model(overlap):
+        return boosting.tune_and_refit(Booster(sets[0]), planted.filter("id >= 2000"), Booster(sets[1]), overlap)[1]
+
+    def meet_and_fit(trainer, rows):
+        if threading.current_thread() is not threading.main_thread():
+            grown_beside.append(trainer.getMaxIter() - 1)
+            refit_has_begun.set()
+        elif trainer.getSeed() > IN_BLOCKS.seed:
+            assert refit_has_begun.wait(60)
+        return fit(trainer, rows)
+
+    in_turn = final_model(overlap=False)
+    monkeypatch.setattr(GBTRegressor, "fit", meet_and_fit)
+    at_once = final_model(overlap=True)
+    assert (len(in_turn.blocks), grown_beside) == (1, [6, 5, 5])
+    assert_same_rows(at_once.predict(planted).drop("x"), in_turn.predict(planted).drop("x"))
+
+
+def test_overlapping_overrides_of_a_setting_restore_it(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    before, first, second = spark.conf.get(name), setting(spark, name, "5"), setting(spark, name, "7")
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(name) == "7"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(name) == before
+
+
+def test_slicing_the_stored_vectors_equals_encoding_the_kept_features_anew(planted, model):
+    kept = {"x", "kind_2", "kind_99"}
+    sliced = Booster.on(planted, model.features, "y", IN_BLOCKS).only(kept)
+    assert not re.search("Join|Exchange|Python|Arrow", physical_plan(sliced.training.rows))
+    anew = boosting.train(planted, model.features.only(kept), "y", IN_BLOCKS, 5)
+    assert_same_rows(sliced.grow_to(5).predict(planted).drop("x"), anew.predict(planted).drop("x"))
+
+
+def test_a_first_tree_that_splits_real_rows_fails_no_fit(planted, model):
+    training = TrainingSet.of(planted, model.features, "y", SETTINGS)
+    fitted = Booster(replace(training, rows=training.rows.filter("group = 0"))).grow_to(2)
     assert fitted.rounds == 2
     assert_constant_rate(fitted, planted)
 
 
-def test_the_partitioning_of_the_input_changes_no_prediction(spark):
+def test_the_partitioning_of_input_and_trainer_changes_no_prediction(spark, monkeypatch):
     def predictions(partitions):
+        monkeypatch.setattr("tidecast.operators.training_set.training_tasks", lambda *_: partitions - 1)
         rows = spark.range(0, 30_000, 1, partitions).selectExpr(
             "id", "sin(id) AS x", "sin(id) * sin(id) + cos(7 * id) AS y"
         )
@@ -152,7 +241,7 @@ def test_the_partitioning_of_the_input_changes_no_prediction(spark):
 def test_one_of_many_rare_categories_earns_gain(spark):
     rows = spark.range(33_000).selectExpr("id % 1500 AS shop", "sin(id) + if(id % 1500 = 777, 9, 0) AS y")
     fitted = boosting.train(rows, Features.fit(rows, [], ["shop"]), "y", SETTINGS, 2)
-    gains = fitted.split_gains(rows).join(fitted.features.names(spark), "position")
+    gains = fitted.split_gains(spark).join(fitted.features.names(spark), "position")
     assert gains.orderBy(F.desc("reduction")).first().feature == "shop_777"
 
 
@@ -170,180 +259,31 @@ def test_copies_of_a_few_rows_are_boosted_at_the_same_rate(spark):
     assert_constant_rate(boosting.train(copies, Features(["x"]), "y", SETTINGS, 6), copies)
 
 
-def test_split_gains_add_up_to_the_error_removed_by_the_kept_rounds(planted, model):
+def test_split_gains_add_up_to_the_error_removed_by_the_kept_rounds(spark, planted, model):
     early, train = replace(model, rounds=12), planted.filter("id < 2000")
-    gains, rows = early.split_gains(train).toPandas(), early.predict(train).toPandas()
+    gains, rows = early.split_gains(spark).toPandas(), early.predict(train).toPandas()
     removed = np.square(rows["y"] - rows["y"].mean()).sum() - np.square(rows["y"] - rows["prediction"]).sum()
     assert gains["reduction"].sum() == pytest.approx(removed)
     assert model.features.numeric.index("flat") not in set(gains["position"])
 
 
 @pytest.mark.parametrize("label", ["-y", "y"], ids=["worsening", "level"])
-def test_no_tree_is_grown_once_patience_has_run_out(planted, model, fits, label):
+def test_no_block_is_grown_once_patience_has_run_out(planted, model, fits, label):
     features = model.features if label == "-y" else Features(["flat"])
     validation, impatient = planted.withColumn("y", F.expr(label)), replace(SETTINGS, patience=3)
     stopped = boosting.train_with_early_stopping(planted, validation, features, "y", impatient)
-    assert (stopped.rounds, len(stopped.grown), [len(fit.trees[1:]) for fit in fits]) == (1, 4, [4])
-
-
-def quick_and_in_full(settings):
-    """Run a test with few large steps, and under ``-m slow`` with a job's own settings."""
-    quick = pytest.param(replace(settings, rate=0.2, max_rounds=40), id="quick")
-    return pytest.mark.parametrize("settings", [quick, pytest.param(settings, id="own", marks=pytest.mark.slow)])
-
-
-@quick_and_in_full(DAILY_BOOSTING)
-def test_demand_job_is_accurate(spark, medium_dir, tmp_path, settings):
-    forecast = demand.demand_forecast_job(spark, medium_dir, str(tmp_path), settings).toPandas()
-    table = demand_feature_table(spark, medium_dir).filter("sale_date BETWEEN '2017-01-01' AND '2017-03-31'")
-    quarter = table.filter("units >= 0").select(*DAY_KEY, "log_units", "sales_lag_364").toPandas()
-    validated = written(spark, tmp_path, "validation_forecast")
-    assert len(validated.merge(quarter, how="outer")) == len(validated)
-    assert_beats_last_year(validated.merge(quarter))
-    levels = forecast.assign(sales=np.log1p(forecast["sales"])).groupby(["store", "item"])["sales"].mean()
-    assert (levels - quarter.groupby(["store", "item"])["log_units"].mean()).abs().mean() < 0.3
-    assert written(spark, tmp_path, "feature_importance").query("feature.str.startswith('sales_')")["gain"].sum() > 50
-
-
-@quick_and_in_full(merchants.MERCHANT_BOOSTING)
-def test_merchant_job_beats_last_year_s_sales(spark, medium_dir, settings):
-    forecast = merchants.merchant_forecast_job(spark, medium_dir, settings=settings)
-    lags = merchant_feature_table(spark, medium_dir).select("row_id", "sales_lag_364")
-    assert_beats_last_year(forecast.join(lags, "row_id").toPandas())
-
-
-def test_the_validation_forecast_carries_its_own_score(spark, odd_dir):
-    rows = demand.demand_validation_forecast(spark, odd_dir, SHORT_DEMAND).toPandas()
-    assert_allclose(rows["smape"], smape(rows["actual"], rows["predicted"]))
-
-
-def test_demand_job_answers_every_request(spark, odd_dir, tmp_path):
-    forecast = demand.demand_forecast_job(spark, odd_dir, str(tmp_path), SHORT_DEMAND).toPandas()
-    forecast = forecast.sort_values("id")
-    assert list(forecast["id"]) == list(range(53))
-    assert list(np.isfinite(forecast["sales"])) == list(forecast[DAY_KEY].notna().all(axis=1))
-    assert forecast.groupby(DAY_KEY)["sales"].nunique().max() == 1
-    export = pd.concat(map(pd.read_csv, (tmp_path / "forecast_export").glob("*.csv"))).sort_values("id")
-    assert_allclose(export, forecast[["id", "sales"]])
-    assert 1 <= written(spark, tmp_path, "validation_report")["best_round"].item() <= 6
-
-
-def test_importances_list_every_feature_in_order_of_gain(spark, odd_dir):
-    ranking = demand.demand_feature_importance(spark, odd_dir, SHORT_DEMAND).toPandas()
-    ranking = ranking.sort_values(["gain", "feature"], ascending=[False, True]).set_index("feature")
-    assert list(ranking["place"]) == list(range(1, 1 + 57 + 6 + 6 + 6 + 7 + 12))
-    assert ranking["gain"].sum() == pytest.approx(100)
-    assert list(ranking["is_kept"]) == list(ranking["gain"] > 0) == list(ranking["split_count"] > 0)
-    assert not ranking["is_kept"][["store_7", "sales_lag_728"]].any()
-
-
-def test_merchant_job_and_curve_describe_the_same_model(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("tidecast.plans.daily_model.REPORT_EVERY", 4)
-    forecast = merchants.merchant_forecast_job(spark, odd_dir, str(tmp_path), SHORT_MERCHANT).toPandas()
-    curve = merchants.merchant_learning_curve(spark, odd_dir, SHORT_MERCHANT).toPandas()
-    curve = curve.set_index("boost_round").sort_index()
-    best = curve["valid_mae"].idxmin()
-    assert list(curve.index) == list(range(1, 7)) and curve["train_mse"].is_monotonic_decreasing
-    assert list(curve.index[curve["is_best"]]) == list(forecast["best_round"].unique()) == [best]
-    report = written(spark, tmp_path, "training_report")
-    assert set(curve.dropna().index) == set(report["boost_round"]) == {4, best}
-    assert_allclose(forecast["smape"], smape(forecast["actual"], forecast["predicted"]))
-    assert_allclose(forecast["smape"], curve["valid_smape"][best])
-    features = written(spark, tmp_path, "feature_importance")["feature"]
-    assert features.str.fullmatch("[A-Za-z0-9_]+").all()
-    assert not {"row_id", "total_paid", "year"} & set(features)
-    assert len(written(spark, tmp_path, "rejected_rows")) == 11
-
-
-def test_the_training_matrix_names_its_positions_and_marks_missing_values(spark, odd_dir, tmp_path):
-    matrix = merchants.merchant_training_matrix(spark, odd_dir, str(tmp_path)).toPandas().set_index("row_id")
-    names = pd.concat(map(pd.read_csv, (tmp_path / "feature_names").glob("*.csv"))).sort_values("position")
-    found = pd.DataFrame(np.stack(matrix["numbers"]), matrix.index, names["feature"][:181]).sort_index()
-    table = merchant_feature_table(spark, odd_dir).filter("total_transaction >= 0").toPandas()
-    table, exact = table.set_index("row_id").sort_index(), ["day_of_year", "sales_ewm_alpha_05_lag_360"]
-    assert_allclose(found[exact], table[exact].fillna(MISSING))
-    hot = names["feature"].to_numpy()[np.stack(matrix.sort_index()["hot"])]
-    assert list(hot[:, 0]) == [f"merchant_id_{merchant}" for merchant in table["merchant_id"]]
-
-
-def test_each_of_many_merchants_has_an_indicator(spark, tmp_path):
-    columns = [range(1500), ["2020-01-01"] * 1500, range(1500), [1] * 1500, [1.0] * 1500]
-    days = pa.table([*map(list, columns)], schema=odd_tables()["merchant_days"].schema)
-    matrix = merchants.merchant_training_matrix(spark, write_tables(tmp_path, {"merchant_days": days}))
-    assert {row.hot[0] for row in matrix.select("hot").collect()} == set(range(181, 181 + 1500))
-
-
-def test_a_caller_s_events_become_features_whose_effect_can_be_switched_off(spark, tmp_path):
-    dates = [date(2020, 1, 1) + timedelta(day) for day in range(366)]
-    sale = set(np.random.default_rng(0).choice(dates, 90))
-    columns = [range(366), map(str, dates), [1] * 366, [900 if day in sale else 9 for day in dates], [1.0] * 366]
-    days = pa.table([*map(list, columns)], schema=odd_tables()["merchant_days"].schema)
-    listed = [("big sale", day) for day in sale] * 2 + [("big-sale", dates[-1]), ("🎉", dates[0])]
-    events = spark.createDataFrame(listed, "event_name string, event_date date")
-    data_dir, out = write_tables(tmp_path, {"merchant_days": days}), tmp_path / "out"
-    rows = merchants.merchant_event_effect_job(spark, data_dir, str(out), SHORT_MERCHANT, events).toPandas()
-    assert len(rows) == 92 and set(rows["event_count"]) == {3}
-    assert list(rows["predicted"] > rows["predicted_without_events"]) == list(rows["transaction_date"].isin(sale))
-    ranking = written(spark, out, "feature_importance").dropna().sort_values("place")
-    assert list(ranking["event_name"]) == ["big sale", "big-sale", "🎉"] and ranking["place"].min() == 1
-
-
-def test_pruning_keeps_the_features_that_had_gain(spark, odd_dir, tmp_path):
-    rows = merchants.merchant_pruned_forecast(spark, odd_dir, str(tmp_path), SHORT_MERCHANT).toPandas()
-    kept = spark.read.csv(str(tmp_path / "kept_features"), header=True)
-    dropped = spark.read.csv(str(tmp_path / "zero_gain_features"), header=True)
-    assert set(rows["feature_count"]) == {181 + 5 + 7 + 12} == {kept.count() + dropped.count()}
-    assert set(rows["kept_count"]) == {kept.count()}
-    logs = np.log1p(rows[["actual", "full_predicted", "pruned_predicted"]])
-    errors = logs.sub(logs["actual"], axis=0).abs().mean(skipna=False)
-    assert errors["pruned_predicted"] <= 1.1 * errors["full_predicted"]
-
-
-@pytest.mark.parametrize("query", [load.load_forecast_job, load.load_forecast_without_leak])
-def test_load_models_beat_yesterday_s_load(spark, medium_dir, query):
-    forecast = query(spark, medium_dir, settings=replace(load.LOAD_BOOSTING, max_rounds=40)).toPandas()
-    errors = forecast["predicted"] - forecast["load_mw"]
-    assert_allclose(forecast["mae"], errors.abs().mean())
-    assert_allclose(forecast["r2"], 1 - np.square(errors).mean() / forecast["load_mw"].var(ddof=0))
-    table = load_feature_table(spark, medium_dir).toPandas()
-    trained = table["zone_id"].isin(table["zone_id"][table["ts"] < forecast["ts"].min()])
-    rows = forecast.merge(table[trained])
-    pooled = rows[["predicted", "load_lag1"]].sub(rows["load_mw"], axis=0).abs().mean()
-    assert pooled["predicted"] < pooled["load_lag1"]
-
-
-def test_day_ahead_features_go_by_the_clock_and_the_saved_model_forecasts_alone(spark, odd_dir, tmp_path):
-    short = replace(load.LOAD_BOOSTING, max_rounds=5)
-    rows = day_ahead.load_day_ahead_job(spark, odd_dir, str(tmp_path), short).toPandas()
-    for zone, own in readings(spark, odd_dir).toPandas().dropna().groupby("zone_id"):
-        hours = own.set_index("ts")["load_mw"].resample("h").mean()
-        hours = hours.reindex(pd.date_range(hours.index[0], periods=len(hours) + 24, freq="h"))
-        found = rows[rows["zone_id"] == zone].set_index("hour_start").sort_index()
-        assert list(found.index[found["role"] == "future"]) == list(hours.index[-24:])
-        assert_allclose(found["actual"], hours[found.index])
-        assert_allclose(found["load_lag2"], hours.shift(48)[found.index])
-        assert_allclose(found["week_mean"], hours.shift(24).rolling(168, min_periods=1).mean()[found.index])
-    alone = day_ahead.load_day_ahead_forecast(spark, odd_dir, str(tmp_path)).toPandas()
-    assert np.isfinite(rows["predicted"]).all() and set(rows["role"]) == {"test", "future"}
-    assert sorted(alone["predicted"]) == sorted(rows.query("role == 'future'")["predicted"])
-
-
-def test_honest_load_features_ignore_the_hour_s_own_and_later_load(spark, odd_dir):
-    rows, hour = readings(spark, odd_dir), "TIMESTAMP_NTZ '2021-12-24 12:00:00'"
-    altered = rows.withColumn("load_mw", F.expr(f"if(ts >= {hour}, 1, load_mw)"))
-    before, after = (
-        build_features(table, use_own_load=False).filter(f"ts = {hour}").drop("load_mw").collect()
-        for table in (rows, altered)
-    )
-    assert before == after != []
-
-
-def test_without_training_rows_there_is_no_forecast_and_no_curve(spark, tmp_path):
-    tables = odd_tables()
-    tables["load_readings"] = tables["load_readings"].filter(pc.field("zone_id") == 3)
-    tables["merchant_days"] = tables["merchant_days"].filter(pc.field("transaction_date") > "2020-10")
-    data_dir = write_tables(tmp_path, tables)
-    assert load.load_forecast_job(spark, data_dir).isEmpty()
-    assert merchants.merchant_learning_curve(spark, data_dir).isEmpty()
-    assert day_ahead.load_day_ahead_job(spark, data_dir).isEmpty()
-    assert merchants.merchant_pruned_forecast(spark, data_dir).first().kept_count == 0
+    assert (stopped.rounds, stopped.errors_by_round(validation).count(), len(fits)) == (1, 4, 1)
+
+
+@pytest.mark.parametrize(
+    ("errors", "best_and_last"), [([5, 4, 4, 6, 1], (2, 4)), ([5, 6, 4, 6], (3, 4)), ([3, 3, 3, 3], (1, 3))]
+)
+def test_patience_picks_the_round_whatever_a_block_holds_beyond_it(errors, best_and_last):
+    assert boosting.apply_patience(errors, patience=2) == best_and_last
+
+
+def test_blocks_grow_while_the_error_falls_and_shrink_when_it_has_not_for_long():
+    patient = replace(SETTINGS, patience=200)
+    assert [boosting.next_block(n, n, SETTINGS) for n in (40, 200, 900, 1000)] == [32, 100, 100, 0]
+    assert [boosting.next_block(best, 200, SETTINGS) for best in (195, 190)] == [50, 0]
+    assert [boosting.next_block(best, grown, patient) for best, grown in ((1, 0), (150, 201))] == [201, 149]

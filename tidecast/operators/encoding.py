@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,12 @@ class OneHotEncoding:
             indicators, size = kept.withColumn("position", position - dropped_before), size - len(slots)
         return cls(tuple(columns), indicators, size)
 
+    @cached_property
+    def spans(self) -> list[range]:
+        """The positions of each column's indicators, for the columns that have any."""
+        slots = self.indicators.groupBy("slot").agg(F.min("position"), F.count("*")).collect()
+        return [range(first, first + count) for _, first, count in sorted(slots)]
+
     def only(self, names: Collection[str]) -> OneHotEncoding:
         """The indicators that have one of ``names``, numbered anew."""
         kept = self.indicators.filter(F.col("name").isin(list(names))).withColumnRenamed("position", "_before")
