@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.tables import SPEC, column, daily_panel, packed_panel
+from tests.tables import SPEC, column, daily_panel, packed_panel, physical_plan, written
 from tidecast.kernels.unit_root import p_value
-from tidecast.operators.decomposition import decompose
+from tidecast.operators.autocorrelation import autocorrelations
+from tidecast.operators.decomposition import adjust_season, decompose
 from tidecast.operators.stationarity import dickey_fuller
+from tidecast.plans.routes.adjustment import route_seasonal_adjustment_job
 from tidecast.plans.stations.diagnostics import stationarity_test
 
 
@@ -18,6 +21,35 @@ def test_decomposition_of_a_line_with_an_alternating_season(spark):
     assert column(parts, "residual") == [None, 0, 0, 0, 0, None]
 
 
+def test_a_season_that_grows_with_the_trend_is_divided_out_and_a_steady_one_subtracted(spark):
+    line, sign = np.arange(10.0, 50), np.tile([-1, 1], 20)
+    series = {"adds": line + 3 * sign, "flat": [4] * 40, "scales": 1.1**line * (1 + sign / 4), "zero": line - 10}
+    adjusted = adjust_season(daily_panel(spark, series), SPEC, period=2)
+    assert physical_plan(adjusted).count("Exchange ") == 1
+    assert column(adjusted, "model")[::40] == ["additive", "additive", "multiplicative", "additive"]
+    assert column(adjusted, "multiplicative_dependence")[40::80] == [0, None]
+    found = np.reshape(column(adjusted, "adjusted"), (4, 40))
+    assert found[0] == pytest.approx(line)
+    # A centred mean follows a curved trend only nearly.
+    assert found[2, 1:] / found[2, :-1] == pytest.approx(1.1, abs=0.002)
+
+
+def test_every_route_is_adjusted_with_twelve_terms_or_reported(spark, odd_dir, tmp_path):
+    route_seasonal_adjustment_job(spark, odd_dir, str(tmp_path))
+    terms, skipped, checked = (
+        written(spark, tmp_path, name)["route_id"] for name in ("seasonal_terms", "skipped_routes", "frequency_report")
+    )
+    assert set(terms.value_counts()) == {12} and sorted([*terms.unique(), *skipped]) == sorted(checked)
+
+
+@pytest.mark.parametrize("level", [0, 2**62])
+def test_autocorrelation_counts_null_rows_as_steps_and_ignores_the_level(spark, level):
+    panel = daily_panel(spark, {"a": [1, None, 2, 6, None], "flat": [7, 7], "lone": [3], "none": [None, None]})
+    found = autocorrelations(panel.withColumn("y", F.col("y").cast("bigint") + level), SPEC, longest_lag=4)
+    expected = [("a", 1, 1, -3 / 14), ("a", 2, 1, 2 / 14), ("a", 3, 1, -6 / 14), ("flat", 1, 1, None)]
+    assert sorted(found.collect()) == expected
+
+
 @pytest.mark.parametrize(
     ("statistic", "level"), [(-19, 0), (-3.43, 0.01), (-2.86, 0.05), (-2.57, 0.1), (3, 1)]
 )

@@ -8,10 +8,12 @@ from collections.abc import Sequence
 
 from tidecast.plans.demand.baselines import demand_baseline_export
 from tidecast.plans.demand.boosting import demand_forecast_job
+from tidecast.plans.demand.model_reuse import demand_model_reuse_job, demand_saved_model_forecast
 from tidecast.plans.demand.revisions import demand_feature_refresh, demand_revision_upsert
 from tidecast.plans.load.boosting import load_forecast_job
 from tidecast.plans.load.day_ahead import load_day_ahead_forecast, load_day_ahead_job
 from tidecast.plans.merchants.boosting import merchant_event_effect_job, merchant_forecast_job
+from tidecast.plans.routes.adjustment import route_seasonal_adjustment_job
 from tidecast.plans.routes.studies import classical_model_comparison, passenger_forecast_job
 from tidecast.plans.stations.arima import arima_study_job
 from tidecast.plans.stations.smoothing import single_series_study_job, smoothing_study_job
@@ -24,6 +26,8 @@ from tidecast.streaming.stations import stream_station_monthly_means
 
 JOBS = (
     demand_forecast_job,
+    demand_model_reuse_job,
+    demand_saved_model_forecast,
     merchant_forecast_job,
     merchant_event_effect_job,
     load_forecast_job,
@@ -35,6 +39,7 @@ JOBS = (
     arima_study_job,
     passenger_forecast_job,
     classical_model_comparison,
+    route_seasonal_adjustment_job,
     demand_baseline_export,
     demand_revision_upsert,
     demand_feature_refresh,

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators import ordering, profile
+from tidecast.operators.autocorrelation import autocorrelations
 from tidecast.operators.columns import require_values
 from tidecast.operators.decomposition import decompose
 from tidecast.operators.quantiles import sketched_quantiles
 from tidecast.plans.demand.panel import DEMAND, all_rows, daily_sales, gapless_sales, keyed
 from tidecast.sources.tables import DEMAND_HISTORY
 
+# Two years of whole weeks, which is as far as the model's lags reach.
+LONGEST_LAG = 728
+
 _RAW_ROWS = replace(DEMAND, tie_break=("units", "id"))
 
 
@@ -84,3 +88,8 @@ def demand_series_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series of two weeks or more, split into trend, weekday pattern and residual."""
     return decompose(gapless_sales(spark, data_dir), DEMAND, period=7)
+
+
+def demand_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' autocorrelation at each lag up to two years, for choosing lag features and seasonal periods."""
+    return autocorrelations(daily_sales(spark, data_dir), DEMAND, LONGEST_LAG)

@@ -228,3 +228,18 @@ SELECT *,
        {", ".join(f"if(month(sale_date) = {n}, 1, 0) AS month_{n}" for n in range(1, 13))}
 FROM (SELECT * FROM demand_history UNION ALL BY NAME SELECT * FROM demand_future)
 """
+
+DEMAND_AUTOCORRELATION = f"""
+WITH {_SALES},
+centred AS (
+    SELECT store, item, row_number() OVER (series ORDER BY sale_date) AS n, units - avg(units) OVER series AS deviation,
+           min(units) OVER series < max(units) OVER series AS varies
+    FROM sales WINDOW series AS (PARTITION BY store, item)
+),
+spreads AS (SELECT store, item, sum(deviation * deviation) FILTER (varies) AS squares FROM centred GROUP BY ALL)
+SELECT store, item, (now.n - past.n)::INT AS lag_rows, count(*) AS pair_count,
+       sum(now.deviation * past.deviation) / any_value(squares) AS autocorrelation
+FROM centred AS now JOIN centred AS past USING (store, item) JOIN spreads USING (store, item)
+WHERE now.n - past.n BETWEEN 1 AND 728 AND now.deviation IS NOT NULL AND past.deviation IS NOT NULL
+GROUP BY ALL
+"""

@@ -39,3 +39,32 @@ series AS (
 ),{sql_parts.decomposition("route_id", "month_start", "month", 12, "/")}
 SELECT * FROM components
 """
+
+
+def _dependence(swing: str) -> str:
+    return f"if(least(stddev_pop({swing}), stddev_pop(trend)) < 1e-6, 0, corr({swing}, trend))"
+
+
+ROUTE_SEASONAL_ADJUSTMENT_JOB = f"""
+WITH {_REPORT},
+series AS (
+    SELECT route_id, month_start, total_passengers::DOUBLE AS observed
+    FROM dated JOIN report USING (route_id) WHERE is_regular AND row_count >= 24
+),
+additive AS (WITH {sql_parts.decomposition("route_id", "month_start", "month", 12, "-")} SELECT * FROM components),
+multiplicative AS ({DECOMPOSE_MULTIPLICATIVE}),
+forms AS (
+    SELECT *, if(abs(additive_dependence) - abs(multiplicative_dependence) > 1e-6, 'multiplicative', 'additive') AS model
+    FROM (SELECT route_id, {_dependence("abs(observed - trend)")} AS additive_dependence FROM additive GROUP BY ALL)
+    LEFT JOIN (
+        SELECT route_id, {_dependence("abs(observed / trend - 1)")} AS multiplicative_dependence
+        FROM multiplicative GROUP BY ALL
+    ) USING (route_id)
+),
+both_forms AS (
+    SELECT *, observed - seasonal AS adjusted, 'additive' AS model FROM additive
+    UNION ALL SELECT *, observed / seasonal, 'multiplicative' FROM multiplicative
+)
+SELECT route_id, month_start, observed, seasonal, adjusted, model, additive_dependence, multiplicative_dependence
+FROM both_forms JOIN forms USING (route_id, model)
+"""
