@@ -15,10 +15,6 @@ from tidecast.sources.filesystem import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# For each session and overridden setting: its own value, and then those of the blocks still open.
-_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
-_overrides_lock = threading.Lock()
-
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application lives on this machine."""
@@ -65,17 +61,19 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     Blocks of several threads may end in any order. The latest one still open decides, and the last to
     end puts back the session's own value.
     """
-    with _overrides_lock:
-        values = _overrides.setdefault((spark, name), [spark.conf.get(name, None)])
+    # For each overridden setting, the session keeps its own value and then those of the blocks still open.
+    lock, overrides = vars(spark).setdefault("_tidecast_overrides", (threading.Lock(), {}))
+    with lock:
+        values = overrides.setdefault(name, [spark.conf.get(name, None)])
         values.append(value)
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        with _overrides_lock:
+        with lock:
             del values[-1 - values[::-1].index(value)]
             if len(values) == 1:
-                del _overrides[spark, name]
+                del overrides[name]
             if values[-1] is None:
                 spark.conf.unset(name)
             else:
