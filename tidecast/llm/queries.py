@@ -9,6 +9,8 @@ from tidecast.llm import embedding_dedup, line_dedup, mixing, sharding, simhash
 from tidecast.llm.katz import KatzModel
 from tidecast.llm.neighbours import NeighbourIndex
 from tidecast.llm.packing import HarmonicPacker
+from tidecast.llm.resampling import HashedNgrams, ImportanceModel
+from tidecast.llm.sentence_pieces import read_piece_model
 from tidecast.llm.text import fold_of
 from tidecast.llm.tokens import read_tokenizer
 from tidecast.llm.toxicity import THRESHOLD, ToxicityModel
@@ -21,6 +23,11 @@ QUERY_EVERY = 20
 NEAREST = 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 24
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+RESAMPLING_FEATURES = HashedNgrams(longest_run=1, buckets=10_000)
+RESAMPLING_PERCENT = 10
+RESAMPLING_MIN_WORDS = 20
+RESAMPLING_SEED = 2024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +108,21 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one up to two edits or 5%, and what was removed."""
     report = line_dedup.line_report(read_table(spark, data_dir, "documents"))
     return report.select("doc_id", F.array_size("removed").cast("bigint").alias("n_removed"), "text", "removed")
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of those ids and of the text that they decode to."""
+    return read_piece_model(PIECE_MODEL_FILE).round_trip(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.octet_length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def importance_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the ``benchmark`` texts, and its rank if it is in the tenth that is drawn."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ImportanceModel.fit(docs, read_table(spark, data_dir, "benchmark"), RESAMPLING_FEATURES)
+    drawn = model.resample(docs, RESAMPLING_PERCENT, RESAMPLING_MIN_WORDS, RESAMPLING_SEED)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
