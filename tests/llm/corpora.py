@@ -8,6 +8,7 @@ import re
 from collections.abc import Hashable, Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +65,10 @@ def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
 
 
 def levenshtein(one: str, other: str) -> int:
-    above = list(range(len(other) + 1))
+    """The whole distance matrix, a row at a time. A running minimum adds the insertions."""
+    theirs, places = np.array([*map(ord, other)]), np.arange(len(other) + 1)
+    row = places
     for number, letter in enumerate(one, 1):
-        row = [number]
-        for place, theirs in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != theirs)))
-        above = row
-    return above[-1]
+        from_above = np.concatenate([[number], np.minimum(row[1:] + 1, row[:-1] + (theirs != ord(letter)))])
+        row = np.minimum.accumulate(from_above - places) + places
+    return int(row[-1])

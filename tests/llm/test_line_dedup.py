@@ -3,8 +3,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from tests.llm.corpora import documents, levenshtein, odd_documents, prose
-from tidecast.llm.edit_distance import bounded_distance
+from tidecast.llm.edit_distance import Strings, bounded_distance
 from tidecast.llm.line_dedup import drop_repeated_lines, line_report
 
 
@@ -23,11 +27,30 @@ def test_the_banded_distance_equals_the_full_one_up_to_its_bound():
         assert bounded_distance(one, other, bound) == min(levenshtein(one, other), bound + 1)
 
 
-def test_removals_match_brute_force_even_in_crowded_buckets(spark, hot_groups):
+def test_pairs_measured_together_have_their_full_distance_up_to_the_bound():
+    draw = random.Random(1)
+    ones = ["".join(draw.choices("abé🎉\0", k=draw.randrange(draw.choice([9, 300])))) for _ in range(1500)]
+    others = [edited(draw, one, draw.randrange(draw.choice([4, 70]))) for one in ones]
+    bounds, numbers = np.array([draw.randrange(draw.choice([5, 60])) for _ in ones]), np.arange(len(ones))
+    found = Strings(pa.array(ones + others)).distances(numbers, numbers + len(ones), bounds)
+    assert list(found) == list(np.minimum([*map(levenshtein, ones, others)], bounds + 1))
+
+
+def is_near(one, other):
+    shorter = min(len(one), len(other))
+    allowed = max(min(2, shorter // 10), shorter // 20)
+    return abs(len(one) - len(other)) <= allowed and levenshtein(one, other) <= allowed
+
+
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 8], ids=["roomy", "overfull"])
+def test_removals_match_brute_force_even_in_crowded_buckets(spark, hot_groups, monkeypatch, filter_bytes):
+    monkeypatch.setattr("tidecast.llm.line_candidates._MOST_PASSES", 2)
     draw = random.Random(10)
-    seeds = ["".join(draw.choices("abcé🎉", k=length)) for length in range(17, 32)] + ["a" * 24]
+    seeds = ["".join(draw.choices("abcé🎉", k=length)) for length in range(7, 32)] + ["a" * 24]
     pool = [edited(draw, draw.choice(seeds), draw.randrange(4)) for _ in range(260)] + ["", " ", "ok", "ok\r", "oh"] * 4
     pool += [f"posted on page {draw.randrange(10**5, 10**5 + 3000)}" for _ in range(70)]
+    template = prose(draw, 25) + " {} " + prose(draw, 5)
+    pool += [template.format("".join(draw.choices("0123456", k=11))) for _ in range(40)]
     draw.shuffle(pool)
     texts = [pool[at : at + 7] for at in range(0, len(pool), 7)]
 
@@ -35,14 +58,13 @@ def test_removals_match_brute_force_even_in_crowded_buckets(spark, hot_groups):
     for id_, lines in enumerate(texts):
         removed = {}
         for number, line in enumerate(map(str.strip, lines)):
-            similar = (old for old in firsts if min(len(old), len(line)) >= 20 and abs(len(old) - len(line)) <= 2)
-            source = line if line in firsts else next((old for old in similar if levenshtein(old, line) <= 2), None)
+            source = line if line in firsts else next((old for old in firsts if is_near(old, line)), None)
             if source:
                 removed[number] = (number, *firsts[source], levenshtein(source, line))
             firsts.setdefault(line, (id_, number))
         expected.append((id_, "\n".join(line for n, line in enumerate(lines) if n not in removed), [*removed.values()]))
     docs = documents(spark, [(id_, "\n".join(lines)) for id_, lines in enumerate(texts)])
-    assert sorted(line_report(docs, block_rows=8).collect()) == expected
+    assert sorted(line_report(docs, block_rows=8, filter_bytes=filter_bytes).collect()) == expected
 
 
 def test_a_long_line_with_one_word_replaced_goes(spark):
@@ -52,8 +74,7 @@ def test_a_long_line_with_one_word_replaced_goes(spark):
     assert sorted(report.collect()) == [(1, one, []), (2, "its own line", [(0, 1, 0, 8)])]
 
 
-def test_the_allowance_grows_with_the_shorter_line_wherever_the_edits_fall(spark, monkeypatch):
-    monkeypatch.setattr("tidecast.llm.line_dedup._LEAST_LETTERS_PER_PASS", 150_000)
+def test_the_allowance_grows_with_the_shorter_line_wherever_the_edits_fall(spark):
     draw, rows, expected = random.Random(3), [], {}
     for id_, length in enumerate([*range(22, 700), 2000, 2001, 2002, 2003, 2004, 7000, 7001, 7002]):
         line, edits = "".join(draw.choices("cdefghij", k=length)), max(2, length // 20) + (id_ % 7 == 0)
@@ -62,9 +83,9 @@ def test_the_allowance_grows_with_the_shorter_line_wherever_the_edits_fall(spark
         shifted = line[edits // 2 :] + "x" * (edits - edits // 2)
         other = [spread, shifted, "x" * edits + line, line + "x" * edits, edited(draw, line, edits)][id_ % 5]
         rows.append((id_, "\n".join(draw.sample([line, other], 2))))
-        distance = bounded_distance(line, other, edits)
+        distance = levenshtein(line, other)
         expected[id_] = [(1, id_, 0, distance)] * (distance <= max(2, min(length, len(other)) // 20))
-    assert dict(line_report(documents(spark, rows)).drop("text").collect()) == expected
+    assert dict(line_report(documents(spark, rows), filter_bytes=10_000).drop("text").collect()) == expected
 
 
 def test_odd_rows_keep_their_columns_and_only_emptied_ones_go(spark):

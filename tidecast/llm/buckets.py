@@ -24,7 +24,7 @@ from tidecast.operators.skew import join_lookup, task_count
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], Iterable[Sequence[object]]]
 
 BLOCK_ROWS = 1024
-_TILE = ("bucket", "low_block", "high_block")
+TILE = ("bucket", "low_block", "high_block")
 _RESULTS_PER_BATCH = 256
 
 
@@ -38,6 +38,17 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     return join_lookup(entries, sizes.filter("used AND bucket_size > 1").drop("used"), ["bucket"])
 
 
+def in_tiles(shared: DataFrame, member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Copy each of :func:`shared_entries` to the tiles of its ``block``, and give each ``TILE`` to one task."""
+    blocks = F.ceil(F.col("bucket_size") / block_rows)
+    copies = shared.withColumn("block", F.pmod(F.xxhash64(member), blocks))
+    copies = copies.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    tiles = copies.withColumns(
+        {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    ).drop("partner", "bucket_size")
+    return tiles.repartition(task_count(tiles), *TILE)
+
+
 def compare_in_tiles(
     shared: DataFrame, member: str, compare: Comparison, results: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -45,12 +56,6 @@ def compare_in_tiles(
 
     The column ``member`` tells the entries of a bucket apart, and each block is sorted by it.
     """
-    blocks = F.ceil(F.col("bucket_size") / block_rows)
-    copies = shared.withColumn("block", F.pmod(F.xxhash64(member), blocks))
-    copies = copies.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tiles = copies.withColumns(
-        {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    ).drop("partner", "bucket_size")
     schema = to_arrow_schema(StructType.fromDDL(results))
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,18 +68,27 @@ def compare_in_tiles(
         if found:
             yield pa.concat_batches(found)
 
-    ordered = tiles.repartition(task_count(tiles), *_TILE).sortWithinPartitions(*_TILE, "block", member)
+    ordered = in_tiles(shared, member, block_rows).sortWithinPartitions(*TILE, "block", member)
     return ordered.mapInArrow(compare_tiles, results)
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unfinished = []
+def tile_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut rows that are sorted by ``TILE`` into batches of whole tiles, each with the rows where those start."""
+    rows, starts = None, []
     for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        starts = run_starts(*[rows[name].to_numpy() for name in _TILE]).tolist()
-        yield from (rows.slice(start, end - start) for start, end in pairwise(starts))
-        unfinished = [rows.slice(start) for start in starts[-1:]]
-    yield from unfinished
+        if rows is not None:
+            last = starts[-1]
+            if last:
+                yield rows[:last], starts[:-1]
+            batch = pa.concat_batches([rows[last:], batch])
+        rows, starts = batch, run_starts(*[batch[name].to_numpy() for name in TILE])
+    if rows is not None:
+        yield rows, starts
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, starts in tile_runs(batches):
+        yield from (rows.slice(start, end - start) for start, end in pairwise([*starts.tolist(), len(rows)]))
 
 
 def _sides(tile: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:

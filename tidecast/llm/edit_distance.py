@@ -4,7 +4,112 @@ from __future__ import annotations
 
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tidecast.llm.arrays import offsets_of
+from tidecast.llm.text import slices, utf8_buffers
+
 _NARROW_BAND = 256
+# The diagonals of this bound fit into one machine word.
+_WORD_BOUND = 31
+_COLUMNS_PER_STEP = 16
+_MARGIN = 128
+_PAIRS_AT_ONCE = 4096
+# For fewer pairs than this, Python's own integers are faster than arrays.
+_LEAST_PAIRS_AT_ONCE = 8
+
+
+class Strings:
+    """The code points of some strings, end to end, for measuring many pairs of them at once."""
+
+    def __init__(self, strings: pa.Array) -> None:
+        margin = "\0" * _MARGIN
+        text = "".join([margin, str(utf8_buffers(strings)[0].data, "utf-8"), margin])
+        self.letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        self.lengths = pc.utf8_length(strings).to_numpy().astype(np.int64)
+        self.offsets = _MARGIN + offsets_of(self.lengths)
+        bigrams = np.concatenate([self._count_bigrams(rows) for rows in slices(strings, 1 << 16)])
+        self._histograms = bigrams.reshape(-1, 16, 16).sum(axis=2, dtype=np.int32), bigrams
+
+    def _count_bigrams(self, rows: slice) -> np.ndarray:
+        """Each string's pairs of neighbouring letters, by their lowest four bits. The last is followed by 0."""
+        offsets, lengths = self.offsets[rows.start : rows.stop + 1], self.lengths[rows]
+        codes = self.letters[offsets[0] : offsets[-1] + 1].astype(np.uint8)
+        bins = codes[:-1] << 4 | codes[1:] & 0x0F
+        bins[offsets[1:][lengths > 0] - offsets[0] - 1] &= 0xF0
+        counts = np.bincount(np.repeat(256 * np.arange(len(lengths)), lengths) + bins, minlength=256 * len(lengths))
+        return counts.astype(np.int32).reshape(-1, 256)
+
+    def distances(self, ones: np.ndarray, others: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """:func:`bounded_distance` for each pair of the strings with these numbers."""
+        found, gaps = bounds + 1, np.abs(self.lengths[ones] - self.lengths[others])
+        left = np.flatnonzero(gaps <= bounds)
+        # An edit moves at most twice the size of an n-gram, counting both histogram bins and length.
+        for size, counts in enumerate(self._histograms, 1):
+            moved = [np.abs(counts[ones[some]] - counts[others[some]]).sum(axis=1) for some in _portions(left)]
+            left = left[np.concatenate(moved) + gaps[left] <= 2 * size * bounds[left]]
+        for some in _portions(left):
+            found[some] = self._measure(np.array([ones[some], others[some]]), bounds[some])
+        return found
+
+    def _measure(self, pairs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        starts, ends = self.offsets[pairs], self.offsets[pairs + 1]
+        starts += _agreeing(self.letters, starts, (ends - starts).min(axis=0))
+        ends -= _agreeing(self.letters[::-1], len(self.letters) - ends, (ends - starts).min(axis=0))
+        narrow = np.minimum(bounds, _WORD_BOUND)
+        found = _banded_together(self.letters, starts, ends - starts, narrow)
+        for pair in np.flatnonzero((found < 0) | (narrow < found) & (narrow < bounds)):
+            one, other = (self.letters[a:b].tobytes().decode("utf-32-le") for a, b in zip(starts[:, pair], ends[:, pair]))
+            found[pair] = bounded_distance(one, other, int(bounds[pair]))
+        return np.minimum(found, bounds + 1)
+
+
+def _portions(pairs: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(pairs, 1 + len(pairs) // _PAIRS_AT_ONCE)
+
+
+def _agreeing(letters: np.ndarray, starts: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """For each two ``starts``, for how many letters they agree, up to ``most``."""
+    windows, agreed, going = sliding_window_view(letters, 64), np.zeros(len(most), np.int64), np.flatnonzero(most)
+    while len(going):
+        differs = np.not_equal(*windows[starts[:, going] + agreed[going]])
+        parted = differs.any(axis=1)
+        agreed[going] += np.where(parted, differs.argmax(axis=1), 64)
+        going = going[~parted & (agreed[going] < most[going])]
+    return np.minimum(agreed, most)
+
+
+def _banded_together(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """:func:`_banded` for many pairs in step, a machine word each. The last few to finish are left at -1.
+
+    A distance beyond its bound comes out as some number beyond it. The band also covers letters outside
+    its string, but no cell on the last diagonal depends on them.
+    """
+    band, upper_half = np.uint64((2 << 2 * _WORD_BOUND) - 1), np.uint64((1 << _WORD_BOUND) - 1)
+    windows, distances = sliding_window_view(letters, 63 + _COLUMNS_PER_STEP), np.abs(lengths[0] - lengths[1])
+    going, column = np.flatnonzero((distances <= bounds) & (lengths[1] > 0)), 0
+    rises, falls = np.full(len(going), band ^ upper_half), np.full(len(going), upper_half)
+    while len(going) >= _LEAST_PAIRS_AT_ONCE:
+        (row_starts, column_starts), (rows, columns) = starts[:, going] + column, lengths[:, going]
+        beside = sliding_window_view(windows[row_starts - _WORD_BOUND], 64, axis=1)
+        is_equal = beside == windows[column_starts, :_COLUMNS_PER_STEP, None]
+        masks = np.packbits(is_equal, bitorder="little").view("<u8").reshape(len(going), -1).T.copy()
+        for equal in masks:
+            as_diagonal = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+            above_left, below_left = falls | ~(as_diagonal | rises), as_diagonal & rises
+            rises = (below_left | ~(as_diagonal >> 1 | above_left)) & band
+            falls = as_diagonal >> 1 & above_left
+            equal[:] = as_diagonal
+        grows = masks >> (_WORD_BOUND + rows - columns).view(np.uint64) & 1 == 0
+        distances[going] += (grows & (column + np.arange(_COLUMNS_PER_STEP)[:, None] < columns)).sum(axis=0)
+        column += _COLUMNS_PER_STEP
+        goes_on = (column < columns) & (distances[going] <= bounds[going])
+        going, rises, falls = going[goes_on], rises[goes_on], falls[goes_on]
+    distances[going] = -1
+    return distances
 
 
 def bounded_distance(one: str, other: str, bound: int) -> int:

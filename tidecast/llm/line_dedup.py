@@ -1,9 +1,7 @@
 """Removing lines that nearly repeat across a corpus, by a segment-partition join.
 
-A line is allowed edits in proportion to its length. Cut one segment more than that from it: so many
-edits must leave one of them whole (Li et al., 2011). Each distinct line indexes its segments under its
-band of lengths, and probes the bands of its own and slightly smaller lengths with every substring that
-could be such a segment. Lines that meet are verified by their edit distance. No match is missed.
+Exact repeats collapse first. The distinct lines that share a segment then meet in buckets
+(:mod:`tidecast.llm.line_candidates`), where their edit distance is verified. No match is missed.
 
 Lines end at line feeds, and are compared without the white space around them. They are ordered by
 ``doc_id``, null first, and then by position. A line goes if an earlier one is near enough, whether or
@@ -13,9 +11,7 @@ not that one stays. Blank lines always stay. Rows equal in id and text are one d
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,102 +20,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm import parcels
-from tidecast.llm.arrays import offsets_of, order_of, owners_of, ranges, run_starts
-from tidecast.llm.buckets import BLOCK_ROWS, compare_in_tiles, shared_entries
-from tidecast.llm.edit_distance import bounded_distance
+from tidecast.llm.arrays import offsets_of, owners_of
+from tidecast.llm.buckets import BLOCK_ROWS, TILE, in_tiles
+from tidecast.llm.line_candidates import FILTER_BYTES, candidate_buckets
+from tidecast.llm.line_matches import earliest_matches
+from tidecast.llm.segments import Tolerance
 from tidecast.llm.text import batches_of, slices, whole_text
 from tidecast.operators.skew import join_lookup, lookup_size
 from tidecast.workspace import Scratch, materialize
 
-# Two lines are near within MAX_EDITS, or within EDIT_PERCENT of the shorter one's length if that is more.
-MAX_EDITS = 2
-EDIT_PERCENT = 5
-# A few edits change the meaning of a short line, so shorter ones go only if they repeat exactly.
-MIN_CHARS = 20
-
 _WHITE_SPACE = " \t\r\x0b\x0c"
 _DOCUMENT = ("doc_id", "version")
 _PLACE = "struct<doc_id: bigint, version: bigint, line_no: int>"
-_ENTRY = "bucket bigint, number bigint, indexed boolean"
-_BASE = 0x9E3779B97F4A7C15
-_HISTOGRAM_BINS = 64
-_PAIRS_PER_STEP = 4096
-_LETTERS_PER_SHARD = 3_000_000
-# Keys take several times the room of their lines, so a large corpus shuffles them in about so many passes.
-_PASSES = 10
-_LEAST_LETTERS_PER_PASS = 15_000_000
-# The first segment of each zone. Late segments can move so far that they share their probes.
-_ZONES = np.concatenate([np.arange(16), 1 << np.arange(4, 33)])
+_BATCH_BYTES = 4 << 20
 
 
 def _documents(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), *columns)
 
 
-@dataclass(frozen=True)
-class _Tolerance:
-    """How far apart near lines may be."""
-
-    max_edits: int
-    edit_percent: int
-    min_chars: int
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_edits < self.min_chars:
-            raise ValueError("max_edits must be 0 or more, and less than min_chars")
-        if not 0 <= self.edit_percent < 100:
-            raise ValueError("edit_percent must be 0 or more, and less than 100")
-
-    def edits(self, lengths: np.ndarray) -> np.ndarray:
-        return np.maximum(self.max_edits, lengths * self.edit_percent // 100)
-
-    def bands(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each band's least length, and a width at which all segments fit into any of its lines."""
-        edges = [self.min_chars]
-        while edges[-1] < 1 << 31:
-            edges.append(edges[-1] + 1 + edges[-1] // 6)
-        least = np.array(edges)
-        widths = np.minimum(least // (self.max_edits + 1), 100 * least // (least * self.edit_percent + 100))
-        return least, np.maximum(widths, 1)
-
-
-def _segment_keys(lines: pa.Array, tolerance: _Tolerance, bands: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each probe of ``bands``: a hash of substring, band and zone, its row, and whether it is a segment there.
-
-    Some whole segment has no more edits before it than segments, and no more after it than segments,
-    which bounds how far it can have moved in a line that is no shorter. The hash is a polynomial modulo
-    2^64, read off prefix sums. A collision only adds a candidate.
-    """
-    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-    edits, (least, widths) = tolerance.edits(lengths), tolerance.bands()
-    low_band, own_band = (np.maximum(np.searchsorted(least, n, "right") - 1, 0) for n in (lengths - edits, lengths))
-    row, band = owners_of(own_band - low_band + 1), ranges(low_band, own_band - low_band + 1)
-    zones = np.searchsorted(_ZONES, edits[row], "right") * np.isin(band, bands)
-    row, band, zone = np.repeat(row, zones), np.repeat(band, zones), ranges(0, zones)
-    width, first, last = widths[band], _ZONES[zone], np.minimum(_ZONES[zone + 1] - 1, edits[row])
-    earliest = first * width - np.minimum(first, edits[row] - first)
-    counts = np.maximum(np.minimum(last * width + last, lengths[row] - width) - earliest + 1, 0)
-
-    letters = np.frombuffer("".join([" ", *lines.to_numpy(zero_copy_only=False)]).encode("utf-32-le"), np.uint32)
-    sums = np.cumsum(_powers(_BASE, len(letters)) * letters)
-    starts = ranges(offsets_of(lengths)[row] + earliest, counts)
-    keys = sums[starts + np.repeat(width, counts)] - sums[starts]
-    keys *= _powers(pow(_BASE, -1, 2**64), len(letters))[starts]
-    keys += np.repeat((band * len(_ZONES) + zone).view(np.uint64), counts)
-
-    segments = (last - first + 1) * (band == own_band[row])
-    window, is_own = owners_of(segments), np.zeros(len(keys), bool)
-    is_own[offsets_of(counts)[window] + ranges(first, segments) * width[window] - earliest[window]] = True
-    return keys, np.repeat(row, counts), is_own
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    """The first powers of ``base`` modulo 2^64, as the products of two short tables."""
-    coarse, fine = (np.uint64(base) ** np.arange(*span, dtype=np.uint64) for span in ((0, count, 512), (512,)))
-    return np.outer(coarse, fine).ravel()[:count]
-
-
 def _describe_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``place``, the 128-bit digest and the ``length`` of each ``line`` that is not blank."""
     for batch in batches:
@@ -135,75 +54,15 @@ def _describe_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch(columns, ["place", "high", "low", "length", "line"])
 
 
-def _deal_keys(
-    tolerance: _Tolerance, bands: range, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Parcels of each line's distinct keys. A ``member`` is the line's number, and a bit for its own segments."""
-    for batch in batches:
-        parts = []
-        for rows in slices(batch["line"], 1 << 17):
-            keys, owners, is_own = _segment_keys(batch["line"][rows], tolerance, bands)
-            parts.append((keys, (batch["number"][rows].to_numpy() << 1)[owners] | is_own))
-        keys, members = map(np.concatenate, zip(*parts))
-        order = order_of(keys)
-        keys, members = keys[order], members[order]
-        starts = run_starts(keys, members >> 1)
-        entries = {"key": keys[starts], "member": np.maximum.reduceat(members, starts)}
-        yield from parcels.deal(entries, shards).to_batches()
-
-
-def _keep_shared(dealt: pa.Table) -> pa.Table:
-    """The members of the keys that one line indexes and another has too, with each key's least one as ``bucket``."""
-    entries = parcels.opened(dealt, "key", "member")
-    order = order_of(entries["key"])
-    keys = entries["key"][order]
-    starts, lasts = np.flatnonzero(np.diff(keys[1:] == keys[:-1], prepend=False, append=False)).reshape(-1, 2).T
-    sizes = lasts - starts + 1
-    members, owners = entries["member"][order[ranges(starts, sizes)]], owners_of(sizes)
-    is_used = np.bincount(owners, members & 1, len(sizes)) > 0
-    members, sizes = members[is_used[owners]], sizes[is_used]
-    leaders = np.repeat(np.minimum.reduceat(members >> 1, offsets_of(sizes)[:-1]), sizes)
-    return pa.table({"bucket": leaders, "number": members >> 1, "indexed": (members & 1).astype(bool)})
-
-
-def _passes(lines: DataFrame, tolerance: _Tolerance) -> Iterator[tuple[range, Column, int]]:
-    """Runs of bands of about equal weight, each with the test for the lines that probe it, and their letters."""
-    sizes, (least, _) = lines.groupBy("length").agg(F.sum("length")).toArrow(), tolerance.bands()
-    lengths, letters = (column.to_numpy() for column in sizes.columns)
-    weights = np.bincount(np.searchsorted(least, lengths, "right") - 1, letters).astype(np.int64)
-    starts = run_starts(offsets_of(weights)[:-1] // max(weights.sum() // _PASSES, _LEAST_LETTERS_PER_PASS))
-    for start, stop in pairwise([*starts.tolist(), len(weights)]):
-        shortest, longest = int(least[start]), int(least[stop] - 1 + tolerance.edits(least[stop] - 1))
-        probing = int(letters[(shortest <= lengths) & (lengths <= longest)].sum())
-        yield range(start, stop), F.col("length").between(shortest, longest), probing
-
-
-def _candidates(lines: DataFrame, tolerance: _Tolerance, scratch: Scratch) -> DataFrame:
-    """The lines that meet in each bucket. Near copies share many keys, so keys with the same least line are pooled."""
-    parts = [lines.sparkSession.createDataFrame([], _ENTRY).limit(0)]
-    for bands, is_probing, letters in _passes(lines, tolerance):
-        deal = partial(_deal_keys, tolerance, bands, 1 + letters // _LETTERS_PER_SHARD)
-        dealt = lines.filter(is_probing).select("number", "line").mapInArrow(deal, parcels.schema("key", "member"))
-        parts.append(scratch.store(dealt.groupBy("shard").applyInArrow(_keep_shared, _ENTRY)))
-    members = reduce(DataFrame.union, parts).groupBy("bucket", "number").agg(F.max("indexed").alias("indexed"))
-    return shared_entries(scratch.store(members))
-
-
 def repeated_lines(
-    docs: DataFrame,
-    max_edits: int = MAX_EDITS,
-    min_chars: int = MIN_CHARS,
-    block_rows: int = BLOCK_ROWS,
-    edit_percent: int = EDIT_PERCENT,
+    docs: DataFrame, tolerance: Tolerance = Tolerance(), block_rows: int = BLOCK_ROWS, filter_bytes: int = FILTER_BYTES
 ) -> DataFrame:
     """The ``place`` of each line that repeats an earlier one, that ``source``, and the ``edits`` between.
 
-    The source of an exact repeat is the line's first occurrence. For any other it is the earliest line
-    within ``max_edits``, or within ``edit_percent`` of the shorter one's length, rounded down, if that
-    is more. Both must have ``min_chars`` code points or more.
+    The source of an exact repeat is the line's first occurrence, and that of any other the earliest line
+    within ``tolerance``. The two sizes bound memory, and change no result.
     """
-    tolerance = _Tolerance(max_edits, edit_percent, min_chars)
-    with Scratch("lines") as scratch, batches_of(docs.sparkSession, _LETTERS_PER_SHARD):
+    with Scratch("lines") as scratch, batches_of(docs.sparkSession, _BATCH_BYTES):
         texts = _documents(docs, whole_text().alias("text"))
         lines = texts.mapInArrow(_describe_lines, f"place {_PLACE}, high bigint, low bigint, length int, line string")
         lines = scratch.store(lines.withColumn("number", F.monotonically_increasing_id()))
@@ -214,67 +73,17 @@ def repeated_lines(
         sourced = join_lookup(lines, firsts, ["high", "low"], "left", lookup_size(firsts))
         exact = sourced.filter("source != place").select("place", "source", F.lit(0).alias("edits"))
 
-        keyed = sourced.filter("source IS NULL OR source_number = number").filter(F.col("length") >= min_chars)
-        entries = _candidates(keyed, tolerance, scratch)
+        distinct = sourced.filter("source IS NULL OR source_number = number")
+        entries = candidate_buckets(distinct, tolerance, scratch, filter_bytes)
         wanted = join_lookup(lines.select("number", "place", "line"), entries.select("number").distinct(), ["number"])
-        verify, matches = partial(_earliest_matches, tolerance), f"place {_PLACE}, source {_PLACE}, edits int"
-        near = compare_in_tiles(entries.join(wanted, "number").drop("number"), "place", verify, matches, block_rows)
+        tiles = in_tiles(entries.join(wanted, "number").drop("number"), "place", block_rows)
+        near = tiles.sortWithinPartitions(*TILE, "place").mapInArrow(
+            partial(earliest_matches, tolerance), f"place {_PLACE}, source {_PLACE}, edits int"
+        )
         earliest = near.groupBy("place").agg(F.min(F.struct("source", "edits")).alias("match"))
         return materialize(exact.union(earliest.select("place", "match.*")), "repeated-lines")
 
 
-def _earliest_matches(
-    tolerance: _Tolerance, left: pa.RecordBatch, right: pa.RecordBatch, wanted: np.ndarray
-) -> Iterator[tuple]:
-    """For each line of a tile, the earliest line before it there that is near enough."""
-    ours = _Block(left)
-    theirs = ours if right is left else _Block(right)
-    bounds = tolerance.edits(np.minimum(ours.lengths[:, None], theirs.lengths))
-    gaps = np.abs(ours.lengths[:, None] - theirs.lengths)
-    wanted = wanted & (gaps <= bounds)
-    pairs = np.array(np.nonzero(wanted))
-    for start in range(0, pairs.shape[1], _PAIRS_PER_STEP):
-        rows, columns = pairs[:, start : start + _PAIRS_PER_STEP]
-        # An edit changes two bins of a letter histogram by one each, or else one bin and the length.
-        changes = np.abs(ours.histograms[rows] - theirs.histograms[columns]).sum(axis=1) + gaps[rows, columns]
-        wanted[rows, columns] = changes <= 2 * bounds[rows, columns]
-    if not wanted.any():
-        return
-    matches = [*ours.matches_in(theirs, wanted, bounds), *theirs.matches_in(ours, wanted.T, bounds.T)]
-    if matches:
-        yield tuple(zip(*matches))
-
-
-class _Block:
-    """The lines on one side of a tile, in corpus order."""
-
-    def __init__(self, rows: pa.RecordBatch) -> None:
-        self.rows, self.lines = rows, rows["line"].to_pylist()
-        self.lengths = np.array([*map(len, self.lines)], np.int64)
-        letters = np.frombuffer("".join(self.lines).encode("utf-32-le"), np.uint32)
-        bins = owners_of(self.lengths) * _HISTOGRAM_BINS + letters % _HISTOGRAM_BINS
-        counts = np.bincount(bins, minlength=len(rows) * _HISTOGRAM_BINS)
-        self.histograms = counts.astype(np.int32).reshape(-1, _HISTOGRAM_BINS)
-
-    @cached_property
-    def places(self) -> list[dict]:
-        return self.rows["place"].to_pylist()
-
-    @cached_property
-    def order(self) -> list[tuple]:
-        return [(p["doc_id"] is not None, p["doc_id"] or 0, p["version"], p["line_no"]) for p in self.places]
-
-    def matches_in(self, other: _Block, wanted: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        for row in np.flatnonzero(wanted.any(axis=1)):
-            for column in np.flatnonzero(wanted[row]):
-                if other.order[column] >= self.order[row]:
-                    break
-                bound = int(bounds[row, column])
-                if (edits := bounded_distance(self.lines[row], other.lines[column], bound)) <= bound:
-                    yield self.places[row], other.places[column], edits
-                    break
-
-
 def _cleaned(docs: DataFrame, repeats: DataFrame, *columns: Column) -> DataFrame:
     removal = F.struct(
         "place.line_no",
@@ -293,27 +102,22 @@ def _cleaned(docs: DataFrame, repeats: DataFrame, *columns: Column) -> DataFrame
 
 
 def line_report(
-    docs: DataFrame,
-    max_edits: int = MAX_EDITS,
-    min_chars: int = MIN_CHARS,
-    block_rows: int = BLOCK_ROWS,
-    edit_percent: int = EDIT_PERCENT,
+    docs: DataFrame, tolerance: Tolerance = Tolerance(), block_rows: int = BLOCK_ROWS, filter_bytes: int = FILTER_BYTES
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without repeated lines, and the list of lines ``removed``.
 
     A removal has its ``line_no`` from 0, the ``source_doc_id`` and ``source_line_no`` that it repeats,
     and the ``edits`` between them. Null and empty texts come back unchanged, lines of any length are
-    compared whole, repeated rows all get the same result, and an empty table gives no rows.
+    compared whole, and repeated rows all get the same result. Other columns are left out, and an empty
+    table gives no rows.
     """
-    repeats = repeated_lines(docs, max_edits, min_chars, block_rows, edit_percent)
+    repeats = repeated_lines(docs, tolerance, block_rows, filter_bytes)
     return _cleaned(docs, repeats).select("doc_id", "text", "removed")
 
 
-def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, edit_percent: int = EDIT_PERCENT
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """``docs``, with all its columns, after :func:`line_report`. Rows that lose all their words go."""
-    repeats = repeated_lines(docs, max_edits, min_chars, edit_percent=edit_percent)
+    repeats = repeated_lines(docs, tolerance)
     rows = _cleaned(docs, repeats, F.struct("*").withField("text", F.lit("")).alias("row"))
     is_left = (F.array_size("removed") == 0) | (F.btrim("text", F.lit(_WHITE_SPACE + "\n")) != "")
     return rows.filter(is_left).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
