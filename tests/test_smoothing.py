@@ -208,3 +208,13 @@ def test_weekly_demand_forecast(spark, odd_dir):
         assert_allclose(rows["yhat"], forecast(y, candidates[first_best(errors)]), atol=1e-9)
         assert_allclose(rows["holdout_mae"], errors[first_best(errors)], atol=1e-9)
         assert (pd.Timestamp(rows["sale_date"].min()) - days[key].index.max()).days == 1
+
+
+@pytest.mark.parametrize(("trend", "season"), [(None, None), ("mul", None), ("add", "mul"), ("mul", "mul")])
+def test_advancing_a_model_equals_fitting_it_on_the_longer_series(spark, trend, season):
+    model, y = Smoother(trend, season, 3 if season else 1, "simple"), [20 + 2 * n + 5 * (n % 3) for n in range(16)]
+    weights = dict(zip(model.parameters, (0.6, 0.3, 0.2)))
+    early, whole = (model.fit(packed_panel(spark, {"a": values}), SPEC, **weights) for values in (y[:8], y))
+    advanced = model.advance(early, daily_panel(spark, {"a": y}), SPEC)
+    found, expected = (models.select(model.path(F.lit(4))).first()[0] for models in (advanced, whole))
+    assert found == pytest.approx(expected)

@@ -1,11 +1,10 @@
-"""What the exact one-step errors of a fitted ARIMA model tell about it.
+"""The exact one-step errors of a fitted ARIMA model, their gradients, and the variances of its forecasts.
 
 A lane's settings are its ``sigma2``, its ``mu``, and its coefficients by name: ``ar1``, ``ma1`` and so on.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -18,9 +17,6 @@ Settings = dict[str, np.ndarray]
 Orders = Mapping[str, int]
 
 _DIFFERENCE = 1e-6
-_SINGULAR = 1e-13
-
-_two_sided_normal = np.vectorize(lambda z: math.erfc(abs(z) / math.sqrt(2)), otypes=[float])
 
 
 def term_names(orders: Orders) -> list[str]:
@@ -56,8 +52,8 @@ def _errors(
     return errors / np.sqrt(variances), variances
 
 
-def coefficient_errors(y: np.ndarray, lengths: np.ndarray, settings: Settings, orders: Orders, period: int) -> Settings:
-    """Each term's standard error, from the outer products of the log-densities' gradients, and its p-value."""
+def gradients(y: np.ndarray, lengths: np.ndarray, settings: Settings, orders: Orders, period: int) -> Settings:
+    """For each term, the slope of each differenced value's log-density."""
 
     def log_densities(name: str, change: float) -> np.ndarray:
         residuals, variances = _errors(y, lengths, settings | {name: settings[name] + change}, orders, period)
@@ -66,48 +62,12 @@ def coefficient_errors(y: np.ndarray, lengths: np.ndarray, settings: Settings, o
     names = term_names(orders)
     slopes = [(log_densities(n, _DIFFERENCE) - log_densities(n, -_DIFFERENCE)) / (2 * _DIFFERENCE) for n in names[:-1]]
     slopes.append((_errors(y, lengths, settings, orders, period)[0] ** 2 - 1) / (2 * settings["sigma2"]))
-    scales = np.sqrt(np.nansum(np.square(slopes), axis=1))
-    unit_slopes = np.nan_to_num(np.stack(slopes) / scales[:, None])
-    strengths, directions = np.linalg.eigh(np.einsum("itl,jtl->lij", unit_slopes, unit_slopes))
-    strengths[strengths < _SINGULAR] = np.nan
-    errors = np.sqrt((directions**2 / strengths[:, None]).sum(axis=2)).T / scales
-    return {"std_errors": errors, "p_values": _two_sided_normal(np.stack([settings[n] for n in names]) / errors)}
-
-
-def residual_tests(y: np.ndarray, lengths: np.ndarray, settings: Settings, orders: Orders, period: int) -> Settings:
-    """Tests of the standardised errors for normality, correlation at lag 1, and equal variance at both ends."""
-    residuals, _ = _errors(y, lengths, settings, orders, period)
-    count, time = lengths - len(y) + len(residuals), np.arange(len(residuals))[:, None]
-    centred = residuals - np.nansum(residuals, axis=0) / count
-    second, third, fourth = (np.nansum(centred**power, axis=0) / count for power in (2, 3, 4))
-    skew, kurtosis = third / second**1.5, fourth / second**2
-    jarque_bera = count * (skew**2 + (kurtosis - 3) ** 2 / 4) / 6
-    correlation = np.nansum(centred[1:] * centred[:-1], axis=0) / (count * second)
-    ljung_box = count * (count + 2) * correlation**2 / (count - 1)
-    ends = (count + 1) // 3
-    ratio = np.nansum(residuals**2 * (time >= count - ends), axis=0) / np.nansum(residuals**2 * (time < ends), axis=0)
-    return {
-        "skew": skew,
-        "kurtosis": kurtosis,
-        "jarque_bera": jarque_bera,
-        "jarque_bera_p": np.exp(-jarque_bera / 2),
-        "ljung_box": ljung_box,
-        "ljung_box_p": _two_sided_normal(np.sqrt(ljung_box)),
-        "variance_ratio": ratio,
-        "variance_ratio_p": _two_sided_equal_f(ratio, ends),
-    }
+    return {f"{name}_slope": slope for name, slope in zip(names, slopes)}
 
 
-def _two_sided_equal_f(ratio: np.ndarray, degrees: np.ndarray) -> np.ndarray:
-    """Twice the smaller tail of F(h, h). That is a tail of Student's t with h degrees, a finite series."""
-    sine, cosine = np.abs(ratio - 1) / (ratio + 1), 2 * np.sqrt(ratio) / (ratio + 1)
-    power = degrees % 2
-    term, total = cosine**power, np.zeros(len(ratio))
-    while (power < degrees - 1).any():
-        total += term * (power < degrees - 1)
-        term, power = term * cosine**2 * (power + 1) / (power + 2), power + 2
-    inside = np.where(degrees % 2, (np.arctan2(sine, cosine) + sine * total) * 2 / np.pi, sine * total)
-    return np.clip(1 - inside, 0, 1)
+def one_step_errors(y: np.ndarray, lengths: np.ndarray, settings: Settings, orders: Orders, period: int) -> Settings:
+    """Each differenced value's standardised error."""
+    return {"error": _errors(y, lengths, settings, orders, period)[0]}
 
 
 def forecast_errors(

@@ -42,20 +42,6 @@ def fit_smoothing(
     return fitted
 
 
-def advance_smoothing(
-    y: np.ndarray, lengths: np.ndarray, settings: dict[str, np.ndarray], form: Form
-) -> dict[str, np.ndarray]:
-    """Carry each lane's state through more values. A NaN is taken to be just what was forecast."""
-    weights = _rows(settings, "alpha", "beta", "gamma")
-    state = _rows(settings, "level", "trend", *[f"season{phase}" for phase in range(form.period)])
-    forecasts, trends = np.full((2, *y.shape), np.nan)
-    for now, live in enumerate(live_lanes(lengths)):
-        forecasts[now, :live] = _step(state, now, y[now, :live], weights, form, has_gaps=True)
-        trends[now, :live] = state[1, :live]
-    final = {"final_level": state[0], "final_trend": state[1], "final_season": _next_cycle(state, lengths)}
-    return {"forecasts": forecasts, "trends": trends, **final}
-
-
 def _rows(settings: dict[str, np.ndarray], *names: str) -> np.ndarray:
     return np.stack([settings.get(name, np.zeros(len(settings["alpha"]))) for name in names])
 
@@ -66,15 +52,13 @@ def _next_cycle(state: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return rows_from(np.tile(state[2:], (2, 1)), lengths % period, period)
 
 
-def _step(
-    state: np.ndarray, now: int, values: np.ndarray, weights: np.ndarray, form: Form, has_gaps: bool = False
-) -> np.ndarray:
+def _step(state: np.ndarray, now: int, values: np.ndarray, weights: np.ndarray, form: Form) -> np.ndarray:
     """Correct the leading lanes' states by their errors on ``values``; return what they had forecast."""
     live = len(values)
     level, trend, term = state[0, :live], state[1, :live], state[2 + now % form.period, :live]
     base = level * trend if form.trend_multiplies else level + trend
     forecast = base * term if form.season_multiplies else base + term
-    error = np.where(np.isnan(values), 0, values - forecast) if has_gaps else values - forecast
+    error = values - forecast
     correction = weights[0, :live] * (error / term if form.season_multiplies else error)
     trend += weights[1, :live] * (correction / level if form.trend_multiplies else correction)
     term += weights[2, :live] * (error / base if form.season_multiplies else error)

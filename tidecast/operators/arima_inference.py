@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.functions.tails import two_sided_equal_f, two_sided_normal
 from tidecast.kernels import inference
 from tidecast.kernels.arima import FACTORS
 from tidecast.operators.arima import ORDERS, Arima
@@ -27,6 +29,26 @@ RESIDUAL_TESTS = (
     "variance_ratio",
     "variance_ratio_p",
 )
+# A term whose gradients the others explain to within this share cannot be told apart from them.
+_SINGULAR = 1e-13
+
+
+def _inverted(rows: DataFrame, size: int) -> DataFrame:
+    """Invert each row's positive definite ``matrix``, stored row by row, by sweeping. A singular one becomes nulls."""
+
+    def sweep(matrix: Column, pivot: Column) -> Column:
+        diagonal = pivot * (size + 1)
+        divisor = F.when(matrix[diagonal] > _SINGULAR * F.col("matrix")[diagonal], matrix[diagonal])
+
+        def swept(entry: Column, at: Column) -> Column:
+            row, column = F.floor(at / size).cast("int"), at % size
+            along = F.when(row == pivot, -1.0).otherwise(matrix[row * size + pivot])
+            across = F.when(column == pivot, 1.0).otherwise(matrix[pivot * size + column])
+            return F.when((row == pivot) | (column == pivot), 0.0).otherwise(entry) - along * across / divisor
+
+        return F.transform(matrix, swept)
+
+    return rows.withColumn("matrix", F.aggregate(F.lit(list(range(size))), "matrix", sweep))
 
 
 def _interval(centre: str, prefix: str) -> dict[str, Column]:
@@ -58,19 +80,21 @@ class ArimaInference:
         Terms are named like ``ar1``, ``sma2`` and ``sigma2``. Errors come from the outer products of
         the gradients of each value's exact log-density, and are null where their sum is singular.
         """
-        rows = self._run(inference.coefficient_errors, "std_errors array<double>, p_values array<double>")
+        keys, names = self.spec.keys, inference.term_names(self.orders)
+        slopes = [f"{name}_slope" for name in names]
+        products = [F.sum(F.col(one) * F.col(other)) for one, other in product(slopes, repeat=2)]
+        sums = self._by_period(inference.gradients, slopes).groupBy(*keys, *names).agg(F.array(*products).alias("matrix"))
         terms = [
             F.struct(
                 F.lit(name).alias("term"),
                 F.col(name).alias("estimate"),
-                F.col("std_errors")[place].alias("std_error"),
-                (F.col(name) / F.col("std_errors")[place]).alias("z"),
-                F.col("p_values")[place].alias("p_value"),
+                F.sqrt(F.col("matrix")[place * (len(names) + 1)]).alias("std_error"),
             )
-            for place, name in enumerate(inference.term_names(self.orders))
+            for place, name in enumerate(names)
         ]
-        rows = rows.filter("status = 'ok'").select(*self.spec.keys, F.inline(F.array(*terms)))
-        return rows.withColumns(_interval("estimate", "ci"))
+        rows = _inverted(sums, len(names)).select(*keys, F.inline(F.array(*terms)))
+        z = F.try_divide("estimate", "std_error")
+        return rows.withColumns({"z": z, "p_value": two_sided_normal(z), **_interval("estimate", "ci")})
 
     def residual_tests(self) -> DataFrame:
         """Each 'ok' model with its terms, its number of ``residuals``, and the ``RESIDUAL_TESTS``.
@@ -78,9 +102,31 @@ class ArimaInference:
         They test the standardised one-step errors for normality (Jarque-Bera), for correlation at lag 1
         (Ljung-Box), and for a variance in the last third that differs from that in the first.
         """
-        rows = self._run(inference.residual_tests, ", ".join(f"{name} double" for name in RESIDUAL_TESTS))
-        lost = self.orders["d"] + self.orders["sd"] * self.family.period
-        return rows.filter("status = 'ok'").withColumn("residuals", F.col("n_obs") - lost)
+        series, model = self.spec.whole_series(), [*self.spec.keys, *inference.term_names(self.orders), "residuals"]
+        error, centred, n = F.col("error"), F.col("centred"), F.col("residuals").cast("bigint")
+        third = F.floor((n + 1) / 3)
+        rows = self._by_period(inference.one_step_errors, ["error"])
+        rows = rows.withColumn("centred", error - F.avg(error).over(series))
+        rows = rows.withColumn("previous", F.lag(centred).over(series.orderBy("period")))
+        squares = F.sum(centred**2)
+        moments = rows.groupBy(*model).agg(
+            F.skewness(error).alias("skew"),
+            (F.kurtosis(error) + 3).alias("kurtosis"),
+            F.try_divide(F.sum(centred * F.col("previous")), squares).alias("correlation"),
+            F.try_divide(
+                F.sum(F.when(F.col("period") >= n - third, error**2)), F.sum(F.when(F.col("period") < third, error**2))
+            ).alias("variance_ratio"),
+        )
+        jarque_bera = n * (F.col("skew") ** 2 + (F.col("kurtosis") - 3) ** 2 / 4) / 6
+        ljung_box = F.try_divide(n * (n + 2) * F.col("correlation") ** 2, n - 1)
+        tests = {
+            "jarque_bera": jarque_bera,
+            "jarque_bera_p": F.exp(-jarque_bera / 2),
+            "ljung_box": ljung_box,
+            "ljung_box_p": two_sided_normal(F.sqrt(ljung_box)),
+            "variance_ratio_p": two_sided_equal_f(F.col("variance_ratio"), third),
+        }
+        return moments.withColumns(tests).select(*model, *RESIDUAL_TESTS)
 
     def intervals(self, steps: int, keep: Sequence[str] = ()) -> DataFrame:
         """:meth:`Arima.forecast` with the exact ``std_error``, a 95% interval, and whether the actual ``is_covered``.
@@ -93,6 +139,14 @@ class ArimaInference:
         is_covered = F.col("actual").between(F.col("yhat_low"), F.col("yhat_high"))
         return rows.withColumns(_interval("yhat", "yhat")).withColumn("is_covered", is_covered)
 
+    def _by_period(self, kernel: Kernel, results: Sequence[str]) -> DataFrame:
+        """A row for each 'ok' model and each ``period`` from 0 that has a residual, with the kernel's ``results``."""
+        count = F.col("n_obs") - self.orders["d"] - self.orders["sd"] * self.family.period
+        rows = self._run(kernel, ", ".join(f"{name} array<double>" for name in results)).filter("status = 'ok'")
+        model = [*self.spec.keys, *inference.term_names(self.orders)]
+        periods = F.posexplode(F.slice(F.arrays_zip(*results), 1, count)).alias("period", "found")
+        return rows.select(*model, count.alias("residuals"), periods).select(*model, "residuals", "period", "found.*")
+
     def _run(self, kernel: Kernel, results: str) -> DataFrame:
         coefficients = [
             F.get(name, lag).alias(f"{name}{lag + 1}")

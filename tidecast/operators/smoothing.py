@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.numeric import finite
-from tidecast.kernels.smoothing import Form, advance_smoothing, fit_smoothing
+from tidecast.kernels.smoothing import Form, fit_smoothing
 from tidecast.operators.columns import join_on_keys
 from tidecast.operators.fitting import fit_candidates, spread
 from tidecast.operators.packing import forecast_rows, has_history
@@ -34,9 +34,9 @@ _STATE = (
     "initial_level double, initial_trend double, initial_season array<double>,"
     " final_level double, final_trend double, final_season array<double>, sse double, converged boolean"
 )
-_ADVANCED = (
-    "forecasts array<double>, trends array<double>,"
-    " final_level double, final_trend double, final_season array<double>"
+_ADVANCING = (
+    "struct<final_level: double, final_trend: double, final_season: array<double>,"
+    " steps: array<struct<yhat: double, actual: double, trend: double>>>"
 )
 # Below this squared error a fit is perfect, and its information criteria mean nothing.
 _PERFECT_SSE = 1e-6
@@ -105,29 +105,40 @@ class Smoother:
         """
         index, first = spec.calendar.index, F.col("_first")
         observed = F.map_from_entries(
-            F.collect_list(F.struct(index(F.col(spec.time)), F.col(spec.value).cast("double")))
+            F.collect_list(F.struct(index(F.col(spec.time)), finite(F.col(spec.value).cast("double"))))
         )
         rows = join_on_keys(models, values.groupBy(*spec.keys).agg(observed.alias("_values")), spec.keys)
         last = F.array_max(F.map_keys("_values"))
         rows = rows.withColumn("_first", index(F.col("start")) + F.col("n_obs")).filter(last >= first)
         actuals = F.transform(F.sequence(first, last), lambda period: F.try_element_at("_values", period))
-        state = [F.col(f"final_{part}").alias(part) for part in ["level", *["trend"] * bool(self.trend)]]
-        state += [F.col("final_season")[n].alias(f"season{n}") for n in range(self.period * bool(self.season))]
-        rows = rows.select(*spec.keys, "start", first, *self.parameters, *state, actuals.alias("history"))
-        settings = F.array(F.struct(*rows.drop(*spec.keys, "start", "_first", "history").columns))
-        kernel = partial(advance_smoothing, form=self._form)
-        moved = fit_candidates(rows.withColumn("_actuals", F.col("history")), settings, F.lit("ok"), kernel, _ADVANCED)
-
-        def step(actual: Column, at: Column) -> Column:
-            fields = {"yhat": F.col("forecasts")[at], "actual": actual, "trend": F.col("trends")[at]}
-            return F.struct(spec.calendar.start(first + at).alias(spec.time), *[c.alias(n) for n, c in fields.items()])
-
-        count = (first - index(F.col("start")) + F.col("n_obs")).alias("n_obs")
-        finals = [name for name in ("final_level", "final_trend", "final_season") if name in models.columns]
-        return moved.select(
-            *spec.keys, "start", count, *self.parameters, *finals, F.transform("_actuals", step).alias("steps")
+        trend = F.col("final_trend") if self.trend else F.lit(0.0)
+        season = F.col("final_season") if self.season else F.array(F.lit(0.0))
+        moved = F.aggregate(actuals, F.struct("final_level", trend, season, F.array()).cast(_ADVANCING), self._correct)
+
+        def dated(step: Column, at: Column) -> Column:
+            fields = [step[name].alias(name) for name in ("yhat", "actual", "trend")]
+            return F.struct(spec.calendar.start(first + at).alias(spec.time), *fields)
+
+        count = (last - index(F.col("start")) + 1).alias("n_obs")
+        finals = [f"_moved.{name}" for name in ("final_level", "final_trend", "final_season") if name in models.columns]
+        return rows.withColumn("_moved", moved).select(
+            *spec.keys, "start", count, *self.parameters, *finals, F.transform("_moved.steps", dated).alias("steps")
         )
 
+    def _correct(self, state: Column, actual: Column) -> Column:
+        """The state one period later, with that step logged. The season turns, so that its first term is due next."""
+        level, trend, season = (state[f"final_{part}"] for part in ("level", "trend", "season"))
+        alpha, beta, gamma = (F.col(name) if name in self.parameters else 0.0 for name in ("alpha", "beta", "gamma"))
+        base, term = level * trend if self.trend == "mul" else level + trend, season[0]
+        yhat = base * term if self.season == "mul" else base + term
+        error = F.zeroifnull(actual - yhat)
+        correction = alpha * (F.try_divide(error, term) if self.season == "mul" else error)
+        trend += beta * (F.try_divide(correction, level) if self.trend == "mul" else correction)
+        term += gamma * (F.try_divide(error, base) if self.season == "mul" else error)
+        step = F.struct(yhat.alias("yhat"), actual.alias("actual"), trend.alias("trend"))
+        turned = F.concat(F.slice(season, 2, self.period), F.array(term))
+        return F.struct(base + correction, trend, turned, F.concat(state["steps"], F.array(step))).cast(_ADVANCING)
+
     def forecast(
         self, models: DataFrame, spec: SeriesSpec, steps: int, keep: Sequence[str] = ()
     ) -> DataFrame:
