@@ -83,16 +83,19 @@ def test_ingest_appends_each_row_once_and_quarantines_the_rest(spark, tmp_path):
     assert dict(reasons.collect()) == {"bad_date": 10, "no_merchant": 1}
 
 
-def test_a_small_batch_reads_and_writes_only_its_own_month(spark, tmp_path, monkeypatch):
-    inbox, out, read, load_pieces = tmp_path / "inbox", tmp_path / "out", [], KeyedTable._load
+def test_a_small_batch_reads_and_writes_only_its_own_month(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
     deliver(inbox, "demand_revisions", 0)
     demand.stream_revision_upsert(spark, str(inbox), str(out))
     one_day = odd_tables()["demand_revisions"].filter(pc.field("sale_date") == date(2016, 1, 5))
     pq.write_table(one_day, inbox / "demand_revisions.parquet" / "small.parquet")
-    with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "_load", lambda table, pieces: read.append(pieces) or load_pieces(table, pieces))
-        latest = demand.stream_revision_upsert(spark, str(inbox), str(out))
-    *by_the_batch, _, _ = read
-    assert {piece.part for pieces in by_the_batch for piece in pieces} == {201601}
-    assert {path.name for path in out.glob("*/version=1/*/part=*")} == {"part=201601"}
+    others = {path: path.read_bytes() for path in out.glob("*/part=*/*.parquet") if path.parent.name != "part=201601"}
+    # The other months' files are corrupted for the test, so that reading any of them would fail.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    demand.stream_revision_upsert(spark, str(inbox), str(out))
+    assert {path.read_bytes() for path in others} == {b"unreadable"}
+    for path, content in others.items():
+        path.write_bytes(content)
+    latest = demand.stream_revision_upsert(spark, str(inbox), str(out))
     assert_same_rows(latest, run_sql(sql.STREAM_REVISION_UPSERT, str(inbox)))

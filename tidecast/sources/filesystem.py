@@ -17,6 +17,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, file: str) -> bool:
+    """Whether there is such a file."""
+    system, path = _resolve(spark, file)
+    return system.exists(path)
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file."""
     system, path = _resolve(spark, file)

@@ -1,30 +1,15 @@
-"""Upserts into partitioned Parquet, safe to stop at any point and to repeat."""
+"""Upserts into a plain partitioned Parquet table, safe to stop at any point and to repeat."""
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidecast.sources import filesystem
 
-_FINISHED_WRITE = re.compile(r"/version=(\d+)/_(SUCCESS|REPLACED)$")
-_PIECE = re.compile(r"/version=(\d+)/whole=(true|false)/part=(-?\d+)$")
-_LAYOUT = ("version", "whole", "part")
-
-
-class _Piece(NamedTuple):
-    """What one write stored of one partition: all its rows if ``whole``, and else those that changed."""
-
-    version: int
-    whole: bool
-    part: int
-    path: str
-
 
 def by_month(time: str) -> Column:
     """Partitions a table by the calendar month of one of its keys."""
@@ -38,13 +23,12 @@ def by_bucket(*keys: str, buckets: int = 16) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table with one row per non-null key, each partition stored as a snapshot and later change sets.
+    """A table with one row per non-null key, in folders ``part=N`` that any Parquet reader understands.
 
-    An upsert writes only the rows that it changes, into a numbered folder of its own, and counts
-    once Spark has marked that folder finished. So a write that stops midway leaves the table as it
-    was. A partition that has ``max_change_sets`` is rewritten whole by its next upsert, which keeps
-    reads short. What that supersedes is then removed if this object wrote it; files of earlier runs
-    are never removed. A table has one writer at a time.
+    An upsert is an anti-join and a union over the partitions that it touches, which Spark's dynamic
+    overwrite then replaces. That cannot read what it replaces, and is not atomic. So the new partitions
+    are staged beside the table first, and a stopped upsert is finished from there. A table has one
+    writer at a time.
 
     Attributes:
         partition: an integer that follows from a row's keys.
@@ -54,96 +38,56 @@ class KeyedTable:
     spark: SparkSession
     path: str
     keys: tuple[str, ...]
-    schema: StructType | str
+    schema: str
     partition: Column
-    max_change_sets: int = 16
     parts: tuple[int, ...] | None = None
-    _own_versions: set[int] = field(default_factory=set)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished_versions())
+        return any(filesystem.exists(self.spark, mark) for mark in (f"{self.path}/_SUCCESS", self._receipt("")))
 
     def around(self, rows: DataFrame) -> KeyedTable:
-        """The table confined to the partitions that ``rows`` fall in. No other is listed, read or written."""
+        """The table confined to the partitions that ``rows`` fall in. No other is read or written."""
         return replace(self, parts=tuple(part for (part,) in rows.select(self.partition).distinct().collect()))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the version ``before``."""
-        return self._merged(_live(self._pieces(before)))
+    def read(self) -> DataFrame:
+        """The current rows, until the next write."""
+        self._apply_staged()
+        paths = [self.path] if self.exists() else []
+        rows = self.spark.read.schema(f"{self.schema}, part int").parquet(*paths)
+        return (rows if self.parts is None else rows.filter(F.col("part").isin(list(self.parts)))).drop("part")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table. A marker of its own hides all earlier versions."""
-        version = self._next_version()
-        self._write(version, rows.withColumn("whole", F.lit(True)), marked=False)
-        filesystem.touch(self.spark, f"{self.path}/version={version}/_REPLACED")
+        """Make ``rows`` the whole content of the table."""
+        self._apply_staged()
+        self._overwrite(rows, "static")
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert ``rows``, which hold each key once, in place of stored rows with the same keys.
 
-        A stream passes its batch id as ``version``, so that a replayed batch replaces its own
-        earlier attempt instead of being applied twice.
+        A stream passes its ``batch_id``, so that a replayed batch is not applied twice.
         """
-        version = self._next_version() if version is None else version
-        earlier = self._pieces(version)
-        live = _live(earlier)
-        changed = [piece.part for piece in live if not piece.whole]
-        due = sorted(part for part in set(changed) if changed.count(part) >= self.max_change_sets)
-        if due:
-            stored = self._merged([piece for piece in live if piece.part in due])
-            rows = rows.unionByName(stored.join(rows, list(self.keys), "left_anti"))
-        self._write(version, rows.withColumn("whole", self.partition.isin(due)), marked=True)
-        # A replay of this write still needs all that was live before it.
-        for piece in set(earlier) - set(live):
-            if piece.version in self._own_versions:
-                filesystem.remove(self.spark, piece.path)
-
-    def _finished_versions(self) -> set[int]:
-        """The versions whose writes have finished, from the last replacement on."""
-        paths = filesystem.glob(self.spark, f"{self.path}/version=*/_{{SUCCESS,REPLACED}}")
-        markers = {int(found[1]): found[2] for found in map(_FINISHED_WRITE.search, paths)}
-        since = max((version for version, kind in markers.items() if kind == "REPLACED"), default=0)
-        return {version for version in markers if version >= since}
-
-    def _next_version(self) -> int:
-        return max(self._finished_versions(), default=-1) + 1
-
-    def _pieces(self, before: int | None) -> list[_Piece]:
-        versions = {version for version in self._finished_versions() if before is None or version < before}
-        parts = "*" if self.parts is None else f"{{{','.join(map(str, self.parts))}}}"
-        found = [
-            _PIECE.search(path) for path in filesystem.glob(self.spark, f"{self.path}/version=*/whole=*/part={parts}")
-        ]
-        pieces = [_Piece(int(at[1]), at[2] == "true", int(at[3]), at.string) for at in found]
-        return [piece for piece in pieces if piece.version in versions]
-
-    def _merged(self, pieces: list[_Piece]) -> DataFrame:
-        snapshots, changes = ([piece for piece in pieces if piece.whole == whole] for whole in (True, False))
-        rows = self._load(snapshots).drop(*_LAYOUT)
-        if not changes:
-            return rows
-        changed = self._load(changes)
-        if len({piece.version for piece in changes}) > 1:
-            newest = F.max_by(F.struct(*rows.columns), "version").alias("row")
-            changed = changed.groupBy(*self.keys).agg(newest).select("row.*")
-        changed = changed.select(*rows.columns)
-        return changed.unionByName(rows.join(changed, list(self.keys), "left_anti")) if snapshots else changed
-
-    def _load(self, pieces: list[_Piece]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if pieces:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*[piece.path for piece in pieces])
-
-    def _write(self, version: int, rows: DataFrame, marked: bool) -> None:
+        name = uuid.uuid4().hex if batch_id is None else f"batch-{batch_id}"
+        stored = (self.around(rows) if self.parts is None else self).read()
+        if not filesystem.exists(self.spark, self._receipt(name)):
+            merged, staged = rows.unionByName(stored.join(rows, list(self.keys), "left_anti")), self._staging(name)
+            merged.write.mode("overwrite").parquet(staged)
+            self._apply_staged()
+            filesystem.remove(self.spark, staged)
+
+    def _staging(self, name: str) -> str:
+        return f"{self.path}.upserts/staged/{name}"
+
+    def _receipt(self, name: str) -> str:
+        return f"{self.path}.upserts/applied/{name}"
+
+    def _apply_staged(self) -> None:
+        for marker in filesystem.glob(self.spark, f"{self._staging('*')}/_SUCCESS"):
+            if not filesystem.exists(self.spark, self._receipt(name := marker.split("/")[-2])):
+                self._overwrite(self.spark.read.schema(self.schema).parquet(self._staging(name)), "dynamic")
+                filesystem.touch(self.spark, self._receipt(name))
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small partition one file, and splits a large one among tasks.
-        writer = rows.withColumn("part", self.partition).hint("rebalance", "part").write.partitionBy("whole", "part")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/version={version}")
-        self._own_versions.add(version)
-
-
-def _live(pieces: list[_Piece]) -> list[_Piece]:
-    """Each partition's newest snapshot, if it has one, and the change sets that follow it."""
-    since = {piece.part: piece.version for piece in sorted(pieces) if piece.whole}
-    return [piece for piece in pieces if piece.version >= since.get(piece.part, 0)]
+        writer = rows.withColumn("part", self.partition).hint("rebalance", "part").write.partitionBy("part")
+        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)

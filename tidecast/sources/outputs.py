@@ -43,6 +43,6 @@ class Outputs:
         write_csv(df, self.path(name))
         return read_csv(self.spark, self.path(name), df.schema.toNullable().toDDL())
 
-    def keyed_table(self, name: str, keys: Sequence[str], schema: StructType | str, partition: Column) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], schema: str, partition: Column) -> KeyedTable:
         """Open a table that takes upserts, with whatever earlier runs have stored in it."""
         return KeyedTable(self.spark, self.path(name), tuple(keys), schema, partition)

@@ -37,8 +37,8 @@ def stream_revision_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ids, days = seen.around(batch), latest.around(batch)
-        fresh = batch.distinct().join(ids.read(before=batch_id), _SEEN_KEY, "left_anti")
-        days.upsert(_revised_days(fresh, days.read(before=batch_id)), batch_id)
+        fresh = batch.distinct().join(ids.read(), _SEEN_KEY, "left_anti")
+        days.upsert(_revised_days(fresh, days.read()), batch_id)
         ids.upsert(fresh.select(*_SEEN_KEY), batch_id)
 
     for_each_batch(keyed(DEMAND_REVISIONS.stream(spark, data_dir)), outputs, apply)

@@ -47,7 +47,7 @@ def add_totals(
         with Scratch("totals") as scratch:
             added, keys = scratch.store(totals_of(batch)), list(table.keys)
             touched, names = table.around(added), added.drop(*keys).columns
-            earlier = touched.read(before=batch_id).select(*keys, F.struct(*names).alias("earlier"))
+            earlier = touched.read().select(*keys, F.struct(*names).alias("earlier"))
             sums = [(F.col(name) + F.zeroifnull(f"earlier.{name}")).alias(name) for name in names]
             touched.upsert(added.join(earlier, keys, "left").select(*keys, *sums).withColumns(derived), batch_id)
 
@@ -64,7 +64,7 @@ def merge_batches(stream: DataFrame, outputs: Outputs, table: KeyedTable, merge:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = table.around(batch)
-        touched.upsert(merge(batch, touched.read(before=batch_id)), batch_id)
+        touched.upsert(merge(batch, touched.read()), batch_id)
 
     for_each_batch(stream, outputs, apply)
     return table.read()
