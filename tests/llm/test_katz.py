@@ -45,7 +45,7 @@ def plain_katz(texts, order):
         assert math.isclose(sum(chances.values()), 1)
         return chances
 
-    return distribution, followers[()]
+    return distribution, followers[()], math.ceil(len(followers[()]) / shares[1][1])
 
 
 @pytest.mark.parametrize("order", [2, 3])
@@ -57,12 +57,13 @@ def test_scores_match_the_definition(spark, tmp_path, order):
     model = KatzModel.load(spark, str(tmp_path / "model"))
     found = model.score(documents(spark, scored), block_bytes=2000).collect()
 
-    distribution, counts = plain_katz([text for _, text in train], order)
+    distribution, counts, unknown_words = plain_katz([text for _, text in train], order)
     expected = []
     for id_, text in scored:
         grams = grams_of(text, order)
         base = sum(math.log10((counts.get(g[-1], 0) + 1) / (model.levels[0].tokens + len(counts) + 1)) for g in grams)
         score = sum(math.log10(distribution(g[:-1])[g[-1] if g[-1] in counts else UNKNOWN]) for g in grams)
+        score -= math.log10(unknown_words) * sum(gram[-1] not in counts for gram in grams)
         expected.append((id_, len(grams), sum(gram[-1] in counts for gram in grams), base, score))
     assert model.levels[0].tokens == sum(counts.values()) and model.levels[-1].shards > 1
     for ours, theirs in zip(

@@ -4,8 +4,9 @@
              = backoff(h) * P(w | h less its first word)     otherwise
 
 Good-Turing discounts free some of each context's mass, and ``backoff(h)`` is exactly the factor that
-hands that mass to the words not seen after ``h``. What the unigrams free goes to one unknown word. So
-each context's probabilities sum to 1 over the known words, the end of text and the unknown word.
+hands that mass to the words not seen after ``h``. What the unigrams free goes to the unknown words. So
+each context's probabilities sum to 1 over the known words, the end of text and the unknown words. Those
+share their mass evenly, and are taken to be so many that none is likelier than a word that was seen once.
 
 Tokens are the words of a text with A-Z lower-cased, and then one end. Every n-gram is kept, and is
 known by a 64-bit hash. Counts and backoff weights are tables partitioned by order and by range of that
@@ -77,6 +78,11 @@ class Level:
     tokens: int
     discounts: Sequence[float]
 
+    @property
+    def unseen_types(self) -> int:
+        """Among how many n-grams the freed mass must be shared, for each to get no more than a singleton keeps."""
+        return max(1, math.ceil(self.types / self.discounts[0]))
+
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         """Counts after their Good-Turing discount."""
         shares = np.array([0.0, *self.discounts, 1.0])
@@ -98,7 +104,7 @@ class KatzModel:
         """Learn from every whole ``text``. Null counts as empty, and a repeated row counts each time.
 
         The tables go to ``folder``, which must be new. Without one, they last as long as the
-        application. A model of no rows knows only the unknown word, and so scores every text 0.
+        application. A model of no rows has only one unknown word, and so scores every text 0.
         """
         if order < 1:
             raise ValueError("order must be 1 or more")
@@ -127,7 +133,8 @@ class KatzModel:
 
         ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of
         add-one unigrams, as a yardstick. Both are always finite. A null or empty text is its end
-        token alone. Repeated rows and null ids are all returned, and an empty table gives no rows.
+        token alone. Repeated rows and null ids are all returned, other columns are left out, and an empty
+        table gives no rows.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         encoded = texts.mapInArrow(partial(_encode_blocks, block_bytes), _BLOCK)
@@ -294,15 +301,14 @@ def _gram_lookup(table: ShardedTable, length: int, back: int) -> Lookup:
 
 
 def _probabilities(levels: Sequence[Level], found: list[Entries], tokens: _Tokens, asked: np.ndarray) -> np.ndarray:
-    """Some tokens' probabilities under the highest of ``levels``. Below the unigrams is the unknown word."""
-    if not levels:
-        return np.ones(len(asked))
+    """Some tokens' probabilities under the highest of ``levels``. Below the unigrams are the unknown words."""
     *lower, grams, contexts = found
     level = levels[-1]
     counts, context = grams["count"][tokens.grams(level.order)[1][asked]], tokens.grams(level.order - 1, 1)[1][asked]
     chances, unseen = level.discounted(counts) / np.maximum(contexts["total"], 1)[context], counts == 0
     backoff = np.where(contexts["total"] > 0, contexts["backoff"], 1.0)[context[unseen]]
-    chances[unseen] = backoff * _probabilities(levels[:-1], lower, tokens, asked[unseen])
+    below = _probabilities(levels[:-1], lower, tokens, asked[unseen]) if lower else 1 / level.unseen_types
+    chances[unseen] = backoff * below
     return chances
 
 
