@@ -55,7 +55,8 @@ def test_ids_equal_the_library_s_on_odd_rows_and_jumbled_pieces(spark, model, li
 
 def test_any_ids_decode_as_in_the_library(spark, model, library):
     draw = random.Random(2)
-    tricky = [0, 1, 2, model.ids[" "], model.ids["  "], *[model.byte_ids[byte] for byte in " é▁🎉".encode() + b"\xed\xa0"]]
+    loose_bytes = [model.byte_ids[byte] for byte in " é▁🎉".encode() + b"\xed\xa0"]
+    tricky = [0, 1, 2, model.ids[" "], model.ids["  "], *loose_bytes]
     pools = [tricky, tricky, range(len(model.surfaces))]
     lists = [[draw.choice(draw.choice(pools)) for _ in range(draw.randrange(9))] for _ in range(4000)]
     encoded = table(spark, [*enumerate(lists), (-1, None), (-2, [None])], "doc_id bigint, ids array<bigint>")

@@ -155,12 +155,13 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     So does a record that Spark's JSON parser refuses, as it does a string of over 20 million characters.
     Texts can bypass the parser in a further column, ``long_texts``: a map from the stand-ins in the record.
+    A column of that name and another type is dropped like any other.
     """
     names = {fingerprint: layout.name for layout in layouts for fingerprint in layout.fingerprints}
     if len(names) < sum(len(layout.fingerprints) for layout in layouts):
         raise ValueError("two layouts accept the same fields")
     record, paths = F.col("record"), F.col("paths")
-    if "long_texts" not in records.columns:
+    if ("long_texts", "map<string,string>") not in records.dtypes:
         records = records.withColumn("long_texts", F.lit(None).cast("map<string, string>"))
     parsed = records.select("conv_id", "position", "long_texts", F.try_parse_json("record").alias("record"))
     parsed = parsed.withColumn("paths", field_paths(record, set().union(*[layout.paths for layout in layouts])))

@@ -115,7 +115,7 @@ def repair_report(parts: DataFrame, conversations: DataFrame | None = None) -> D
 
 
 def _in_parts(rows: DataFrame, costs: EditCosts, part_rows: int) -> DataFrame:
-    """Give each row its ``part``, that part's ``entry`` and ``exit`` states, and whether an earlier part has ``seen`` it."""
+    """Give each row its ``part``, the part's ``entry`` and ``exit``, and whether an earlier part has ``seen`` it."""
     alone = {"part": F.lit(0), "entry": F.lit(START), "exit": F.lit(END), "seen": F.lit(False)}
     sizes = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     long = materialize(sizes.filter("parts > 1"), "long-conversations")

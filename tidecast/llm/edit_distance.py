@@ -62,7 +62,8 @@ class Strings:
         narrow = np.minimum(bounds, _WORD_BOUND)
         found = _banded_together(self.letters, starts, ends - starts, narrow)
         for pair in np.flatnonzero((found < 0) | (narrow < found) & (narrow < bounds)):
-            one, other = (self.letters[a:b].tobytes().decode("utf-32-le") for a, b in zip(starts[:, pair], ends[:, pair]))
+            spans = zip(starts[:, pair], ends[:, pair])
+            one, other = (self.letters[start:end].tobytes().decode("utf-32-le") for start, end in spans)
             found[pair] = bounded_distance(one, other, int(bounds[pair]))
         return np.minimum(found, bounds + 1)
 

@@ -120,7 +120,7 @@ def _deal_probes(
 
 
 def _keep_shared(dealt: pa.Table) -> pa.Table:
-    """The members of the keys that one line indexes and another of like length has too, with the least as ``bucket``."""
+    """The members of each key that one line indexes and another of like length has; the least is its ``bucket``."""
     entries = parcels.opened(dealt, "key", "member")
     order = order_of(entries["key"])
     meets_next = np.diff(entries["key"][order]) <= KEY_REACH

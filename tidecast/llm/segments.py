@@ -49,7 +49,8 @@ class Tolerance:
 
     def edits(self, lengths: np.ndarray | int) -> np.ndarray:
         """The edits allowed at each length."""
-        return np.maximum(np.minimum(self.base_edits, lengths // self.chars_per_edit), lengths * self.edit_percent // 100)
+        base = np.minimum(self.base_edits, lengths // self.chars_per_edit)
+        return np.maximum(base, lengths * self.edit_percent // 100)
 
     def bands(self, longest: int) -> Iterator[Band]:
         """The bands up to that length, from the first whose lines are allowed an edit."""

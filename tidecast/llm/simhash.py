@@ -104,7 +104,10 @@ def anchor_entries(prints: DataFrame, max_distance: int) -> DataFrame:
 def fingerprint_classes(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Add ``root``, the least ``fingerprint`` reachable in steps of at most ``max_distance`` bits."""
+    """Add ``root``, the least ``fingerprint`` reachable in steps of at most ``max_distance`` bits.
+
+    Other columns stay, and one of that name is replaced.
+    """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be 0 to {_LARGEST_DISTANCE}: more needs thousands of anchors")
 
@@ -118,7 +121,7 @@ def fingerprint_classes(
     entries = shared_entries(anchor_entries(distinct, max_distance))
     links = compare_in_tiles(entries, "fingerprint", link, "one bigint, other bigint", block_rows)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = join_lookup(prints, roots, ["fingerprint"], "left", roots.count())
+    rooted = join_lookup(prints.drop("root"), roots, ["fingerprint"], "left", roots.count())
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 

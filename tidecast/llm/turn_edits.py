@@ -29,7 +29,7 @@ def _due(state: int) -> tuple[str, int]:
 
 @dataclass(frozen=True)
 class EditCosts:
-    """What each edit costs. Keeping a row is free, but one that is ``truncated`` adds that much unless it is deleted."""
+    """What each edit costs. Keeping a row is free, but a ``truncated`` one adds that much unless it is deleted."""
 
     rerole: int = 2
     delete: int = 3
