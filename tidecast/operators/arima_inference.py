@@ -82,8 +82,8 @@ class ArimaInference:
         """
         keys, names = self.spec.keys, inference.term_names(self.orders)
         slopes = [f"{name}_slope" for name in names]
-        products = [F.sum(F.col(one) * F.col(other)) for one, other in product(slopes, repeat=2)]
-        sums = self._by_period(inference.gradients, slopes).groupBy(*keys, *names).agg(F.array(*products).alias("matrix"))
+        products = F.array(*[F.sum(F.col(one) * F.col(other)) for one, other in product(slopes, repeat=2)])
+        sums = self._by_period(inference.gradients, slopes).groupBy(*keys, *names).agg(products.alias("matrix"))
         terms = [
             F.struct(
                 F.lit(name).alias("term"),

@@ -54,7 +54,8 @@ series AS (
 additive AS (WITH {sql_parts.decomposition("route_id", "month_start", "month", 12, "-")} SELECT * FROM components),
 multiplicative AS ({DECOMPOSE_MULTIPLICATIVE}),
 forms AS (
-    SELECT *, if(abs(additive_dependence) - abs(multiplicative_dependence) > 1e-6, 'multiplicative', 'additive') AS model
+    SELECT *,
+           if(abs(additive_dependence) - abs(multiplicative_dependence) > 1e-6, 'multiplicative', 'additive') AS model
     FROM (SELECT route_id, {_dependence("abs(observed - trend)")} AS additive_dependence FROM additive GROUP BY ALL)
     LEFT JOIN (
         SELECT route_id, {_dependence("abs(observed / trend - 1)")} AS multiplicative_dependence
