@@ -1,8 +1,8 @@
 """Scoring documents for toxicity, after undoing the disguises that would hide it.
 
 Texts are restored by :mod:`tidecast.llm.deobfuscation`, and then scored by a noisy OR of *cues*. A cue
-is the first 4 to 16 bytes of a restored word and the space after it, so it stands for a whole word or
-for a stem. Each has a *loose* twin, which matches anywhere in a word and is weighed on its own, so a stem
+is a whole restored word of any length, or a stem: the first 4 to 16 bytes of a word and the space after it.
+Each stem has a *loose* twin, which matches anywhere in a word and is weighed on its own, so a stem
 that also lies inside harmless words still counts at the start of one. Each distinct word that holds a cue
 makes its text toxic with that cue's chance, learned from labels. One slur thus weighs the same in a long
 text as in a short one, and no word list is needed.
@@ -20,13 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.arrays import distinct, locate, offsets_of, owners_of, ranges
+from tidecast.llm.arrays import as_lists, distinct, locate, offsets_of, owners_of, ranges
 from tidecast.llm.deobfuscation import CharacterModel, Decoder, Spans
-from tidecast.llm.text import slices, split_words, utf8_buffers, whole_text
+from tidecast.llm.text import hash_words, slices, split_words, utf8_buffers, whole_text
 from tidecast.operators.skew import join_lookup, task_count
 from tidecast.workspace import Scratch
 
 MAX_EXAMPLES = 30_000
+MAX_EXAMPLE_BYTES = 256 << 20
 THRESHOLD = 0.5
 
 _CUE_BYTES = range(4, 17)
@@ -55,7 +56,9 @@ class ToxicityModel:
     base_rate: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_EXAMPLE_BYTES
+    ) -> ToxicityModel:
         """Learn spelling from all of ``docs``, and cues from those that ``labels`` marks ``toxic`` 0 or 1.
 
         Null labels and null ids are ignored. A repeated id is one example, and is toxic if any of its
@@ -63,16 +66,17 @@ class ToxicityModel:
 
         Args:
             max_examples: the most labelled documents to learn cues from, chosen by a hash of their id.
+            max_bytes: the most text that they may have together. This bounds the cues that are fitted in one place.
         """
         characters = CharacterModel.fit(docs)
         with Scratch("examples") as scratch:
-            examples = scratch.store(_examples(docs, labels, characters, max_examples))
-            total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+            stored = scratch.store(_examples(docs, labels, characters, max_examples))
+            examples, total, toxic = _within(stored.withColumn("example", F.xxhash64("text")), max_bytes)
             cues, occurrences = _telling_cues(examples, total, toxic)
-            numbered = examples.filter("toxic").withColumn("example", F.xxhash64("text"))
-            listed = numbered.mapInArrow(partial(_list_cues, cues), "example bigint, cue bigint, times bigint")
-            held = listed.toArrow().sort_by([("example", "ascending"), ("cue", "ascending")])
+            listing = partial(_list_cues, cues), "example bigint, cues array<int>, times array<int>"
+            held = examples.filter("toxic").mapInArrow(*listing).toArrow().sort_by("example")
         chances, base_rate = _fit_noisy_or(held, occurrences, toxic, total)
+        pa.default_memory_pool().release_unused()
         return cls(characters, cues[chances > 0], chances[chances > 0], base_rate)
 
     def score(self, text: Column) -> Column:
@@ -87,7 +91,7 @@ class ToxicityModel:
         return toxicity(whole_text(text))
 
     def scores(self, docs: DataFrame) -> DataFrame:
-        """The ``doc_id`` and ``score`` of every row, repeated ones and null ids included; none if empty."""
+        """The ``doc_id`` and ``score`` of every row, repeated ones and null ids included, and no other column."""
         return docs.select("doc_id", self.score(F.col("text")).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -110,6 +114,16 @@ def _examples(docs: DataFrame, labels: DataFrame, characters: CharacterModel, mo
     return restored.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
+def _within(examples: DataFrame, most_bytes: int) -> tuple[DataFrame, int, int]:
+    """As many whole examples as fit, in the order of their hashes, with their number and that of the toxic ones."""
+    fitting = examples.withColumn("bytes", F.octet_length("text")).filter(F.col("bytes") <= most_bytes)
+    listed = fitting.drop("text").toArrow().sort_by("example")
+    kept = listed[: int(np.searchsorted(listed["bytes"].to_numpy().cumsum(), most_bytes, "right"))]
+    if len(kept) < len(listed):
+        fitting = fitting.filter(F.col("example") < listed["example"][len(kept)].as_py())
+    return fitting.drop("bytes"), len(kept), int(kept["toxic"].to_numpy().sum())
+
+
 def _cues_of(spans: pa.Array, loose: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes of all cues of some restored spans, a length at a time, and for each the number of its span."""
     data, offsets = utf8_buffers(pc.binary_join_element_wise(spans.cast(pa.string()), "", " "))
@@ -121,6 +135,11 @@ def _cues_of(spans: pa.Array, loose: bool) -> Iterator[tuple[np.ndarray, np.ndar
             yield hashes & ~1 | loose, owners
         goes_on = data[at] != ord(" ")
         at, hashes, owners = at[goes_on] + 1, hashes[goes_on], owners[goes_on]
+    if not loose:
+        words, counts = split_words(spans.cast(pa.string()))
+        is_no_stem = ~np.isin(pc.binary_length(words).to_numpy() + 1, _CUE_BYTES)
+        if is_no_stem.any():
+            yield hash_words(words.filter(is_no_stem))[0].view(np.int64) & ~1, owners_of(counts)[is_no_stem]
 
 
 def _held(spans: Spans, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,7 +172,9 @@ def _restored_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Re
 def _list_cues(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, spans in _restored_batches(batches):
         rows, numbers, times = _held(spans, cues)
-        yield pa.record_batch({"example": batch["example"].take(rows), "cue": numbers, "times": times})
+        counts = np.bincount(rows, minlength=len(batch))
+        lists = [as_lists(cells.astype(np.int32), counts) for cells in (numbers, times)]
+        yield pa.record_batch([batch["example"], *lists], ["example", "cues", "times"])
 
 
 def _count_cues(wanted: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +209,8 @@ def _fit_noisy_or(held: pa.Table, occurrences: np.ndarray, toxic: int, total: in
     A step shares the blame for each toxic example among its cues. A harmless example blames none, so
     it is enough to know how often each cue occurs and which ones the toxic examples hold.
     """
-    examples, cues, times = (column.to_numpy() for column in held.columns)
-    rows, trials = np.unique(examples, return_inverse=True)[1], occurrences + _IMAGINED_HARMLESS
+    cues, times = (pc.list_flatten(held[name]).to_numpy() for name in ("cues", "times"))
+    rows, trials = pc.list_parent_indices(held["cues"]).to_numpy(), occurrences + _IMAGINED_HARMLESS
     chances, base_rate = 0.1 * np.square(np.bincount(cues, times, len(trials)) / trials), 0.01
     for _ in range(_EM_STEPS):
         explained = 1 - (1 - base_rate) * np.exp(np.bincount(rows, times * np.log1p(-chances)[cues], toxic))
