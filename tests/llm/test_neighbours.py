@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import UNUSABLE_VECTORS, embeddings
-from tidecast.llm.neighbours import NeighbourIndex, recall
+from tidecast.llm.neighbours import NeighbourIndex, exact_search, recall
 
 
 def test_search_finds_nine_tenths_of_the_true_neighbours_with_exact_scores(spark):
@@ -21,6 +21,8 @@ def test_search_finds_nine_tenths_of_the_true_neighbours_with_exact_scores(spark
     truth = np.argsort(-scores, axis=1, kind="stable")[:, :10]
     share = np.mean([np.isin(*pair) for pair in zip(truth, found["vec_id"].to_numpy().reshape(150, 10))])
     assert share >= 0.9
+    exact = exact_search(vectors, queries, 10, block_rows=100).orderBy("query_id", "rank")
+    assert [row.vec_id for row in exact.collect()] == list(truth.ravel())
     assert recall(result, vectors, queries, 10) == pytest.approx(share)
     np.testing.assert_allclose(found["score"], scores[found["query_id"] // 20, found["vec_id"]], rtol=1e-12)
     assert found.equals(found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]))

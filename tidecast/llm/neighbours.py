@@ -16,28 +16,31 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from tidecast.llm.arrays import as_lists, offsets_of, ranges, run_starts
-from tidecast.llm.text import SLICE_BYTES, batches_of, utf8_buffers
+from tidecast.llm.text import batches_of, utf8_buffers
 from tidecast.llm.vectors import Points, usable_vectors, with_dimension
 from tidecast.operators.skew import fits_broadcast, join_lookup, lookup_size, task_count
 from tidecast.workspace import Scratch, materialize
 
 DEGREE = 32
+# How many points a query keeps in view. It does not follow the size of the index, so neither does a query's work.
+BEAM = 160
 
 _LISTS = "owner bigint, ids array<bigint>, scores array<double>, fresh array<boolean>, floor double"
+_GRID = ("query_block", "row_block")
 _STARTING_GROUP = 256
 _STARTING_GROUPS_PER_POINT = 2
 _POINTS_PER_ENTRANCE = 64
-_PROPOSALS_PER_MERGE = 1_000_000
+_PROPOSALS_PER_MERGE = 400_000
+_BATCH_BYTES = 3 << 20
 
 
 class _Scored(NamedTuple):
@@ -152,7 +155,7 @@ def _introduce(layout: np.dtype, degree: int, batches: Iterator[pa.RecordBatch])
 def _visit(query_layout: np.dtype, layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[_Scored]:
     """Score each query against the neighbourhood that it visits."""
     for batch in batches:
-        for visits in pa.table(batch).to_batches(512):
+        for visits in pa.table(batch).to_batches(64):
             sizes = visits["ids"].value_lengths().to_numpy()
             queries = np.repeat(_decoded(_codes(visits["code"], query_layout)), sizes, axis=0)
             scores = np.einsum("ij,ij->i", queries, _decoded(_codes(visits["codes"], layout)))
@@ -199,7 +202,7 @@ class NeighbourIndex:
         def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _proposed(_introduce(layout, degree, batches), degree)
 
-        with Scratch("nn-descent") as scratch, batches_of(vectors.sparkSession, SLICE_BYTES):
+        with Scratch("nn-descent") as scratch, batches_of(vectors.sparkSession, _BATCH_BYTES):
             coded = scratch.store(points.table.select("point", _code("vector", layout)))
             size = lookup_size(coded)
 
@@ -227,33 +230,33 @@ class NeighbourIndex:
             )
             return cls(points, materialize(table, "neighbourhoods"))
 
-    def search(self, queries: DataFrame, k: int, beam: int | None = None) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         ``score`` is the inner product in double precision, and ties go to the smaller id. A query
         never finds the row with its own ``vec_id``. Queries that are not usable vectors get no rows,
-        and neither does any query of an empty index.
+        and neither does any query of an empty index. Other columns are left out.
 
         Args:
-            beam: how many points a query keeps in view. Wider is slower and misses fewer. The default
-                grows with the index, enough for data without any structure; see :func:`recall`.
+            beam: a wider one is slower and misses fewer. Measure with :func:`recall`, and use
+                :func:`exact_search` for queries that must miss nothing.
         """
         dimension = self.points.dimension
         query_layout, layout = _layout(queries, "embedding", dimension), _layout(self.points.table, "vector", dimension)
-        beam = max(k + 1, beam or max(4 * k, round(0.9 * math.sqrt(self.points.count))))
+        beam = max(k + 1, beam)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _proposed(_visit(query_layout, layout, batches), beam)
 
-        with Scratch("graph-search") as scratch, batches_of(queries.sparkSession, SLICE_BYTES):
+        with Scratch("graph-search") as scratch, batches_of(queries.sparkSession, _BATCH_BYTES):
             askers = usable_vectors(queries).select(
                 F.col("vec_id").alias("owner"), with_dimension(F.col("vector"), dimension).alias("query")
             )
-            askers = scratch.store(askers.select("*", _code("query", query_layout)))
-            size = lookup_size(askers.drop("query"))
+            askers = scratch.store(askers.select("owner", _code("query", query_layout)))
+            size = lookup_size(askers)
 
             def proposals(frontier: DataFrame, most_rows: int) -> DataFrame:
-                visits = join_lookup(frontier, askers.drop("query"), ["owner"], size=size)
+                visits = join_lookup(frontier, askers, ["owner"], size=size)
                 return visits.join(self._around(frontier, most_rows), "point").mapInArrow(visit, _LISTS)
 
             start = self._entrances(askers.select("owner")).withColumn("floor", F.lit(-math.inf))
@@ -263,7 +266,7 @@ class NeighbourIndex:
                 frontier = entries.filter("fresh").select("owner", F.col("ids").alias("point"), "floor")
                 followed = beams.withColumn("fresh", F.array_repeat(F.lit(False), F.array_size("ids")))
                 beams = scratch.store(_merged(followed.union(proposals(frontier, fresh)), beam), beams)
-            return materialize(self._ranked(beams.join(askers, "owner"), k), "nearest")
+            return materialize(self._ranked(beams, k), "nearest")
 
     def _around(self, frontier: DataFrame, most_rows: int) -> DataFrame:
         """The neighbourhoods to join with a frontier. For a small one, those it does not visit stay unshuffled."""
@@ -280,8 +283,10 @@ class NeighbourIndex:
         return random.union(owners.join(self.points.members.withColumnRenamed("vec_id", "owner"), "owner"))
 
     def _ranked(self, beams: DataFrame, k: int) -> DataFrame:
-        finalists = beams.select("owner", "query", F.explode("ids").alias("point"))
-        scored = finalists.join(self.points.table, "point").select("owner", "point", _inner_product())
+        """The rows of each beam's best points. One more than ``k`` and their ties are enough, as one may be its own."""
+        last = F.get("scores", F.least(F.lit(k), F.array_size("scores") - 1)).alias("last")
+        entries = beams.select("owner", last, F.inline(F.arrays_zip("ids", "scores"))).filter("scores >= last")
+        scored = entries.select("owner", F.col("ids").alias("point"), F.col("scores").alias("score"))
         first_ids = _first(self.points.members, Window.partitionBy("point").orderBy("vec_id"), k + 1)
         return _nearest(scored.join(first_ids.drop("rank"), "point"), k)
 
@@ -293,11 +298,6 @@ def _random_groups(points: DataFrame, count: int) -> DataFrame:
     return draws.select(group, "point", F.lit(True).alias("fresh")).repartition(task_count(points), "group")
 
 
-def _inner_product() -> Column:
-    products = F.zip_with("query", "vector", lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product).alias("score")
-
-
 def _first(df: DataFrame, window: Window, rows: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(window)).filter(F.col("rank") <= rows)
 
@@ -308,30 +308,43 @@ def _nearest(scored: DataFrame, k: int) -> DataFrame:
     return ranked.select(F.col("owner").alias("query_id"), "rank", "vec_id", "score")
 
 
+def exact_search(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+    """What :meth:`NeighbourIndex.search` would return if it missed nothing, by brute force.
+
+    Every block of queries meets every block of rows in a task of its own, which keeps only the best.
+    """
+    with Scratch("exact-search") as scratch:
+        sides = [scratch.store(usable_vectors(side)) for side in (queries, vectors)]
+        blocks = [1 + side.count() // block_rows for side in sides]
+        dimension = sides[1].agg(F.max(F.array_size("vector"))).first()[0] or 1
+
+        def dealt(own: int) -> GroupedData:
+            places = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in blocks]
+            places[own] = F.pmod(F.xxhash64("vec_id"), blocks[own]).cast("int")
+            vector = with_dimension(F.col("vector"), dimension).cast("array<double>")
+            return sides[own].select(*places, "vec_id", vector).toDF(*_GRID, "vec_id", "vector").groupBy(*_GRID)
+
+        def score(asked: pa.Table, rows: pa.Table) -> pa.Table:
+            return _best_of_block(asked, rows.sort_by("vec_id"), dimension, k + 1)
+
+        scored = dealt(0).cogroup(dealt(1)).applyInArrow(score, "owner bigint, vec_id bigint, score double")
+        return materialize(_nearest(scored, k), "exactly-nearest")
+
+
+def _best_of_block(asked: pa.Table, rows: pa.Table, dimension: int, length: int) -> pa.Table:
+    matrices = [side["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimension) for side in (asked, rows)]
+    scores = np.einsum("qd,nd->qn", *matrices)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :length]
+    columns = [np.repeat(asked["vec_id"].to_numpy(), best.shape[1]), rows["vec_id"].to_numpy()[best].ravel()]
+    return pa.table([*columns, np.take_along_axis(scores, best, 1).ravel()], ["owner", "vec_id", "score"])
+
+
 def recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int, sample: int = 500) -> float:
     """The share of the true ``k`` nearest that a search ``found``, for at most ``sample`` of its queries.
 
-    The sampled queries go to every task, where they are scored against all rows by brute force. The
-    result is 1 if there is nothing to find.
+    The result is 1 if there is nothing to find.
     """
-    rows = usable_vectors(vectors)
-    dimension = rows.agg(F.max(F.array_size("vector"))).first()[0] or 1
-    fitted = {"vector": with_dimension(F.col("vector"), dimension).cast("array<double>")}
-    asked = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(sample).withColumns(fitted).toArrow()
-    matrix = asked["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimension)
-    score_all = partial(_brute_force, asked["vec_id"].to_numpy(), matrix, k + 1)
-    truth = _nearest(rows.withColumns(fitted).mapInArrow(score_all, "owner bigint, vec_id bigint, score double"), k)
-    hits = truth.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
-    share = hits.agg(F.avg(F.zeroifnull("hit"))).first()[0]
-    return 1.0 if share is None else share
-
-
-def _brute_force(
-    owners: np.ndarray, queries: np.ndarray, length: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.sort_by("vec_id")
-        scores = np.einsum("qd,nd->qn", queries, batch["vector"].flatten().to_numpy().reshape(len(batch), -1))
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :length]
-        columns = [np.repeat(owners, best.shape[1]), batch["vec_id"].to_numpy()[best].ravel()]
-        yield pa.record_batch([*columns, np.take_along_axis(scores, best, 1).ravel()], ["owner", "vec_id", "score"])
+    asked = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(sample).toDF("vec_id", "embedding")
+    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
+    share = exact_search(vectors, asked, k).join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit")))
+    return share.toDF("share").fillna(1.0).first().share
