@@ -14,7 +14,7 @@ import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ Layer = Callable[[WindowSpec], dict[str, Column]]
 _NEGLIGIBLE_BITS = 64
 # How many partial sums one layer of an exponential mean adds up.
 _FAN_IN = 8
+# Exact sums are cut into multiples of this and a remainder, whose second differences still fit a double.
+_LIMB = 2**50
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,8 @@ def triangular_means(
 
     A triangle is a second difference of a twice-accumulated sum, so a row costs the same for any
     length. The whole part of each value is accumulated exactly, so no spike below 2^63 leaves a trace
-    once it has left the window. Only fractions lose digits, those of (series rows / length)^2.
+    once it has left the window. Only fractions lose digits, those of (series rows / length)^2. Decimals
+    are slow, so each row's exact sums are cut into two integers once, for all lengths to share.
     """
     prefix, whole = f"_{next(iter(lengths))}", F.zeroifnull(F.col(value).try_cast("bigint"))
     parts = {
@@ -150,9 +153,14 @@ def triangular_means(
             second = F.sum(first).over(_so_far(window))
             # An even triangle is an odd one plus the same one row earlier.
             columns |= {f"{prefix}_{part}_1": second, f"{prefix}_{part}_0": 2 * second - first}
+        for parity in (0, 1):
+            exact = columns.pop(f"{prefix}_whole_{parity}")
+            columns[f"{prefix}_high_{parity}"] = F.call_function("div", exact, F.lit(_LIMB))
+            columns[f"{prefix}_low_{parity}"] = (exact % _LIMB).cast("bigint")
         return columns
 
     def means(window: WindowSpec) -> dict[str, Column]:
+        @cache
         def back(column: str, rows: int) -> Column:
             return F.lag(f"{prefix}_{column}", shift + rows, 0).over(window)
 
@@ -160,10 +168,13 @@ def triangular_means(
             column, half = f"{part}_{length % 2}", (length + 1) // 2
             return back(column, 0) - 2 * back(column, half) + back(column, 2 * half)
 
+        def weighted_sum(length: int) -> Column:
+            return triangle("high", length) * float(_LIMB) + triangle("low", length) + triangle("rest", length)
+
         return {
             name: F.when(
                 back("weight_once", 0) - back("weight_once", length) >= max(min_values, 1),
-                (triangle("whole", length).cast("double") + triangle("rest", length)) / triangle("weight", length),
+                weighted_sum(length) / triangle("weight", length),
             )
             for name, length in lengths.items()
         }
