@@ -10,13 +10,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pytest import approx
 
-from tidecast.plans.demand.baselines import demand_baseline_errors
-from tidecast.plans.demand.profile import demand_series_stats, store_item_counts
+from tidecast.plans.demand.baselines import demand_baseline_errors, worst_forecast_series
+from tidecast.plans.demand.features import demand_indicator_columns
+from tidecast.plans.demand.profile import demand_head_tail, demand_series_heads, demand_series_stats, store_item_counts
 from tidecast.plans.demand.revisions import demand_revision_upsert
 from tidecast.plans.load.features import load_masked_shifts, load_trailing_split
 from tidecast.plans.load.quality import load_gap_report, load_hourly_backfill
+from tidecast.plans.merchants.features import event_column_names
 from tidecast.plans.merchants.profile import merchant_totals, merchant_year_pivot
-from tidecast.plans.stations.diagnostics import station_monthly_resample
+from tidecast.plans.stations.diagnostics import decomposition_summary, station_monthly_resample
+from tidecast.plans.stations.smoothing import forecast_overlay
 from tidecast.sources import tables
 
 
@@ -137,3 +140,86 @@ def test_empty_months_take_the_next_mean_of_their_own_station(spark, given):
         (1, date(1990, 4, 1), 0, None, None),
         (2, date(1990, 5, 1), 1, 400.0, 400.0),
     ]
+
+
+def test_previews_put_nulls_last_and_take_a_series_day_once(spark, given):
+    sold = [(january(day), 1, 1, units) for day, units in [(3, 7), (1, 4), (1, 2), (2, None)]]
+    given(tables.DEMAND_HISTORY, *sold, (january(1), None, 1, 9))
+    folder = given(tables.DEMAND_FUTURE, (8, date(2018, 1, 1), 1, 1))
+    ordered = [
+        (1, 1, january(1), 2, None),
+        (1, 1, january(1), 4, None),
+        (1, 1, january(2), None, None),
+        (1, 1, january(3), 7, None),
+        (1, 1, date(2018, 1, 1), None, 8),
+        (None, 1, january(1), 9, None),
+    ]
+    sides = {"head": ordered[:5], "tail": ordered[1:]}
+    assert rows_of(demand_head_tail(spark, folder)) == [
+        (side, place, *row) for side, rows in sides.items() for place, row in enumerate(rows, 1)
+    ]
+    assert rows_of(demand_series_heads(spark, folder)) == [
+        (1, 1, 1, january(1), 4),
+        (1, 1, 2, january(2), None),
+        (1, 1, 3, january(3), 7),
+    ]
+
+
+def test_equally_bad_forecasts_rank_by_key_and_series_without_a_pair_are_left_out(spark, given):
+    pairs = {1: (0, 0), 2: (30, 10), 3: (0, 5), 4: (1, 3), 5: (None, 8)}
+    days = date(2016, 1, 3), january(1)
+    sold = [(day, 1, item, units) for item, pair in pairs.items() for day, units in zip(days, pair)]
+    assert rows_of(worst_forecast_series(spark, given(tables.DEMAND_HISTORY, *sold))) == [
+        (1, 1, 3, 1, 200.0),
+        (2, 1, 2, 1, 100.0),
+        (3, 1, 4, 1, 100.0),
+        (4, 1, 1, 1, 0.0),
+    ]
+
+
+def test_categories_are_placed_as_numbers_and_an_undated_row_sets_no_indicator(spark, given):
+    given(tables.DEMAND_HISTORY, (january(1), 10, 5, 1), (None, 9, None, 2))
+    folder = given(tables.DEMAND_FUTURE, (0, date(2018, 2, 5), 100, 4))
+    found = {}
+    for row in demand_indicator_columns(spark, folder).collect():
+        hot = {name: row[name] for name in row.asDict() if name.startswith(("day_of", "month")) and row[name] != 0}
+        found[row.store] = row.store_place, row.item_place, hot
+    assert found == {
+        9: (0, None, {}),
+        10: (1, 1, {"day_of_week_6": 1, "month_1": 1}),
+        100: (2, 0, {"day_of_week_0": 1, "month_2": 1}),
+    }
+
+
+def test_event_names_collide_by_punctuation_but_not_by_case_or_repetition(spark, given):
+    names = ["New Year", "New-Year!", "new year", "new year", "春节", "Noël_2"]
+    folder = given(tables.EVENT_DAYS, *[(name, january(1)) for name in names])
+    assert rows_of(event_column_names(spark, folder)) == [
+        ("New Year", "is_NewYear", True),
+        ("New-Year!", "is_NewYear", True),
+        ("Noël_2", "is_Nol_2", False),
+        ("new year", "is_newyear", False),
+        ("春节", "is_", False),
+    ]
+
+
+def monthly(station: int, first_year: int, values: list[float]) -> list[tuple]:
+    return [(station, date(first_year + n // 12, n % 12 + 1, 1), value) for n, value in enumerate(values)]
+
+
+def test_a_line_plus_a_season_leaves_no_residual(spark, given):
+    # January is 11 above the line and every other month 1 below, so only the 25th month moves the seasonal mean.
+    values = [300.0 + n + (-1 if n % 12 else 11) for n in range(25)]
+    folder = given(tables.STATION_READINGS, *monthly(1, 1990, values), *monthly(2, 1990, values[:23]))
+    assert rows_of(decomposition_summary(spark, folder)) == [(1, 25, approx(11 / 25), approx(0, abs=1e-9))]
+
+
+def test_the_overlay_of_a_flat_history_forecasts_its_level(spark, given):
+    history = monthly(1, 1984, [350.0] * 168)
+    folder = given(tables.STATION_READINGS, *history, *monthly(1, 1998, [351.0, 347.0]))
+    assert rows_of(forecast_overlay(spark, folder)) == [
+        *[(1, "PREDICTION", date(1998, month, 1), approx(350.0), approx(2.0)) for month in (1, 2)],
+        (1, "TEST", date(1998, 1, 1), 351.0, approx(2.0)),
+        (1, "TEST", date(1998, 2, 1), 347.0, approx(2.0)),
+        *[(1, "TRAIN", month, 350.0, approx(2.0)) for _, month, _ in history[12:]],
+    ]
