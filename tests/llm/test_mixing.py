@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -56,6 +57,26 @@ def test_rates_are_one_exponential_tilt_that_meets_the_target_and_copies_round_t
         assert abs(size @ copies - target[0]) <= (size.max() / 2 if source == "odd" else 0.005 * target[0])
 
 
+def plain_rates(sizes, target, limit):
+    """The tilted rates of one source's documents, by bisection on the tilt."""
+
+    def rates(tilt):
+        return [math.exp(min(tilt * size, math.log(limit))) if size else 0.0 for size in sizes]
+
+    low, high = -50.0, 50.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if math.sumprod(sizes, rates(middle)) < target else (low, middle)
+    return rates(high)
+
+
+def test_rates_equal_those_of_a_plain_solver(plan):
+    for source in {row.source for row in plan}:
+        own = [row for row in plan if row.source == source]
+        expected = plain_rates([row.size for row in own], own[0].target, 2)
+        assert [row.rate for row in own] == pytest.approx(expected, rel=1e-6)
+
+
 def test_the_mix_holds_the_planned_copies_however_it_is_partitioned(spark, rows, plan, hot_groups):
     docs = documents(spark, rows[::-1]).repartition(3)
     mixed = mix(docs, WEIGHTS, 1.5, 2)

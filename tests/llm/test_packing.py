@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,37 @@ def test_sequences_hold_every_id_once_with_little_padding(spark):
     assert all(count < its_class for its_class, count in classes.items())
 
 
+def plain_pieces(tokens, slots, max_gap):
+    """The start, length and class of a document's pieces, given each class's slot size, by trying every slot."""
+    start = 0
+    while rest := tokens - start:
+        fits = rest <= min(slots.values()) or any(0 <= slot - rest <= max_gap for slot in slots.values())
+        length = rest if fits else max(slot for slot in slots.values() if slot < rest)
+        yield start, length, max(its_class for its_class, slot in slots.items() if slot >= length)
+        start += length
+
+
+def test_pieces_and_bins_equal_those_of_a_plain_harmonic_packer(spark):
+    draw, packer = random.Random(6), replace(sequence_packer(), capacity=120, classes=8, max_gap=3)
+    rows = [(id_, prose(draw, draw.randrange(90))) for id_ in range(300)]
+    tokenizer, slots = Tokenizer.from_str(packer.tokenizer), {n: 120 // n for n in range(1, 9)}
+    classes = {}
+    for id_, text in rows:
+        tokens = len(tokenizer.encode(text, add_special_tokens=False)) + 1
+        classes |= {(id_, start, length): its_class for start, length, its_class in plain_pieces(tokens, slots, 3)}
+    open_bins, closed = Counter(), Counter()
+    for its_class in classes.values():
+        open_bins[its_class] = (open_bins[its_class] + 1) % its_class
+        closed[its_class] += open_bins[its_class] == 0
+
+    layout, held = packer.layout(documents(spark, rows)).collect(), defaultdict(list)
+    assert sorted((piece.doc_id, piece.start, piece.length) for piece in layout) == sorted(classes)
+    for piece in layout:
+        held[piece.sequence_id].append(classes[piece.doc_id, piece.start, piece.length])
+    assert Counter(len(own) for own in held.values() if set(own) == {len(own)}) == closed
+    assert len(held) <= closed.total() + len(+open_bins)
+
+
 def test_a_flood_of_one_row_is_packed_whole(spark, hot_groups):
     layout = sequence_packer().layout(documents(spark, [(1, "")] * 70))
     assert sorted(layout.select("sequence_id", "offset").collect()) == [divmod(number, 32) for number in range(70)]
