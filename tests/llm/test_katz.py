@@ -14,6 +14,7 @@ from tidecast.llm import parcels
 from tidecast.llm.arrays import ranks_of
 from tidecast.llm.katz import KatzModel, good_turing_discounts
 from tidecast.llm.text import hash_words
+from tidecast.workspace import Scratch
 
 START, END, UNKNOWN = " start", " end", " unknown"
 
@@ -90,6 +91,27 @@ def test_parcel_cells_round_trip(values):
     np.testing.assert_array_equal(parcels.unpack(parcels.pack(np.asarray(values))), values, strict=True)
 
 
+def test_the_requests_for_a_common_key_are_spread_over_replicas_of_its_shard(spark, hot_groups):
+    common, rare, absent = 5, 2**63 + 5, 2**62
+    entries = {"key": np.array([common, rare], np.uint64), "count": np.array([70, 3])}
+    table = parcels.ShardedTable(spark.createDataFrame(parcels.deal(entries, 4)), 4)
+    asked = {origin: [common] if origin % 40 else [rare, absent, common, rare] for origin in range(200)}
+    rows = [(origin, parcels.pack(np.array(keys, np.uint64))) for origin, keys in asked.items()]
+
+    def finish(block, found):
+        return pa.table({"origin": [block["origin"]], "counts": [found[0]["count"]]})
+
+    with Scratch("lookups") as scratch:
+        blocks = scratch.store(spark.createDataFrame(rows, "origin bigint, keys binary"))
+        lookups = [parcels.Lookup(table, ["keys"], lambda keys: keys)]
+        answers = parcels.look_up(scratch, blocks, lookups, finish, "origin bigint, counts array<bigint>").collect()
+        requests, replicas = table.replicated_for(scratch, blocks.selectExpr("0L AS shard", "origin"))
+        loads = dict(requests.groupBy("replica").count().collect())
+        assert sorted(replicas.select("shard", "replica").collect()) == [(0, replica) for replica in range(4)]
+    assert dict(answers) == {origin: [70] if origin % 40 else [3, 0, 70, 3] for origin in asked}
+    assert sorted(loads) == [0, 1, 2, 3] and max(loads.values()) < 75
+
+
 def test_words_have_equal_hashes_just_when_they_are_equal():
     draw = random.Random(3)
     texts = [

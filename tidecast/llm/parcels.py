@@ -3,7 +3,8 @@
 As rows, such entries would take several times the corpus to shuffle. Here they travel as *parcels*: a
 row holds, in one compressed cell per column, all the entries that one block of work (its ``origin``)
 sends to one ``shard``. A shard is a range of the keys, which are hashes and so spread evenly. Blocks
-send each key once, so a key that fills a third of the corpus weighs no more than any common one.
+send each key once, so a key that fills a third of the corpus weighs no more than any common one. Its
+shard still hears from every block, and is copied to as many tasks as those requests need.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.llm.arrays import distinct, locate, order_of, ranks_of, run_starts
 from tidecast.operators.columns import append
+from tidecast.operators.skew import group_limit, join_lookup
 from tidecast.workspace import Scratch
 
 Entries = dict[str, np.ndarray]
@@ -103,6 +105,21 @@ class ShardedTable:
         """The columns that a lookup returns."""
         return [name for name in self.parcels.columns if name not in (*_ADDRESS, "key")]
 
+    def replicated_for(self, scratch: Scratch, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``requests`` and parcels by ``replica``, of which a shard has one for each task's worth of its requests."""
+        requests = scratch.store(requests)
+        needed = F.ceil(F.count("*") / group_limit(requests)).alias("replicas")
+        demand = scratch.store(requests.groupBy("shard").agg(needed))
+        size, replicas = demand.count(), F.col("replicas")
+
+        def placed(rows: DataFrame, replica: Column) -> DataFrame:
+            return join_lookup(rows, demand, ["shard"], size=size).withColumn("replica", replica).drop("replicas")
+
+        return (
+            placed(requests, F.pmod(F.xxhash64("origin"), replicas)),
+            placed(self.parcels, F.explode(F.sequence(F.lit(0), replicas - 1))),
+        )
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -118,8 +135,11 @@ class Lookup:
         columns, keys = self.columns, self.keys
         return lambda block: keys(*[unpack(block[name]) for name in columns])
 
-    def answers(self, blocks: DataFrame) -> DataFrame:
-        """Send each block's distinct keys to their shards, and get values back in the same order."""
+    def answers(self, scratch: Scratch, blocks: DataFrame, block_count: int) -> DataFrame:
+        """Send each block's distinct keys to their shards, and get values back in the same order.
+
+        A shard gets one request per block at most, so it needs no replicas while one task can take as many.
+        """
         shards, values, keys_of = self.table.shards, self.table.values, self.keys_of
 
         def ask(block: Row) -> pa.Table:
@@ -134,12 +154,12 @@ class Lookup:
                 replies.append([pack(_spread(known[name][places], found)) for name in values])
             return requests.select(_ADDRESS).append_column("cells", pa.array(replies, pa.list_(pa.binary())))
 
-        requests = blocks.select("origin", *self.columns).mapInArrow(
-            partial(_each_block, ask), schema("key")
-        ).groupBy("shard")
-        return requests.cogroup(self.table.parcels.groupBy("shard")).applyInArrow(
-            reply, f"{schema()}, cells array<binary>"
-        )
+        asked = blocks.select("origin", *self.columns).mapInArrow(partial(_each_block, ask), schema("key"))
+        stored, task = self.table.parcels, ["shard"]
+        if block_count > group_limit(blocks):
+            (asked, stored), task = self.table.replicated_for(scratch, asked), ["shard", "replica"]
+        meetings = asked.groupBy(*task).cogroup(stored.groupBy(*task))
+        return meetings.applyInArrow(reply, f"{schema()}, cells array<binary>")
 
 
 def _each_block(work: Callable[[Row], pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +200,9 @@ def look_up(
 
     if not lookups:
         return blocks.mapInArrow(partial(_each_block, lambda block: finish(block, [])), results)
+    block_count = blocks.count()
     answers = [
-        scratch.store(lookup.answers(blocks)).withColumn("lookup", F.lit(number))
+        scratch.store(lookup.answers(scratch, blocks, block_count)).withColumn("lookup", F.lit(number))
         for number, lookup in enumerate(lookups)
     ]
     return blocks.groupBy("origin").cogroup(append(*answers).groupBy("origin")).applyInArrow(gather, results)
