@@ -28,6 +28,16 @@ def test_a_spike_leaves_no_trace_in_later_triangular_means(spark, kind):
     assert means == means[: len(means) // 3] * 3
 
 
+def test_triangular_means_of_large_values_of_either_sign_are_exact(spark):
+    values = np.random.default_rng(1).integers(-(2**48), 2**48, 400).tolist()
+    triangles = {"odd": [1, 2, 3, 2, 1], "even": [1, 3, 3, 1]}
+    means = triangular_means("y", {name: len(weights) for name, weights in triangles.items()}, min_values=1)
+    rows = add_history(daily_panel(spark, {"large": values}).withColumn("y", F.col("y").cast("bigint")), SPEC, means)
+    for name, weights in triangles.items():
+        expected = np.convolve(values[:-1], weights, "valid") / sum(weights)
+        assert column(rows, name)[len(weights) :] == expected.tolist()
+
+
 def test_the_gap_before_a_stray_year_is_filled_by_many_tasks(spark):
     readings = [(1, 1, "2020-01-01 00:10:00", 5.0), (2, 1, "2420-01-01 00:00:00", 7.0)]
     rows = spark.createDataFrame(readings, "reading_id int, zone_id int, ts string, load_mw double")
