@@ -44,5 +44,32 @@ def test_links_and_components_match_brute_force(spark, hot_groups):
     assert set(found) == expected | {(id_, 0, id_, True) for id_, _ in unusable}
 
 
+@pytest.mark.parametrize(("count", "most_copies"), [(50_000, 8), (10**8, 80)])
+def test_one_shuffled_copy_serves_all_tables_of_a_group(count, most_copies):
+    draw, hashing = np.random.default_rng(2), StableHashing.design(count, 64, 0.9, RECALL, seed=0)
+    ours = draw.normal(size=(200, 64))
+    sides = (ours, at_cosine(draw, ours, 0.9))
+    collides = np.equal(*[hashing.buckets(side, slice(None)) for side in sides]).reshape(hashing.groups, -1, 200)
+    is_in_one_task = np.equal(*[hashing.destinations(side, slice(None)) for side in sides])
+    assert hashing.groups <= most_copies and collides.shape[1] >= 5
+    assert is_in_one_task[collides.any(axis=1)].all()
+
+
+def test_each_colliding_pair_of_a_crowd_counts_once(spark):
+    draw = np.random.default_rng(3)
+    base = draw.normal(size=(600, 24))
+    tight, loose = at_cosine(draw, base[[0] * 2200], 0.99999), at_cosine(draw, base[[1] * 700], 0.95)
+    matrix = np.vstack([base, at_cosine(draw, base, 0.905), tight, loose])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    is_close, collides = units @ units.T >= 0.9, np.zeros((len(matrix),) * 2, bool)
+    for buckets in StableHashing.design(len(matrix), 24, 0.9, RECALL, seed=0).buckets(matrix, slice(None)):
+        collides |= buckets[:, None] == buckets
+
+    found = near_duplicates(embeddings(spark, list(enumerate(matrix.tolist()))), block_rows=2048)
+    found = found.toPandas().sort_values("vec_id")
+    assert found["n_links"].tolist() == ((is_close & collides).sum(axis=1) - 1).tolist()
+    assert collides[is_close].mean() >= RECALL and (found["component_id"][1200:3400] == 0).all()
+
+
 def test_no_vectors(spark):
     assert near_duplicates(embeddings(spark, [])).isEmpty()

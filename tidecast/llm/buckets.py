@@ -60,7 +60,7 @@ def compare_in_tiles(
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for tile in _whole_tiles(batches):
+        for tile in whole_tiles(batches):
             found += [pa.record_batch(list(columns), schema=schema) for columns in compare(*_sides(tile))]
             if len(found) >= _RESULTS_PER_BATCH:
                 yield pa.concat_batches(found)
@@ -86,7 +86,8 @@ def tile_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
         yield rows, starts
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One batch for each tile of rows that are sorted by ``TILE``."""
     for rows, starts in tile_runs(batches):
         yield from (rows.slice(start, end - start) for start, end in pairwise([*starts.tolist(), len(rows)]))
 

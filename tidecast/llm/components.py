@@ -18,14 +18,20 @@ def spanning_links(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> t
     ids, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
     rows, columns = np.nonzero(linked)
     ends = np.stack([numbers[rows], numbers[len(left) + columns]])
-    has_link, root = np.bincount(ends.ravel(), minlength=len(ids)) > 0, np.arange(len(ids))
+    has_link = np.bincount(ends.ravel(), minlength=len(ids)) > 0
+    return ids[has_link], ids[joined_roots(np.arange(len(ids)), ends)[has_link]]
+
+
+def joined_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The smallest position that each one reaches, given its ``root`` so far and the two ``ends`` of more links."""
+    root, ends = root.copy(), root[ends]
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return ids[has_link], ids[root[has_link]]
+    return root
 
 
 def connected_components(links: DataFrame) -> DataFrame:

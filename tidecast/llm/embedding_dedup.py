@@ -3,23 +3,26 @@
 On unit vectors, a cosine of ``c`` is a distance of sqrt(2 - 2c). A hash table projects each unit vector
 on a few Gaussian directions and cuts every projection into cells of one width; vectors that agree in
 all cells share a bucket. The members of a bucket are then checked by their exact cosine.
+
+Tables come in *groups* that have their first projections in common. Those alone decide which task a
+vector goes to, so one shuffled copy serves all tables of a group, and the task applies the others.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.arrays import as_lists
-from tidecast.llm.buckets import BLOCK_ROWS, compare_in_tiles, shared_entries
-from tidecast.llm.components import connected_components, spanning_links
+from tidecast.llm.arrays import as_lists, run_starts
+from tidecast.llm.buckets import TILE, in_tiles, shared_entries, whole_tiles
+from tidecast.llm.components import connected_components, joined_roots
 from tidecast.llm.vectors import Points, norms, scaled_matrix
 from tidecast.operators.columns import append
 from tidecast.operators.skew import join_lookup
@@ -33,6 +36,15 @@ _WIDTH_PER_DISTANCE = 4.0
 # Tables get enough projections that a vector meets about this many unrelated ones in each.
 _STRANGERS_PER_BUCKET = 128
 _FEWEST_PROJECTIONS = 4
+_FEWEST_COMMON_PROJECTIONS = 3
+# The chance that some table of a group finds a pair at the threshold once it is in one task.
+_RECALL_IN_GROUP = 0.95
+# The size of a block of vectors, of which a task holds two.
+_BLOCK_BYTES = 8 << 20
+_MOST_BLOCK_ROWS = 16_384
+# A task multiplies at most so many vectors at a time, and settles their links when so many wait.
+_SLAB_ROWS = 512
+_WAITING_PAIRS = 250_000
 
 
 def collision_chance(distance: float, width: float) -> float:
@@ -41,43 +53,95 @@ def collision_chance(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-ratio * ratio / 2)
 
 
+def rows_per_block(dimension: int) -> int:
+    """How many vectors of a dimension make a block."""
+    return max(_SLAB_ROWS, min(_MOST_BLOCK_ROWS, _BLOCK_BYTES // (8 * dimension)))
+
+
+def _tries(chance: float, wanted: float) -> int:
+    """How many independent tries of one ``chance`` each succeed at least once with the chance ``wanted``."""
+    return 1 if chance >= wanted else math.ceil(math.log1p(-wanted) / math.log1p(-chance))
+
+
 @dataclass(frozen=True)
-class StableHashing:
-    """A family of hash tables.
+class Projections:
+    """Quantised random projections for some groups of tables.
 
     Attributes:
-        directions: Gaussian directions in units of the cell width, by table, component and projection.
-        shifts: where the cells begin, by table and projection.
-        mixers: random odd numbers that fold a table's number and its cells into one 64-bit bucket.
+        directions: Gaussian directions in units of the cell width, by group, table, component and projection.
+        shifts: where the cells begin.
+        mixers: random odd numbers that fold a table's place and its cells into one 64-bit hash.
     """
 
     directions: np.ndarray
     shifts: np.ndarray
     mixers: np.ndarray
 
+    @classmethod
+    def draw(cls, random: np.random.Generator, shape: tuple[int, int, int, int], width: float) -> Projections:
+        """Draw directions of a ``shape`` and cells of a ``width``."""
+        groups, tables, _, projections = shape
+        return cls(
+            random.standard_normal(shape) / width,
+            random.random((groups, tables, 1, projections)),
+            random.integers(-(2**63), 2**63, (groups, tables, 1, projections + 1)) | 1,
+        )
+
+    def hashes(self, units: np.ndarray, groups: slice) -> np.ndarray:
+        """The hash of each unit vector's cells in some ``groups``, by group, table and row."""
+        cells = np.floor(units @ self.directions[groups] + self.shifts[groups]).astype(np.int64)
+        mixers = self.mixers[groups]
+        return (cells * mixers[..., 1:]).sum(axis=-1) + mixers[..., 0]
+
+
+@dataclass(frozen=True)
+class StableHashing:
+    """A family of hash tables: the projections ``common`` to each group, and each table's ``own``."""
+
+    common: Projections
+    own: Projections
+
     @classmethod
     def design(cls, count: int, dimension: int, min_cosine: float, recall: float, seed: int) -> StableHashing:
         """Draw as many tables as find a pair at exactly ``min_cosine`` with a chance of ``recall``.
 
-        More vectors get more projections and more tables, so that this chance holds at every size.
+        More vectors get more projections and more groups, so that this chance holds at every size.
+        The common projections are as few as leave a vector among about half a block of others.
         """
         distance = max(math.sqrt(2 - 2 * min_cosine), 1e-3)
         width = _WIDTH_PER_DISTANCE * distance
         near, far = collision_chance(distance, width), collision_chance(math.sqrt(2), width)
-        projections = max(_FEWEST_PROJECTIONS, math.ceil(math.log(_STRANGERS_PER_BUCKET / max(count, 1), far)))
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
+
+        def projections_for(strangers: float) -> int:
+            return math.ceil(math.log(strangers / max(count, 1), far))
+
+        common = max(_FEWEST_COMMON_PROJECTIONS, projections_for(rows_per_block(dimension) / 2))
+        own = max(_FEWEST_PROJECTIONS, projections_for(_STRANGERS_PER_BUCKET)) - common
+        tables = _tries(near**own, _RECALL_IN_GROUP)
+        groups = _tries(near**common * (1 - (1 - near**own) ** tables), recall)
         random = np.random.default_rng(seed)
         return cls(
-            random.standard_normal((tables, dimension, projections)) / width,
-            random.random((tables, 1, projections)),
-            random.integers(-(2**63), 2**63, (tables, 1, projections + 1)) | 1,
+            Projections.draw(random, (groups, 1, dimension, common), width),
+            Projections.draw(random, (groups, tables, dimension, own), width),
         )
 
-    def buckets(self, matrix: np.ndarray, tables: slice) -> np.ndarray:
-        """The bucket of each row of ``matrix`` in some of the tables, by table and row."""
-        units = matrix / norms(matrix)[:, None]
-        cells = np.floor(units @ self.directions[tables] + self.shifts[tables]).astype(np.int64)
-        return (cells * self.mixers[tables, :, 1:]).sum(axis=2) + self.mixers[tables, :, 0]
+    @property
+    def groups(self) -> int:
+        """The number of groups, and so of the copies of a vector that are shuffled."""
+        return len(self.common.directions)
+
+    def destinations(self, matrix: np.ndarray, groups: slice) -> np.ndarray:
+        """The hash of each row's common cells in some ``groups``, by group and row."""
+        return self.common.hashes(_units(matrix), groups)[:, 0]
+
+    def buckets(self, matrix: np.ndarray, groups: slice) -> np.ndarray:
+        """The bucket of each row of ``matrix`` in all tables of some ``groups``, by table and row."""
+        units = _units(matrix)
+        return np.concatenate(self.common.hashes(units, groups) + self.own.hashes(units, groups))
+
+
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / norms(matrix)[:, None]
 
 
 def near_duplicates(
@@ -85,8 +149,8 @@ def near_duplicates(
     min_cosine: float = MIN_COSINE,
     recall: float = RECALL,
     seed: int = 0,
-    tables_per_pass: int = 8,
-    block_rows: int = BLOCK_ROWS,
+    groups_per_pass: int = 4,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """One row per ``vec_id``, with its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
@@ -95,23 +159,23 @@ def near_duplicates(
 
     Exact copies always link. Vectors that are null, empty, zero, or hold a null or non-finite
     component link with nothing, and so does a null id. Rows that repeat an id are one vector. An
-    empty table gives no rows.
+    empty table gives no rows. Other columns are left out.
 
     Args:
         recall: the chance of finding a pair at exactly ``min_cosine``. Nearer pairs are likelier.
-        tables_per_pass: how many copies of the vectors are shuffled at a time, which bounds the disk used.
+        groups_per_pass: how many copies of the vectors are shuffled at a time, which bounds the disk used.
+        block_rows: more vectors than this with one destination are split over tasks. It changes no result.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")
     points = Points.of(vectors)
     hashing = StableHashing.design(points.count, points.dimension, min_cosine, recall, seed)
-    check = partial(_check_cosines, hashing, min_cosine)
+    block_rows = block_rows or rows_per_block(points.dimension)
     with Scratch("cosine-links") as scratch:
         passes = []
-        for first in range(0, len(hashing.directions), tables_per_pass):
-            entries = shared_entries(_entries(points, hashing, slice(first, first + tables_per_pass)))
-            found = compare_in_tiles(entries, "point", check, "point bigint, root bigint, links bigint", block_rows)
-            passes.append(scratch.store(found))
+        for first in range(0, hashing.groups, groups_per_pass):
+            entries = shared_entries(_entries(points, hashing, slice(first, first + groups_per_pass)))
+            passes.append(scratch.store(_links(in_tiles(entries, "point", block_rows), hashing, min_cosine)))
         found = append(*passes)
         roots = connected_components(found).withColumnRenamed("node", "point")
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
@@ -133,38 +197,93 @@ def near_duplicates(
     )
 
 
-def _entries(points: Points, hashing: StableHashing, tables: slice) -> DataFrame:
-    """Each point once for each of some tables, with its ``bucket`` there."""
+def _entries(points: Points, hashing: StableHashing, groups: slice) -> DataFrame:
+    """Each point once for each ``group`` of some, with its destination there as ``bucket``."""
     dimension = points.dimension
 
     @F.arrow_udf("array<bigint>")
     def stable_hashes(vectors: pa.Array) -> pa.Array:
-        buckets = hashing.buckets(scaled_matrix(vectors, dimension)[0], tables)
-        return as_lists(buckets.T.ravel(), np.full(len(vectors), len(buckets)))
-
-    entries = points.table.select("*", F.posexplode_outer(stable_hashes("vector")).alias("table", "bucket"))
-    return entries.withColumns({"table": F.col("table") + tables.start, "indexed": F.lit(True)})
-
-
-def _check_cosines(
-    hashing: StableHashing, min_cosine: float, left: pa.RecordBatch, right: pa.RecordBatch, wanted: np.ndarray
-) -> Iterator[tuple]:
-    """Each linked point of a tile, the least point that it reaches there, and its number of links."""
-    dimension = hashing.directions.shape[1]
-    ours = scaled_matrix(left["vector"], dimension)[0]
-    theirs = ours if right is left else scaled_matrix(right["vector"], dimension)[0]
-    linked = wanted & (ours @ theirs.T / np.outer(norms(ours), norms(theirs)) >= min_cosine)
-    if not linked.any():
-        return
-    # A pair counts only in the first table that brings it together, so no pair has to be stored.
-    earlier = slice(0, left["table"][0].as_py())
-    for our_buckets, their_buckets in zip(hashing.buckets(ours, earlier), hashing.buckets(theirs, earlier)):
-        linked &= our_buckets[:, None] != their_buckets
-        if not linked.any():
-            return
-    ids, roots = spanning_links(left["point"].to_numpy(), right["point"].to_numpy(), linked)
-    links = np.zeros(len(ids), np.int64)
-    for side, other, matrix in ((left, right, linked), (right, left, linked.T)):
-        counts = matrix @ other["copies"].to_numpy()
-        links[np.searchsorted(ids, side["point"].to_numpy()[counts > 0])] += counts[counts > 0]
-    yield ids, roots, links
+        hashes = hashing.destinations(scaled_matrix(vectors, dimension)[0], groups)
+        return as_lists(hashes.T.ravel(), np.full(len(vectors), len(hashes)))
+
+    entries = points.table.select("*", F.posexplode_outer(stable_hashes("vector")).alias("group", "bucket"))
+    return entries.withColumns({"group": F.col("group") + groups.start, "indexed": F.lit(True)})
+
+
+def _links(tiles: DataFrame, hashing: StableHashing, min_cosine: float) -> DataFrame:
+    """Each linked ``point`` of each tile, the least point that it reaches there, and its number of ``links``."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (found for tile in whole_tiles(batches) if len(found := _tile_links(tile, hashing, min_cosine)))
+
+    return tiles.sortWithinPartitions(*TILE, "point").mapInArrow(link, "point bigint, root bigint, links bigint")
+
+
+def _tile_links(tile: pa.RecordBatch, hashing: StableHashing, min_cosine: float) -> pa.RecordBatch:
+    """Apply all tables of a group. A pair counts only in the first table that holds it, so none has to be stored."""
+    group, is_one_block = tile["group"][0].as_py(), tile["low_block"][0] == tile["high_block"][0]
+    points, copies, blocks = (tile[name].to_numpy() for name in ("point", "copies", "block"))
+    matrix = scaled_matrix(tile["vector"], len(tile["vector"][0]))[0]
+    units, tables = _units(matrix), hashing.buckets(matrix, slice(group, group + 1))
+    first_table = hashing.buckets(matrix, slice(1))[0] if group else tables[0]
+    root, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+    for number, buckets in enumerate(tables):
+        met_in = first_table if group or number else points
+        for pairs in _close_pairs(units, buckets, met_in, min_cosine):
+            pairs = _apart(pairs, tables[:number] if is_one_block else [blocks, *tables[:number]])
+            pairs = _apart_in_groups(pairs, matrix, hashing, group)
+            np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
+            root = joined_roots(root, pairs)
+    linked = links > 0
+    return pa.record_batch([points[linked], points[root[linked]], links[linked]], ["point", "root", "links"])
+
+
+def _close_pairs(units: np.ndarray, buckets: np.ndarray, met_in: np.ndarray, min_cosine: float) -> Iterator[np.ndarray]:
+    """The two ends of the pairs of rows that share a bucket at ``min_cosine`` or more, a bounded number at a time.
+
+    Rows with one value of ``met_in`` have been compared before. Slabs of only such rows are skipped,
+    so a crowd of near copies is not multiplied again in every table.
+    """
+    order = np.lexsort((met_in, buckets))
+    units, met_in, waiting, count = units[order], met_in[order].tolist(), [], 0
+    for ours, theirs in _slab_pairs(buckets[order]):
+        if met_in[ours.start] == met_in[theirs.stop - 1]:
+            continue
+        is_close = units[ours] @ units[theirs].T >= min_cosine
+        if ours == theirs:
+            np.fill_diagonal(is_close, False)
+        if is_close.any():
+            pairs = np.add(np.nonzero(is_close), [[ours.start], [theirs.start]])
+            waiting.append(pairs[:, pairs[0] < pairs[1]])
+            count += waiting[-1].shape[1]
+        if count >= _WAITING_PAIRS:
+            yield order[np.hstack(waiting)]
+            waiting, count = [], 0
+    if count:
+        yield order[np.hstack(waiting)]
+
+
+def _slab_pairs(buckets: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Cut sorted buckets of two or more rows into slabs, and pair each slab with itself and the later ones."""
+    for start, end in pairwise([*run_starts(buckets).tolist(), len(buckets)]):
+        if end - start > 1:
+            slabs = [slice(at, min(at + _SLAB_ROWS, end)) for at in range(start, end, _SLAB_ROWS)]
+            yield from combinations_with_replacement(slabs, 2)
+
+
+def _apart(pairs: np.ndarray, tables: Iterable[np.ndarray]) -> np.ndarray:
+    """The pairs whose ends share a bucket in none of the tables."""
+    for buckets in tables:
+        pairs = pairs[:, buckets[pairs[0]] != buckets[pairs[1]]]
+    return pairs
+
+
+def _apart_in_groups(pairs: np.ndarray, matrix: np.ndarray, hashing: StableHashing, groups: int) -> np.ndarray:
+    """The pairs that no table of the first ``groups`` holds. Only the rows still in question are hashed."""
+    for group in range(groups):
+        if not pairs.size:
+            break
+        is_end = np.bincount(pairs.ravel(), minlength=len(matrix)) > 0
+        rows, places = np.flatnonzero(is_end), is_end.cumsum() - 1
+        pairs = rows[_apart(places[pairs], hashing.buckets(matrix[rows], slice(group, group + 1)))]
+    return pairs
