@@ -5,9 +5,12 @@ the neighbours and reverse neighbours of every point; they are scored against on
 keeps the best that it has met. A search keeps a beam of the best points that a query has met, and
 joins it with their neighbourhoods until none has anything better to offer.
 
+The index holds each vector once, in a shard, and its neighbourhoods hold only ids. In each round of a
+search, a query sends one request to each shard that has points it wants to meet.
+
 Graph and beams are both tables of *lists*: an ``owner``, the ``ids`` and ``scores`` of its best points,
 whether each is ``fresh`` (not yet followed up), and the ``floor`` that a newcomer has to beat. Each
-round is stored, and no task holds more than a batch of lists or neighbourhoods. All scores are worked
+round is stored, and no task holds more than a shard and a batch of lists. All scores are worked
 out in double precision, from the vectors as they were given.
 """
 
@@ -24,8 +27,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from tidecast.llm.arrays import as_lists, offsets_of, ranges, run_starts
+from tidecast.llm.arrays import as_lists, offsets_of, owners_of, ranges, run_starts
 from tidecast.llm.text import batches_of, utf8_buffers
+from tidecast.llm.vector_shards import VectorShards, shards_with_requests
 from tidecast.llm.vectors import Points, usable_vectors, with_dimension
 from tidecast.operators.skew import fits_broadcast, join_lookup, lookup_size, task_count
 from tidecast.workspace import Scratch, materialize
@@ -41,6 +45,7 @@ _STARTING_GROUPS_PER_POINT = 2
 _POINTS_PER_ENTRANCE = 64
 _PROPOSALS_PER_MERGE = 400_000
 _BATCH_BYTES = 3 << 20
+_COMPONENTS_PER_STEP = 1 << 15
 
 
 class _Scored(NamedTuple):
@@ -153,15 +158,17 @@ def _introduce(layout: np.dtype, degree: int, batches: Iterator[pa.RecordBatch])
 
 
 def _visit(query_layout: np.dtype, layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[_Scored]:
-    """Score each query against the neighbourhood that it visits."""
-    for batch in batches:
-        for visits in pa.table(batch).to_batches(64):
-            sizes = visits["ids"].value_lengths().to_numpy()
-            queries = np.repeat(_decoded(_codes(visits["code"], query_layout)), sizes, axis=0)
-            scores = np.einsum("ij,ij->i", queries, _decoded(_codes(visits["codes"], layout)))
-            owners, floors = (np.repeat(visits[name].to_numpy(), sizes) for name in ("owner", "floor"))
-            met = _Scored(owners, visits["ids"].flatten().to_numpy(), scores, np.ones(len(scores), bool))
-            yield met.take(scores > floors)
+    """Score each query against the points that it asks a shard for."""
+    step = 1 + _COMPONENTS_PER_STEP // layout["vector"].shape[0]
+    for held, asked in shards_with_requests(batches):
+        points, vectors = held["owner"].to_numpy(), _decoded(_codes(held["code"], layout))
+        for requests in asked:
+            queries, ids = _decoded(_codes(requests["code"], query_layout)), requests["ids"].flatten().to_numpy()
+            rows, places = owners_of(requests["ids"].value_lengths().to_numpy()), np.searchsorted(points, ids)
+            parts = [slice(at, at + step) for at in range(0, len(ids), step)]
+            scores = np.concatenate([np.einsum("ij,ij->i", queries[rows[at]], vectors[places[at]]) for at in parts])
+            met = _Scored(requests["owner"].to_numpy()[rows], ids, scores, np.ones(len(ids), bool))
+            yield met.take(scores > requests["floor"].to_numpy()[rows])
 
 
 def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
@@ -183,11 +190,14 @@ class NeighbourIndex:
     """A graph over every distinct usable vector of a table.
 
     Attributes:
-        neighbourhoods: for each ``point``, the ``ids`` and ``codes`` of itself and those around it.
+        neighbourhoods: for each ``point``, the ``ids`` of itself and those around it.
+        widest: the most ids that a neighbourhood can have.
     """
 
     points: Points
+    shards: VectorShards
     neighbourhoods: DataFrame
+    widest: int
 
     @classmethod
     def build(cls, vectors: DataFrame, degree: int = DEGREE, settled: float = 0.1) -> NeighbourIndex:
@@ -222,13 +232,9 @@ class NeighbourIndex:
 
             itself = coded.select(F.col("point").alias("group"), "point")
             members = _neighbourhoods(graph, degree).drop("fresh").union(itself)
-            members = join_lookup(members.repartition(task_count(members), "group"), coded, ["point"], size=size)
-            around = members.groupBy("group").agg(F.collect_list(F.struct("point", "code")).alias("members"))
-            codes = F.aggregate("members.code", F.lit(b""), lambda so_far, code: F.concat(so_far, code))
-            table = around.select(
-                F.col("group").alias("point"), F.col("members.point").alias("ids"), codes.alias("codes")
-            )
-            return cls(points, materialize(table, "neighbourhoods"))
+            around = members.groupBy("group").agg(F.collect_list("point")).toDF("point", "ids")
+            shards = VectorShards.of(coded, points.count * points.dimension)
+            return cls(points, shards, materialize(around, "neighbourhoods"), 2 * degree + 1)
 
     def search(self, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -253,14 +259,20 @@ class NeighbourIndex:
                 F.col("vec_id").alias("owner"), with_dimension(F.col("vector"), dimension).alias("query")
             )
             askers = scratch.store(askers.select("owner", _code("query", query_layout)))
-            size = lookup_size(askers)
+            count = askers.count()
 
             def proposals(frontier: DataFrame, most_rows: int) -> DataFrame:
-                visits = join_lookup(frontier, askers, ["owner"], size=size)
-                return visits.join(self._around(frontier, most_rows), "point").mapInArrow(visit, _LISTS)
+                around = self._around(frontier, most_rows)
+                visits = frontier.join(around, "point").repartition(task_count(frontier), "owner")
+                ids = F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
+                wanted = visits.groupBy("owner").agg(F.min("floor").alias("floor"), ids).join(askers, "owner")
+                most_ids = most_rows * self.widest
+                are_few = most_ids < self.points.count and fits_broadcast(frontier, most_ids)
+                among = around.select(F.explode("ids").alias("point")) if are_few else None
+                return self.shards.beside(wanted, min(count, most_rows), among).mapInArrow(visit, _LISTS)
 
             start = self._entrances(askers.select("owner")).withColumn("floor", F.lit(-math.inf))
-            beams = scratch.store(_merged(proposals(start, 2 * size), beam))
+            beams = scratch.store(_merged(proposals(start, 2 * count), beam))
             while fresh := _fresh_entries(beams):
                 entries = beams.select("owner", "floor", F.inline(F.arrays_zip("ids", "fresh")))
                 frontier = entries.filter("fresh").select("owner", F.col("ids").alias("point"), "floor")
