@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tidecast.llm import parcels
 from tidecast.llm.arrays import distinct
+from tidecast.workspace import Scratch
 
 BITS_PER_KEY = 11
 
@@ -57,7 +58,10 @@ def build_filter(dealt: DataFrame, size: int) -> KeyFilter:
         np.bitwise_or.at(stretch, places - places.min(), patterns)
         return pa.table({"first": [places.min()], "words": [stretch.tobytes()]})
 
+    # Storing the stretches frees the shuffle behind them, which collecting alone would leave on disk.
+    with Scratch("key-filter") as scratch:
+        stretches = scratch.store(dealt.groupBy("shard").applyInArrow(fill, "first bigint, words binary")).collect()
     words = np.zeros(count, np.uint64)
-    for first, stretch in dealt.groupBy("shard").applyInArrow(fill, "first bigint, words binary").collect():
+    for first, stretch in stretches:
         words[first : first + len(stretch) // 8] |= np.frombuffer(stretch, np.uint64)
     return KeyFilter(words)
