@@ -100,3 +100,19 @@ def test_odd_rows_keep_their_columns_and_only_emptied_ones_go(spark):
 
 def test_no_documents(spark):
     assert line_report(documents(spark, [])).isEmpty()
+
+
+def test_one_machine_word_settles_distances_of_twice_its_band(monkeypatch):
+    draw, alone = random.Random(4), []
+    monkeypatch.setattr("tidecast.llm.edit_distance._LEAST_PAIRS_AT_ONCE", 1)
+    monkeypatch.setattr(
+        "tidecast.llm.edit_distance.bounded_distance", lambda *pair: alone.append(pair) or bounded_distance(*pair)
+    )
+    line = "".join(draw.choices("abcdefgh", k=150))
+    ends = [(front, back) for front in range(24, 35) for back in (1, 20, 30, 31, 32)]
+    pairs = [("x" * front + line, line + "y" * back)[::turn] for front, back in ends for turn in (1, -1)]
+    numbers = 2 * np.arange(len(pairs))
+    strings = Strings(pa.array([text for pair in pairs for text in pair]))
+    found = strings.distances(numbers, numbers + 1, np.full(len(pairs), 70))
+    assert list(found) == [levenshtein(*pair) for pair in pairs]
+    assert len(alone) == 2 * sum(max(pair) > 31 for pair in ends)

@@ -38,15 +38,19 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     return join_lookup(entries, sizes.filter("used AND bucket_size > 1").drop("used"), ["bucket"])
 
 
-def in_tiles(shared: DataFrame, member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Copy each of :func:`shared_entries` to the tiles of its ``block``, and give each ``TILE`` to one task."""
+def tile_copies(shared: DataFrame, member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Copy each of :func:`shared_entries` to each ``TILE`` of its ``block``."""
     blocks = F.ceil(F.col("bucket_size") / block_rows)
     copies = shared.withColumn("block", F.pmod(F.xxhash64(member), blocks))
     copies = copies.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tiles = copies.withColumns(
+    return copies.withColumns(
         {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
     ).drop("partner", "bucket_size")
-    return tiles.repartition(task_count(tiles), *TILE)
+
+
+def in_tiles(shared: DataFrame, member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The :func:`tile_copies`, with each ``TILE`` given to one task."""
+    return tile_copies(shared, member, block_rows).repartition(task_count(shared), *TILE)
 
 
 def compare_in_tiles(

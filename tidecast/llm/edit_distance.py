@@ -59,7 +59,9 @@ class Strings:
         starts, ends = self.offsets[pairs], self.offsets[pairs + 1]
         starts += _agreeing(self.letters, starts, (ends - starts).min(axis=0))
         ends -= _agreeing(self.letters[::-1], len(self.letters) - ends, (ends - starts).min(axis=0))
-        narrow = np.minimum(bounds, _WORD_BOUND)
+        # An alignment that leaves the band has to come back, so the band is exact for up to twice its bound.
+        gaps = np.ptp(ends - starts, axis=0)
+        narrow = np.minimum(bounds, np.maximum(2 * _WORD_BOUND - gaps, _WORD_BOUND))
         found = _banded_together(self.letters, starts, ends - starts, narrow)
         for pair in np.flatnonzero((found < 0) | (narrow < found) & (narrow < bounds)):
             spans = zip(starts[:, pair], ends[:, pair])

@@ -1,18 +1,74 @@
-"""Verifying the lines that meet in tiles, for all tiles of a batch at once."""
+"""Verifying the lines that meet in buckets: by their sketches first, and then those left by their texts.
+
+A line is copied to each of its tiles, and has the more of them the larger the corpus is. So tiles are
+compared in *waves* of bounded size, and a wave's shuffle is freed before the next begins.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidecast.llm.arrays import ranges, run_starts
-from tidecast.llm.buckets import TILE, tile_runs
+from tidecast.llm.buckets import TILE, shared_entries, tile_copies, tile_runs
 from tidecast.llm.edit_distance import Strings
+from tidecast.llm.line_sketches import SKETCH_BYTES, plausible_entries, sketch_lines
 from tidecast.llm.segments import Tolerance
+from tidecast.operators.bitmaps import Bitmap
+from tidecast.operators.columns import append
+from tidecast.operators.skew import task_count
+from tidecast.workspace import Scratch
+
+PLACE = "struct<doc_id: bigint, version: bigint, line_no: int>"
 
 _PAIRS_PER_ROUND = 1 << 18
+# A wave carries about this share of the corpus, unless that is very little.
+_WAVE_SHARE = 0.25
+_LEAST_WAVE_BYTES = 128 << 20
+_ENTRY_BYTES = 32
+# A block has room for so many sketches in place of each line.
+_SKETCHES_PER_LINE = 8
+
+
+def near_matches(
+    entries: DataFrame, lines: DataFrame, tolerance: Tolerance, scratch: Scratch, block_rows: int
+) -> DataFrame:
+    """The :func:`earliest_matches` of all tiles of ``entries``, which name stored ``lines`` by their ``number``."""
+    wave_bytes = max(int(_WAVE_SHARE * _total(lines, F.col("length"))), _LEAST_WAVE_BYTES)
+
+    def waves(copies: DataFrame, load: Column) -> Iterator[tuple[DataFrame, DataFrame]]:
+        count = 1 + _total(copies, load + _ENTRY_BYTES) // wave_bytes
+        for wave in range(count):
+            own = copies.filter(F.pmod(F.xxhash64(*TILE), count) == wave)
+            yield own, Bitmap.of(own, F.col("number"), scratch).split(lines)[0]
+
+    def tiles(copies: DataFrame, carried: DataFrame, order: str) -> DataFrame:
+        return copies.join(carried, "number").repartition(task_count(lines), *TILE).sortWithinPartitions(*TILE, order)
+
+    kept, matches = [], []
+    for copies, wanted in waves(tile_copies(entries, "number", _SKETCHES_PER_LINE * block_rows), F.lit(SKETCH_BYTES)):
+        texts = wanted.select("number", "length", "line")
+        sketches = texts.mapInArrow(sketch_lines, "number bigint, length int, sketch binary")
+        plausible = tiles(copies, sketches, "length").mapInArrow(
+            partial(plausible_entries, tolerance), "bucket bigint, number bigint, indexed boolean, length int"
+        )
+        kept.append(scratch.store(plausible))
+    left = shared_entries(scratch.store(append(*kept).distinct()))
+    for copies, wanted in waves(tile_copies(left, "number", block_rows), F.col("length")):
+        near = tiles(copies, wanted.select("number", "place", "line"), "place").mapInArrow(
+            partial(earliest_matches, tolerance), f"place {PLACE}, source {PLACE}, edits int"
+        )
+        matches.append(scratch.store(near))
+    return append(*matches)
+
+
+def _total(df: DataFrame, value: Column) -> int:
+    return df.agg(F.sum(value)).first()[0] or 0
 
 
 def earliest_matches(tolerance: Tolerance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
