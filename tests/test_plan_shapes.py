@@ -9,7 +9,7 @@ import pytest
 from tests.tables import physical_plan
 from tidecast.operators.ordering import series_tail
 from tidecast.plans.demand.baselines import demand_baseline_errors
-from tidecast.plans.demand.features import demand_feature_table
+from tidecast.plans.demand.features import demand_feature_table, demand_noisy_lags
 from tidecast.plans.demand.profile import demand_weekly_decomposition, store_item_counts
 from tidecast.plans.demand.smoothing import demand_rolling_backtest
 from tidecast.plans.load.features import load_holiday_flags
@@ -59,3 +59,7 @@ def test_the_newest_rows_are_picked_before_the_shuffle(spark, small_dir):
 def test_a_search_needs_no_join_and_crosses_to_python_once(spark, small_dir):
     plan = physical_plan(holt_search(spark, small_dir))
     assert plan.count("MapInArrow") == 1 and "Join" not in plan
+
+
+def test_noisy_lags_combine_days_in_the_shuffle_of_their_window(spark, odd_dir):
+    assert physical_plan(demand_noisy_lags(spark, odd_dir)).count("Exchange ") == 1
