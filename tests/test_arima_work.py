@@ -25,3 +25,15 @@ def test_plain_models_do_not_pay_for_the_lags_of_a_seasonal_one(monkeypatch):
     lags.clear()
     np.testing.assert_equal(apart, fit(orders, 12))
     assert work < sum(lags) / 2
+
+
+def test_no_model_climbs_twice_from_one_start(monkeypatch):
+    climbs, minimise = [], arima.minimise
+
+    def count_and_minimise(objective, start, *rest):
+        climbs.append(len(start))
+        return minimise(objective, start, *rest)
+
+    monkeypatch.setattr(arima, "minimise", count_and_minimise)
+    fit([(0, 0, 0, 0), (1, 0, 0, 0), (2, 1, 0, 0)], thorough=True)
+    assert climbs == [1 + 3 + 19]
