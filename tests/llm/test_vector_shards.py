@@ -44,3 +44,11 @@ def test_every_request_meets_its_vectors_and_a_hub_is_spread_over_tasks(spark, s
 def test_few_requests_shuffle_only_the_vectors_that_they_ask_for(spark, shards):
     rows = shards.beside(asking(spark, 3, "array(id, id + 1)"), 3, spark.range(4).toDF("point"))
     assert sorted(row.owner for row in rows.collect() if not row.asks) == [0, 1, 2, 3]
+
+
+def test_more_shuffle_partitions_make_no_more_copies_of_a_query(spark, monkeypatch):
+    monkeypatch.setattr("tidecast.llm.vector_shards.task_count", lambda _: 100)
+    shards = VectorShards.of(spark.range(400).selectExpr("id AS point", "binary(string(id)) AS code"), 400)
+    rows, cores = shards.beside(asking(spark, 5, "sequence(0L, 399L)"), 5), spark.sparkContext.defaultParallelism
+    assert rows.filter("asks").agg(F.count("*"), F.sum(F.array_size("ids"))).first() == (5 * cores, 5 * 400)
+    assert rows.rdd.getNumPartitions() == cores

@@ -39,8 +39,11 @@ class VectorShards:
 
     @classmethod
     def of(cls, coded: DataFrame, components: int) -> VectorShards:
-        """Deal rows of ``point`` and ``code``, whose vectors have so many ``components`` in all."""
-        count = max(task_count(coded), math.ceil(components / _COMPONENTS_PER_SHARD))
+        """Deal rows of ``point`` and ``code``, whose vectors have so many ``components`` in all.
+
+        A query is copied to each shard that it asks, so there are no more than the vectors and the cores need.
+        """
+        count = max(coded.sparkSession.sparkContext.defaultParallelism, math.ceil(components / _COMPONENTS_PER_SHARD))
         lists = coded.selectExpr("point AS owner", "double(NULL) AS floor", "code", "array(point) AS ids")
         return cls(materialize(_dealt(lists, count).select("shard", "owner", "code"), "vector-shards"), count)
 
@@ -55,14 +58,15 @@ class VectorShards:
         held, requests, limit = self.table, _dealt(wanted, self.count), group_limit(wanted)
         if among is not None:
             held = held.join(F.broadcast(among.toDF("owner")), "owner", "semi")
-        replicas = F.lit(1)
+        replicas, tasks = F.lit(1), self.count
         if most_queries > limit:
             loads = requests.groupBy("shard").agg(F.ceil(F.count("*") / limit).alias("replicas"))
             loads, replicas = materialize(loads, "shard-loads"), F.col("replicas")
+            tasks = max(tasks, task_count(wanted))
             held, requests = (join_lookup(side, loads, ["shard"], size=self.count) for side in (held, requests))
         held = held.withColumn("replica", F.explode(F.sequence(F.lit(0), replicas - 1)))
         requests = requests.withColumn("replica", F.pmod(F.xxhash64("owner"), replicas))
-        rows, tasks = requests.unionByName(held, allowMissingColumns=True).drop("replicas"), task_count(wanted)
+        rows = requests.unionByName(held, allowMissingColumns=True).drop("replicas")
         rows = rows.repartitionById(tasks, ((F.col("shard") + F.col("replica")) % tasks).cast("int"))
         return rows.withColumn("asks", F.col("ids").isNotNull()).sortWithinPartitions(*_RUN, "owner")
 
