@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables, write_tables
 from tidecast.operators.skew import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
+from tidecast.operators.trees import TreeBlock
 from tidecast.session import build_session
 
 
@@ -72,12 +73,17 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def fits(monkeypatch: pytest.MonkeyPatch) -> list[GBTRegressionModel]:
-    """The models that MLlib returns during a test."""
-    models, fit = [], GBTRegressor.fit
+    """The blocks of trees that are grown during a test, by MLlib or from binned rows."""
+    models, fit, save_trees = [], GBTRegressor.fit, TreeBlock.save_trees
 
     def fit_and_keep(*arguments: object) -> GBTRegressionModel:
         models.append(model := fit(*arguments))
         return model
 
+    def save_and_keep(*arguments: object) -> TreeBlock:
+        models.append((block := save_trees(*arguments)).model)
+        return block
+
     monkeypatch.setattr(GBTRegressor, "fit", fit_and_keep)
+    monkeypatch.setattr(TreeBlock, "save_trees", save_and_keep)
     return models
