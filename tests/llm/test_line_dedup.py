@@ -36,6 +36,21 @@ def test_pairs_measured_together_have_their_full_distance_up_to_the_bound():
     assert list(found) == list(np.minimum([*map(levenshtein, ones, others)], bounds + 1))
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefghé🎉\0"])
+def test_pairs_with_many_edits_are_measured_together_too(monkeypatch, letters):
+    draw, alone = random.Random(2), []
+    ones = ["".join(draw.choices(letters, k=draw.choice([0, 3, 90, 1500]))) for _ in range(200)]
+    others = [edited(draw, one, draw.randrange(60, 160), letters) for one in ones]
+    ones, others = ones + others, others + ones
+    bounds, numbers = [draw.randrange(64, 130) for _ in ones], np.arange(len(ones))
+    monkeypatch.setattr(
+        "tidecast.llm.edit_distance.bounded_distance", lambda *pair: alone.append(pair) or bounded_distance(*pair)
+    )
+    found = Strings(pa.array(ones + others)).distances(numbers, numbers + len(ones), np.array(bounds))
+    assert list(found) == [*map(bounded_distance, ones, others, bounds)]
+    assert len(alone) < 16
+
+
 def is_near(one, other):
     shorter = min(len(one), len(other))
     allowed = max(min(2, shorter // 10), shorter // 20)

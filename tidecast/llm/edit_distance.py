@@ -1,4 +1,7 @@
-"""Edit distance up to a small bound, by the bit-parallel method on a diagonal band (Hyyrö, 2003)."""
+"""Edit distance up to a small bound, by the bit-parallel method on a diagonal band (Hyyrö, 2003).
+
+Where the band is wider than a machine word, many pairs at once follow their diagonals instead (Ukkonen, 1985).
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tidecast.llm.arrays import offsets_of
+from tidecast.llm.arrays import offsets_of, run_starts
 from tidecast.llm.text import slices, utf8_buffers
 
 _NARROW_BAND = 256
@@ -20,6 +23,10 @@ _MARGIN = 128
 _PAIRS_AT_ONCE = 4096
 # For fewer pairs than this, Python's own integers are faster than arrays.
 _LEAST_PAIRS_AT_ONCE = 8
+# Following diagonals costs the square of the edits, so beyond this many the band is faster again.
+_MOST_EDITS_FOLLOWED = 512
+_EDITS_AT_ONCE = 1 << 15
+_SINGLE_STEPS = 3
 
 
 class Strings:
@@ -60,10 +67,13 @@ class Strings:
         starts += _agreeing(self.letters, starts, (ends - starts).min(axis=0))
         ends -= _agreeing(self.letters[::-1], len(self.letters) - ends, (ends - starts).min(axis=0))
         # An alignment that leaves the band has to come back, so the band is exact for up to twice its bound.
-        gaps = np.ptp(ends - starts, axis=0)
-        narrow = np.minimum(bounds, np.maximum(2 * _WORD_BOUND - gaps, _WORD_BOUND))
-        found = _banded_together(self.letters, starts, ends - starts, narrow)
-        for pair in np.flatnonzero((found < 0) | (narrow < found) & (narrow < bounds)):
+        lengths, found = ends - starts, np.full(len(bounds), -1)
+        fits = bounds <= np.maximum(2 * _WORD_BOUND - np.ptp(lengths, axis=0), _WORD_BOUND)
+        found[fits] = _banded_together(self.letters, starts[:, fits], lengths[:, fits], bounds[fits])
+        wide = np.flatnonzero(found < 0)
+        for some in np.split(wide, run_starts(bounds[wide].cumsum() // _EDITS_AT_ONCE)[1:]):
+            found[some] = _follow_diagonals(self.letters, starts[:, some], lengths[:, some], bounds[some])
+        for pair in np.flatnonzero(found < 0):
             spans = zip(starts[:, pair], ends[:, pair])
             one, other = (self.letters[start:end].tobytes().decode("utf-32-le") for start, end in spans)
             found[pair] = bounded_distance(one, other, int(bounds[pair]))
@@ -115,6 +125,41 @@ def _banded_together(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarra
     return distances
 
 
+def _follow_diagonals(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """:func:`bounded_distance` for many pairs, an edit at a time. The last few and the farthest are left at -1.
+
+    ``reach`` holds, for each pair and each diagonal, the last row of the distance matrix that so many edits get to.
+    """
+    distances, going, reach = np.full(len(bounds), -1), np.arange(len(bounds)), np.zeros((len(bounds), 1), np.int64)
+    for edits in range(_MOST_EDITS_FOLLOWED + 1):
+        if len(going) < _LEAST_PAIRS_AT_ONCE:
+            break
+        (rows, columns), diagonals = lengths[:, going], np.arange(-edits, edits + 1)
+        last = np.minimum(rows[:, None], columns[:, None] - diagonals)
+        reach = np.minimum(reach, last, order="C")
+        _slide(letters, starts[0, going, None] + reach, starts[1, going, None] + diagonals + reach, reach, last)
+        on_last_diagonal = reach[np.arange(len(going)), (columns - rows).clip(-edits, edits) + edits]
+        has_ended = (np.abs(columns - rows) <= edits) & (on_last_diagonal == rows)
+        distances[going] = edits + ~has_ended
+        goes_on = ~has_ended & (edits < bounds[going])
+        going, before = going[goes_on], np.full((goes_on.sum(), 2 * edits + 5), -len(letters))
+        before[:, 2:-2] = reach[goes_on]
+        reach = np.maximum(before[:, :-2], np.maximum(before[:, 1:-1], before[:, 2:]) + 1)
+    distances[going] = -1
+    return distances
+
+
+def _slide(letters: np.ndarray, ones: np.ndarray, others: np.ndarray, reach: np.ndarray, last: np.ndarray) -> None:
+    """Raise ``reach`` towards ``last`` while the letters from two places agree. Most part within the first few."""
+    ones, others, reach, last = (cells.reshape(-1) for cells in (ones, others, reach, last))
+    going = np.flatnonzero((letters.take(ones, mode="clip") == letters.take(others, mode="clip")) & (reach < last))
+    for step in range(1, _SINGLE_STEPS + 1):
+        reach[going] += 1
+        going = going[(letters[ones[going] + step] == letters[others[going] + step]) & (reach[going] < last[going])]
+    places = np.array([ones[going], others[going]]) + _SINGLE_STEPS
+    reach[going] += _agreeing(letters, places, last[going] - reach[going])
+
+
 def bounded_distance(one: str, other: str, bound: int) -> int:
     """The Levenshtein distance of two strings, in code points, or ``bound + 1`` if it is greater."""
     if abs(len(one) - len(other)) > bound:
