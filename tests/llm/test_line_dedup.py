@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, levenshtein, odd_documents, prose
-from tidecast.llm.edit_distance import Strings, bounded_distance
+from tidecast.llm.edit_distance import Strings, _follow_diagonals, bounded_distance
 from tidecast.llm.line_dedup import drop_repeated_lines, line_report
 
 
@@ -46,9 +46,14 @@ def test_pairs_with_many_edits_are_measured_together_too(monkeypatch, letters):
     monkeypatch.setattr(
         "tidecast.llm.edit_distance.bounded_distance", lambda *pair: alone.append(pair) or bounded_distance(*pair)
     )
-    found = Strings(pa.array(ones + others)).distances(numbers, numbers + len(ones), np.array(bounds))
-    assert list(found) == [*map(bounded_distance, ones, others, bounds)]
+    strings, pairs, bounds = Strings(pa.array(ones + others)), np.add.outer([0, len(ones)], numbers), np.array(bounds)
+    expected = np.array([*map(bounded_distance, ones, others, bounds.tolist())])
+    is_long = strings.lengths[numbers] > 1000
+    assert list(strings.distances(*pairs[:, is_long], bounds[is_long])) == list(expected[is_long])
     assert len(alone) < 16
+    assert list(strings.distances(*pairs, bounds)) == list(expected)
+    followed = _follow_diagonals(strings.letters, strings.offsets[pairs], strings.lengths[pairs], bounds)
+    assert (followed < 0).sum() < 8 and list(followed[followed >= 0]) == list(expected[followed >= 0])
 
 
 def is_near(one, other):

@@ -23,8 +23,8 @@ _MARGIN = 128
 _PAIRS_AT_ONCE = 4096
 # For fewer pairs than this, Python's own integers are faster than arrays.
 _LEAST_PAIRS_AT_ONCE = 8
-# Following diagonals costs the square of the edits, so beyond this many the band is faster again.
-_MOST_EDITS_FOLLOWED = 512
+# Following diagonals fills the square of the edits in cells. So many cost as much as one letter of a lone band.
+_CELLS_PER_LETTER = 25
 _EDITS_AT_ONCE = 1 << 15
 _SINGLE_STEPS = 3
 
@@ -67,10 +67,11 @@ class Strings:
         starts += _agreeing(self.letters, starts, (ends - starts).min(axis=0))
         ends -= _agreeing(self.letters[::-1], len(self.letters) - ends, (ends - starts).min(axis=0))
         # An alignment that leaves the band has to come back, so the band is exact for up to twice its bound.
-        lengths, found = ends - starts, np.full(len(bounds), -1)
-        fits = bounds <= np.maximum(2 * _WORD_BOUND - np.ptp(lengths, axis=0), _WORD_BOUND)
-        found[fits] = _banded_together(self.letters, starts[:, fits], lengths[:, fits], bounds[fits])
-        wide = np.flatnonzero(found < 0)
+        lengths = ends - starts
+        narrow = np.minimum(bounds, np.maximum(2 * _WORD_BOUND - np.ptp(lengths, axis=0), _WORD_BOUND))
+        found = _banded_together(self.letters, starts, lengths, narrow)
+        found[(narrow < found) & (narrow < bounds)] = -1
+        wide = np.flatnonzero((found < 0) & (bounds**2 <= _CELLS_PER_LETTER * self.lengths[pairs].min(axis=0)))
         for some in np.split(wide, run_starts(bounds[wide].cumsum() // _EDITS_AT_ONCE)[1:]):
             found[some] = _follow_diagonals(self.letters, starts[:, some], lengths[:, some], bounds[some])
         for pair in np.flatnonzero(found < 0):
@@ -126,12 +127,12 @@ def _banded_together(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarra
 
 
 def _follow_diagonals(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """:func:`bounded_distance` for many pairs, an edit at a time. The last few and the farthest are left at -1.
+    """:func:`bounded_distance` for many pairs, an edit at a time. The last few to finish are left at -1.
 
     ``reach`` holds, for each pair and each diagonal, the last row of the distance matrix that so many edits get to.
     """
     distances, going, reach = np.full(len(bounds), -1), np.arange(len(bounds)), np.zeros((len(bounds), 1), np.int64)
-    for edits in range(_MOST_EDITS_FOLLOWED + 1):
+    for edits in range(bounds.max(initial=0) + 1):
         if len(going) < _LEAST_PAIRS_AT_ONCE:
             break
         (rows, columns), diagonals = lengths[:, going], np.arange(-edits, edits + 1)
