@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tidecast.llm.arrays import run_starts
 from tidecast.operators.skew import join_lookup, task_count
+from tidecast.workspace import Scratch
 
 # Takes two blocks and a matrix of the pairs to compare, and yields columns of results.
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], Iterable[Sequence[object]]]
@@ -38,6 +39,21 @@ def shared_entries(entries: DataFrame) -> DataFrame:
     return join_lookup(entries, sizes.filter("used AND bucket_size > 1").drop("used"), ["bucket"])
 
 
+def merge_nested(entries: DataFrame, member: str, scratch: Scratch) -> DataFrame:
+    """Stored entries, with each bucket merged into the least one of all its members, if they agree on that.
+
+    No bucket grows and no pair is lost, but a group of near copies no longer meets once for each of them.
+    Further columns must depend on the ``member`` alone.
+    """
+    leasts = scratch.store(entries.groupBy(member).agg(F.min("bucket").alias("least")))
+    by_bucket = join_lookup(entries, leasts, [member], size=leasts.count()).groupBy("bucket")
+    hosts = by_bucket.agg(F.min("least").alias("host"), F.max("least").alias("last"))
+    hosts = scratch.store(hosts.filter("host = last AND host != bucket").drop("last"))
+    moved = join_lookup(entries, hosts, ["bucket"], "left", hosts.count())
+    moved = moved.withColumn("bucket", F.coalesce("host", "bucket"))
+    return scratch.store(moved.groupBy(*entries.drop("indexed").columns).agg(F.max("indexed").alias("indexed")))
+
+
 def tile_copies(shared: DataFrame, member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Copy each of :func:`shared_entries` to each ``TILE`` of its ``block``."""
     blocks = F.ceil(F.col("bucket_size") / block_rows)

@@ -36,6 +36,7 @@ class Strings:
         margin = "\0" * _MARGIN
         text = "".join([margin, str(utf8_buffers(strings)[0].data, "utf-8"), margin])
         self.letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        self._ranks = _ranks(self.letters)
         self.lengths = pc.utf8_length(strings).to_numpy().astype(np.int64)
         self.offsets = _MARGIN + offsets_of(self.lengths)
         bigrams = np.concatenate([self._count_bigrams(rows) for rows in slices(strings, 1 << 16)])
@@ -58,22 +59,23 @@ class Strings:
         for size, counts in enumerate(self._histograms, 1):
             moved = [np.abs(counts[ones[some]] - counts[others[some]]).sum(axis=1) for some in _portions(left)]
             left = left[np.concatenate(moved) + gaps[left] <= 2 * size * bounds[left]]
-        for some in _portions(left):
+        # Pairs of like length end together, which leaves few to be measured alone.
+        for some in _portions(left[np.argsort(self.lengths[ones[left]])]):
             found[some] = self._measure(np.array([ones[some], others[some]]), bounds[some])
         return found
 
     def _measure(self, pairs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         starts, ends = self.offsets[pairs], self.offsets[pairs + 1]
-        starts += _agreeing(self.letters, starts, (ends - starts).min(axis=0))
-        ends -= _agreeing(self.letters[::-1], len(self.letters) - ends, (ends - starts).min(axis=0))
+        starts += _agreeing(self._ranks, starts, (ends - starts).min(axis=0))
+        ends -= _agreeing(self._ranks[::-1], len(self._ranks) - ends, (ends - starts).min(axis=0))
         # An alignment that leaves the band has to come back, so the band is exact for up to twice its bound.
         lengths = ends - starts
         narrow = np.minimum(bounds, np.maximum(2 * _WORD_BOUND - np.ptp(lengths, axis=0), _WORD_BOUND))
-        found = _banded_together(self.letters, starts, lengths, narrow)
+        found = _banded_together(self._ranks, starts, lengths, narrow)
         found[(narrow < found) & (narrow < bounds)] = -1
         wide = np.flatnonzero((found < 0) & (bounds**2 <= _CELLS_PER_LETTER * self.lengths[pairs].min(axis=0)))
         for some in np.split(wide, run_starts(bounds[wide].cumsum() // _EDITS_AT_ONCE)[1:]):
-            found[some] = _follow_diagonals(self.letters, starts[:, some], lengths[:, some], bounds[some])
+            found[some] = _follow_diagonals(self._ranks, starts[:, some], lengths[:, some], bounds[some])
         for pair in np.flatnonzero(found < 0):
             spans = zip(starts[:, pair], ends[:, pair])
             one, other = (self.letters[start:end].tobytes().decode("utf-32-le") for start, end in spans)
@@ -81,6 +83,14 @@ class Strings:
         return np.minimum(found, bounds + 1)
 
 
+def _ranks(letters: np.ndarray) -> np.ndarray:
+    """Each letter's place among the distinct ones. For most scripts that is a byte, which is faster to compare."""
+    occurs = np.zeros(letters.max() + 1, bool)
+    occurs[letters] = True
+    places = occurs.cumsum() - occurs
+    return places.astype(np.min_scalar_type(places[-1]))[letters]
+
+
 def _portions(pairs: np.ndarray) -> list[np.ndarray]:
     return np.array_split(pairs, 1 + len(pairs) // _PAIRS_AT_ONCE)
 

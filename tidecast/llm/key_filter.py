@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidecast.llm import parcels
-from tidecast.llm.arrays import distinct
+from tidecast.llm.arrays import distinct, offsets_of
 from tidecast.workspace import Scratch
 
 BITS_PER_KEY = 11
@@ -27,6 +29,18 @@ def _places(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     return word.view(np.int64), _PATTERNS.take(pattern.view(np.int64))
 
 
+def divide(size: int, counts: Sequence[int]) -> list[slice]:
+    """Share the words of a filter of ``size`` bytes among some sets of keys by their ``counts``; each gets some."""
+    bounds = (offsets_of(counts) * max(size // 8, 1) // sum(counts)).tolist()
+    return [slice(start, max(stop, start + 1)) for start, stop in pairwise(bounds)]
+
+
+def confine(keys: np.ndarray, part: slice, words: int) -> np.ndarray:
+    """What to give a filter of so many ``words`` for that ``part`` of them alone to be a filter of ``keys``."""
+    places = part.start + ((keys >> 32) * (part.stop - part.start) >> 32)
+    return ((places << 32) + (words - 1)) // words << 32 | keys & 0xFFFFFFFF
+
+
 def deal_keys(keys: np.ndarray, shards: int) -> pa.Table:
     """Parcels of as much of some keys as :func:`build_filter` needs."""
     return parcels.deal({"key": distinct(keys >> _PATTERN_SHIFT << _PATTERN_SHIFT)}, shards)

@@ -3,6 +3,7 @@
 Nearly all probes meet no segment. So the segments first fill a Bloom filter of bounded size, and only
 the probes that pass it are shuffled. A large corpus takes several passes, over a run of length bands
 each. Once those have more segments than a filter is made for, more probes are shuffled; none is lost.
+Each band has its own part of the filter, which stays in the processor's cache while its lines probe it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tidecast.llm.arrays import offsets_of, order_of, owners_of, ranges, run_sta
 from tidecast.llm.buckets import shared_entries
 from tidecast.llm.segments import KEY_REACH, Band, Tolerance
 from tidecast.llm.text import slices
+from tidecast.tasks import freeze_imports
 from tidecast.workspace import Scratch
 
 # The size of the largest filter that is broadcast.
@@ -41,13 +43,16 @@ def candidate_buckets(lines: DataFrame, tolerance: Tolerance, scratch: Scratch,
     Near copies share many keys, so the keys with the same least line are pooled into one bucket.
     """
     parts = [lines.sparkSession.createDataFrame([], _ENTRY).limit(0)]
-    for bands, segments, letters in _passes(lines, tolerance, filter_bytes):
+    for bands, counts, letters in _passes(lines, tolerance, filter_bytes):
+        segments = sum(counts)
+        size = min(segments * key_filter.BITS_PER_KEY // 8, filter_bytes)
+        homes = list(zip(bands, key_filter.divide(size, counts)))
         probing = lines.filter(F.col("length").between(bands[0].least, bands[-1].longest_probing))
-        indexing = partial(_deal_segments, bands, 1 + segments // _KEYS_PER_SHARD)
+        indexing = partial(_deal_segments, homes, 1 + segments // _KEYS_PER_SHARD)
         indexed = probing.select("length", "line").mapInArrow(indexing, parcels.schema("key"))
-        known = key_filter.build_filter(indexed, min(segments * key_filter.BITS_PER_KEY // 8, filter_bytes))
+        known = key_filter.build_filter(indexed, size)
         words = lines.sparkSession.sparkContext.broadcast(known.words)
-        dealing = partial(_deal_probes, bands, words, 1 + int(segments + letters * known.leak()) // _KEYS_PER_SHARD)
+        dealing = partial(_deal_probes, homes, words, 1 + int(segments + letters * known.leak()) // _KEYS_PER_SHARD)
         dealt = probing.select("number", "length", "line").mapInArrow(dealing, parcels.schema("key", "member"))
         parts.append(scratch.store(dealt.groupBy("shard").applyInArrow(_keep_shared, _ENTRY)))
         words.destroy()
@@ -55,8 +60,8 @@ def candidate_buckets(lines: DataFrame, tolerance: Tolerance, scratch: Scratch,
     return shared_entries(scratch.store(members))
 
 
-def _passes(lines: DataFrame, tolerance: Tolerance, filter_bytes: int) -> Iterator[tuple[list[Band], int, int]]:
-    """Runs of bands with about as many segments each, with their numbers of segments and of letters."""
+def _passes(lines: DataFrame, tolerance: Tolerance, filter_bytes: int) -> Iterator[tuple[list[Band], list[int], int]]:
+    """Runs of bands with about as many segments each, with each band's number of segments and the run's of letters."""
     lengths, counts = (column.to_numpy().astype(np.int64) for column in lines.groupBy("length").count().toArrow())
     sizes = {}
     for band in tolerance.bands(lengths.max(initial=0)):
@@ -67,12 +72,16 @@ def _passes(lines: DataFrame, tolerance: Tolerance, filter_bytes: int) -> Iterat
     middles = dict(zip(sizes, (before[:-1] + before[1:]) // 2))
     for _, run in groupby(sizes, lambda band: middles[band] * passes // before[-1]):
         bands = list(run)
-        yield bands, *sum(sizes[band] for band in bands).tolist()
+        segments, letters = np.array([sizes[band] for band in bands]).T.tolist()
+        yield bands, segments, sum(letters)
 
 
 def _lines_between(batch: pa.RecordBatch, least: int, most: int) -> Iterator[pa.RecordBatch]:
     lengths = batch["length"].to_numpy()
-    chosen = batch.filter((least <= lengths) & (lengths <= most))
+    is_chosen = (least <= lengths) & (lengths <= most)
+    if not is_chosen.any():
+        return iter(())
+    chosen = batch.filter(is_chosen)
     return (chosen[rows] for rows in slices(chosen["line"], _SLICE_BYTES))
 
 
@@ -89,11 +98,15 @@ def _in_blocks(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndar
         yield [np.concatenate(column) for column in zip(*waiting)]
 
 
-def _deal_segments(bands: list[Band], shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_segments(
+    homes: list[tuple[Band, slice]], shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    freeze_imports()
+    words = max(part.stop for _, part in homes)
     segments = (
-        (band.segment_keys(lines["line"]),)
+        (key_filter.confine(band.segment_keys(lines["line"]), part, words),)
         for batch in batches
-        for band in bands
+        for band, part in homes
         for lines in _lines_between(batch, band.least, band.most)
     )
     for (keys,) in _in_blocks(segments):
@@ -101,15 +114,15 @@ def _deal_segments(bands: list[Band], shards: int, batches: Iterator[pa.RecordBa
 
 
 def _deal_probes(
-    bands: list[Band], words: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]
+    homes: list[tuple[Band, slice]], words: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Parcels of each line's distinct keys. A ``member`` is the line's number, and a bit for its own segments."""
     probes = (
         (keys, lines["number"].to_numpy()[rows] << 1 | is_own)
         for batch in batches
-        for band in bands
+        for band, part in homes
         for lines in _lines_between(batch, band.least, band.longest_probing)
-        for keys, rows, is_own in band.probes(lines["line"], key_filter.KeyFilter(words.value).holds)
+        for keys, rows, is_own in band.probes(lines["line"], key_filter.KeyFilter(words.value[part]).holds)
     )
     for keys, members in _in_blocks(probes):
         order = order_of(keys)
@@ -121,6 +134,7 @@ def _deal_probes(
 
 def _keep_shared(dealt: pa.Table) -> pa.Table:
     """The members of each key that one line indexes and another of like length has; the least is its ``bucket``."""
+    freeze_imports()
     entries = parcels.opened(dealt, "key", "member")
     order = order_of(entries["key"])
     meets_next = np.diff(entries["key"][order]) <= KEY_REACH

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.llm.arrays import ranges, run_starts
-from tidecast.llm.buckets import TILE, shared_entries, tile_copies, tile_runs
+from tidecast.llm.buckets import TILE, merge_nested, shared_entries, tile_copies, tile_runs
 from tidecast.llm.edit_distance import Strings
 from tidecast.llm.line_sketches import SKETCH_BYTES, plausible_entries, sketch_lines
 from tidecast.llm.segments import Tolerance
@@ -58,7 +58,7 @@ def near_matches(
             partial(plausible_entries, tolerance), "bucket bigint, number bigint, indexed boolean, length int"
         )
         kept.append(scratch.store(plausible))
-    left = shared_entries(scratch.store(append(*kept).distinct()))
+    left = shared_entries(merge_nested(append(*kept), "number", scratch))
     for copies, wanted in waves(tile_copies(left, "number", block_rows), F.col("length")):
         near = tiles(copies, wanted.select("number", "place", "line"), "place").mapInArrow(
             partial(earliest_matches, tolerance), f"place {PLACE}, source {PLACE}, edits int"

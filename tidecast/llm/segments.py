@@ -10,8 +10,10 @@ only adds a candidate.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +85,8 @@ class Band:
         counts = self.tolerance.edits(lengths) + 1
         numbers = ranges(0, counts)
         tags = self._tags(np.searchsorted(_ZONES, np.arange(counts.max()), "right") - 1)
-        return self._hashes(eights, np.repeat(offsets_of(lengths)[:-1], counts) + numbers * self.width, tags[numbers])
+        starts = np.repeat(offsets_of(lengths)[:-1], counts) + numbers * self.width
+        return self._hashes(lambda shift: eights[shift:][starts]) + tags[numbers]
 
     def probes(
         self, lines: pa.Array, is_wanted: Callable[[np.ndarray], np.ndarray]
@@ -94,41 +97,41 @@ class Band:
         which bounds how far it can have moved in a line that is no shorter.
         """
         (eights, lengths), width = _letters(lines), self.width
+        eights, line_starts = eights.copy(), offsets_of(lengths)[:-1]
+        hashes = self._hashes(lambda shift: eights[shift : shift + len(eights) - max(width - 8, 0)])
+        # Every line tries the places of the longest. Those that are not its own go once few are left.
         edits = self.tolerance.edits(np.minimum(lengths, self.most))
-        zones = np.searchsorted(_ZONES, edits, "right")
-        row, zone = owners_of(zones), ranges(0, zones)
-        first, last = _ZONES[zone], np.minimum(_ZONES[zone + 1] - 1, edits[row])
-        earliest = first * width - np.minimum(first, edits[row] - first)
-        bounds = offsets_of(np.maximum(np.minimum(last * (width + 1), lengths[row] - width) - earliest + 1, 0))
-        line_start, tags = offsets_of(lengths)[row], self._tags(zone)
-        shifts = line_start + earliest - bounds[:-1]
+        zones = np.arange(np.searchsorted(_ZONES, edits.max(), "right"))
+        first, last = _ZONES[zones], np.minimum(_ZONES[zones + 1] - 1, edits.max())
+        earliest = first * width - np.minimum(first, edits.max() - first)
+        counts = np.maximum(np.minimum(last * (width + 1), lengths.max() - width) - earliest + 1, 0)
+        places, zone = ranges(earliest, counts), owners_of(counts)
+        first, last, tags = first[zone], last[zone], self._tags(zones)[zone]
+        least_edits = np.maximum(first + np.maximum(first * width - places, 0), (places + width) // (width + 1))
+        numbers = places // width
+        is_segment = (numbers * width == places) & (first <= numbers) & (numbers <= last)
         grades = (lengths - self.least) * KEY_REACH // self.tolerance.edits(self.most)
         grades = np.minimum(grades, (1 << _LENGTH_BITS) // 2).view(np.uint64)
-        for begin in range(0, bounds[-1], _PROBES_PER_STEP):
-            end = min(begin + _PROBES_PER_STEP, bounds[-1])
-            low, high = np.searchsorted(bounds, begin, "right") - 1, np.searchsorted(bounds, end)
-            windows = np.repeat(np.arange(low, high), np.diff(bounds[low : high + 1].clip(begin, end)))
-            starts = shifts.take(windows) + np.arange(begin, end)
-            keys = self._hashes(eights, starts, tags.take(windows))
-            kept = np.flatnonzero(is_wanted(keys))
-            window = windows[kept]
-            rows, (number, rest) = row[window], np.divmod(starts[kept] - line_start[window], width)
-            is_own = (rest == 0) & (first[window] <= number) & (number <= last[window]) & (lengths[rows] <= self.most)
-            yield keys[kept] >> _LENGTH_BITS << _LENGTH_BITS | grades[rows], rows, is_own
+        own_edits, step = np.where(lengths <= self.most, edits, -1), 1 + _PROBES_PER_STEP // len(lengths)
+        for begin in range(0, len(places), step):
+            keys = hashes.take(line_starts[:, None] + places[begin : begin + step], mode="clip")
+            keys += tags[begin : begin + step]
+            kept = np.flatnonzero(is_wanted(keys.ravel()))
+            rows = kept // keys.shape[1]
+            at = begin + kept - rows * keys.shape[1]
+            fits = (least_edits[at] <= edits[rows]) & (places[at] + width <= lengths[rows])
+            found, rows, at = keys.take(kept[fits]) >> _LENGTH_BITS << _LENGTH_BITS, rows[fits], at[fits]
+            yield found | grades[rows], rows, is_segment[at] & (numbers[at] <= own_edits[rows])
 
     def _tags(self, zones: np.ndarray) -> np.ndarray:
         return (self.least * len(_ZONES) + zones).view(np.uint64) * _TAG_FACTOR
 
-    def _hashes(self, eights: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Add to ``keys`` the hashes of the substrings at ``starts``, by their first, middle and last eight letters."""
-        spare = max(self.width - 8, 0)
-        for shift, factor in zip(sorted({0, spare // 2, spare}), _FACTORS):
-            part = eights[shift:].take(starts)
-            if self.width < 8:
-                part &= (1 << 8 * self.width) - 1
-            part *= factor
-            keys += part
-        return keys
+    def _hashes(self, eights_at: Callable[[int], np.ndarray]) -> np.ndarray:
+        """The hashes of some substrings, by their first, middle and last eight letters, which ``eights_at`` reads."""
+        if self.width < 8:
+            return (eights_at(0) & (1 << 8 * self.width) - 1) * _FACTORS[0]
+        shifts = sorted({0, (self.width - 8) // 2, self.width - 8})
+        return reduce(operator.iadd, (eights_at(shift) * factor for shift, factor in zip(shifts, _FACTORS)))
 
 
 def _letters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -139,5 +142,5 @@ def _letters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, _ = utf8_buffers(lines)
     padded = np.append(data, np.zeros(8, np.uint8))
     letters = padded[:-1][padded[1:] & 0xC0 != 0x80]
-    eights = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,)).copy()
+    eights = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
     return eights, pc.utf8_length(lines).to_numpy().astype(np.int64)
