@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidecast.llm.arrays import as_lists, offsets_of, owners_of, run_starts
 from tidecast.llm.text import slices, split_words, utf8_buffers, whole_text
+from tidecast.tasks import releasing
 
 # Characters that are commonly written for letters, with the letters that each can stand for.
 LOOK_ALIKES = {
@@ -120,7 +121,7 @@ class CharacterModel:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(size)
-            for batch in batches:
+            for batch in releasing(batches):
                 for rows in slices(batch["text"]):
                     counts += np.bincount(*_letter_grams(_words(batch["text"][rows])[0]), minlength=size)
             seen = np.flatnonzero(counts)
@@ -138,7 +139,7 @@ class CharacterModel:
         @F.arrow_udf("string")
         def restore_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decoder = Decoder(self)
-            for texts in batches:
+            for texts in releasing(batches):
                 yield pa.concat_arrays([_joined(decoder.restore(texts[rows])) for rows in slices(texts)])
 
         return restore_texts(whole_text(text))

@@ -21,14 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.llm.arrays import as_lists, offsets_of
-from tidecast.llm.text import slices, whole_text
+from tidecast.llm.text import batches_of, slices, whole_text
 from tidecast.llm.tokens import Encoder
 from tidecast.operators.ordering import number_rows, number_within_groups
 from tidecast.operators.skew import has_hot_group
-from tidecast.workspace import Scratch
+from tidecast.tasks import releasing
+from tidecast.workspace import Scratch, materialize
 
 _PIECE = "doc_id bigint, version bigint, start bigint, length bigint, doc_tokens bigint, ids_crc32 bigint"
 _IDENTITY = ("doc_id", "version", "start")
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,8 @@ class HarmonicPacker:
         """The pieces of :meth:`layout`, each with its token ``ids``. This tokenises again and shuffles all ids."""
         places = self._layout(docs).withColumn("piece", F.struct(*_IDENTITY))
         contents = self._pieces(docs, with_ids=True).select(F.struct(*_IDENTITY).alias("piece"), "ids")
+        with batches_of(docs.sparkSession, _BATCH_BYTES):
+            contents = materialize(contents, "piece-ids")
         return places.join(contents.dropDuplicates(["piece"]), "piece").drop("piece", "version")
 
     def sequences(self, docs: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -94,7 +98,7 @@ class HarmonicPacker:
         per_worker = docs.sparkSession.sparkContext.broadcast({})
 
         def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in releasing(batches):
                 if not per_worker.value:
                     per_worker.value["encoder"] = Encoder(self.tokenizer)
                 for rows in slices(batch["text"]):
@@ -124,7 +128,7 @@ class HarmonicPacker:
         return pa.record_batch(columns)
 
     def _layout(self, docs: DataFrame) -> DataFrame:
-        with Scratch("pieces") as scratch:
+        with Scratch("pieces") as scratch, batches_of(docs.sparkSession, _BATCH_BYTES):
             pieces = scratch.store(self._pieces(docs, with_ids=False))
             classed = _number_copies(pieces).withColumn(
                 "class", F.least(F.floor(self.capacity / F.col("length")), F.lit(self.classes)).cast("int")

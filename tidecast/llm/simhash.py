@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidecast.llm.arrays import offsets_of, ranges
 from tidecast.llm.buckets import BLOCK_ROWS, compare_in_tiles, shared_entries
 from tidecast.llm.components import connected_components, spanning_links
-from tidecast.llm.text import slices, split_words, utf8_buffers, whole_text
+from tidecast.llm.text import batches_of, slices, split_words, utf8_buffers, whole_text
 from tidecast.operators.skew import join_lookup, lookup_size
 from tidecast.workspace import materialize
 
@@ -40,6 +40,7 @@ HASH_SEED = 42
 _HALF_BITS = 32
 _COVERING_RADIUS = 1
 _LARGEST_DISTANCE = 5
+_BATCH_BYTES = 3 << 20
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -127,7 +128,8 @@ def fingerprint_classes(
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     bits = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    prints = materialize(docs.select("doc_id", F.xxhash64("text").alias("version"), bits), "fingerprints")
+    with batches_of(docs.sparkSession, _BATCH_BYTES):
+        prints = materialize(docs.select("doc_id", F.xxhash64("text").alias("version"), bits), "fingerprints")
     return fingerprint_classes(prints, max_distance)
 
 

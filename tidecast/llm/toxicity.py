@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 
 from tidecast.llm.arrays import as_lists, distinct, locate, offsets_of, owners_of, ranges
 from tidecast.llm.deobfuscation import CharacterModel, Decoder, Spans
-from tidecast.llm.text import hash_words, slices, split_words, utf8_buffers, whole_text
-from tidecast.operators.skew import join_lookup, task_count
-from tidecast.workspace import Scratch
+from tidecast.llm.text import batches_of, digest, hash_words, slices, split_words, utf8_buffers, whole_text
+from tidecast.operators.bitmaps import Bitmap
+from tidecast.operators.columns import append
+from tidecast.operators.skew import fits_broadcast, join_lookup, task_count
+from tidecast.tasks import releasing
+from tidecast.workspace import Scratch, materialize
 
 MAX_EXAMPLES = 30_000
 MAX_EXAMPLE_BYTES = 256 << 20
 THRESHOLD = 0.5
 
+_BATCH_BYTES = 3 << 20
 _CUE_BYTES = range(4, 17)
 _HASH_FACTOR = 0x5851F42D4C957F2D
 # Each cue is taken to have been seen in so many more harmless texts, which silences chance findings.
@@ -68,8 +72,8 @@ class ToxicityModel:
             max_examples: the most labelled documents to learn cues from, chosen by a hash of their id.
             max_bytes: the most text that they may have together. This bounds the cues that are fitted in one place.
         """
-        characters = CharacterModel.fit(docs)
-        with Scratch("examples") as scratch:
+        with Scratch("examples") as scratch, batches_of(docs.sparkSession, _BATCH_BYTES):
+            characters = CharacterModel.fit(docs)
             stored = scratch.store(_examples(docs, labels, characters, max_examples))
             examples, total, toxic = _within(stored.withColumn("example", F.xxhash64("text")), max_bytes)
             cues, occurrences = _telling_cues(examples, total, toxic)
@@ -85,7 +89,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decoder = Decoder(self.characters)
-            for texts in batches:
+            for texts in releasing(batches):
                 yield pa.array(np.concatenate([self._score(decoder.restore(texts[rows])) for rows in slices(texts)]))
 
         return toxicity(whole_text(text))
@@ -95,8 +99,19 @@ class ToxicityModel:
         return docs.select("doc_id", self.score(F.col("text")).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows, with all their columns, that score less than ``threshold``."""
-        return docs.filter(self.score(F.col("text")) < threshold)
+        """The rows, with all their columns, that score less than ``threshold``.
+
+        Texts are scored at once, in batches of bounded size, and only the digests of the toxic ones are stored.
+        If those are too many to broadcast, the rows that cannot be among them still stay in place.
+        """
+        texts = docs.select("text").filter(self.score(F.col("text")) >= threshold)
+        with batches_of(docs.sparkSession, _BATCH_BYTES):
+            toxic = materialize(texts.select(digest("text").alias("digest")).distinct(), "toxic")
+        rows = docs.select(F.struct("*").alias("row"), digest("text").alias("digest"))
+        size, harmless = toxic.count(), []
+        if not fits_broadcast(rows, size):
+            rows, *harmless = Bitmap.of_keys(toxic, ("digest",)).split(rows)
+        return append(join_lookup(rows, toxic, ["digest"], "anti", size), *harmless).select("row.*")
 
     def _score(self, spans: Spans) -> np.ndarray:
         rows, cues, times = _held(spans, self.cues)
@@ -162,7 +177,7 @@ def _count_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _restored_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Spans]]:
-    for batch in batches:
+    for batch in releasing(batches):
         for rows in slices(batch["text"], 2 << 20):
             words, counts = split_words(batch["text"][rows])
             coded = words.dictionary_encode()
