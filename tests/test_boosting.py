@@ -93,6 +93,14 @@ def test_inputs_mark_missing_numbers_and_ignore_unseen_categories(spark):
     assert [row.kept for row in found] == [([], []), ([], [0]), ([], []), ([], [])]
 
 
+def test_missing_numbers_are_marked_by_compiled_code(spark):
+    given = [(0, None), (1, np.nan), (2, np.inf), (3, -np.inf), (None, 2.5)]
+    inputs = Features(["n", "x"]).add_to(spark.createDataFrame(given, "n bigint, x float"), "inputs")
+    assert "lambda" not in physical_plan(inputs)
+    found = [row.inputs.numbers for row in inputs.collect()]
+    assert found == [[0, MISSING], [1, MISSING], [2, np.inf], [3, -np.inf], [MISSING, 2.5]]
+
+
 def test_vectors_are_built_in_the_jvm_and_stay_sparse_among_many_categories(spark):
     rows = spark.range(1502).selectExpr("id", "id + 0.5D AS x", "nullif(id, 1501) AS shop", "id % 2 AS side")
     features = Features.fit(rows.filter("id < 1500"), ["x"], ["shop", "side"])
