@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tidecast.kernels import arima
+from tidecast.kernels import arima, newton
 
 
 def fit(orders, period=1, thorough=False):
@@ -37,3 +37,15 @@ def test_no_model_climbs_twice_from_one_start(monkeypatch):
     monkeypatch.setattr(arima, "minimise", count_and_minimise)
     fit([(0, 0, 0, 0), (1, 0, 0, 0), (2, 1, 0, 0)], thorough=True)
     assert climbs == [1 + 3 + 19]
+
+
+def test_a_step_within_several_trust_radii_is_scored_once():
+    repeats = []
+
+    def bowl(points, _):
+        repeats.append(points.shape[1] - np.unique(points, axis=1).shape[1])
+        return np.square(points - [[0.011], [-0.017]]).sum(axis=0)
+
+    point, _, done = newton.minimise(bowl, np.zeros((1, 2)), np.ones((1, 2), bool), 1e-10)
+    np.testing.assert_allclose(point, [[0.011, -0.017]])
+    assert done.all() and not any(repeats)
